@@ -1,0 +1,49 @@
+"""Upserts into a stored table, at a cost that follows the changed rows and not the table's size."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from contactloom.plans.joins import join_null_safe
+from contactloom.sources.stored import StoredTable
+
+SEQUENCE = "upsert_sequence"
+RETIRED = "upsert_retired"
+
+
+class KeyedTable:
+    """One row per key, null being a key value like any other.
+
+    An upsert appends its rows, and a reader keeps the newest row of each key. Once ``max_parts``
+    upserts have piled up, the next one folds them into a single part.
+    """
+
+    def __init__(self, table: StoredTable, keys: Sequence[str], max_parts: int = 16) -> None:
+        self.table = table
+        self.keys = list(keys)
+        self.max_parts = max_parts
+
+    def read(self) -> DataFrame:
+        return self._current().drop(SEQUENCE, RETIRED)
+
+    def upsert(self, rows: DataFrame, retire: DataFrame | None = None, notes: Mapping | None = None) -> None:
+        """Store ``rows`` under their keys, and remove the keys in ``retire`` that are not among them."""
+        version = self.table.version()
+        changes = rows.withColumn(RETIRED, F.lit(False))
+        if retire is not None:
+            removals = retire.select(*self.keys, F.lit(True).alias(RETIRED))
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        if len(version.parts) >= self.max_parts:
+            self.table.replace(self._current(), notes=version.notes)
+        self.table.append(changes.withColumn(SEQUENCE, F.lit(version.number + 1)), notes)
+
+    def _current(self) -> DataFrame:
+        parts = list(self.table.version().parts)
+        rows = self.table.read(parts[:1])
+        if len(parts) > 1:
+            later = self.table.read(parts[1:])
+            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(SEQUENCE), RETIRED)
+            newest = later.withColumn("age", F.row_number().over(newest_first)).filter("age = 1").drop("age")
+            rows = join_null_safe(rows, later.select(self.keys), self.keys, "left_anti").unionByName(newest)
+        return rows.filter(~F.col(RETIRED))
