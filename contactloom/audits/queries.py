@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from contactloom.audits import exclusions, feeds, interactions, lookups
 from contactloom.operators.bots import START
-from contactloom.operators.interactions import Variant, interaction_rows, unify
+from contactloom.operators.interactions import InteractionPlan, Variant
 from contactloom.operators.tables import count_load
 from contactloom.plans.staging import stage
 from contactloom.rules import CLOSING_RULES, Rules
@@ -78,16 +78,19 @@ def suggest_queue_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def interaction_version_diff(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """The conversations that a switch from the default build to the revised one would change."""
     sources = Sources(spark, data_dir)
-    return interactions.compare_versions(*(interaction_rows(sources, rules, variant) for variant in Variant))
+    v1_rows, v2_rows = (InteractionPlan(sources, rules, variant, nested=False).rows() for variant in Variant)
+    return interactions.compare_versions(v1_rows, v2_rows)
 
 
 def interaction_id_audit(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """The ids that the interaction table holds more than once, and why."""
     sources = Sources(spark, data_dir)
-    return interactions.repeated_ids(unify(sources, rules), sources["queue_country"])
+    unified = InteractionPlan(sources, rules, nested=False).unified()
+    return interactions.repeated_ids(unified, sources["queue_country"])
 
 
 def market_origin_audit(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Where the interactions' markets come from: the bot, the language, the queue, or the default."""
     sources = Sources(spark, data_dir)
-    return interactions.market_origins(unify(sources, rules), sources["queue_country"])
+    unified = InteractionPlan(sources, rules, nested=False).unified()
+    return interactions.market_origins(unified, sources["queue_country"])

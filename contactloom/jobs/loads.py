@@ -36,7 +36,7 @@ def merge_post_call_load(load: DataFrame, name: str, store: Store) -> None:
 
     table = current_categories(store)
     merged = _newest(load.filter(present(*required)).withColumn("first_loaded", F.col("load_datetime")))
-    if table.table.exists():
+    if not table.is_blank():
         merged = stage(merged, "post-call-load")
         merged = _newest(table.read().join(merged, ANALYSIS_KEY, "left_semi").unionByName(merged))
     table.upsert(merged)
@@ -64,8 +64,7 @@ def repair_copy(source: DataFrame, copy: StoredTable, time_column: str) -> DataF
 
     The files of the other months are neither rewritten nor moved. A missing copy is loaded in full.
     """
-    if not copy.exists():
-        copy_by_month(source.limit(0), copy, time_column)
+    copy.create(source.schema, notes={MONTHS_OF: time_column})
     if copy.version().notes.get(MONTHS_OF) != time_column:
         raise ValueError(f"{copy.path} is not stored by the months of {time_column}.")
 

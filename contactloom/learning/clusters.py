@@ -27,7 +27,8 @@ COURTESY_WORDS = (
 
 def _best_k_means(points: DataFrame, attempts: int, **parameters) -> KMeansModel:
     """k-means ends in a local optimum, so the tightest of several seeded runs is kept."""
-    models = (KMeans(seed=seed, **parameters).fit(points) for seed in range(attempts))
+    # The block solver fails when there are fewer distinct points than clusters.
+    models = (KMeans(seed=seed, solver="row", **parameters).fit(points) for seed in range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost)
 
 

@@ -21,6 +21,7 @@ joins on the conversation reuse that partitioning, so the nested rows are never
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -70,24 +71,18 @@ TABLE_COLUMNS = {
 }
 
 
-def agent_conversations(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
-    """One nested row per conversation that agents handled, with the market that the bot saw."""
-    enriched = legs.enrich_legs(legs.select_legs(tables["segments"], rules), tables["skills"])
-    conversations = legs.roll_up_conversations(enriched)
-    if variant == Variant.V1:
-        return conversations.join(bots.market_per_conversation(tables["bot_sessions"]), ID, "left")
-
-    markets = bots.market_per_conversation(bots.reduce_to_days(tables["bot_sessions"], rules))
+def _as_revised(conversations: DataFrame) -> DataFrame:
+    """The arrays as v2 publishes them: numbers as text, and every leg once for each day with bot rows."""
     fields = ", ".join(f"{name}: {'double' if name == 'aht' else 'string'}" for name in legs.LOOKUP_FIELDS)
     as_text = conversations.withColumn("skill_lookup", F.col("skill_lookup").cast(f"array<struct<{fields}>>"))
     days = F.coalesce("bot_rows", F.lit(1)).cast("int")
-    once_per_day = {name: _repeat_entries(F.col(name), days) for name in LEG_ARRAYS}
-    return as_text.join(markets, ID, "left").withColumns({**once_per_day, "skill_count": F.col("skill_count") * days})
 
+    def once_per_day(entries: str) -> Column:
+        repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry, days)))
+        return F.when(days > 1, repeated).otherwise(F.col(entries))
 
-def _repeat_entries(entries: Column, times: Column) -> Column:
-    repeated = F.flatten(F.transform(entries, lambda entry: F.array_repeat(entry, times)))
-    return F.when(times > 1, repeated).otherwise(entries)
+    arrays = {name: once_per_day(name) for name in LEG_ARRAYS}
+    return as_text.withColumns({**arrays, "skill_count": F.col("skill_count") * days})
 
 
 def reconcile(conversations: DataFrame, sessions: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
@@ -111,49 +106,6 @@ def reconcile(conversations: DataFrame, sessions: DataFrame, hot_ids: Sequence |
     return settled.drop("by_agent", "by_bot", *(f"bot_{name}" for name in shared))
 
 
-def contacts(
-    tables: Tables, rules: Rules, variant: Variant = Variant.V1, analyses: DataFrame | None = None
-) -> DataFrame:
-    """Calls and bot sessions, labelled by who handled them, each with its row of ``analyses`` if given.
-
-    The analyses are attached to each side first, while it is still partitioned by conversation.
-    """
-    conversations = agent_conversations(tables, rules, variant)
-    if analyses is not None:
-        conversations = conversations.join(analyses, ID, "left")
-
-    def analysed(sessions: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
-        return sessions if analyses is None else salted_join(sessions, analyses, ID, "left", hot_ids)
-
-    if variant == Variant.V2:
-        # With one row a day at most, no conversation is hot.
-        days = bots.select_contained_days(bots.reduce_to_days(tables["bot_sessions"], rules))
-        return reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[])
-
-    contained = bots.select_contained_sessions(tables["bot_sessions"], rules).select(*BOT_COLUMNS)
-    voice = contained.filter(F.col("channel_type") == VOICE)
-    messaging = contained.filter(F.col("channel_type") != VOICE).withColumn("is_human", F.lit(NOT_HUMAN))
-    hot_ids = hot_keys(voice, ID)
-    return union_padded(reconcile(conversations, analysed(voice, hot_ids), hot_ids), analysed(messaging))
-
-
-def ticket_interactions(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
-    """One row per ticket that the version reports."""
-    return tickets.roll_up_tickets(tickets.select_claims(tables["claims"], rules, open_ended=variant == Variant.V2))
-
-
-def unify(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
-    """Contacts and tickets in one table, with their post-call categories but no settled market yet."""
-    analyses = post_call.roll_up_analyses(post_call.select_analyses(tables["post_call"], rules))
-    cases = ticket_interactions(tables, rules, variant).withColumns(
-        {"main_skill": F.get("skill_name", 0), "skill_count": F.size("skill_name"), "is_ticket": F.lit(True)}
-    )
-    if variant == Variant.V2:
-        cases = cases.join(analyses, ID, "left")
-    calls = contacts(tables, rules, variant, analyses).withColumn("is_ticket", F.lit(False))
-    return union_padded(calls, cases).withColumn("cat_pca", F.coalesce("cat_pca", "first_category"))
-
-
 def assign_market(rows: DataFrame, queue_country: DataFrame, variant: Variant = Variant.V1) -> DataFrame:
     """Add ``mercado``: Brazil, the main queue's ``country`` where no market is known, or the other markets.
 
@@ -170,25 +122,92 @@ def backfill_market(rows: DataFrame) -> DataFrame:
     return rows.withColumn("market_code", F.coalesce("market_code", "mercado"))
 
 
-def interaction_rows(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
-    """The rows of the interaction table, with flat helper columns beside the published ones.
+@dataclass(frozen=True)
+class InteractionPlan:
+    """The stages of one version of the table, as lazy DataFrames.
 
-    Reports should read ``main_skill``, ``skill_count``, ``entry_count`` and ``is_ticket`` instead of
-    the arrays. Spark then prunes the arrays from the plan, and never builds them.
+    Beside the published columns, stages carry ``main_skill``, ``skill_count`` and ``entry_count``: the
+    head and the lengths of the arrays. A plan that is not ``nested`` has only these, and no arrays of
+    legs or analyses. It collects nothing per conversation, and is the one for reports to use.
     """
-    return backfill_market(assign_market(unify(tables, rules, variant), tables["queue_country"], variant))
+
+    tables: Tables
+    rules: Rules
+    variant: Variant = Variant.V1
+    nested: bool = True
+
+    def conversations(self) -> DataFrame:
+        """One row per conversation that agents handled, with the market that the bot saw."""
+        selected = legs.select_legs(self.tables["segments"], self.rules, gathered=self.nested)
+        rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
+        if self.variant == Variant.V1:
+            rows = rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left")
+        else:
+            rows = _as_revised(rows.join(bots.market_per_conversation(self._bot_days()), ID, "left"))
+        return rows if self.nested else rows.drop(*LEG_ARRAYS, "bp_executive_num")
+
+    def analyses(self) -> DataFrame:
+        """One row per conversation with post-call categories."""
+        rows = post_call.roll_up_analyses(post_call.select_analyses(self.tables["post_call"], self.rules))
+        return rows if self.nested else rows.drop("all_agents")
+
+    def tickets(self) -> DataFrame:
+        """One row per reported ticket."""
+        open_ended = self.variant == Variant.V2
+        return tickets.roll_up_tickets(tickets.select_claims(self.tables["claims"], self.rules, open_ended))
+
+    def contacts(self, analyses: DataFrame | None = None) -> DataFrame:
+        """Calls and bot sessions, labelled by who handled them, each with its row of ``analyses`` if given.
+
+        The analyses are attached to each side first, while it is still partitioned by conversation.
+        """
+
+        def analysed(rows: DataFrame, hot_ids: Sequence | None) -> DataFrame:
+            return rows if analyses is None else salted_join(rows, analyses, ID, "left", hot_ids)
+
+        conversations = analysed(self.conversations(), hot_ids=[])
+        if self.variant == Variant.V2:
+            # With one row a day at most, no conversation is hot.
+            days = bots.select_contained_days(self._bot_days())
+            return reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[])
+
+        contained = bots.select_contained_sessions(self.tables["bot_sessions"], self.rules).select(*BOT_COLUMNS)
+        voice = contained.filter(F.col("channel_type") == VOICE)
+        messaging = contained.filter(F.col("channel_type") != VOICE).withColumn("is_human", F.lit(NOT_HUMAN))
+        hot_ids = hot_keys(voice, ID)
+        calls = reconcile(conversations, analysed(voice, hot_ids), hot_ids)
+        return union_padded(calls, analysed(messaging, hot_ids=None))
+
+    def unified(self) -> DataFrame:
+        """Contacts and tickets in one table, with their post-call categories but no settled market yet."""
+        analyses = self.analyses()
+        cases = self.tickets().withColumns(
+            {"main_skill": F.get("skill_name", 0), "skill_count": F.size("skill_name"), "is_ticket": F.lit(True)}
+        )
+        if self.variant == Variant.V2:
+            cases = cases.join(analyses, ID, "left")
+        rows = union_padded(self.contacts(analyses).withColumn("is_ticket", F.lit(False)), cases)
+        rows = rows.withColumn("cat_pca", F.coalesce("cat_pca", "first_category"))
+        return rows if self.nested else rows.drop(*LEG_ARRAYS)
+
+    def rows(self) -> DataFrame:
+        """The rows of the interaction table."""
+        return backfill_market(assign_market(self.unified(), self.tables["queue_country"], self.variant))
+
+    def _bot_days(self) -> DataFrame:
+        return bots.reduce_to_days(self.tables["bot_sessions"], self.rules)
 
 
 def build_interactions(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
     """The interaction table in its published layout. ``conversation_id`` is not unique in it."""
-    return interaction_rows(tables, rules, variant).select(*TABLE_COLUMNS[variant])
+    return InteractionPlan(tables, rules, variant).rows().select(*TABLE_COLUMNS[variant])
 
 
 def split_skill_lookup(rows: DataFrame) -> DataFrame:
     """Show the wide ``skill_lookup`` as four aligned arrays: the leg, its area, its queue and its team."""
     groups = [
-        F.arrays_zip(*(F.col(f"skill_lookup.{field}").alias(field) for field in fields)).alias(name)
+        f"transform(skill_lookup, leg -> struct({', '.join(f'leg.{field}' for field in fields)})) AS {name}"
         for name, fields in LOOKUP_GROUPS.items()
     ]
     position = rows.columns.index("skill_lookup")
-    return rows.select(*rows.columns[:position], *groups, *rows.columns[position + 1 :])
+    return rows.selectExpr(*rows.columns[:position], *groups, *rows.columns[position + 1 :])

@@ -68,10 +68,19 @@ def reported_columns() -> dict[str, Column]:
     }
 
 
-def select_legs(segments: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct inbound legs of the reporting vendors, inside the window and outside cargo queues."""
+def select_legs(segments: DataFrame, rules: Rules, gathered: bool = False) -> DataFrame:
+    """The distinct inbound legs of the reporting vendors, inside the window and outside cargo queues.
+
+    ``gathered`` gives the same rows, partitioned by conversation. It suits a caller that will put each
+    conversation's legs into one row anyway: copies are still dropped before the shuffle, and that one
+    shuffle of narrow rows replaces a second one with the dictionary's attributes attached.
+    """
     passed = segments.filter(all_of(leg_tests(rules).values()))
-    return passed.select(*(value.alias(name) for name, value in reported_columns().items())).distinct()
+    legs = passed.select(*(value.alias(name) for name, value in reported_columns().items()))
+    if not gathered:
+        return legs.distinct()
+    key, *details = legs.columns
+    return legs.groupBy(key).agg(F.collect_set(F.struct(*details)).alias("legs")).select(key, F.inline("legs"))
 
 
 def queue_dictionary(skills: DataFrame) -> DataFrame:

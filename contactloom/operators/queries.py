@@ -2,8 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.operators import bots, interactions, legs, post_call, queues, tables, tickets
-from contactloom.operators.interactions import CONTACT_COLUMNS, LEG_ARRAYS, Variant, split_skill_lookup
+from contactloom.operators import bots, legs, post_call, queues, tables, tickets
+from contactloom.operators.interactions import (
+    CONTACT_COLUMNS,
+    LEG_ARRAYS,
+    TABLE_COLUMNS,
+    InteractionPlan,
+    Variant,
+    split_skill_lookup,
+)
 from contactloom.rules import CLOSING_RULES, Rules
 from contactloom.sources.tables import Sources
 
@@ -28,13 +35,13 @@ def conversation_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_rollup(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """One nested row per agent conversation, longest leg first."""
-    conversations = interactions.agent_conversations(Sources(spark, data_dir), rules, Variant.V1)
+    conversations = InteractionPlan(Sources(spark, data_dir), rules, Variant.V1).conversations()
     return split_skill_lookup(conversations.select(*_ROLLUP_COLUMNS))
 
 
 def conversation_rollup_v2(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """The agent conversations of the revised build, which lists each leg once per day of bot activity."""
-    conversations = interactions.agent_conversations(Sources(spark, data_dir), rules, Variant.V2)
+    conversations = InteractionPlan(Sources(spark, data_dir), rules, Variant.V2).conversations()
     return split_skill_lookup(conversations.select(*_ROLLUP_COLUMNS))
 
 
@@ -56,13 +63,13 @@ def daily_bot_sessions(spark: SparkSession, data_dir: str, rules: Rules = CLOSIN
 
 def human_bot_contacts_v1(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Agent conversations matched with contained voice sessions, plus the messaging sessions."""
-    contacts = interactions.contacts(Sources(spark, data_dir), rules, Variant.V1)
+    contacts = InteractionPlan(Sources(spark, data_dir), rules, Variant.V1).contacts()
     return split_skill_lookup(contacts.select(*CONTACT_COLUMNS))
 
 
 def human_bot_contacts_v2(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Agent conversations matched with the contained daily bot sessions of every channel."""
-    contacts = interactions.contacts(Sources(spark, data_dir), rules, Variant.V2)
+    contacts = InteractionPlan(Sources(spark, data_dir), rules, Variant.V2).contacts()
     return split_skill_lookup(contacts.select(*CONTACT_COLUMNS))
 
 
@@ -73,7 +80,7 @@ def eligible_claims(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_R
 
 def ticket_rollup(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """One interaction per ticket, with its teams, vendors and newest known categories."""
-    return interactions.ticket_interactions(Sources(spark, data_dir), rules)
+    return InteractionPlan(Sources(spark, data_dir), rules).tickets()
 
 
 def post_call_rows(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
@@ -88,8 +95,8 @@ def post_call_rollup(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_
 
 def unified_interactions(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Contacts and tickets with their own market codes, before the country lookup fills or repeats any."""
-    columns = [name for name in interactions.TABLE_COLUMNS[Variant.V1] if name != "mercado"]
-    return split_skill_lookup(interactions.unify(Sources(spark, data_dir), rules).select(columns))
+    columns = [name for name in TABLE_COLUMNS[Variant.V1] if name != "mercado"]
+    return split_skill_lookup(InteractionPlan(Sources(spark, data_dir), rules).unified().select(columns))
 
 
 def classify_queues(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.operators.interactions import interaction_rows
+from contactloom.operators.interactions import InteractionPlan
 from contactloom.operators.post_call import select_analyses
 from contactloom.operators.queries import enriched_segments
 from contactloom.reports import audience, bot, customers, queues, reasons, tickets, volume, workforce
@@ -23,7 +23,7 @@ def channel_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interaction_volume_cube(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Monthly interaction counts by market, channel and handling label, with all subtotals."""
-    return volume.monthly_interaction_cube(interaction_rows(Sources(spark, data_dir), rules))
+    return volume.monthly_interaction_cube(InteractionPlan(Sources(spark, data_dir), rules, nested=False).rows())
 
 
 def org_handle_time(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
@@ -128,7 +128,7 @@ def contact_reason_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reasons_per_market(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """The five commonest contact reasons per market and quarter, across calls, bots and tickets."""
-    return reasons.commonest_reasons(interaction_rows(Sources(spark, data_dir), rules))
+    return reasons.commonest_reasons(InteractionPlan(Sources(spark, data_dir), rules, nested=False).rows())
 
 
 def handle_time_by_reason(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:

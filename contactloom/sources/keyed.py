@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contactloom.plans.joins import join_null_safe
 from contactloom.sources.stored import StoredTable
@@ -24,6 +25,14 @@ class KeyedTable:
         self.keys = list(keys)
         self.max_parts = max_parts
 
+    def create(self, schema: StructType) -> None:
+        """Publish the table without rows, unless it exists."""
+        self.table.create(StructType([*schema]).add(RETIRED, "boolean").add(SEQUENCE, "integer"))
+
+    def is_blank(self) -> bool:
+        """True until the first upsert."""
+        return not self.table.version().parts
+
     def read(self) -> DataFrame:
         return self._current().drop(SEQUENCE, RETIRED)
 

@@ -67,10 +67,15 @@ class StoredTable:
     def row_count(self) -> int:
         return self.read().count()
 
+    def create(self, schema: StructType, notes: Mapping | None = None) -> None:
+        """Publish the table without rows, unless it exists."""
+        if not self.exists():
+            self._publish(Version(), schema, {}, notes or {})
+
     def replace(self, rows: DataFrame, part: Column | None = None, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table. ``part`` splits it into parts that can be replaced alone."""
         base = self.version()
-        self._publish(base, rows, self._write(base, rows, part), notes or {})
+        self._publish(base, rows.schema, self._write(base, rows, part), notes or {})
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with a query over itself."""
@@ -82,11 +87,11 @@ class StoredTable:
         """Swap in the parts that ``rows`` fall into, retire the ``stale`` ones, and leave the others."""
         base, stale = self.version(), set(stale)
         kept = {name: folder for name, folder in base.parts.items() if name not in stale}
-        self._publish(base, rows, kept | self._write(base, rows, part), base.notes | dict(notes or {}))
+        self._publish(base, rows.schema, kept | self._write(base, rows, part), base.notes | dict(notes or {}))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         base = self.version()
-        self._publish(base, rows, base.parts | self._write(base, rows, None), base.notes | dict(notes or {}))
+        self._publish(base, rows.schema, base.parts | self._write(base, rows, None), base.notes | dict(notes or {}))
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and failed runs, which can be purged once no job is using them."""
@@ -106,8 +111,8 @@ class StoredTable:
         written = [name for name in files.list_names(self.spark, target) if name.startswith(f"{PART}=")]
         return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in written}
 
-    def _publish(self, base: Version, rows: DataFrame, parts: dict[str, str], notes: Mapping) -> None:
-        version = Version(base.number + 1, rows.schema.jsonValue(), parts, dict(notes))
+    def _publish(self, base: Version, schema: StructType, parts: dict[str, str], notes: Mapping) -> None:
+        version = Version(base.number + 1, schema.jsonValue(), parts, dict(notes))
         path = f"{self.path}/versions/{version.number:010d}.json"
         files.create_text(self.spark, path, json.dumps(asdict(version)))
 

@@ -51,7 +51,7 @@ class _BurstTracker:
         part = f"batch-{notes[LAST_BATCH]}"
         self.starts.replace_parts(batch.distinct(), part)
         arrived = self.starts.read([part])
-        if not self.bursts.table.exists():
+        if self.bursts.is_blank():
             self.bursts.upsert(find_bursts(arrived, self.gap_hours), notes=notes)
             return
 
@@ -79,6 +79,7 @@ def repeat_callers(arrivals: Arrivals, store: Store, gap_hours: int = 6, min_con
 
     folder = stream_folder(store, NAME)
     bursts = KeyedTable(StoredTable(store.spark, f"{folder}/table"), ["customer_id", "first_start"])
+    bursts.create(find_bursts(starts, gap_hours).schema)
     tracker = _BurstTracker(StoredTable(store.spark, f"{folder}/starts"), bursts, gap_hours)
 
     def alerts() -> DataFrame:

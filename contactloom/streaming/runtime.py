@@ -107,6 +107,7 @@ def once_per_batch(
 def upserting_job(rows: DataFrame, store: Store, name: str, keys: Sequence[str], large_state: bool) -> StreamJob:
     """Keep a streaming aggregate in a keyed table. Each batch writes only the groups that it changed."""
     table = KeyedTable(StoredTable(store.spark, f"{stream_folder(store, name)}/table"), keys)
+    table.create(rows.schema)
     writer = once_per_batch(rows, store, name, table.table, lambda batch, notes: table.upsert(batch, notes=notes))
     return StreamJob(store.spark, [writer], table.read, large_state)
 
