@@ -1,6 +1,6 @@
 """What the reporting rules remove. The tests are the very ones that the build applies."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import all_of, fails, first_match, present
@@ -8,42 +8,44 @@ from contactloom.functions.times import month_start
 from contactloom.operators.legs import handle_time, leg_tests, reported_columns
 from contactloom.operators.tickets import claim_tests
 from contactloom.plans.copies import expand_copies
+from contactloom.plans.joins import union_padded
+from contactloom.plans.staging import stage
 from contactloom.rules import Rules
 
 KEPT = "kept"
 REPEAT = "repeat"
 
 
-def leg_outcomes(segments: DataFrame, rules: Rules) -> DataFrame:
-    """Every distinct raw leg with an ``outcome``, and the number of its ``copies`` that have it.
+def quarantined_legs(segments: DataFrame, rules: Rules) -> DataFrame:
+    """Every raw leg that is not kept, with its ``outcome``: the first test that it fails, or "repeat".
 
-    A leg that fails a test has the first such test as its outcome. Of the others, one row stands for
-    each reported leg and is kept, and the rest are repeats. Exact copies are counted first, so the
-    window that picks the kept row sees only the different ways to split one handle time.
+    Of the rows that make up one reported leg, one is kept. Exact copies are counted first, so the window
+    that picks it sees only the different ways to split one handle time into talk and hold.
     """
-    fault = first_match((fails(test), reason) for reason, test in leg_tests(rules).items())
-    judged = segments.withColumn("outcome", fault)
-    dropped = judged.filter(present("outcome")).withColumn("copies", F.lit(1).cast("bigint"))
+    tests = leg_tests(rules)
+    fault = first_match((fails(test), reason) for reason, test in tests.items())
+    dropped = segments.withColumn("outcome", fault).filter(present("outcome"))
 
-    passed = judged.filter(F.isnull("outcome")).groupBy(segments.columns).agg(F.count("*").alias("copies"))
+    passed = segments.filter(all_of(tests.values())).groupBy(segments.columns).count()
     same_leg = Window.partitionBy(*reported_columns().values()).orderBy("talk_time_second", "held_time_second")
-    marked = passed.withColumn("kept", (F.row_number().over(same_leg) == 1).cast("bigint"))
-    split = marked.select(
-        *segments.columns, F.expr(f"stack(2, '{KEPT}', kept, '{REPEAT}', copies - kept) AS (outcome, copies)")
-    )
-    return dropped.unionByName(split.filter(F.col("copies") > 0))
+    surplus = passed.withColumn("count", F.col("count") - (F.row_number().over(same_leg) == 1).cast("int"))
+    repeats = expand_copies(stage(surplus.filter(F.col("count") > 0), "repeated-legs"), "count")
+    return dropped.unionByName(repeats.withColumn("outcome", F.lit(REPEAT)))
 
 
-def quarantined_legs(outcomes: DataFrame) -> DataFrame:
-    """One row for each raw leg that is not kept."""
-    return expand_copies(outcomes.filter(F.col("outcome") != KEPT), "copies")
+def leg_funnel(segments: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The raw legs and their handle time per month and outcome. What is not in quarantine was kept."""
 
+    def booked(legs: DataFrame, outcome: Column, sign: int) -> DataFrame:
+        month = month_start("conversation_date").alias("month_start")
+        return legs.select(month, outcome.alias("outcome"), F.lit(sign).alias("sign"), handle_time().alias("seconds"))
 
-def leg_funnel(outcomes: DataFrame) -> DataFrame:
-    """The raw legs and their handle time per month and outcome."""
-    return outcomes.groupBy(month_start("conversation_date").alias("month_start"), "outcome").agg(
-        F.sum("copies").alias("row_count"), F.sum(F.col("copies") * handle_time()).alias("handle_seconds")
+    kept = F.lit(KEPT)
+    entries = union_padded(booked(segments, kept, 1), booked(quarantine, kept, -1), booked(quarantine, F.col("outcome"), 1))
+    totals = entries.groupBy("month_start", "outcome").agg(
+        F.sum("sign").alias("row_count"), F.sum(F.col("sign") * F.col("seconds")).alias("handle_seconds")
     )
+    return totals.filter(F.col("row_count") > 0)
 
 
 def claim_funnel(claims: DataFrame, rules: Rules) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from contactloom.functions.conditions import first_match, present
 from contactloom.functions.text import strip
 from contactloom.plans.similarity import edit_distance_join
+from contactloom.plans.staging import stage
 
 
 def audit_dictionary(segments: DataFrame, skills: DataFrame, queue_country: DataFrame) -> DataFrame:
@@ -35,7 +36,8 @@ def audit_dictionary(segments: DataFrame, skills: DataFrame, queue_country: Data
 
 def nearest_dictionary_names(segments: DataFrame, skills: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each queue that the dictionary lacks, all its nearest names within a few edits, ignoring case."""
-    spellings = segments.groupBy("queue_name").agg(F.count("*").alias("legs"))
+    # Staged, or Spark would push the tests on the name down to every single leg.
+    spellings = stage(segments.groupBy("queue_name").agg(F.count("*").alias("legs")), "queue-spellings")
     queues = spellings.groupBy(strip("queue_name").alias("queue")).agg(F.sum("legs").alias("legs"))
     names = skills.select(strip("nombre_de_cola").alias("suggestion")).filter(F.col("suggestion") != "").distinct()
     unmatched = queues.filter(F.col("queue") != "").join(names, F.col("queue") == F.col("suggestion"), "left_anti")

@@ -6,7 +6,6 @@ from contactloom.audits import exclusions, feeds, interactions, lookups
 from contactloom.operators.bots import START
 from contactloom.operators.interactions import InteractionPlan, Variant
 from contactloom.operators.tables import count_load
-from contactloom.plans.staging import stage
 from contactloom.rules import CLOSING_RULES, Rules
 from contactloom.sources.stored import Store
 from contactloom.sources.tables import Sources
@@ -53,9 +52,10 @@ def segment_exclusion_funnel(
     spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES, store: Store | None = None
 ) -> DataFrame:
     """What became of every raw leg, by month. Legs that are not kept are stored in a quarantine table."""
-    outcomes = stage(exclusions.leg_outcomes(Sources(spark, data_dir)["segments"], rules), "leg-outcomes")
-    (store or Store.scratch(spark)).rejected["segments"].replace(exclusions.quarantined_legs(outcomes))
-    return exclusions.leg_funnel(outcomes)
+    segments = Sources(spark, data_dir)["segments"]
+    quarantine = (store or Store.scratch(spark)).rejected["segments"]
+    quarantine.replace(exclusions.quarantined_legs(segments, rules))
+    return exclusions.leg_funnel(segments, quarantine.read())
 
 
 def claim_exclusion_funnel(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:

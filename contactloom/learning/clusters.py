@@ -1,7 +1,7 @@
 """Structure without labels: the agents' working styles, and the themes of ticket subjects."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -25,18 +25,16 @@ COURTESY_WORDS = (
 )
 
 
-def _best_k_means(points: DataFrame, attempts: int, **parameters) -> KMeansModel:
-    """k-means ends in a local optimum, so the tightest of several seeded runs is kept."""
+def _cluster(points: DataFrame, **parameters) -> DataFrame:
     # The block solver fails when there are fewer distinct points than clusters.
-    models = (KMeans(seed=seed, solver="row", **parameters).fit(points) for seed in range(attempts))
-    return min(models, key=lambda model: model.summary.trainingCost)
+    return KMeans(seed=0, solver="row", **parameters).fit(points).transform(points)
 
 
 def working_styles(segments: DataFrame, styles: int = 4, min_legs: int = 20) -> DataFrame:
     """Agents with enough legs, clustered by their standardised median handle time and use of hold."""
     held = F.count_if(F.col("held_time_second") > 0)
     legs = timed_legs(segments, "agent_bp_number")
-    measured = exact_quantiles(legs, ["agent_bp_number"], "handle", {"median_handle": 0.5}, held=held)
+    measured = exact_quantiles(legs, ["agent_bp_number"], "handle", {"median_handle": 0.5}, range_width=600, held=held)
     agents, spread = stage_and_measure(
         measured.filter(F.col("values") >= min_legs).selectExpr(
             "agent_bp_number", "values AS legs", "median_handle", "held / values AS held_share"
@@ -51,7 +49,7 @@ def working_styles(segments: DataFrame, styles: int = 4, min_legs: int = 20) ->
 
     standardised = [(F.col(name) - spread[f"{name}_mean"]) / (spread[f"{name}_deviation"] or 1.0) for name in STYLE_MEASURES]
     points = agents.withColumn("features", array_to_vector(F.array(*standardised)))
-    return _best_k_means(points, attempts=3, k=styles, predictionCol="cluster_no").transform(points).drop("features")
+    return _cluster(points, k=styles, tol=0.01, predictionCol="cluster_no").drop("features")
 
 
 def subject_themes(claims: DataFrame, themes: int = 40) -> DataFrame:
@@ -83,8 +81,8 @@ def subject_themes(claims: DataFrame, themes: int = 40) -> DataFrame:
         ]
     )
     points = vectors.fit(subjects).transform(subjects)
-    model = _best_k_means(points, attempts=1, k=themes, weightCol="records", predictionCol="theme")
-    return _describe_themes(stage(model.transform(points).select(*subjects.columns, "theme"), "themed-subjects"))
+    themed = _cluster(points, k=themes, weightCol="records", predictionCol="theme")
+    return _describe_themes(stage(themed.select(*subjects.columns, "theme"), "themed-subjects"))
 
 
 def _describe_themes(subjects: DataFrame) -> DataFrame:

@@ -16,13 +16,17 @@ MODEL = "bot_escalation"
 INPUTS = ("intent_type", "channel_type", "market_code")
 
 
+def _start_parts() -> dict[str, Column]:
+    return {"hour": F.hour(START), "weekday": F.weekday(START)}
+
+
 def _terms() -> Column:
-    return F.array(*(term(name, name) for name in INPUTS), term("hour", F.hour(START)), term("weekday", F.weekday(START)))
+    return F.array(*map(term, (*INPUTS, *_start_parts())))
 
 
 def predict_escalation(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """Add each session's ``escalation_probability``."""
-    scored = model.transform(sessions.withColumn("terms", _terms()))
+    scored = model.transform(sessions.withColumns(_start_parts()).withColumn("terms", _terms()))
     return scored.select(*sessions.columns, probability_of_one().alias("escalation_probability"))
 
 
@@ -30,8 +34,9 @@ def learn_escalation(bot_sessions: DataFrame, cutoff: date, store: Store) -> Lea
     """Train on the distinct sessions before ``cutoff``, and score those from then on."""
     sessions, flag = bot_sessions.distinct(), F.col("is_has_queue")
     is_later, is_labelled = F.col(START) >= F.lit(cutoff), flag.isin(0, 1)
+    earlier = sessions.filter(~is_later & is_labelled).withColumns(_start_parts())
     stored = StoredModel(store, MODEL)
-    model = stored.train_yes_or_no(sessions.filter(~is_later & is_labelled).withColumns({"terms": _terms(), "label": flag}))
+    model = stored.train_yes_or_no(earlier.select(*INPUTS, *_start_parts(), flag.alias("label")), _terms())
 
     later = sessions.filter(is_later).select("conversation_id", START, *INPUTS, flag)
     predictions, quality = stage_and_measure(

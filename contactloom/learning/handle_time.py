@@ -20,7 +20,7 @@ INPUTS = ["queue_name", "factory_name", "message_type"]
 
 
 def _terms() -> Column:
-    return F.concat(F.array(term("vendor", "factory_name"), term("channel", "message_type")), words("queue_name"))
+    return F.concat(F.array(term("factory_name"), term("message_type")), words("queue_name"))
 
 
 def predict_handle_time(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -3,14 +3,14 @@
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import sorted_set
 from contactloom.functions.conditions import present
 from contactloom.functions.text import words
-from contactloom.learning.models import Learned, StoredModel, probability_of_one, term
-from contactloom.plans.staging import stage
+from contactloom.learning.models import Learned, StoredModel, probability_of_one
+from contactloom.plans.staging import stage, stage_and_measure
 from contactloom.rules import BRAZIL, OTHER_MARKETS
 from contactloom.sources.stored import Store
 
@@ -18,22 +18,29 @@ MODEL = "missing_market"
 
 
 def describe_conversations(segments: DataFrame) -> DataFrame:
-    """Each dated conversation's ``first_day`` and ``terms``.
-
-    The terms are its vendors and the words of its queue names, which carry over to new or misspelt queues.
-    """
+    """Each dated conversation's ``first_day``, and its distinct ``vendors`` and ``queues``."""
     conversations = segments.filter(present("conversation_id")).groupBy("conversation_id")
     described = conversations.agg(
         F.min("conversation_date").alias("first_day"),
-        F.array_union(sorted_set(term("vendor", "factory_name")), words(F.concat_ws(" ", sorted_set("queue_name")))).alias("terms"),
+        sorted_set("factory_name").alias("vendors"),
+        sorted_set("queue_name").alias("queues"),
     )
     return described.filter(present("first_day"))
 
 
+def _terms() -> Column:
+    """Queues count by the words of their names, which carry over to new or misspelt queues."""
+    return F.concat("vendors", words(F.concat_ws(" ", "queues")))
+
+
 def predict_markets(model: PipelineModel, conversations: DataFrame) -> DataFrame:
     """Add ``br_probability`` and ``predicted_market`` to rows of ``describe_conversations``."""
-    scored = model.transform(conversations).select(*conversations.columns, probability_of_one().alias("br_probability"))
-    return scored.withColumn("predicted_market", F.when(F.col("br_probability") >= 0.5, BRAZIL).otherwise(OTHER_MARKETS))
+    probability = probability_of_one()
+    return model.transform(conversations.withColumn("terms", _terms())).select(
+        *conversations.columns,
+        probability.alias("br_probability"),
+        F.when(probability >= 0.5, BRAZIL).otherwise(OTHER_MARKETS).alias("predicted_market"),
+    )
 
 
 def learn_markets(segments: DataFrame, bot_sessions: DataFrame, cutoff: date, store: Store) -> Learned:
@@ -41,13 +48,18 @@ def learn_markets(segments: DataFrame, bot_sessions: DataFrame, cutoff: date, st
     is_brazilian = F.bool_or(F.col("market_code") == BRAZIL)
     seen = bot_sessions.filter(F.col("market_code") != "").groupBy("conversation_id")
     markets = seen.agg(F.when(is_brazilian, BRAZIL).otherwise(OTHER_MARKETS).alias("known_market"))
-    conversations = stage(describe_conversations(segments).join(markets, "conversation_id", "left"), "conversation-terms")
-
     known, is_later = F.col("known_market"), F.col("first_day") >= F.lit(cutoff)
+    described = describe_conversations(segments).join(markets, "conversation_id", "left")
+    conversations = stage(described.filter(is_later | known.isNotNull()), "described-conversations")
+
     stored = StoredModel(store, MODEL)
-    model = stored.train_yes_or_no(conversations.filter(~is_later & known.isNotNull()).withColumn("label", known == BRAZIL))
+    earlier = conversations.filter(~is_later).select("vendors", "queues", (known == BRAZIL).alias("label"))
+    model = stored.train_yes_or_no(earlier, _terms())
 
-    later = predict_markets(model, conversations.filter(is_later)).drop("first_day", "terms")
-    is_right = (known == F.col("predicted_market")).cast("int")
-    quality = later.filter(known.isNotNull()).agg(F.count("*").alias("held_out_rows"), F.avg(is_right).alias("accuracy"))
-    return Learned(later, stored.publish(quality.first().asDict()))
+    predictions, quality = stage_and_measure(
+        predict_markets(model, conversations.filter(is_later)).drop("first_day", "vendors", "queues"),
+        "market-scores",
+        held_out_rows=F.count(known),
+        accuracy=F.avg((known == F.col("predicted_market")).cast("int")),
+    )
+    return Learned(predictions, stored.publish(quality))

@@ -1,6 +1,6 @@
 """What the supervised models share: examples as hashed terms, and a stored model with its quality.
 
-An example is a list of ``terms`` such as ``queue=AEC_PAGOS_PT``, a ``label`` and a ``weight``. Hashing
+An example is a list of ``terms`` such as ``channel_type=voice``, a ``label`` and a ``weight``. Hashing
 gives the model a fixed size and lets it score terms that it never saw. Equal examples are merged into
 one weighted row before training, so the optimiser's passes cost little even on a very large table.
 """
@@ -35,9 +35,9 @@ class Learned:
     quality: dict[str, float | None]
 
 
-def term(name: str, value: Column | str) -> Column:
-    """A named value as a term. Null is a value of its own."""
-    return F.concat_ws("=", F.lit(name), value)
+def term(column: str) -> Column:
+    """A column's name and value as a term. Null is a value of its own."""
+    return F.concat_ws("=", F.lit(column), column)
 
 
 def probability_of_one() -> Column:
@@ -60,12 +60,13 @@ class StoredModel:
         Pipeline(stages=[hashing, *stages]).fit(examples).save(folder)
         return PipelineModel.load(folder)
 
-    def train_yes_or_no(self, rows: DataFrame) -> PipelineModel:
-        """A logistic regression on rows with ``terms`` and a ``label`` of 0 or 1.
+    def train_yes_or_no(self, rows: DataFrame, terms: Column) -> PipelineModel:
+        """A logistic regression on rows that hold a ``label`` of 0 or 1 and the columns that ``terms`` reads.
 
         One blank example of each label is added, so the model exists, at even odds, without any rows.
         """
-        examples = rows.groupBy("terms", F.col("label").cast("double")).agg(F.count("*").alias("weight"))
+        counted = rows.groupBy(rows.columns).agg(F.count("*").alias("weight"))
+        examples = counted.select(terms.alias("terms"), F.col("label").cast("double"), "weight")
         prior = [{"terms": [], "label": label, "weight": 1.0} for label in (0.0, 1.0)]
         regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-5)
         return self.train(examples.union(literal_rows(rows.sparkSession, prior, EXAMPLE_SCHEMA)), regression)

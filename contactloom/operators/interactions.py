@@ -138,7 +138,11 @@ class InteractionPlan:
 
     def conversations(self) -> DataFrame:
         """One row per conversation that agents handled, with the market that the bot saw."""
-        selected = legs.select_legs(self.tables["segments"], self.rules, gathered=self.nested)
+        selected = legs.select_legs(self.tables["segments"], self.rules)
+        if self.nested:
+            # A conversation's distinct legs must meet in its one row. Moving them there before the
+            # dictionary's attributes are attached shuffles about a quarter of the bytes.
+            selected = selected.repartition(ID)
         rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
         if self.variant == Variant.V1:
             rows = rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left")

@@ -71,7 +71,7 @@ def shortest_hops(links: DataFrame) -> DataFrame:
             return union_padded(*found)
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The weighted PageRank ``score``, ``inflow`` and ``outflow`` of every ``node``.
 
     Links have a ``source``, a ``target`` and a positive ``weight``. A node without outgoing links

@@ -1,50 +1,60 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the values are
-counted first, and ranked with a running total that is split by value range.
+Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a histogram over
+ranges of the value shows which range holds each wanted position, and only those ranges are sorted.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactloom.functions.aggregates import or_zero
-from contactloom.plans.ordering import Running, with_running
-
-# Value ranges widen by 1/256 each, which suits durations: dense near zero and sparse in the tail.
-RANGES_PER_LOG_UNIT = 256
+from contactloom.functions.conditions import any_of
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], **totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    range_width: float,
+    **totals: Column,
 ) -> DataFrame:
     """One row per group, with each named quantile interpolated between its two nearest values.
 
-    Null values are skipped, and ``values`` counts the others. ``totals`` are counts or sums that are
-    computed over all rows in the same pass.
+    Null values are skipped, and ``values`` counts the others. ``totals`` are counts or sums over all
+    rows. One task sorts the distinct values that a group has within a ``range_width``.
     """
-    counted = rows.groupBy(*keys, value).agg(
-        F.count(value).alias("copies"), *(total.alias(name) for name, total in totals.items())
+    value_range = F.struct(F.struct(*keys).alias("key"), F.floor(F.col(value) / range_width).alias("number"))
+    ranged = rows.withColumn("range", value_range)
+    histogram = ranged.groupBy("range").agg(
+        F.count(value).alias("size"), *(total.alias(name) for name, total in totals.items())
     )
-    copies = F.col("copies")
-    value_range = F.floor(F.signum(value) * F.log1p(F.abs(F.col(value).cast("double"))) * RANGES_PER_LOG_UNIT)
-    ranked = with_running(
-        counted, keys, [value], value_range, below=Running("sum", copies), above=Running("sum", copies, later=True)
+    group = Window.partitionBy("range.key")
+    placed = histogram.withColumns(
+        {
+            "start": F.sum("size").over(group.orderBy("range.number")) - F.col("size"),
+            "values": F.sum("size").over(group),
+            **{name: F.sum(name).over(group) for name in totals},
+        }
     )
-    below = or_zero("below")
-    last_position = below + copies + or_zero("above") - 1
 
-    def value_at(position: Column) -> Column:
-        return F.max(F.when((below <= position) & (position < below + copies), F.col(value).cast("double")))
+    def holds(position: Column) -> Column:
+        return (F.col("start") <= position) & (position < F.col("start") + F.col("size"))
+
+    positions = {name: (F.col("values") - 1) * share for name, share in quantiles.items()}
+    is_wanted = any_of(holds(nearest(position)) for position in positions.values() for nearest in (F.floor, F.ceil))
+    wanted = placed.filter(is_wanted | (F.col("values") == 0)).drop("size")
+
+    counted = ranged.groupBy("range", value).agg(F.count(value).alias("size")).join(wanted, "range")
+    before = F.sum("size").over(Window.partitionBy("range").orderBy(value)) - F.col("size")
+    ranked = counted.withColumn("start", F.col("start") + before)
 
-    def quantile(share: float) -> Column:
-        position = last_position * share
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+    def interpolated(position: Column) -> Column:
+        lower, upper = (F.max(F.when(holds(nearest(position)), F.col(value))) for nearest in (F.floor, F.ceil))
+        return lower + (upper.cast("double") - lower) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys).agg(
-        F.sum(copies).alias("values"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-        *(F.sum(name).alias(name) for name in totals),
+    return ranked.groupBy(*(F.col("range.key")[key].alias(key) for key in keys), "values").agg(
+        *(interpolated(position).alias(name) for name, position in positions.items()),
+        *(F.max(name).alias(name) for name in totals),
     )

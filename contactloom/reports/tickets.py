@@ -28,6 +28,7 @@ def resolution_times(claims: DataFrame) -> DataFrame:
         keys,
         "hours",
         {"median_hours": 0.5, "p90_hours": 0.9},
+        range_width=0.5,
         records=F.count("*"),
         on_time=F.count_if(F.col("hours") <= 48),
     )

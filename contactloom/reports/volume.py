@@ -1,5 +1,7 @@
 """Contact volume by channel, market and period."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,13 +41,25 @@ def monthly_interaction_cube(interactions: DataFrame) -> DataFrame:
     """Monthly counts by market, channel and handling label, with every subtotal of the three.
 
     ``totalled`` adds 4 where the market is totalled, 2 for the channel and 1 for the label.
+
+    A distinct count in a cube shuffles every id once per subtotal. Most conversations lie in a single
+    cell and can simply be added up, so only the others carry their id into the cube.
     """
     dimensions = ("mercado", "channel_type", "is_human")
-    subsets = [[name for bit, name in enumerate(dimensions) if mask >> bit & 1] for mask in range(8)]
-    monthly = interactions.withColumn("month_start", month_start("call_date"))
-    return monthly.groupingSets([["month_start", *subset] for subset in subsets], "month_start", *dimensions).agg(
+    cell, conversation = ("month_start", *dimensions), F.col("conversation_id")
+    visits = (
+        interactions.withColumn("month_start", month_start("call_date"))
+        .groupBy(*cell, conversation)
+        .agg(F.count("*").alias("interactions"), F.count("entry_count").alias("categorised"))
+    )
+    in_several_cells = F.count("*").over(Window.partitionBy("month_start", conversation)) > 1
+    marked = visits.withColumn("spread_id", F.when(in_several_cells, conversation))
+    in_one_cell = F.count_if(conversation.isNotNull() & F.isnull("spread_id"))
+
+    levels = [["month_start", *kept] for size in range(len(cell)) for kept in combinations(dimensions, size)]
+    return marked.groupingSets(levels, *cell).agg(
         F.grouping_id().cast("int").alias("totalled"),
-        F.count("*").alias("interactions"),
-        F.count_distinct("conversation_id").alias("conversations"),
-        F.count("entry_count").alias("categorised"),
+        F.sum("interactions").alias("interactions"),
+        (in_one_cell + F.count_distinct("spread_id")).alias("conversations"),
+        F.sum("categorised").alias("categorised"),
     )

@@ -40,6 +40,7 @@ def monthly_vendor_scores(segments: DataFrame) -> DataFrame:
         keys,
         "handle",
         {"median_handle": 0.5},
+        range_width=60,
         seconds=F.sum("handle"),
         held=F.count_if(F.col("held_time_second") > 0),
     )

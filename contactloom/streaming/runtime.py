@@ -21,6 +21,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 LARGE_STATE_SETTINGS = {
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for a metric would cost a lookup for every write.
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -110,12 +110,14 @@ def test_many_copies_of_one_row_are_expanded_by_several_tasks(spark):
     assert largest_partition_share(expanded) < 0.3
 
 
-def test_quantiles_are_exact(spark):
+@pytest.mark.parametrize("range_width", [0.1, 1000])
+def test_quantiles_are_exact(spark, range_width):
     chance = random.Random(2)
     samples = [(skewed_key(chance), chance.choice([None, 0.0, 5.0, -1.0, chance.gauss(50, 80)])) for _ in range(2000)]
     samples += [("empty", None), ("single", 3.0)]
     shares = {"low": 0.0, "median": 0.5, "p90": 0.9, "high": 1.0}
-    result = exact_quantiles(frame(spark, samples, "key string, value double"), ["key"], "value", shares, n=F.count("*"))
+    table = frame(spark, samples, "key string, value double")
+    result = exact_quantiles(table, ["key"], "value", shares, range_width, n=F.count("*"))
 
     expected = []
     for key, rows in Counter(key for key, _ in samples).items():
