@@ -29,7 +29,7 @@ def bot_load_check(spark: SparkSession, data_dir: str, year: int = 2026, month:
 
 def profile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the source tables, with its warehouse type, row count and null count."""
-    return feeds.profile_tables(Sources(spark, data_dir), PROFILED_TABLES)
+    return feeds.profile_tables(Sources(spark, data_dir).open(*PROFILED_TABLES), PROFILED_TABLES)
 
 
 def source_daily_completeness(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:

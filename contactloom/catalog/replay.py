@@ -10,7 +10,8 @@ any other entry. Both can be read off with running aggregates once the other is
 The sweeps alternate, starting from "no name is taken", until nothing changes. Each pass settles at
 least the earliest request that was still misjudged, so the result is exactly the one-by-one outcome.
 The number of passes follows the longest chain of rejections that cause one another, not the number
-of requests. Both sweeps are cut into stretches, so a busy entry or name spreads over many tasks.
+of requests, and only entries that share a name with another take part in them. Both sweeps are cut
+into stretches, so a busy entry or name spreads over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contactloom.catalog.changes import DELETE, INSERT, UPDATE, CatalogKind, form_fault, is_kind, state_fault
 from contactloom.functions.aggregates import or_zero
-from contactloom.plans.joins import union_padded
+from contactloom.plans.joins import salted_join, union_padded
 from contactloom.plans.ordering import Running, even_stretches, with_running
 from contactloom.plans.staging import stage_and_measure
 
@@ -28,29 +29,43 @@ _REQUEST = ("change_id", "change_kind", "entry_id", "name")
 
 def judge_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
     """Verdicts for requests that each see the effect of all accepted ones with a lower ``change_id``."""
-    name = F.col(kind.name_column).alias("name")
-    well_formed = requests.filter(form_fault(kind).isNull()).select("change_id", "change_kind", "entry_id", name)
-    # A stored entry is an insert without a change_id, which sorts before every request.
-    stored = entries.select(F.lit(INSERT).alias("change_kind"), F.col("id").alias("entry_id"), name)
     timeline, extent = stage_and_measure(
-        union_padded(well_formed.distinct(), stored).withColumn("name_taken", F.lit(False)),
+        _timeline(entries, requests, kind),
         "replay",
         low=F.min("change_id"),
         high=F.max("change_id"),
         size=F.count("change_id"),
     )
     stretch = even_stretches("change_id", extent["low"], extent["high"], extent["size"])
+    unrivalled = _sweep_entries(timeline.filter(F.isnull("has_rival")), stretch)
 
-    revised = True
+    rivalled, revised = timeline.filter("has_rival"), True
     while revised:
-        swept = _sweep_names(_sweep_entries(timeline, stretch), stretch)
-        timeline, measured = stage_and_measure(swept, "replay", revised=F.count_if("revised"))
+        swept = _sweep_names(_sweep_entries(rivalled, stretch), stretch)
+        rivalled, measured = stage_and_measure(swept, "replay", revised=F.count_if("revised"))
         revised = measured["revised"] > 0
 
-    judged = requests.distinct().join(timeline.select("change_id", "fault"), "change_id", "left")
+    faults = union_padded(unrivalled, rivalled).select("change_id", "fault")
+    judged = requests.distinct().join(faults, "change_id", "left")
     return judged.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
 
 
+def _timeline(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
+    """The well-formed requests, marked where their entry ``has_rival`` for any name that it has or wants.
+
+    A stored entry appears as an insert without a ``change_id``, which sorts before every request.
+    """
+    name = F.col(kind.name_column).alias("name")
+    well_formed = requests.filter(form_fault(kind).isNull()).select("change_id", "change_kind", "entry_id", name)
+    stored = entries.select(F.lit(INSERT).alias("change_kind"), F.col("id").alias("entry_id"), name)
+
+    claims = union_padded(well_formed.filter(~is_kind(DELETE)), stored)
+    names = claims.groupBy("name").agg((F.min("entry_id") != F.max("entry_id")).alias("has_rival"))
+    rivals = salted_join(claims, names.filter("has_rival"), "name", "inner").select("entry_id", "has_rival")
+    timeline = union_padded(well_formed.distinct(), stored).withColumn("name_taken", F.lit(False))
+    return salted_join(timeline, rivals.distinct(), "entry_id", "left")
+
+
 def _sweep_entries(timeline: DataFrame, stretch: Column | None) -> DataFrame:
     """Add each request's ``fault``, and for one that gains a name, the request it is ``held_until``."""
     name_taken = F.col("name_taken")

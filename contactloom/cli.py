@@ -18,6 +18,7 @@ from contactloom.jobs.script import run_script_file
 from contactloom.jobs.views import SqlTables
 from contactloom.operators.interactions import Variant
 from contactloom.operators.tables import PREVIEW_ROWS, count_load, profile
+from contactloom.plans.staging import temporary_staging
 from contactloom.registry import named_queries
 from contactloom.reports.volume import yearly_channel_volume
 from contactloom.rules import Rules
@@ -255,7 +256,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.DEBUG if options.verbose else logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or create_session()
-        options.run(Sources(spark, options.input), options.store and Store(spark, options.store), options)
+        with temporary_staging(spark):
+            options.run(Sources(spark, options.input), options.store and Store(spark, options.store), options)
     except Exception as error:
         log.debug("The command failed", exc_info=True)
         print(f"Error: {error}", file=sys.stderr)

@@ -11,7 +11,7 @@ from contactloom.functions.text import json_text
 from contactloom.jobs import build, exports, results
 from contactloom.jobs.script import run_script
 from contactloom.jobs.views import SqlTables
-from contactloom.operators.interactions import Variant, split_skill_lookup
+from contactloom.operators.interactions import INPUTS, Variant, split_skill_lookup
 from contactloom.plans.joins import union_padded
 from contactloom.rules import CLOSING_RULES, Rules
 from contactloom.sources.literals import literal_rows
@@ -36,14 +36,16 @@ SEGMENTS_DECLARATION = {
 }
 
 QUERIED_FEEDS = ("segments", "bot_sessions", "claims", "volume_facts")
-SAVED_RUN_SCHEMA = "name string, result_table string, total_records bigint, preview string, row_no int, record string"
+SAVED_RUN_SCHEMA = (
+    "name string, result_table string, total_records bigint, preview string, row_no int, record string, error string"
+)
 
 
 def interactions_v1(
     spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES, store: Store | None = None
 ) -> DataFrame:
     """Rebuild and store the default interaction table of calls, bot sessions and tickets."""
-    table = build.rebuild(Sources(spark, data_dir), store or Store.scratch(spark), rules, Variant.V1)
+    table = build.rebuild(Sources(spark, data_dir).open(*INPUTS), store or Store.scratch(spark), rules, Variant.V1)
     return split_skill_lookup(table.read())
 
 
@@ -51,7 +53,7 @@ def interactions_v2(
     spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES, store: Store | None = None
 ) -> DataFrame:
     """Rebuild and store the revised interaction table, which reconciles bot sessions per day."""
-    table = build.rebuild(Sources(spark, data_dir), store or Store.scratch(spark), rules, Variant.V2)
+    table = build.rebuild(Sources(spark, data_dir).open(*INPUTS), store or Store.scratch(spark), rules, Variant.V2)
     return split_skill_lookup(table.read())
 
 
@@ -78,19 +80,26 @@ def run_saved_query(
 ) -> DataFrame:
     """Run saved queries by name, store their results, and show each one's count and previews as JSON.
 
-    Without names, this runs the oldest saved SELECT over each contact feed. An empty result is
-    reported by one row without a preview.
+    Without names, this runs the oldest saved SELECT over each contact feed. A query that fails or
+    returns nothing is reported by one row without a preview, and the others still run.
     """
     sources = Sources(spark, data_dir)
     tables, saved = SqlTables(sources, store or Store.scratch(spark)), sources["saved_queries"]
-    reports = [literal_rows(spark, [], SAVED_RUN_SCHEMA)]
-    for name in _oldest_select_per_feed(saved) if names is None else names:
-        result = results.store_saved_query(tables, saved, name)
-        shown = result.preview().withColumn("record", json_text("record"))
+
+    def report(name: str) -> DataFrame:
+        try:
+            result = results.store_saved_query(tables, saved, name)
+        except results.QueryError as error:
+            return literal_rows(spark, [{"error": str(error)}], SAVED_RUN_SCHEMA)
         if not result.total_records:
-            shown = literal_rows(spark, [{"total_records": 0}], SAVED_RUN_SCHEMA)
-        reports.append(shown.withColumns({"name": F.lit(name), "result_table": F.lit(RESULT_PREFIX + name)}))
-    return union_padded(*reports)
+            return literal_rows(spark, [{"total_records": 0}], SAVED_RUN_SCHEMA)
+        return result.preview().withColumn("record", json_text("record"))
+
+    reports = [
+        report(name).withColumns({"name": F.lit(name), "result_table": F.lit(RESULT_PREFIX + name)})
+        for name in (_oldest_select_per_feed(saved) if names is None else names)
+    ]
+    return union_padded(literal_rows(spark, [], SAVED_RUN_SCHEMA), *reports)
 
 
 def _oldest_select_per_feed(saved_queries: DataFrame) -> list[str]:

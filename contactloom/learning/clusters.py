@@ -1,118 +1,45 @@
-"""Structure without labels: the agents' working styles, and the themes of ticket subjects."""
+"""The agents' working styles, for coaching."""
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.aggregates import last_by, sorted_records
-from contactloom.functions.conditions import present
-from contactloom.functions.text import ACCENTED, PLAIN, words
-from contactloom.learning.models import HASHED_FEATURES
 from contactloom.operators.legs import timed_legs
 from contactloom.plans.quantiles import exact_quantiles
-from contactloom.plans.staging import stage, stage_and_count, stage_and_measure
+from contactloom.plans.staging import stage_and_measure
 
-STYLE_MEASURES = ("median_handle", "held_share")
-THEME_WORDS = 5
-# Greetings, pleas and mail prefixes, which say nothing about a ticket's theme.
-COURTESY_WORDS = (
-    "re", "rv", "fwd", "ref", "hola", "ola", "urgente", "favor", "gracias", "obrigado", "obrigada",
-    "consulta", "duvida", "ayuda", "ajuda", "necesito", "preciso", "hago", "faco", "asunto", "assunto",
-    "ayer", "ontem", "tercera", "terceira", "vez", "escribo", "escrevo",
-)
+MEASURES = ("median_handle", "held_share")
 
 
-def _cluster(points: DataFrame, **parameters) -> DataFrame:
+def k_means(points: DataFrame, **parameters: object) -> DataFrame:
+    """Cluster the ``features`` of the rows, and add each row's cluster."""
     # The block solver fails when there are fewer distinct points than clusters.
-    return KMeans(seed=0, solver="row", **parameters).fit(points).transform(points)
+    return KMeans(seed=0, solver="row", tol=0.01, **parameters).fit(points).transform(points)
 
 
 def working_styles(segments: DataFrame, styles: int = 4, min_legs: int = 20) -> DataFrame:
     """Agents with enough legs, clustered by their standardised median handle time and use of hold."""
-    held = F.count_if(F.col("held_time_second") > 0)
-    legs = timed_legs(segments, "agent_bp_number")
-    measured = exact_quantiles(legs, ["agent_bp_number"], "handle", {"median_handle": 0.5}, range_width=600, held=held)
-    agents, spread = stage_and_measure(
-        measured.filter(F.col("values") >= min_legs).selectExpr(
-            "agent_bp_number", "values AS legs", "median_handle", "held / values AS held_share"
-        ),
+    measured = exact_quantiles(
+        timed_legs(segments, "agent_bp_number"),
+        ["agent_bp_number"],
+        "handle",
+        {"median_handle": 0.5},
+        range_width=600,
+        held=F.count_if(F.col("held_time_second") > 0),
+    )
+    described = measured.selectExpr("agent_bp_number", "values AS legs", "median_handle", "held / values AS held_share")
+    agents, overall = stage_and_measure(
+        described.filter(F.col("legs") >= min_legs),
         "agent-measures",
         agents=F.count("*"),
-        **{f"{name}_mean": F.avg(name) for name in STYLE_MEASURES},
-        **{f"{name}_deviation": F.stddev_pop(name) for name in STYLE_MEASURES},
+        means=F.struct(*map(F.avg, MEASURES)),
+        deviations=F.struct(*map(F.stddev_pop, MEASURES)),
     )
-    if not spread["agents"]:
+    if not overall["agents"]:
         return agents.withColumn("cluster_no", F.lit(0))
 
-    standardised = [(F.col(name) - spread[f"{name}_mean"]) / (spread[f"{name}_deviation"] or 1.0) for name in STYLE_MEASURES]
-    points = agents.withColumn("features", array_to_vector(F.array(*standardised)))
-    return _cluster(points, k=styles, tol=0.01, predictionCol="cluster_no").drop("features")
-
-
-def subject_themes(claims: DataFrame, themes: int = 40) -> DataFrame:
-    """Recurring themes in ticket subjects, by k-means over their TF-IDF vectors, largest first.
-
-    Each theme has its leading words, its commonest subject, and the existing typification that most of
-    its labelled records carry. A theme that no typification holds half of is a ``candidate`` for a new
-    category. Records with the same words are clustered as one weighted point.
-    """
-    languages = [word for name in ("spanish", "portuguese") for word in StopWordsRemover.loadDefaultStopWords(name)]
-    stop_words = [word.translate(str.maketrans(ACCENTED, PLAIN)) for word in languages] + list(COURTESY_WORDS)
-    records = claims.select("ticket_id", "subject_desc", F.col("claim_ai_typification").alias("typification")).distinct()
-    remover = StopWordsRemover(inputCol="words", outputCol="kept", stopWords=stop_words, caseSensitive=True)
-    worded = remover.transform(records.withColumn("words", words("subject_desc"))).filter(F.size("kept") > 0)
-    subjects, found = stage_and_count(
-        worded.groupBy(F.sort_array(F.array_distinct("kept")).alias("terms"), "typification").agg(
-            F.count("*").alias("records"), last_by("subject_desc", -F.length("subject_desc")).alias("subject")
-        ),
-        "subjects",
-    )
-    if not found:
-        return _describe_themes(subjects.withColumn("theme", F.lit(0)))
-
-    vectors = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES),
-            IDF(inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    )
-    points = vectors.fit(subjects).transform(subjects)
-    themed = _cluster(points, k=themes, weightCol="records", predictionCol="theme")
-    return _describe_themes(stage(themed.select(*subjects.columns, "theme"), "themed-subjects"))
-
-
-def _describe_themes(subjects: DataFrame) -> DataFrame:
-    records, label = F.col("records"), F.col("typification")
-    uses = subjects.select("theme", records, F.explode("terms").alias("word")).groupBy("theme", "word")
-    commonest_first = Window.partitionBy("theme").orderBy(F.desc("uses"), "word")
-    leading_words = (
-        uses.agg(F.sum(records).alias("uses"))
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .filter(F.col("rank") <= THEME_WORDS)
-        .groupBy("theme")
-        .agg(sorted_records("rank", "word")["word"].alias("words"))
-    )
-    per_label = subjects.groupBy("theme", label).agg(
-        F.sum(records).alias("records"), F.max(F.struct(records, "subject")).alias("example")
-    )
-    labelled = F.when(label.isNotNull(), records)
-    sizes = per_label.groupBy("theme").agg(
-        F.sum(records).alias("records"),
-        F.max("example")["subject"].alias("example_subject"),
-        last_by(label, labelled).alias("main_typification"),
-        (F.max(labelled) / F.sum(labelled)).alias("main_typification_share"),
-    )
-    return sizes.join(leading_words, "theme").select(
-        F.row_number().over(Window.orderBy(F.desc(records), "words")).alias("theme_no"),
-        "words",
-        "example_subject",
-        records,
-        (records / F.sum(records).over(Window.partitionBy())).alias("share"),
-        "main_typification",
-        "main_typification_share",
-        (~present("main_typification") | (F.col("main_typification_share") < 0.5)).alias("candidate"),
-    )
+    scales = zip(MEASURES, overall["means"], overall["deviations"])
+    standardised = F.array(*((F.col(name) - mean) / (deviation or 1.0) for name, mean, deviation in scales))
+    points = agents.withColumn("features", array_to_vector(standardised))
+    return k_means(points, k=styles, predictionCol="cluster_no").drop("features")

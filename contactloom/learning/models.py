@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.plans.staging import stage, temporary_staging
 from contactloom.sources.literals import literal_rows
 from contactloom.sources.stored import Store, StoredTable
 
@@ -57,7 +58,8 @@ class StoredModel:
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
         self._trained = f"trained/{uuid.uuid4().hex}"
         folder = f"{self.quality.path}/{self._trained}"
-        Pipeline(stages=[hashing, *stages]).fit(examples).save(folder)
+        with temporary_staging(examples.sparkSession):
+            Pipeline(stages=[hashing, *stages]).fit(stage(examples, "examples")).save(folder)
         return PipelineModel.load(folder)
 
     def train_yes_or_no(self, rows: DataFrame, terms: Column) -> PipelineModel:

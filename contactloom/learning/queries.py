@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.learning import clusters, escalation, forecast, handle_time, market, typification
+from contactloom.learning import clusters, escalation, forecast, handle_time, market, themes, typification
 from contactloom.sources.stored import Store
 from contactloom.sources.tables import Sources
 
@@ -56,4 +56,4 @@ def cluster_agents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discover_ticket_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The themes that recur in ticket subjects, and which of them the typification does not cover."""
-    return clusters.subject_themes(Sources(spark, data_dir)["claims"])
+    return themes.subject_themes(Sources(spark, data_dir)["claims"])

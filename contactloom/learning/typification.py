@@ -52,7 +52,8 @@ def learn_topics(claims: DataFrame, cutoff: date, store: Store) -> Learned:
         return Learned(unknown, {})
 
     training = records.filter(is_example).withColumnRenamed("topic", "known_topic")
-    examples = training.groupBy(words("subject_desc").alias("terms"), "known_topic").agg(F.sum("count").alias("weight"))
+    texts = training.groupBy("subject_desc", "known_topic").agg(F.sum("count").alias("count"))
+    examples = texts.groupBy(words("subject_desc").alias("terms"), "known_topic").agg(F.sum("count").alias("weight"))
     model = stored.train(
         examples,
         StringIndexer(inputCol="known_topic", outputCol="label", stringOrderType="alphabetAsc"),

@@ -33,6 +33,7 @@ from contactloom.plans.joins import broadcast_if_small, hot_keys, salted_join, u
 from contactloom.rules import BOTH, BRAZIL, HUMAN, NOT_HUMAN, OTHER_MARKETS, VOICE, Rules
 from contactloom.sources.tables import Tables
 
+INPUTS = ("segments", "skills", "bot_sessions", "post_call", "claims", "queue_country")
 ID = "conversation_id"
 LEG_ARRAYS = ("skill_name", "factory_name", "aht_by_skill", "skill_lookup")
 BOT_COLUMNS = (ID, "call_date", "market_code", "channel_type", "cat_bot")

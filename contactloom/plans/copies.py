@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.session import shuffle_partitions
+
 COPIES_PER_BLOCK = 10_000
 
 
@@ -15,7 +17,7 @@ def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
     blocks = (
         rows.filter(count > COPIES_PER_BLOCK)
         .withColumn("block", F.explode(F.sequence(F.lit(0), count - 1, F.lit(COPIES_PER_BLOCK))))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), block)
+        .repartition(shuffle_partitions(rows.sparkSession), block)
         .withColumn(copies, F.least(count - block, F.lit(COPIES_PER_BLOCK)))
         .drop("block")
     )

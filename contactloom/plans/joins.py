@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import all_of
+from contactloom.session import shuffle_partitions
 
 # The most file bytes that may be broadcast. In memory they take several times as much.
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -55,7 +56,7 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequen
     if not hot:
         return many.join(one, key, how)
 
-    shares = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shuffle_partitions(many.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % shares).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from contactloom.functions.times import clock_slot
+from contactloom.plans.staging import pin
+from contactloom.session import shuffle_partitions
 
 ROWS_PER_STRETCH = 100_000
 # Spark numbers output files with five digits, so more files would not sort by name.
@@ -119,17 +121,15 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Sort the rows and number them from 1 without gaps, in a leading column.
 
     The rows are sorted across partitions, and each partition's numbers start where the previous one's
-    end. A tie-breaker lets equal rows spread over several partitions. The checkpoint pins every row's
-    place, so the numbers hold even if tasks run again. Only one count per partition is collected.
+    end. Equal rows are told apart by their input partition, which spreads them and is the same if a
+    task runs again. Only one count per partition is collected.
     """
-    spark = rows.sparkSession
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_PARTITIONS)
-    placed = (
-        rows.withColumn(name, F.monotonically_increasing_id())
+    partitions = min(shuffle_partitions(rows.sparkSession), MAX_SORTED_PARTITIONS)
+    placed = pin(
+        rows.withColumn(name, F.spark_partition_id())
         .repartitionByRange(partitions, *order, name)
         .sortWithinPartitions(*order)
         .withColumn(name, F.monotonically_increasing_id())
-        .checkpoint()
     )
     partition = F.shiftright(name, POSITION_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -1,19 +1,44 @@
 """Cutting lineage through the shared checkpoint folder, so that a lost executor costs little."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from contactloom.session import scratch_folder
+from contactloom.session import checkpoint_folder, scratch_folder
+from contactloom.sources import files
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``stage`` made inside a block, whose results must be stored by its end."""
+    folders: list[str] = []
+    token = _staged_in_block.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in folders:
+            file_system, location = files.locate(spark, folder)
+            file_system.delete(location, True)
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Write the rows once and read them back.
 
-    Unlike ``checkpoint()``, this gives the optimizer their true size and lets it prune columns.
-    """
+def pin(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint, which unlike ``stage`` keeps every row's partition and position."""
+    checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Write the rows once and read them back, which tells the optimizer their true size."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    _staged_in_block.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,9 @@
 """The source tables, checked against their declared schemas."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from contactloom.sources import files
@@ -56,9 +58,15 @@ class Sources:
     def scan(self, name: str) -> DataFrame:
         """Any table, with the schema that it is found to have."""
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._read(name)
         return self._opened[name]
 
+    def open(self, *names: str) -> "Sources":
+        """List the files of several tables side by side, instead of one by one on first use."""
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(inheritable_thread_target(self.spark)(self.scan), names))
+        return self
+
     def names(self) -> list[str]:
         if self._database:
             return [t.name for t in self.spark.catalog.listTables(self._database) if not t.isTemporary]
@@ -66,7 +74,7 @@ class Sources:
         names = (name.removesuffix(SUFFIX) for name in listed if not name.startswith("_"))
         return [name for name in names if "." not in name]
 
-    def _open(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> DataFrame:
         if not self._database:
             return self.spark.read.parquet(table_path(self.spark, self.location, name))
         if not self.spark.catalog.tableExists(f"{self._database}.{name}"):

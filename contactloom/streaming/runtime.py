@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from contactloom.session import runs_on_one_machine, session_settings
+from contactloom.plans.staging import temporary_staging
+from contactloom.session import SHUFFLE_PARTITIONS, runs_on_one_machine, session_settings
 from contactloom.sources import files
 from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.schemas import schema_ddl
@@ -15,7 +16,6 @@ from contactloom.sources.tables import Sources, table_path
 
 LAST_BATCH = "last_batch_id"
 STATE_STORE = "spark.sql.streaming.stateStore"
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State that grows with the data is kept on disk, and only its changes are checkpointed.
 LARGE_STATE_SETTINGS = {
@@ -97,7 +97,8 @@ def once_per_batch(
         if batch_id < last:
             raise RuntimeError(f"The checkpoint of '{name}' is older than {table.path}. Start with a new store.")
         if batch_id > last:
-            apply(batch, {LAST_BATCH: batch_id})
+            with temporary_staging(store.spark):
+                apply(batch, {LAST_BATCH: batch_id})
         else:
             # Spark commits a batch's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()

@@ -10,7 +10,9 @@ from contactloom.audits.queries import PROFILED_TABLES, profile_sources
 from contactloom.jobs.exports import export_contact_trail, export_flat
 from contactloom.operators.queries import sample_table
 from contactloom.operators.tables import update_where
+from contactloom.plans.staging import stage, temporary_staging
 from contactloom.session import CHECKPOINT_DIR, scratch_folder
+from contactloom.sources import files
 from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.tables import SourceError, Sources
 from tests.support import arrow_table, frame, records, source_rows, values
@@ -39,6 +41,14 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
+    lasting = stage(spark.range(2), "lasting")
+    with temporary_staging(spark):
+        passing = stage(lasting, "passing").inputFiles()
+    assert passing and not any(files.exists(spark, path) for path in passing)
+    assert values(lasting) == [0, 1]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     table = store.tables["numbers"]
     table.replace(spark.range(3))
