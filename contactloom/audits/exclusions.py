@@ -41,7 +41,9 @@ def leg_funnel(segments: DataFrame, quarantine: DataFrame) -> DataFrame:
         return legs.select(month, outcome.alias("outcome"), F.lit(sign).alias("sign"), handle_time().alias("seconds"))
 
     kept = F.lit(KEPT)
-    entries = union_padded(booked(segments, kept, 1), booked(quarantine, kept, -1), booked(quarantine, F.col("outcome"), 1))
+    entries = union_padded(
+        booked(segments, kept, 1), booked(quarantine, kept, -1), booked(quarantine, F.col("outcome"), 1)
+    )
     totals = entries.groupBy("month_start", "outcome").agg(
         F.sum("sign").alias("row_count"), F.sum(F.col("sign") * F.col("seconds")).alias("handle_seconds")
     )

@@ -61,8 +61,6 @@ def market_origins(unified: DataFrame, queue_country: DataFrame) -> DataFrame:
         (present("market_code"), "bot_session"),
         (present("country"), "queue_country"),
     ]
-    return (
-        assign_market(unified, queue_country)
-        .groupBy(month_start("call_date").alias("month_start"), "mercado", first_match(origins, "default").alias("origin"))
-        .agg(F.count("*").alias("interactions"))
-    )
+    month, origin = month_start("call_date").alias("month_start"), first_match(origins, "default").alias("origin")
+    located = assign_market(unified, queue_country)
+    return located.groupBy(month, "mercado", origin).agg(F.count("*").alias("interactions"))

@@ -30,7 +30,8 @@ def schema_drift(table_metadata: DataFrame) -> DataFrame:
     sides = linked.selectExpr(
         "full_remote_id", "schema_json", "stack(2, before, id, true, id, after, false) AS (previous_id, id, is_new)"
     )
-    columns = sides.filter(present("previous_id", "id")).select("*", F.posexplode("schema_json").alias("position", "column"))
+    paired = sides.filter(present("previous_id", "id"))
+    columns = paired.select("*", F.posexplode("schema_json").alias("position", "column"))
 
     def first_listed(side: Column) -> Column:
         return F.min(F.when(side, F.struct("position", F.upper("column.type").alias("type"))))

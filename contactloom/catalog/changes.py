@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.conditions import first_match, present
+from contactloom.functions.conditions import fails, first_match, present
 from contactloom.functions.table_ids import is_table_id, split_table_id
 from contactloom.functions.text import is_missing, parse_tags
-from contactloom.plans.joins import salted_join
+from contactloom.plans.joins import hot_keys, salted_join
+from contactloom.plans.staging import stage
 
 INSERT = "insert"
 UPDATE = "update"
@@ -80,27 +81,34 @@ def judge_as_batch(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -
 
     Only an entry's last request counts, and of several that want one name the earliest gets it.
     """
-    change, entry, name = F.col("change_id"), F.col("entry_id"), F.col(kind.name_column).alias("name")
-    unique = requests.distinct()
-    facts = F.struct(change, "change_kind", name, form_fault(kind).alias("fault"))
-    latest = requests.groupBy(entry).agg(F.max(facts).alias("request")).select(entry, "request.*")
-
-    owners = entries.groupBy(name).agg(F.min("id").alias("first_owner"), F.max("id").alias("last_owner"))
-    met = salted_join(latest, owners, "name", "left").join(entries.select("id"), entry == F.col("id"), "left")
+    change = F.col("change_id")
+    facts = F.struct(change, "change_kind", F.col(kind.name_column).alias("name"), form_fault(kind).alias("fault"))
+    latest = requests.groupBy("entry_id").agg(F.max(facts).alias("request")).select("entry_id", "request.*")
+    checked = stage(_check_against(entries, latest, kind), "checked-requests")
+
+    winners = checked.groupBy("claimed_name").agg(F.min(change).alias("winner"))
+    decided = salted_join(checked, winners, "claimed_name", "left").withColumn("is_latest", F.lit(True))
+    reasons = [
+        (F.isnull("entry_id"), "missing_id"),
+        (F.isnull("is_latest"), "superseded"),
+        (change > F.col("winner"), "name_taken"),
+    ]
+    judged = requests.dropDuplicates(["change_id"]).join(decided, "change_id", "left")
+    return judged.select(*requests.columns, first_match(reasons, F.col("fault")).alias("reason"))
+
+
+def _check_against(entries: DataFrame, latest: DataFrame, kind: CatalogKind) -> DataFrame:
+    """Each request's ``fault`` given the stored entries, or if it has none, its ``claimed_name``."""
+    entry = F.col("entry_id")
+    owners = entries.groupBy(F.col(kind.name_column).alias("name")).agg(
+        F.min("id").alias("first_owner"), F.max("id").alias("last_owner")
+    )
+    known = latest.join(entries.select("id"), entry == F.col("id"), "left")
     held_by_other = (F.col("first_owner") != entry) | (F.col("last_owner") != entry)
     fault = F.coalesce("fault", state_fault(present("id"), held_by_other))
-    checked = met.select(change, fault.alias("fault"), F.when(fault.isNull() & ~is_kind(DELETE), F.col("name")).alias("claim"))
-
-    # Rival claims to a name fall into one group, which keeps the earliest. Every other request stands alone.
-    standing = checked.groupBy("claim", F.when(F.isnull("claim"), change), "fault").agg(F.min(change).alias("change_id"))
-    decided = unique.join(latest.select(change, F.lit(True).alias("is_latest")), "change_id", "left").join(
-        standing.select(change, "fault", F.lit(True).alias("stands")), "change_id", "left"
-    )
-    reason = first_match(
-        [(entry.isNull(), "missing_id"), (F.isnull("is_latest"), "superseded"), (F.isnull("stands"), "name_taken")],
-        default=F.col("fault"),
-    )
-    return decided.select(*requests.columns, reason.alias("reason"))
+    claimed = F.when(fault.isNull() & ~is_kind(DELETE), F.col("name"))
+    met = salted_join(known, owners, "name", "left", hot_keys(latest, "name"))
+    return met.select("change_id", fault.alias("fault"), claimed.alias("claimed_name"))
 
 
 def merge_accepted(entries: DataFrame, verdicts: DataFrame, kind: CatalogKind) -> DataFrame:
@@ -109,8 +117,12 @@ def merge_accepted(entries: DataFrame, verdicts: DataFrame, kind: CatalogKind) -
     An entry's last request decides whether it stays and what its editable columns hold. Its last
     insert, if any, decides the rest, and clears any further column that the stored entry had.
     """
-    editable = {kind.name_column: F.col(kind.name_column), "description": F.col("description")}
-    editable |= {"tags": parse_tags("tags_text"), "updated_at": F.when(is_kind(UPDATE), F.col("requested_at"))}
+    editable = {
+        kind.name_column: F.col(kind.name_column),
+        "description": F.col("description"),
+        "tags": parse_tags("tags_text"),
+        "updated_at": F.when(is_kind(UPDATE), F.col("requested_at")),
+    }
     initial = {**kind.payload(), "created_at": F.col("requested_at")}
 
     def last(columns: dict[str, Column], applies: Column) -> Column:
@@ -132,5 +144,5 @@ def merge_accepted(entries: DataFrame, verdicts: DataFrame, kind: CatalogKind) -
         value = F.col(f"{source}.{name}") if name in editable or name in initial else F.lit(None)
         return F.when(present(source), value).otherwise(F.col(name))
 
-    remaining = entries.join(outcomes, "id", "full").filter(~F.col("deleted").eqNullSafe(True))
+    remaining = entries.join(outcomes, "id", "full").filter(fails(F.col("deleted")))
     return remaining.select(*(name if name == "id" else merged(name).alias(name) for name in entries.columns))

@@ -12,10 +12,10 @@ NAMES_MENTIONED = 3
 # A word in the table's own name says as much as this many columns that contain it.
 NAME_WEIGHT = 3
 # Words that give a column's role or a table's stage, and not what it is about.
-ROLE_WORDS = (
-    "id", "fecha", "hora", "total", "nombre", "estado", "nota", "lista", "tipo", "codigo", "del", "ano",
-    "diario", "mensual", "historia", "resumen", "crudo", "limpio", "prueba",
-)
+ROLE_WORDS = """
+    id codigo nombre tipo estado nota lista fecha hora total monto
+    diario mensual historia resumen crudo limpio prueba del ano
+""".split()
 TIME_TYPES = ("DATE", "DATETIME", "TIMESTAMP")
 NUMBER_TYPES = ("INTEGER", "INT64", "FLOAT", "FLOAT64", "NUMERIC", "BIGNUMERIC")
 

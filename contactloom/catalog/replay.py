@@ -46,7 +46,7 @@ def judge_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -
         revised = measured["revised"] > 0
 
     faults = union_padded(unrivalled, rivalled).select("change_id", "fault")
-    judged = requests.distinct().join(faults, "change_id", "left")
+    judged = requests.dropDuplicates(["change_id"]).join(faults, "change_id", "left")
     return judged.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
 
 

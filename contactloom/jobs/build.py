@@ -106,8 +106,8 @@ def _can_extend(merged: dict, progress: dict) -> bool:
 def _changed_days(feed: str, merged: dict, progress: dict) -> list[str]:
     """The days with new rows, and those that the run date has moved into or out of the window."""
     earlier, later = sorted((merged["run_date"], progress["run_date"]))
-    before = merged["rows_per_day"][feed]
-    return [day for day, rows in progress["rows_per_day"][feed].items() if rows != before.get(day) or earlier <= day < later]
+    before, now = merged["rows_per_day"][feed], progress["rows_per_day"][feed]
+    return [day for day, rows in now.items() if rows != before.get(day) or earlier <= day < later]
 
 
 def _rows_of_days(rows: DataFrame, time: str, days: list[str]) -> DataFrame:

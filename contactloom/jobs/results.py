@@ -34,7 +34,8 @@ class StoredResult:
             F.struct("*").alias("record"),
         )
         ends = head_and_tail(placed, ["task_no", "file_no", "row_index"])
-        return ends.select("preview", "row_no", "record", F.lit(self.total_records).cast("bigint").alias("total_records"))
+        total = F.lit(self.total_records).cast("bigint")
+        return ends.select("preview", "row_no", "record", total.alias("total_records"))
 
 
 def run_query(tables: SqlTables, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:

@@ -23,12 +23,15 @@ log = logging.getLogger(__name__)
 _FLAGS = re.IGNORECASE | re.DOTALL
 _QUOTED = r"""\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
-_NAME = r"(?P<name>`[^`]+`|\w+\b)"
+_NAME = r"(?P<name>`[^`]+`|\w++)(?!\.)"
 
-_CREATE = re.compile(rf"CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\s+{_NAME}\s*AS\b(?P<body>.+)", _FLAGS)
-_INSERT = re.compile(rf"INSERT\s+INTO\s+(?:TABLE\s+)?{_NAME}(?P<body>[^.].*)", _FLAGS)
+_CREATE = re.compile(
+    rf"CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\s+(?P<keep>IF\s+NOT\s+EXISTS\s+)?{_NAME}\s*AS\b(?P<body>.+)", _FLAGS
+)
+_INSERT = re.compile(rf"INSERT\s+INTO\s+(?:TABLE\s+)?+{_NAME}(?P<body>.+)", _FLAGS)
 _UPDATE = re.compile(rf"UPDATE\s+{_NAME}(?:\s+(?:AS\s+)?(?P<alias>\w+))??\s+SET\b(?P<body>.+)", _FLAGS)
 _DELETE = re.compile(rf"DELETE\s+FROM\s+{_NAME}(?:\s*WHERE\b(?P<body>.+))?", _FLAGS)
+_DROP = re.compile(rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_NAME}", _FLAGS)
 _QUERY = re.compile(r"[(\s]*(SELECT|WITH|VALUES|TABLE|FROM)\b", _FLAGS)
 
 
@@ -75,27 +78,45 @@ def _split(sql: str, separator: str) -> list[str]:
 
 
 def _run_statement(tables: SqlTables, statement: str) -> DataFrame | None:
-    if match := _CREATE.fullmatch(statement):
-        target = _target(tables, match)
-        if target.exists() and not match["replace"]:
-            raise FileExistsError(f"Table {match['name']} exists already.")
-        target.replace(tables.spark.sql(match["body"]))
-    elif match := _INSERT.fullmatch(statement):
-        target = _target(tables, match)
-        stored = target.read()
-        target.append(tables.spark.sql(match["body"]).toDF(*stored.columns).to(stored.schema))
-    elif match := _UPDATE.fullmatch(statement):
-        changes, condition = [*_split(match["body"], r"\bWHERE\b"), "true"][:2]
-        pairs = (change.split("=", 1) for change in _split(changes, ","))
-        assignments = {_split(column, r"\.")[-1].strip("`"): F.expr(value) for column, value in pairs}
-        alias = match["alias"] or match["name"].strip("`")
-        _target(tables, match).rewrite(lambda rows: update_where(rows.alias(alias), F.expr(condition), assignments))
-    elif match := _DELETE.fullmatch(statement):
-        _target(tables, match).rewrite(lambda rows: rows.filter(fails(F.expr(match["body"] or "true"))))
-    else:
-        rows = tables.spark.sql(statement)
-        return rows if _QUERY.match(statement) else None
-    return None
+    changes = ((_CREATE, _create), (_INSERT, _insert), (_UPDATE, _update), (_DELETE, _delete), (_DROP, _drop))
+    for pattern, change in changes:
+        if match := pattern.fullmatch(statement):
+            target = _target(tables, match)
+            if change is _create or target.exists():
+                change(target, match)
+                return None
+    rows = tables.spark.sql(statement)
+    return rows if _QUERY.match(statement) else None
+
+
+def _create(target: StoredTable, match: re.Match) -> None:
+    if match["replace"] or not target.exists():
+        target.replace(target.spark.sql(match["body"]))
+    elif not match["keep"]:
+        raise FileExistsError(f"Table {match['name']} exists already.")
+
+
+def _insert(target: StoredTable, match: re.Match) -> None:
+    schema = target.read().schema
+    target.append(target.spark.sql(match["body"]).toDF(*schema.names).to(schema))
+
+
+def _update(target: StoredTable, match: re.Match) -> None:
+    settings, *where = _split(match["body"], r"\bWHERE\b")
+    condition = F.expr(" WHERE ".join(where) if where else "true")
+    pairs = (setting.split("=", 1) for setting in _split(settings, ","))
+    assignments = {_split(column, r"\.")[-1].strip("`"): F.expr(value) for column, value in pairs}
+    alias = match["alias"] or match["name"].strip("`")
+    target.rewrite(lambda rows: update_where(rows.alias(alias), condition, assignments))
+
+
+def _delete(target: StoredTable, match: re.Match) -> None:
+    condition = F.expr(match["body"] or "true")
+    target.rewrite(lambda rows: rows.alias(match["name"].strip("`")).filter(fails(condition)))
+
+
+def _drop(target: StoredTable, match: re.Match) -> None:
+    target.drop()
 
 
 def _target(tables: SqlTables, match: re.Match) -> StoredTable:

@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import or_zero, weighted_count
 from contactloom.functions.conditions import present
-from contactloom.plans.staging import stage_and_measure
+from contactloom.plans.staging import stage
 
 LEVEL_DAYS = 56
 YEAR_DAYS = 364
@@ -17,49 +17,58 @@ PATTERN_PRIOR_VOLUME = 2000.0
 MAX_SEASON_FACTOR = 1.5
 
 
+def _volume_between(first: int, end: int, weekday: int | None = None) -> Column:
+    """Aggregate: the volume of the past days whose ``offset`` is from ``first`` to before ``end``."""
+    counts = F.col("offset").between(first, min(end, 0) - 1)
+    if weekday is not None:
+        counts &= F.weekday("call_date") == weekday
+    return or_zero(F.sum(F.when(counts, F.greatest("volume", F.lit(0.0)))))
+
+
+def _volume_per_weekday() -> Column:
+    return F.array(*(_volume_between(-YEAR_DAYS, 0, weekday) for weekday in range(7)))
+
+
+def _common_pattern(daily: DataFrame, days: int) -> tuple[list[float], float]:
+    """Over all channels: each weekday's share, and how the same weeks a year ago differed from their lead-up."""
+    first_offset, before, ahead, weekly = daily.agg(
+        or_zero(F.min("offset")),
+        _volume_between(-YEAR_DAYS - LEVEL_DAYS, -YEAR_DAYS) / LEVEL_DAYS,
+        _volume_between(-YEAR_DAYS, days - YEAR_DAYS) / min(days, YEAR_DAYS),
+        _volume_per_weekday(),
+    ).first()
+    change = ahead / before if before and first_offset <= -YEAR_DAYS - LEVEL_DAYS else 1.0
+    shares = [(volume + 1) / (sum(weekly) + 7) for volume in weekly]
+    return shares, min(max(change, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
+
+
 def forecast_volume(volume_facts: DataFrame, start: date, days: int = 28) -> DataFrame:
     """Each channel's forecast for ``days`` days from ``start``, beside the volume that actually came.
 
     The forecast uses earlier days only, and is the product of three factors: the channel's level in
-    the last eight weeks, its weekly pattern over the last year, and the change that all channels
-    together went through between these same weeks a year before.
+    the last eight weeks, its weekly pattern over the last year, and the change of season that all
+    channels together went through a year before.
     """
     dated = volume_facts.filter(present("canal") & (F.col("call_date") < F.lit(start + timedelta(days))))
-    daily = dated.groupBy("canal", "call_date").agg(weighted_count("factor").alias("volume"))
-    offset = F.datediff("call_date", F.lit(start))
+    totals = dated.groupBy("canal", "call_date").agg(weighted_count("factor").alias("volume"))
+    daily = stage(totals.withColumn("offset", F.datediff("call_date", F.lit(start))), "daily-volume")
+    history = daily.filter(F.col("offset") < 0)
+    common_shares, season = _common_pattern(history, days)
 
-    def volume_between(first: int, end: int, where: Column | None = None) -> Column:
-        inside = (offset >= first) & (offset < min(end, 0))
-        return or_zero(F.sum(F.when(inside if where is None else inside & where, F.greatest("volume", F.lit(0.0)))))
-
-    weekly = [volume_between(-YEAR_DAYS, 0, F.weekday("call_date") == weekday) for weekday in range(7)]
-    daily, common = stage_and_measure(
-        daily,
-        "daily-volume",
-        first_offset=or_zero(F.min(offset)),
-        last_year_before=volume_between(-YEAR_DAYS - LEVEL_DAYS, -YEAR_DAYS) / LEVEL_DAYS,
-        last_year_ahead=volume_between(-YEAR_DAYS, days - YEAR_DAYS) / min(days, YEAR_DAYS),
-        **{f"weekday_{weekday}": volume for weekday, volume in enumerate(weekly)},
+    channels = history.groupBy("canal").agg(
+        (_volume_between(-LEVEL_DAYS, 0) / F.least(-F.min("offset"), F.lit(LEVEL_DAYS))).alias("level"),
+        _volume_per_weekday().alias("weekly"),
+        _volume_between(-YEAR_DAYS, 0).alias("yearly"),
     )
-    season = 1.0
-    if common["first_offset"] <= -YEAR_DAYS - LEVEL_DAYS and common["last_year_before"]:
-        change = common["last_year_ahead"] / common["last_year_before"]
-        season = min(max(change, 1 / MAX_SEASON_FACTOR), MAX_SEASON_FACTOR)
-    common_weekly = [common[f"weekday_{weekday}"] + 1 for weekday in range(7)]
-    prior = F.lit([PATTERN_PRIOR_VOLUME * volume / sum(common_weekly) for volume in common_weekly])
+    weekday = F.weekday("call_date")
+    prior = F.get(F.lit(common_shares), weekday) * PATTERN_PRIOR_VOLUME
+    weekday_share = (F.get("weekly", weekday) + prior) / (F.col("yearly") + PATTERN_PRIOR_VOLUME)
 
-    channels = (
-        daily.filter(offset < 0)
-        .groupBy("canal")
-        .agg(
-            (volume_between(-LEVEL_DAYS, 0) / F.least(-F.min(offset), F.lit(LEVEL_DAYS))).alias("level"),
-            F.array(*weekly).alias("weekly"),
-            volume_between(-YEAR_DAYS, 0).alias("yearly"),
-        )
-    )
     horizon = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
-    weekday = F.weekday("call_date")
-    pattern = 7 * (F.get("weekly", weekday) + F.get(prior, weekday)) / (F.col("yearly") + PATTERN_PRIOR_VOLUME)
     ahead = channels.withColumn("call_date", F.explode(horizon)).join(daily, ["canal", "call_date"], "left")
-    forecast = F.col("level") * pattern * season
-    return ahead.select("canal", "call_date", forecast.alias("forecast_volume"), or_zero("volume").alias("actual_volume"))
+    return ahead.select(
+        "canal",
+        "call_date",
+        (F.col("level") * 7 * weekday_share * season).alias("forecast_volume"),
+        or_zero("volume").alias("actual_volume"),
+    )

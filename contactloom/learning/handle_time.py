@@ -50,7 +50,8 @@ def learn_handle_times(segments: DataFrame, cutoff: date, store: Store) -> Learn
     model = stored.train(examples.drop(*INPUTS).union(blank), regression)
 
     later = legs.filter("is_later")
-    predictions = stage(predict_handle_time(model, later.groupBy(INPUTS).agg(F.count("*").alias("legs"))), "expected-times")
+    combinations = later.groupBy(INPUTS).agg(F.count("*").alias("legs"))
+    predictions = stage(predict_handle_time(model, combinations), "expected-times")
     quality = join_null_safe(later, broadcast_if_small(predictions), INPUTS).agg(
         F.count("*").alias("held_out_rows"),
         F.avg(F.abs(F.col("handle") - F.col("expected_seconds"))).alias("mean_absolute_error"),

@@ -27,7 +27,8 @@ def subject_themes(claims: DataFrame, themes: int = 60) -> DataFrame:
 
     Each theme has its leading words, its commonest subject, and the typification that most of its
     labelled records carry. It is a ``candidate`` for a new category if most of its records share a
-    word, but no typification holds half of them. Subjects with the same words are one weighted point.
+    word, but no typification holds half of them. A theme without words is a remainder of unrelated
+    subjects. Subjects with the same words are clustered as one weighted point.
     """
     has_terms = F.size("terms") > 0
     subjects, found = stage_and_measure(_count_subjects(claims), "subjects", usable=F.count_if(has_terms))

@@ -34,37 +34,48 @@ def predict_topics(model: PipelineModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def learn_topics(claims: DataFrame, cutoff: date, store: Store) -> Learned:
-    """Train on the tickets opened before ``cutoff``, and predict each subject of the later ones.
-
-    Tickets are split whole, so no record of a held-out ticket is seen in training.
-    """
-    dated = claims.filter(present("ticket_id", "created_dt")).withColumnRenamed("claim_ai_typification", "topic")
+def _count_records(claims: DataFrame, cutoff: date) -> DataFrame:
+    """The ``count`` of records per ticket, subject and ``topic``, and whether the ticket ``is_new``."""
+    dated = claims.filter(present("ticket_id", "created_dt"))
     ages = dated.groupBy("ticket_id").agg((F.min("created_dt") >= F.lit(cutoff)).alias("is_new"))
-    counted = salted_join(dated, ages, "ticket_id", "inner").groupBy("ticket_id", "subject_desc", "topic", "is_new").count()
-    is_example = ~F.col("is_new") & present("topic")
-    records, found = stage_and_measure(counted, "ticket-subjects", examples=F.count_if(is_example))
-    subjects = records.filter("is_new").select("ticket_id", "subject_desc").distinct()
+    topic = F.col("claim_ai_typification").alias("topic")
+    return salted_join(dated, ages, "ticket_id", "inner").groupBy("ticket_id", "subject_desc", topic, "is_new").count()
 
-    stored = StoredModel(store, MODEL)
-    if not found["examples"]:
-        unknown = subjects.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
-        return Learned(unknown, {})
 
-    training = records.filter(is_example).withColumnRenamed("topic", "known_topic")
-    texts = training.groupBy("subject_desc", "known_topic").agg(F.sum("count").alias("count"))
+def _train(stored: StoredModel, training: DataFrame) -> PipelineModel:
+    texts = training.groupBy("subject_desc", F.col("topic").alias("known_topic")).agg(F.sum("count").alias("count"))
     examples = texts.groupBy(words("subject_desc").alias("terms"), "known_topic").agg(F.sum("count").alias("weight"))
-    model = stored.train(
+    return stored.train(
         examples,
         StringIndexer(inputCol="known_topic", outputCol="label", stringOrderType="alphabetAsc"),
         LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, standardization=False, maxIter=25),
     )
 
-    commonest = training.groupBy("known_topic").agg(F.sum("count").alias("rows")).agg(F.max_by("known_topic", "rows"))
-    held_out = predict_topics(model, records.filter(F.col("is_new") & present("topic")))
-    quality = held_out.withColumn("commonest", commonest.scalar()).agg(
+
+def _measure(model: PipelineModel, training: DataFrame, held_out: DataFrame) -> dict[str, float | None]:
+    commonest = training.groupBy("topic").agg(F.sum("count").alias("rows")).agg(F.max_by("topic", "rows"))
+    scored = predict_topics(model, held_out).withColumn("commonest", commonest.scalar())
+    quality = scored.agg(
         F.sum("count").alias("held_out_rows"),
         weighted_mean(F.col("topic") == F.col("predicted"), "count").alias("accuracy"),
         weighted_mean(F.col("topic") == F.col("commonest"), "count").alias("commonest_topic_accuracy"),
     )
-    return Learned(predict_topics(model, subjects), stored.publish(quality.first().asDict()))
+    return quality.first().asDict()
+
+
+def learn_topics(claims: DataFrame, cutoff: date, store: Store) -> Learned:
+    """Train on the tickets opened before ``cutoff``, and predict each subject of the later ones.
+
+    Tickets are split whole, so no record of a held-out ticket is seen in training.
+    """
+    is_new = F.col("is_new")
+    is_example = ~is_new & present("topic")
+    records, found = stage_and_measure(_count_records(claims, cutoff), "subjects", examples=F.count_if(is_example))
+    subjects = records.filter(is_new).select("ticket_id", "subject_desc").distinct()
+    if not found["examples"]:
+        return Learned(subjects.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
+
+    stored, training = StoredModel(store, MODEL), records.filter(is_example)
+    model = _train(stored, training)
+    quality = _measure(model, training, records.filter(is_new & present("topic")))
+    return Learned(predict_topics(model, subjects), stored.publish(quality))

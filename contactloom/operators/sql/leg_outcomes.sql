@@ -4,5 +4,5 @@ SELECT *,
             WHEN originating_direction_type IS DISTINCT FROM 'inbound' THEN 'not_inbound'
             WHEN talk_time_second IS NULL THEN 'no_talk_time'
             WHEN queue_name IS NULL THEN 'no_queue'
-            WHEN queue_name ILIKE '%cargo%' THEN 'cargo' END AS fault
+            WHEN queue_name ILIKE '%CARGO%' THEN 'cargo' END AS fault
 FROM segments

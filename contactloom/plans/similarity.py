@@ -33,7 +33,8 @@ def edit_distance_join(
         if abs(growth - shift) <= max_distance - piece_no
     )
     probes = (
-        left.select("*", left_text.alias("left_text"), F.expr(f"inline(array({placements})) AS (growth, piece_no, shift)"))
+        left.withColumn("left_text", left_text)
+        .selectExpr("*", f"inline(array({placements})) AS (growth, piece_no, shift)")
         .withColumn("length", F.length("left_text") - F.col("growth"))
         .withColumn("piece", F.substring("left_text", begin + F.col("shift") + 1, size))
     )

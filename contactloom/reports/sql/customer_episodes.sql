@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, if(started <= lag(started) OVER (PARTITION BY customer_id ORDER BY started) + INTERVAL 24 HOUR, 0, 1) AS opens
+    SELECT *, lag(started) OVER (PARTITION BY customer_id ORDER BY started) AS previous,
+           if(started <= previous + INTERVAL 24 HOUR, 0, 1) AS opens
     FROM {customer_contacts})
 SELECT customer_id, episode_no, min(started) AS first_start, max(started) AS last_start, count(*) AS contacts,
        count(*) FILTER (escalated) AS escalated_contacts

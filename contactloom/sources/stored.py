@@ -7,7 +7,6 @@ the new ones, never a mix. A table takes one writer at a time, and nothing is ev
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -28,26 +27,33 @@ class Version:
     """A published state: the folder of each named part, and the writer's notes on its progress."""
 
     number: int = 0
-    schema: dict = field(default_factory=dict)
+    schema: dict | None = None
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
 class StoredTable:
+    """A table under ``path``. A *part* is a set of its rows, such as a month, with a folder of its own."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known = Version()
 
     def version(self) -> Version:
         """The newest published version; number 0 if nothing was published yet."""
-        folder = f"{self.path}/versions"
-        names = [name for name in files.list_names(self.spark, folder) if re.fullmatch(r"\d+\.json", name)]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{folder}/{names[-1]}")))
+        number = self._known.number
+        if not number:
+            names = files.list_names(self.spark, f"{self.path}/versions")
+            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while files.exists(self.spark, self._version_file(number + 1)):
+            number += 1
+        if number != self._known.number:
+            self._known = Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        return self._known
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self.version().schema is not None
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the current rows, for tools that read files."""
@@ -56,7 +62,7 @@ class StoredTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of the named parts."""
         version = self.version()
-        if not version.number:
+        if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self.path}.")
         names = version.parts if parts is None else [name for name in parts if name in version.parts]
         schema = StructType.fromJson(version.schema)
@@ -93,6 +99,10 @@ class StoredTable:
         base = self.version()
         self._publish(base, rows.schema, base.parts | self._write(base, rows, None), base.notes | dict(notes or {}))
 
+    def drop(self) -> None:
+        """Unpublish the table. Its files stay, as superseded folders."""
+        self._publish(self.version(), None, {}, {})
+
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and failed runs, which can be purged once no job is using them."""
         in_use = {folder.split("/")[1] for folder in self.version().parts.values()}
@@ -111,10 +121,12 @@ class StoredTable:
         written = [name for name in files.list_names(self.spark, target) if name.startswith(f"{PART}=")]
         return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in written}
 
-    def _publish(self, base: Version, schema: StructType, parts: dict[str, str], notes: Mapping) -> None:
-        version = Version(base.number + 1, schema.jsonValue(), parts, dict(notes))
-        path = f"{self.path}/versions/{version.number:010d}.json"
-        files.create_text(self.spark, path, json.dumps(asdict(version)))
+    def _publish(self, base: Version, schema: StructType | None, parts: dict[str, str], notes: Mapping) -> None:
+        version = Version(base.number + 1, schema and schema.jsonValue(), parts, dict(notes))
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
 
 
 class Namespace:

@@ -75,7 +75,8 @@ def repeat_callers(arrivals: Arrivals, store: Store, gap_hours: int = 6, min_con
     """The bursts with at least ``min_conversations``. An alert is replaced when its burst grows or merges."""
     sessions = arrivals["bot_sessions"].filter(has_known_customer() & present("conversation_id", START))
     start = F.col(START)
-    starts = sessions.select("customer_id", "conversation_id", start.alias("start"), clock_slot(start, gap_hours).alias("slot"))
+    slot = clock_slot(start, gap_hours)
+    starts = sessions.select("customer_id", "conversation_id", start.alias("start"), slot.alias("slot"))
 
     folder = stream_folder(store, NAME)
     bursts = KeyedTable(StoredTable(store.spark, f"{folder}/table"), ["customer_id", "first_start"])
@@ -85,4 +86,5 @@ def repeat_callers(arrivals: Arrivals, store: Store, gap_hours: int = 6, min_con
     def alerts() -> DataFrame:
         return bursts.read().filter(F.col("conversations") >= min_conversations).drop("first_slot", "last_slot")
 
-    return StreamJob(store.spark, [once_per_batch(starts, store, NAME, bursts.table, tracker.add)], alerts, large_state=False)
+    writer = once_per_batch(starts, store, NAME, bursts.table, tracker.add)
+    return StreamJob(store.spark, [writer], alerts, large_state=False)

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import sorted_set
@@ -17,14 +18,19 @@ from contactloom.streaming.runtime import Arrivals, StreamJob, appending_job
 QUARANTINE = "segment_quarantine"
 
 
+def _leg_fault() -> Column:
+    """Why a leg cannot be taken in; null if it can."""
+    required = ("conversation_id", "conversation_date", "talk_time_second")
+    missing = [(F.isnull(name), f"missing_{name}") for name in required]
+    negative = [(F.col(name) < 0, f"negative_{name}") for name in ("talk_time_second", "held_time_second")]
+    return first_match(missing + negative)
+
+
 def segment_intake(arrivals: Arrivals, store: Store) -> StreamJob:
     """Append each valid leg once, with its handle time and divisions, and quarantine the invalid ones."""
-    required, durations = ("conversation_id", "conversation_date", "talk_time_second"), ("talk_time_second", "held_time_second")
-    faults = [(F.isnull(name), f"missing_{name}") for name in required]
-    reason = first_match(faults + [(F.col(name) < 0, f"negative_{name}") for name in durations])
-
-    segments = arrivals["segments"]
-    divisions = queue_dictionary(arrivals.static("skills")).groupBy("queue").agg(sorted_set("division").alias("divisions"))
+    segments, reason = arrivals["segments"], _leg_fault()
+    dictionary = queue_dictionary(arrivals.static("skills"))
+    divisions = dictionary.groupBy("queue").agg(sorted_set("division").alias("divisions"))
     accepted = (
         segments.filter(reason.isNull())
         .dropDuplicates()

@@ -117,6 +117,7 @@ def upserting_job(rows: DataFrame, store: Store, name: str, keys: Sequence[str],
 
 def appending_job(rows: DataFrame, store: Store, name: str) -> StreamJob:
     """Append a stream to a Parquet folder. Spark's file sink logs its files, so each row appears once."""
-    folder = stream_folder(store, name)
-    writer = rows.writeStream.format("parquet").options(path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(store.spark, [writer], lambda: store.spark.read.schema(rows.schema).parquet(f"{folder}/table"))
+    spark, folder = store.spark, stream_folder(store, name)
+    table = f"{folder}/table"
+    writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
+    return StreamJob(spark, [writer], lambda: spark.read.schema(rows.schema).parquet(table))

@@ -23,6 +23,10 @@ def sliding_containment(arrivals: Arrivals, store: Store) -> StreamJob:
         F.count("*").alias("sessions"), F.count_if(is_contained()).alias("contained")
     )
     rates = windows.selectExpr(
-        "window.start AS window_start", "channel_type", "sessions", "contained", "contained / sessions AS containment_rate"
+        "window.start AS window_start",
+        "channel_type",
+        "sessions",
+        "contained",
+        "contained / sessions AS containment_rate",
     )
     return upserting_job(rates, store, "bot_containment", ["window_start", "channel_type"], large_state=False)

@@ -12,7 +12,7 @@ from contactloom.plans import ordering
 from contactloom.registry import expected_sql
 from contactloom.sources.stored import StoredTable
 from contactloom.sources.tables import Sources
-from tests.support import assert_matches_sql, assert_same_rows, records, source_rows, values
+from tests.support import assert_matches_sql, assert_same_rows, source_rows, values
 
 
 def handle(entries: dict, request: dict, name: str) -> dict | None:
@@ -110,7 +110,7 @@ def test_replay_of_contested_ids_and_names(spark, make_dir, store, monkeypatch,
 def test_replay_of_renames_that_each_need_the_one_before(spark, make_dir, store, first_name):
     entries = [{"id": id, "name": f"n{id}"} for id in range(6)]
     wanted = [first_name, "n0", "n1", "n2", "n3"]
-    requests = [{"change_id": id, "change_kind": "update", "entry_id": id, "name": name} for id, name in enumerate(wanted)]
+    requests = [{"change_id": id, "change_kind": "update", "entry_id": id, "name": wanted[id]} for id in range(5)]
     check_replay(spark, make_dir(saved_queries=entries, query_changes=requests), store)
 
 
@@ -152,7 +152,8 @@ def test_samples_follow_their_entries(spark, tiny_dir, make_dir, store):
         *((number, "rejected", 0) for number in (2, 3, 4)),
         (5, "success", 60),
     ]
-    assert values(catalog.entries(), "id", "short_name", "table_id") == [(1, "one", "t"), (2, "bots", "bots"), (3, "saved", "saved")]
+    entries = values(catalog.entries(), "id", "short_name", "table_id")
+    assert entries == [(1, "one", "t"), (2, "bots", "bots"), (3, "saved", "saved")]
     assert catalog.sample("bots").columns == sources["bot_sessions"].columns
     assert {("tags", "string"), ("created_at", "timestamp_ntz")} <= set(catalog.sample("saved").dtypes)
 
@@ -172,7 +173,11 @@ def columns(*pairs: tuple) -> list[dict]:
 def test_drift_ignores_order_case_and_repeats(spark, make_dir):
     first = columns(("same", "int64"), ("gone", None), ("retyped", None), ("same", "DATE"), (None, "DATE"))
     second = [None, *columns(("retyped", "date"), ("same", "INT64"), ("new", "bool"))]
-    entries = [{"id": 1, "schema_json": first}, {"id": 2, "schema_json": []}, {"id": 3, "schema_json": second, "table_id": "t`"}]
+    entries = [
+        {"id": 1, "schema_json": first},
+        {"id": 2, "schema_json": []},
+        {"id": 3, "schema_json": second, "table_id": "t`"},
+    ]
     assert values(queries.catalog_schema_drift(spark, make_dir(table_metadata=entries))) == [
         ("p.d.t", 1, 3, "gone", "removed", None, None),
         ("p.d.t", 1, 3, "new", "added", None, "BOOL"),
@@ -182,17 +187,20 @@ def test_drift_ignores_order_case_and_repeats(spark, make_dir):
 
 def test_drift_is_the_same_when_cut_into_stretches(spark, small_dir, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_STRETCH", 20)
-    assert_matches_sql(queries.catalog_schema_drift(spark, small_dir), expected_sql()["catalog_schema_drift"], small_dir)
+    drift = queries.catalog_schema_drift(spark, small_dir)
+    assert_matches_sql(drift, expected_sql()["catalog_schema_drift"], small_dir)
 
 
 def test_descriptions_are_drafted_for_entries_without_one(spark, make_dir):
-    schema = columns(("id_pagos", "INT64"), ("fecha_pagos", "date"), *((f"total_{n}_viajes", "FLOAT") for n in range(5)))
+    totals = [(f"total_{n}_viajes", "FLOAT") for n in range(5)]
+    schema = columns(("id_pagos", "INT64"), ("fecha_pagos", "date"), *totals)
     entries = [
         {"id": 1, "short_name": "pagos_diario", "schema_json": [*schema, None]},
         {"id": 2, "short_name": "x", "description": " "},
         {"id": 3, "short_name": "described", "description": "Ya tiene."},
     ]
-    assert values(queries.describe_catalog_tables(spark, make_dir(table_metadata=entries)), "suggested_description") == [
+    drafts = queries.describe_catalog_tables(spark, make_dir(table_metadata=entries))
+    assert values(drafts, "suggested_description") == [
         "Tabla «pagos_diario» de p.d.t, con 8 columnas. Reúne datos de pagos y viajes. Se identifica por id_pagos. "
         "Se fecha con fecha_pagos. Mide total_0_viajes, total_1_viajes, total_2_viajes y 2 más.",
         "Tabla «x» de p.d.t, sin esquema.",

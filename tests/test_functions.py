@@ -57,7 +57,8 @@ def test_table_ids(spark):
 
 def test_calendar_ranges_are_half_open(spark):
     moments = [datetime(2025, 11, 30, 23, 59, 59, 999999), datetime(2025, 12, 1), datetime(2026, 1, 1), None]
-    assert evaluate(spark, lambda v: times.in_month(v, 2025, 12), moments, "timestamp_ntz") == [False, True, False, None]
+    in_december = evaluate(spark, lambda v: times.in_month(v, 2025, 12), moments, "timestamp_ntz")
+    assert in_december == [False, True, False, None]
     assert evaluate(spark, lambda v: times.in_years(v, [2024, 2026]), moments, "timestamp_ntz")[1:3] == [False, True]
     assert values(times.calendar(spark, date(2024, 2, 28), date(2024, 3, 1))) == [date(2024, 2, 28), date(2024, 2, 29)]
 
@@ -70,7 +71,8 @@ def test_wall_clock_differences_ignore_daylight_saving(spark):
 
 
 def test_aggregates_settle_nulls_and_ties(spark):
-    rows = frame(spark, [("n", None, None), ("a", 1, None), ("b", 1, None), (None, 2, None)], "v string, t int, w double")
+    samples = [("n", None, None), ("a", 1, None), ("b", 1, None), (None, 2, None)]
+    rows = frame(spark, samples, "v string, t int, w double")
     result = rows.agg(
         aggregates.representative("v").alias("any"),
         aggregates.first_by("v", "t").alias("first"),

@@ -16,7 +16,8 @@ from contactloom.sources.tables import Sources
 from tests.support import assert_same_rows, duckdb_over, frame, records, source_rows, values
 
 LATER = datetime(2025, 10, 1)
-LEGS = "(SELECT DISTINCT *, talk_time_second + ifnull(held_time_second, 0) AS handle FROM segments WHERE handle IS NOT NULL)"
+LEGS = """(SELECT DISTINCT *, talk_time_second + ifnull(held_time_second, 0) AS handle
+           FROM segments WHERE handle IS NOT NULL)"""
 
 
 def fetch(data_dir: str, sql: str) -> list[tuple]:
@@ -28,7 +29,8 @@ def test_topics_beat_the_commonest_label(spark, small_dir, store):
     predicted = {(ticket, subject): rest for ticket, subject, *rest in values(learned.predictions)}
     rows = fetch(
         small_dir,
-        f"""SELECT ticket_id, subject_desc, claim_ai_typification, min(created_dt) OVER (PARTITION BY ticket_id) >= '{TRAINING_CUTOFF}'
+        f"""SELECT ticket_id, subject_desc, claim_ai_typification,
+                   min(created_dt) OVER (PARTITION BY ticket_id) >= '{TRAINING_CUTOFF}'
             FROM claims WHERE ticket_id IS NOT NULL AND created_dt IS NOT NULL""",
     )
     assert predicted.keys() == {(ticket, subject) for ticket, subject, _, is_new in rows if is_new}
@@ -70,7 +72,8 @@ def test_markets_are_mostly_right(spark, small_dir, store):
 def test_escalation_is_ranked_and_calibrated(spark, small_dir, store):
     learned = escalation.learn_escalation(Sources(spark, small_dir)["bot_sessions"], TRAINING_CUTOFF, store)
     scored = values(learned.predictions, "is_has_queue", "escalation_probability")
-    assert len(scored) == len(fetch(small_dir, f"SELECT DISTINCT * FROM bot_sessions WHERE {START} >= '{TRAINING_CUTOFF}'"))
+    sessions = fetch(small_dir, f"SELECT DISTINCT * FROM bot_sessions WHERE {START} >= '{TRAINING_CUTOFF}'")
+    assert len(scored) == len(sessions)
     kept, passed_on = (np.array([p for flag, p in scored if flag == wanted]) for wanted in (0, 1))
     area = np.mean(np.sign(passed_on[:, None] - kept) + 1) / 2
     assert area >= 0.68 and learned.quality["area_under_roc"] == pytest.approx(area, abs=0.005)
@@ -80,21 +83,22 @@ def test_escalation_is_ranked_and_calibrated(spark, small_dir, store):
 def test_handle_times_beat_the_median(spark, small_dir, store):
     learned = handle_time.learn_handle_times(Sources(spark, small_dir)["segments"], TRAINING_CUTOFF, store)
     predictions = values(learned.predictions)
-    legs = fetch(small_dir, f"SELECT (queue_name, factory_name, message_type), handle, conversation_date >= '{TRAINING_CUTOFF}' FROM {LEGS}")
+    columns = f"(queue_name, factory_name, message_type), handle, conversation_date >= '{TRAINING_CUTOFF}'"
+    legs = fetch(small_dir, f"SELECT {columns} FROM {LEGS}")
     later = [(inputs, handle) for inputs, handle, is_later in legs if is_later]
     assert {row[:3]: row[3] for row in predictions} == Counter(inputs for inputs, _ in later)
 
-    expected, usual = {row[:3]: row[4] for row in predictions}, median(h for _, h, is_later in legs if is_later is False)
+    expected = {row[:3]: row[4] for row in predictions}
+    usual = median(handle for _, handle, is_later in legs if is_later is False)
     error = mean(abs(handle - expected[inputs]) for inputs, handle in later)
     assert error <= 0.95 * mean(abs(handle - usual) for _, handle in later)
     assert learned.quality["mean_absolute_error"] == pytest.approx(error)
 
 
 def test_held_out_answers_teach_nothing_and_null_inputs_are_scored(spark, make_dir):
-    data_dir = make_dir(
-        segments=[{"conversation_date": LATER.date(), "queue_name": None, "factory_name": None, "talk_time_second": 900}],
-        bot_sessions=[{START: LATER, "is_has_queue": 1, "market_code": "BR", "intent_type": None, "channel_type": None}],
-    )
+    leg = {"conversation_date": LATER.date(), "queue_name": None, "factory_name": None, "talk_time_second": 900}
+    session = {START: LATER, "is_has_queue": 1, "market_code": "BR", "intent_type": None, "channel_type": None}
+    data_dir = make_dir(segments=[leg], bot_sessions=[session])
     assert values(queries.learn_missing_market(spark, data_dir), "br_probability") == [0.5]
     assert values(queries.learn_bot_escalation(spark, data_dir), "escalation_probability") == [0.5]
     assert values(queries.learn_handle_time(spark, data_dir), "expected_seconds") == [0.0]
@@ -124,7 +128,8 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(spark, messy_dir):
 
     february = [row for row in source_rows(messy_dir, "volume_facts") if row["call_date"] and row["canal"]]
     february = [row for row in february if FORECAST_START <= row["call_date"] < date(2026, 3, 1)]
-    assert sum(values(informed, "actual_volume")) == pytest.approx(sum(1 if r["factor"] is None else r["factor"] for r in february))
+    weights = [1 if row["factor"] is None else row["factor"] for row in february]
+    assert sum(values(informed, "actual_volume")) == pytest.approx(sum(weights))
 
 
 def test_working_styles_are_tight(spark, small_dir):
@@ -142,8 +147,10 @@ def test_working_styles_are_tight(spark, small_dir):
 
 
 def test_equal_agents_share_a_style(spark, make_dir):
-    legs = [{"agent_bp_number": agent, "conversation_id": f"c{n}"} for agent, count in [(1, 20), (2, 20), (3, 19)] for n in range(count)]
-    assert values(queries.cluster_agents(spark, make_dir(segments=legs)), "agent_bp_number", "cluster_no") == [(1, 0), (2, 0)]
+    agents = [1] * 20 + [2] * 20 + [3] * 19
+    legs = [{"agent_bp_number": agent, "conversation_id": f"c{n}"} for n, agent in enumerate(agents)]
+    styles = queries.cluster_agents(spark, make_dir(segments=legs))
+    assert values(styles, "agent_bp_number", "cluster_no") == [(1, 0), (2, 0)]
 
 
 def test_themes_recover_the_labels_that_they_never_saw(spark, small_dir):
@@ -157,6 +164,12 @@ def test_a_theme_that_no_label_covers_is_a_candidate(spark, make_dir):
     # The subjects are made up for the test.
     known = [("Hola, mi maleta no llegó", "Equipaje")] * 5
     novel = [("WIFI lento a bordo, por favor", label) for label in ("Equipaje", "Pagos", "Cuenta", None)]
-    claims = [{"ticket_id": f"t{n}", "subject_desc": s, "claim_ai_typification": label} for n, (s, label) in enumerate(known + novel)]
+    claims = [
+        {"ticket_id": f"t{number}", "subject_desc": subject, "claim_ai_typification": label}
+        for number, (subject, label) in enumerate(known + novel)
+    ]
     themes = queries.discover_ticket_topics(spark, make_dir(claims=claims + [{"subject_desc": None}]))
-    assert values(themes, "theme_no", "words", "candidate") == [(1, ["llego", "maleta"], False), (2, ["bordo", "lento", "wifi"], True)]
+    assert values(themes, "theme_no", "words", "candidate") == [
+        (1, ["llego", "maleta"], False),
+        (2, ["bordo", "lento", "wifi"], True),
+    ]

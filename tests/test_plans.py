@@ -41,7 +41,8 @@ def test_a_salted_join_equals_the_plain_join(spark, how, hot):
 
 @pytest.mark.parametrize("hot_key", [-1, None])
 def test_a_hot_key_is_found_and_spread(spark, hot_key):
-    many = spark.range(900_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(hot_key).alias("id"))
+    ids = spark.range(900_000, numPartitions=8)
+    many = ids.select(F.when(ids.id % 3 > 0, ids.id).otherwise(hot_key).alias("id"))
     one = spark.range(-1, 1000)
     assert joins.hot_keys(many, "id") == [hot_key]
     with session_settings(spark, SHUFFLE_EVERYTHING):
@@ -58,7 +59,8 @@ def test_only_a_small_table_is_marked_for_broadcast(spark):
 @pytest.fixture(scope="module")
 def events() -> list[tuple]:
     chance = random.Random(1)
-    return [(skewed_key(chance), time, chance.choice([None, *range(9)])) for time in chance.sample(range(-200, 200), 250)]
+    times = chance.sample(range(-200, 200), 250)
+    return [(skewed_key(chance), time, chance.choice([None, *range(9)])) for time in times]
 
 
 @pytest.mark.parametrize("stretch_width", [None, 1, 17])
@@ -91,8 +93,9 @@ def test_stretches_are_sized_for_one_task(spark):
 
 def test_every_row_finds_its_successor(spark, events):
     rows = frame(spark, events, "key string, time int, value int")
-    found = values(with_next(rows, ["key"], ["time"], F.floor(rows.time / 17)), "time", F.col("next.time").alias("next"))
-    expected = [(time, min((t for k, t, _ in events if k == key and t > time), default=None)) for key, time, _ in events]
+    found = values(with_next(rows, ["key"], ["time"], F.floor(rows.time / 17)), "time", F.expr("next.time AS next"))
+    later = {time: [t for k, t, _ in events if k == key and t > time] for key, time, _ in events}
+    expected = [(time, min(times, default=None)) for time, times in later.items()]
     assert found == sorted(expected)
 
 
@@ -140,7 +143,7 @@ def edit_distance(left: str, right: str) -> int:
 def test_the_edit_distance_join_misses_no_pair(spark, limit):
     chance = random.Random(limit)
     lefts, rights = ({"".join(chance.choices("aÑ🔥", k=chance.randrange(11))) for _ in range(300)} for _ in range(2))
-    left, right = (frame(spark, [(t,) for t in texts], f"{name} string") for name, texts in [("a", lefts), ("b", rights)])
+    left, right = frame(spark, list(zip(lefts)), "a string"), frame(spark, list(zip(rights)), "b string")
     distances = ((a, b, edit_distance(a, b)) for a in lefts for b in rights)
     expected = sorted(pair for pair in distances if pair[2] <= limit)
     assert values(edit_distance_join(left, left.a, right, right.b, limit)) == expected

@@ -1,9 +1,11 @@
 """Every query that SQL can state is compared with that SQL, as run by DuckDB."""
 
+import re
+
 import pytest
 
 from contactloom.registry import expected_sql, named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = named_queries()
 SQL = expected_sql()
@@ -13,7 +15,9 @@ SQL = expected_sql()
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
 def test_query_matches_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, SQL[name], data_dir)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL and name != "profile_sources"])

@@ -9,7 +9,8 @@ import pytest
 
 from contactloom.audits.queries import suggest_queue_matches
 from contactloom.operators.bots import START
-from contactloom.reports import audience, queries
+from contactloom.reports import audience, queries, workforce
+from contactloom.sources.tables import Sources
 from tests.support import records, source_rows, values
 
 MORNING = datetime(2025, 3, 10, 9)
@@ -110,6 +111,26 @@ def test_handle_time_quantile_estimates(spark, data_dir):
             assert row[name] in ordered[max(first - 1, 0) : last]
 
 
+def test_the_review_sample_is_repeatable_and_scales_back_up(spark, data_dir):
+    strata = defaultdict(set)
+    for leg in source_rows(data_dir, "segments"):
+        if None not in (leg["conversation_id"], leg["factory_name"], leg["conversation_date"]):
+            strata[leg["factory_name"], leg["conversation_date"].replace(day=1)].add(leg["conversation_id"])
+    sample = values(queries.quality_review_sample(spark, data_dir))
+    for stratum, members in strata.items():
+        numbers, drawn, populations, factors = zip(*(row[2:] for row in sample if row[:2] == stratum))
+        assert numbers == tuple(range(1, min(20, len(members)) + 1)) and len(members & set(drawn)) == len(numbers)
+        assert set(populations) == {len(members)} and sum(factors) == pytest.approx(len(members))
+    assert values(workforce.draw_for_review(Sources(spark, data_dir)["segments"].repartition(3))) == sample
+
+
+def test_many_legs_do_not_make_a_conversation_likelier_to_be_drawn(spark, make_dir):
+    ids = ["long"] * 9 + ["short"]
+    legs = [{"factory_name": f"vendor {number}", "conversation_id": id} for number in range(400) for id in ids]
+    drawn = workforce.draw_for_review(Sources(spark, make_dir(segments=legs))["segments"], per_stratum=1)
+    assert values(drawn, "conversation_id").count("long") == pytest.approx(200, abs=40)
+
+
 def test_work_flows_to_the_queue_of_the_longest_leg(spark, make_dir):
     legs = [{"queue_name": "main", "talk_time_second": 90}, {"queue_name": "a"}, {"queue_name": "b"}]
     ranked = values(queries.queue_transfer_rank(spark, make_dir(segments=legs)))
@@ -132,7 +153,8 @@ def test_suggestions_are_all_the_nearest_names(spark, make_dir):
 
 def test_a_gap_of_exactly_one_day_continues_an_episode(spark, make_dir):
     sessions = sessions_at(timedelta(0), timedelta(days=1), timedelta(days=2, microseconds=1))
-    assert values(queries.customer_episodes(spark, make_dir(bot_sessions=sessions)), "episode_no", "contacts") == [(1, 2), (2, 1)]
+    episodes = queries.customer_episodes(spark, make_dir(bot_sessions=sessions))
+    assert values(episodes, "episode_no", "contacts") == [(1, 2), (2, 1)]
 
 
 def test_contacts_that_start_together_do_not_repeat_each_other(spark, make_dir):
@@ -144,5 +166,6 @@ def test_contacts_that_start_together_do_not_repeat_each_other(spark, make_dir):
 def test_a_tickets_overlaps_count_once_and_its_pauses_not_at_all(spark, make_dir):
     spans = [(0, 2), (1, 3), (5, None), (6, 4)]
     claims = [{"created_dt": MORNING + timedelta(a), "solved_dt": b and MORNING + timedelta(b)} for a, b in spans]
-    backlog = [row[1:] for row in values(queries.ticket_daily_backlog(spark, make_dir(claims=claims))) if row[0] >= MORNING.date()]
+    days = values(queries.ticket_daily_backlog(spark, make_dir(claims=claims)))
+    backlog = [tuple(counts) for day, *counts in days if day >= MORNING.date()]
     assert backlog[:14] == [(1, 0, 1), (1, 0, 0), (1, 0, 0), (0, 0, 0), (0, 0, 0), *[(1, 0, 0)] * 8, (1, 1, 0)]

@@ -1,6 +1,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from contactloom.jobs.queries import run_saved_query, run_sql_script
 from contactloom.jobs.results import QueryError, run_query, store_query, store_saved_query
@@ -13,7 +15,8 @@ from tests.support import assert_same_rows, duckdb_over, records, source_rows, v
 
 @pytest.fixture
 def tables(spark, make_dir, store) -> SqlTables:
-    data_dir = make_dir(queue_country=[{}], saved_queries=[{"name": "países", "sql_query": "SELECT country FROM queue_country;"}])
+    saved = {"name": "países", "sql_query": "SELECT country FROM queue_country;"}
+    data_dir = make_dir(queue_country=[{}], saved_queries=[saved])
     return SqlTables(Sources(spark, data_dir), store, {"lake-1.raw.countries": "queue_country"})
 
 
@@ -22,6 +25,14 @@ def test_statements_end_only_at_a_bare_semicolon():
     assert split_statements(script) == ["SELECT ';', \"a;\", `b;`, 'it\\'s;'", "SELECT /*+ COALESCE(1) */ '--', r'\\'"]
 
 
+@given(st.lists(st.text(";'\"`\\()-/* \n")))
+@settings(database=None, deadline=None)
+def test_any_text_is_safe_inside_a_literal(texts):
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'") for text in texts)
+    statements = [f"SELECT '{text}'" for text in escaped]
+    assert split_statements(";".join(statements)) == statements
+
+
 def test_each_statement_sees_the_tables_stored_before_it(tables, tmp_path):
     script = tmp_path / "script.sql"
     script.write_text(
@@ -43,7 +54,14 @@ def test_each_statement_sees_the_tables_stored_before_it(tables, tmp_path):
 
 @pytest.mark.parametrize(
     "failing",
-    ["UPDATE t SET id = 1 div id", "UPDATE t SET other = 1", "CREATE TABLE t AS SELECT 1", "SELECT 1 div id FROM t", "SELEC 1"],
+    [
+        "UPDATE t SET id = 1 div id",
+        "UPDATE t SET other = 1",
+        "UPDATE t SET id = 5 WHERE",
+        "CREATE TABLE t AS SELECT 1",
+        "SELECT 1 div id FROM t",
+        "SELEC 1",
+    ],
 )
 def test_a_script_stops_at_its_first_error(tables, failing):
     with pytest.raises(ScriptError, match="Statement 2 of 3"):
@@ -61,6 +79,12 @@ def test_sql_cannot_change_a_source(tables, statement):
     assert source_rows(tables.sources.location, "queue_country") == [{"sagg": "Q1", "country": "cl"}]
 
 
+def test_a_table_can_be_dropped_and_created_again(tables):
+    for number in (1, 2):
+        script = f"DROP TABLE IF EXISTS t; CREATE TABLE t AS SELECT {number}; CREATE TABLE IF NOT EXISTS t AS SELECT 0"
+        assert values(run_script(tables, f"{script}; SELECT * FROM t")) == [number]
+
+
 def test_the_market_script_can_run_again(spark, tiny_dir, store):
     assert_same_rows(run_sql_script(spark, tiny_dir, store), run_sql_script(spark, tiny_dir, store))
 
@@ -110,3 +134,11 @@ def test_saved_queries_store_what_duckdb_computes(spark, tiny_dir, store):
         assert_same_rows(store.results[first["result_table"]].read(), expected.to_pylist())
         assert first["total_records"] == expected.num_rows
         assert list(json.loads(first["record"])) == expected.column_names
+
+
+def test_one_failing_saved_query_does_not_stop_the_others(spark, tables):
+    report = run_saved_query(spark, tables.sources.location, ["absent", "países"], tables.store)
+    assert set(values(report, "name", "total_records", report.error.isNull())) == {
+        ("absent", None, False),
+        ("países", 1, True),
+    }

@@ -103,10 +103,12 @@ def test_update_where_skips_null_conditions_and_sees_old_values(spark):
 
 def test_a_flat_copy_maps_types_and_keeps_repeated_columns_as_text(spark, store):
     instant = datetime(2025, 1, 2, 3, 4, 5, 6, tzinfo=UTC)
-    rows = frame(spark, [([1, None], -7, date(2025, 1, 2), instant, 1)], "`a.b` array<int>, n int, d date, t timestamp, f int")
+    schema = "`a.b` array<int>, n int, d date, t timestamp, f int"
+    rows = frame(spark, [([1, None], -7, date(2025, 1, 2), instant, 1)], schema)
     declared = {"a.b": "INTEGER", "n": "NUMERIC", "d": "datetime", "t": "TIMESTAMP", "f": "Bool"}
     assert export_flat(rows, store.tables["flat"], declared) == 1
-    assert values(store.tables["flat"].read()) == [("[1,null]", "-7", datetime(2025, 1, 2), instant.replace(tzinfo=None), True)]
+    expected = ("[1,null]", "-7", datetime(2025, 1, 2), instant.replace(tzinfo=None), True)
+    assert values(store.tables["flat"].read()) == [expected]
     with pytest.raises(ValueError, match="unknown columns: other"):
         export_flat(rows, store.tables["flat"], {"other": "STRING"})
 

@@ -83,7 +83,8 @@ def test_a_stream_is_empty_before_its_first_file(spark, inbox, store, name):
 
 def test_a_late_row_merges_two_alerts(spark, inbox, store):
     def alerts_after(*hours: int) -> list[tuple]:
-        sessions = [{"conversation_id": f"c{h}", "conversation_start_datetime": START + timedelta(hours=h)} for h in hours]
+        starts = [START + timedelta(hours=hour) for hour in hours]
+        sessions = [{"conversation_id": str(start), "conversation_start_datetime": start} for start in starts]
         deliver(inbox, "bot_sessions", sessions)
         found = values(queries.stream_repeat_callers(spark, str(inbox), store), "first_start", "conversations")
         return [((first - START) / timedelta(hours=1), conversations) for first, conversations in found]
