@@ -157,7 +157,7 @@ def test_themes_recover_the_labels_that_they_never_saw(spark, small_dir):
     themes = records(queries.discover_ticket_topics(spark, small_dir))
     assert sorted(theme["theme_no"] for theme in themes) == list(range(1, len(themes) + 1))
     assert sum(theme["share"] for theme in themes) == pytest.approx(1)
-    assert sum(theme["share"] * theme["main_typification_share"] for theme in themes) >= 0.6
+    assert sum(theme["share"] * (theme["main_typification_share"] or 0) for theme in themes) >= 0.6
 
 
 def test_a_theme_that_no_label_covers_is_a_candidate(spark, make_dir):

@@ -40,7 +40,7 @@ def test_a_build_broadcasts_its_two_lookups_and_never_shuffles_after_a_join(
 ):
     plan = final_plan(build_interactions(Sources(spark, tiny_dir), CLOSING_RULES, variant))
     assert plan.count("BroadcastHashJoin") == 2
-    steps = re.findall(r"\b(Exchange|ReusedExchange|\w+Join|FileScan)\b", plan)
+    steps = re.findall(r"[+:]- (?:\*\(\d+\) )?(Exchange|ReusedExchange|\w+Join|FileScan) ", plan)
     assert not [below for above, below in zip(steps, steps[1:]) if above == "Exchange" and below.endswith("Join")]
 
 

@@ -25,7 +25,8 @@ def test_the_window_includes_its_start_and_ends_before_the_run_date(spark, make_
 
 
 def test_legs_with_the_same_total_merge(spark, make_dir):
-    legs = [{"talk_time_second": talk, "held_time_second": held} for talk, held in [(50, 10), (40, 20), (5, None), (None, 9)]]
+    times = [(50, 10), (40, 20), (5, None), (None, 9)]
+    legs = [{"talk_time_second": talk, "held_time_second": held} for talk, held in times]
     legs += [{"queue_name": None}, {"queue_name": "q_Cargo"}, {"factory_name": "aec"}]
     assert values(queries.eligible_segments(spark, make_dir(segments=legs)), "aht") == [5, 60]
 
@@ -132,8 +133,8 @@ def both_versions(spark, make_dir):
     built = [records(build_interactions(Sources(spark, data_dir), CLOSING_RULES, variant)) for variant in Variant]
 
     def lookup(id: str | None, *columns: str) -> list[list]:
-        found = [[tuple(row[name] for name in columns) for row in rows if row["conversation_id"] == id] for rows in built]
-        return [sorted(rows, key=str) for rows in found]
+        own = ([row for row in rows if row["conversation_id"] == id] for rows in built)
+        return [sorted((tuple(row[name] for name in columns) for row in rows), key=str) for rows in own]
 
     return lookup
 
