@@ -7,7 +7,7 @@ from contactloom.functions.conditions import first_match, present
 from contactloom.functions.table_ids import joined_table_id, mentioned_tables
 from contactloom.plans.graphs import shortest_hops
 from contactloom.plans.joins import union_padded
-from contactloom.plans.ordering import Running, even_stretches, with_running
+from contactloom.plans.ordering import Running, even_stretches, extent, with_running
 
 
 def schema_drift(table_metadata: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def schema_drift(table_metadata: DataFrame) -> DataFrame:
     """
     entry = F.col("id")
     described = table_metadata.filter(F.size("schema_json") > 0)
-    id_range = table_metadata.agg(F.min(entry), F.max(entry), F.count("*")).first()
+    [ids] = table_metadata.agg(extent("id")).first()
     linked = with_running(
         described.select("id", joined_table_id().alias("full_remote_id"), "schema_json"),
         ["full_remote_id"],
         ["id"],
-        even_stretches("id", *id_range),
+        even_stretches("id", *ids),
         before=Running("max", entry),
         after=Running("min", entry, later=True),
     )

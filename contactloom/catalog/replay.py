@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from contactloom.catalog.changes import DELETE, INSERT, UPDATE, CatalogKind, form_fault, is_kind, state_fault
 from contactloom.functions.aggregates import or_zero
 from contactloom.plans.joins import salted_join, union_padded
-from contactloom.plans.ordering import Running, even_stretches, with_running
+from contactloom.plans.ordering import Running, even_stretches, extent, with_running
 from contactloom.plans.staging import stage_and_measure
 
 FOREVER = 2**63 - 1
@@ -29,14 +29,8 @@ _REQUEST = ("change_id", "change_kind", "entry_id", "name")
 
 def judge_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
     """Verdicts for requests that each see the effect of all accepted ones with a lower ``change_id``."""
-    timeline, extent = stage_and_measure(
-        _timeline(entries, requests, kind),
-        "replay",
-        low=F.min("change_id"),
-        high=F.max("change_id"),
-        size=F.count("change_id"),
-    )
-    stretch = even_stretches("change_id", extent["low"], extent["high"], extent["size"])
+    timeline, measured = stage_and_measure(_timeline(entries, requests, kind), "replay", ids=extent("change_id"))
+    stretch = even_stretches("change_id", *measured["ids"])
     unrivalled = _sweep_entries(timeline.filter(F.isnull("has_rival")), stretch)
 
     rivalled, revised = timeline.filter("has_rival"), True

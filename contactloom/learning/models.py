@@ -59,7 +59,8 @@ class StoredModel:
         self._trained = f"trained/{uuid.uuid4().hex}"
         folder = f"{self.quality.path}/{self._trained}"
         with temporary_staging(examples.sparkSession):
-            Pipeline(stages=[hashing, *stages]).fit(stage(examples, "examples")).save(folder)
+            ordered = stage(examples.sortWithinPartitions(examples.columns), "examples")
+            Pipeline(stages=[hashing, *stages]).fit(ordered).save(folder)
         return PipelineModel.load(folder)
 
     def train_yes_or_no(self, rows: DataFrame, terms: Column) -> PipelineModel:

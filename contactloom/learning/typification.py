@@ -18,6 +18,8 @@ from contactloom.plans.staging import stage_and_measure
 from contactloom.sources.stored import Store
 
 MODEL = "ticket_typification"
+# Every task gets one weight per hashed word and topic, so this bounds the model's size.
+MAX_TOPICS = 500
 
 
 def _topics(model: PipelineModel) -> list[str]:
@@ -70,9 +72,12 @@ def learn_topics(claims: DataFrame, cutoff: date, store: Store) -> Learned:
     """
     is_new = F.col("is_new")
     is_example = ~is_new & present("topic")
-    records, found = stage_and_measure(_count_records(claims, cutoff), "subjects", examples=F.count_if(is_example))
+    topics = F.approx_count_distinct(F.when(is_example, F.col("topic")))
+    records, found = stage_and_measure(_count_records(claims, cutoff), "subjects", topics=topics)
+    if found["topics"] > MAX_TOPICS:
+        raise ValueError(f"The labels hold about {found['topics']} topics, and the model takes {MAX_TOPICS}.")
     subjects = records.filter(is_new).select("ticket_id", "subject_desc").distinct()
-    if not found["examples"]:
+    if not found["topics"]:
         return Learned(subjects.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
 
     stored, training = StoredModel(store, MODEL), records.filter(is_example)

@@ -16,8 +16,9 @@ An empty market code      is a market                        falls back to the q
 ``skill_lookup`` numbers  integers                           text, and ``aht`` a double
 ========================  =================================  =====================================
 
-Each version is one lazy plan. Every feed is reduced per conversation before it is joined, and all
-joins on the conversation reuse that partitioning, so the nested rows are never shuffled again.
+Each version is one plan. Legs, markets and analyses are reduced per conversation before they are
+joined, and the joins reuse that partitioning, so the nested rows are not shuffled again. Only v1's
+bot rows stay unreduced. A large bot table is therefore sampled for hot ids first, and those are salted.
 """
 
 from collections.abc import Sequence

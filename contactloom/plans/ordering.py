@@ -49,12 +49,18 @@ class Running:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def even_stretches(column: str, low: int | None, high: int | None, rows: int) -> Column | None:
-    """Equal ranges of an integer column, each sized for one task; None if one task can take all rows."""
-    stretches = -(-rows // ROWS_PER_STRETCH)
-    if stretches <= 1 or low is None:
+def extent(column: str) -> Column:
+    """Aggregate for ``even_stretches``: the quartiles, which a stray id cannot move, and the row count."""
+    quartiles = F.percentile_approx(column, [0.25, 0.75], 100)
+    return F.struct(quartiles[0].alias("lower"), quartiles[1].alias("upper"), F.count(column).alias("rows"))
+
+
+def even_stretches(column: str, lower: int | None, upper: int | None, rows: int) -> Column | None:
+    """Equal ranges of an id column, each sized for one task; None if one task can take all rows."""
+    if rows <= ROWS_PER_STRETCH:
         return None
-    return F.floor(F.col(column) / max((high - low) / stretches, 1.0))
+    ids_per_row = (upper - lower) / (rows / 2)
+    return F.floor(F.col(column) / max(ids_per_row * ROWS_PER_STRETCH, 1.0))
 
 
 def with_running(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contactloom.plans import copies, graphs, joins
-from contactloom.plans.ordering import Running, even_stretches, number_rows, with_next, with_running
+from contactloom.plans.ordering import Running, even_stretches, extent, number_rows, with_next, with_running
 from contactloom.plans.quantiles import exact_quantiles
 from contactloom.plans.similarity import edit_distance_join
 from contactloom.session import session_settings
@@ -84,11 +84,12 @@ def test_running_aggregates_cross_stretches(spark, events, stretch_width):
     assert_same_rows(result, expected)
 
 
-def test_stretches_are_sized_for_one_task(spark):
+def test_stretches_are_sized_for_one_task_despite_a_stray_id(spark):
     assert even_stretches("id", 0, 10**9, rows=1000) is None
     ids = spark.range(0, 10**9, 1000)
-    sizes = values(ids.groupBy(even_stretches("id", 0, 10**9, rows=10**6)).count(), "count")
-    assert sizes == [100_000] * 10
+    [measured] = ids.union(spark.range(10**18, 10**18 + 1)).agg(extent("id")).first()
+    sizes = values(ids.groupBy(even_stretches("id", *measured)).count(), "count")
+    assert len(sizes) in (10, 11) and max(sizes) == pytest.approx(100_000, rel=0.05)
 
 
 def test_every_row_finds_its_successor(spark, events):
