@@ -25,7 +25,7 @@ from contactloom.rules import Rules
 from contactloom.session import create_session
 from contactloom.sources.stored import Store, StoredTable
 from contactloom.sources.tables import Sources, conform
-from contactloom.streaming import bursts, entities, intake, totals
+from contactloom.streaming import bursts, entities, feedback, intake, totals
 from contactloom.streaming.runtime import Arrivals
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ STREAMS = {
     "channel-volume": totals.daily_channel_volume,
     "bot-containment": totals.sliding_containment,
     "segment-intake": intake.segment_intake,
-    "escalation-feedback": intake.escalation_feedback,
+    "escalation-feedback": feedback.escalation_feedback,
     "ticket-state": entities.ticket_state,
     "contact-status": entities.contact_status,
     "repeat-callers": bursts.repeat_callers,
@@ -152,8 +152,7 @@ def stream(sources: Sources, store: Store, options: Namespace) -> None:
     """Take in the files that have arrived since the last run, or keep doing so at an interval."""
     job = STREAMS[options.name](Arrivals(sources.spark, sources.location), store)
     if options.every:
-        job.start(options.every)
-        sources.spark.streams.awaitAnyTermination()
+        job.start(options.every).awaitTermination()
     else:
         _show(job.catch_up())
 

@@ -67,8 +67,20 @@ class Variant(StrEnum):
 TABLE_COLUMNS = {
     Variant.V1: (*CONTACT_COLUMNS, "cat_pca", "second_category", "third_category", "all_agents", "mercado"),
     Variant.V2: (
-        *(name for name in CONTACT_COLUMNS if name != "market_code"),
-        *("second_category", "third_category", "all_agents", "cat_pca", "mercado", "market_code"),
+        ID,
+        "call_date",
+        "skill_name",
+        "factory_name",
+        "channel_type",
+        "cat_bot",
+        "is_human",
+        "skill_lookup",
+        "second_category",
+        "third_category",
+        "all_agents",
+        "cat_pca",
+        "mercado",
+        "market_code",
     ),
 }
 

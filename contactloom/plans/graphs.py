@@ -9,7 +9,7 @@ from contactloom.functions.aggregates import first_by
 from contactloom.plans.joins import salted_join, union_padded
 from contactloom.plans.staging import stage, stage_and_count, stage_and_measure
 
-RANK_STEPS_PER_PASS = 8
+RANK_STEPS_PER_PASS = 6
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     Links have a ``source``, a ``target`` and a positive ``weight``. A node without outgoing links
     shares its score among all nodes. That share and the random jump are the same for every node, so
-    they are measured once a pass, and the steps within a pass are plain joins. The loop ends when a
-    step moves the scores, which add up to 1, by less than ``tolerance`` in all.
+    each pass rescales the scores to make them 1 together, and its steps need no global sum. The loop
+    ends when a step moves the scores, which add up to 1, by less than ``tolerance`` in all.
     """
     links = stage(links, "rank-links")
     ends = union_padded(
@@ -91,23 +91,16 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     outgoing = salted_join(links.withColumnRenamed("source", "node"), nodes, "node", "inner")
     # A weightless link from each node to itself keeps it in the result, and carries its last score.
-    shares = stage(
-        union_padded(
-            outgoing.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")),
-            nodes.selectExpr("node", "node AS target", "0D AS share", "outflow > 0 AS passes_on"),
-        ),
-        "rank-shares",
+    shares = union_padded(
+        outgoing.select("node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")),
+        nodes.selectExpr("node", "node AS target", "0D AS share", "outflow > 0 AS passes_on"),
     )
+    shares = stage(shares, "rank-shares")
 
-    scores, for_everyone = nodes.select("node", F.lit(1 / size).alias("score")), (1 - damping) / size
+    scores = nodes.select("node", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         for _ in range(RANK_STEPS_PER_PASS):
-            received = shares.join(scores.select("node", "score"), "node").groupBy(F.col("target").alias("node"))
-            scores = received.agg(
-                (F.expr("sum(share * score)") + for_everyone).alias("score"),
-                F.expr("max(score) FILTER (WHERE passes_on IS NOT NULL) AS last_score"),
-                F.expr("max(passes_on) AS passes_on"),
-            )
+            scores = _rank_step(shares, scores)
         scores, sums = stage_and_measure(
             scores,
             "rank-scores",
@@ -115,7 +108,16 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             passed_on=F.expr("sum(if(passes_on, score, 0))"),
             moved=F.expr("sum(abs(score - last_score))"),
         )
-        scores = scores.select("node", (F.col("score") / sums["total"]).alias("score"))
-        if sums["moved"] < tolerance:
-            return nodes.join(scores, "node")
-        for_everyone = (1 - damping * sums["passed_on"] / sums["total"]) / size
+        if sums["moved"] < tolerance * sums["total"]:
+            return nodes.join(scores.select("node", (F.col("score") / sums["total"]).alias("score")), "node")
+        for_everyone = (sums["total"] - damping * sums["passed_on"]) / size
+        scores = scores.withColumn("score", F.col("score") / for_everyone)
+
+
+def _rank_step(shares: DataFrame, scores: DataFrame) -> DataFrame:
+    received = shares.join(scores.select("node", "score"), "node").groupBy(F.col("target").alias("node"))
+    return received.agg(
+        F.expr("1 + sum(share * score) AS score"),
+        F.expr("max(score) FILTER (WHERE passes_on IS NOT NULL) AS last_score"),
+        F.expr("max(passes_on) AS passes_on"),
+    )

@@ -6,16 +6,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.conditions import all_of
+from contactloom.functions.conditions import all_of, fails
 from contactloom.session import shuffle_partitions
 
 # The most file bytes that may be broadcast. In memory they take several times as much.
 BROADCAST_BYTES = 8 * 1024 * 1024
 # An input below this size fits one task whatever its keys are, and is not searched for hot ones.
 SKEW_FREE_BYTES = 4 * 1024 * 1024
+# Nor is a key with fewer rows than this ever hot.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.002
-MAX_HOT_KEYS = 1000
 
 SALT = "join_salt"
 PRESENT = "join_present"
@@ -32,17 +32,18 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that a sample shows to be too common for one task.
+    """The values of ``key``, null included, that a sample shows to outweigh an average partition.
 
-    The answer only steers how ``salted_join`` places rows, never which rows it returns. A key beyond
-    the ``MAX_HOT_KEYS`` commonest holds under a thousandth of the table, and is joined unsalted.
+    The answer only steers how ``salted_join`` places rows, never which rows it returns. There are
+    fewer such keys than partitions, which bounds what is collected.
     """
     keys = rows.select(key)
     if estimated_bytes(keys) <= SKEW_FREE_BYTES:
         return []
     counts = keys.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).agg(F.count("*").alias("sampled"))
-    common = counts.filter(F.col("sampled") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
-    return [row[key] for row in common.orderBy(F.desc("sampled")).take(MAX_HOT_KEYS)]
+    average_partition = counts.agg(F.sum("sampled")).scalar() / shuffle_partitions(rows.sparkSession)
+    threshold = F.greatest(average_partition, F.lit(HOT_KEY_ROWS * HOT_KEY_SAMPLE))
+    return [row[key] for row in counts.filter(F.col("sampled") > threshold).collect()]
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
@@ -53,18 +54,21 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequen
     exact copies, and their partner is sent to every share. Without hot keys this is a plain join.
     """
     hot = hot_keys(many, key) if hot is None else hot
-    if not hot:
+    values = [value for value in hot if value is not None]
+    if None in hot and how != "inner":
+        # Null matches nothing, so its rows pass by the join.
+        joined = salted_join(many.filter(F.isnotnull(key)), one, key, how, values)
+        return union_padded(joined, many.filter(F.isnull(key)))
+    if not values:
         return many.join(one, key, how)
 
-    shares = shuffle_partitions(many.sparkSession)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % shares).otherwise(0)
+    shares, is_hot = shuffle_partitions(many.sparkSession), F.col(key).isin(values)
+    salt = F.when(is_hot, F.spark_partition_id() % shares).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))
     dealt = many.withColumns({SALT: salt, PRESENT: F.lit(True)})
     joined = dealt.join(one.withColumn(SALT, F.explode(all_salts)), [key, SALT], how)
     # A hot key does occur in ``many``, so a partner that was sent to an empty share is not unmatched.
-    spare_partner = F.col(PRESENT).isNull() & F.col(key).isNotNull() & is_hot
-    return joined.filter(~spare_partner).drop(SALT, PRESENT)
+    return joined.filter(F.isnotnull(PRESENT) | fails(is_hot)).drop(SALT, PRESENT)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -17,7 +17,7 @@ from contactloom.plans.ordering import session_slots
 from contactloom.plans.staging import stage_and_measure
 from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.stored import Store, StoredTable
-from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, once_per_batch, stream_folder
+from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, batchwise_job, stream_table
 
 NAME = "repeat_callers"
 
@@ -78,13 +78,11 @@ def repeat_callers(arrivals: Arrivals, store: Store, gap_hours: int = 6, min_con
     slot = clock_slot(start, gap_hours)
     starts = sessions.select("customer_id", "conversation_id", start.alias("start"), slot.alias("slot"))
 
-    folder = stream_folder(store, NAME)
-    bursts = KeyedTable(StoredTable(store.spark, f"{folder}/table"), ["customer_id", "first_start"])
+    bursts = KeyedTable(stream_table(store, NAME), ["customer_id", "first_start"])
     bursts.create(find_bursts(starts, gap_hours).schema)
-    tracker = _BurstTracker(StoredTable(store.spark, f"{folder}/starts"), bursts, gap_hours)
+    tracker = _BurstTracker(stream_table(store, f"{NAME}_starts"), bursts, gap_hours)
 
     def alerts() -> DataFrame:
         return bursts.read().filter(F.col("conversations") >= min_conversations).drop("first_slot", "last_slot")
 
-    writer = once_per_batch(starts, store, NAME, bursts.table, tracker.add)
-    return StreamJob(store.spark, [writer], alerts, large_state=False)
+    return batchwise_job(starts, bursts.table, tracker.add, alerts)

@@ -1,21 +1,25 @@
-"""Streams that append rows: the validated legs, and bot sessions paired with their later analysis."""
+"""Taking in agent legs: validated, without redeliveries, and with their queue's divisions.
 
-from dataclasses import replace
+A redelivery can come at any age. Streaming deduplication would therefore keep every leg a second time
+in its state, and send all copies of a leg to one task. Here the stored table is the state. A copy has
+its original's date, so a batch is compared only with the stored legs of its own days.
+"""
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import sorted_set
 from contactloom.functions.conditions import first_match, present
 from contactloom.functions.text import strip
-from contactloom.functions.times import clock_slot
-from contactloom.operators.bots import START, is_escalated
 from contactloom.operators.legs import handle_time, queue_dictionary
-from contactloom.plans.joins import broadcast_if_small
-from contactloom.sources.stored import Store
-from contactloom.streaming.runtime import Arrivals, StreamJob, appending_job
+from contactloom.plans.joins import broadcast_if_small, join_null_safe
+from contactloom.sources.stored import Store, StoredTable
+from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, batchwise_job, stream_table
 
-QUARANTINE = "segment_quarantine"
+NAME = "segment_intake"
 
 
 def _leg_fault() -> Column:
@@ -26,41 +30,48 @@ def _leg_fault() -> Column:
     return first_match(missing + negative)
 
 
+def _with_divisions(legs: DataFrame, skills: DataFrame) -> DataFrame:
+    divisions = queue_dictionary(skills).groupBy("queue").agg(sorted_set("division").alias("divisions"))
+    matched = legs.join(broadcast_if_small(divisions), strip("queue_name") == F.col("queue"), "left")
+    known_or_none = F.coalesce("divisions", F.array())
+    return matched.select(*legs.columns, handle_time().alias("aht"), known_or_none.alias("divisions"))
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """Each batch adds one part to ``legs``, named ``FIRSTDAY_LASTDAY_BATCH`` for the days that it spans."""
+
+    legs: StoredTable
+    quarantine: StoredTable
+    skills: DataFrame
+
+    def add(self, batch: DataFrame, notes: dict) -> None:
+        number, judged = notes[LAST_BATCH], batch.withColumn("reason", _leg_fault())
+        self.quarantine.replace_parts(judged.filter(present("reason")), part=f"batch-{number}")
+
+        valid = judged.filter(F.isnull("reason")).drop("reason")
+        [days] = valid.agg(sorted_set("conversation_date")).first()
+        if days:
+            fresh = _with_divisions(self._not_yet_stored(valid, days), self.skills)
+            self.legs.replace_parts(fresh, part=f"{days[0]}_{days[-1]}_{number}", notes=notes)
+
+    def _not_yet_stored(self, valid: DataFrame, days: list[date]) -> DataFrame:
+        def spans_a_day(part: str) -> bool:
+            first, last, _ = part.split("_")
+            return any(first <= day.isoformat() <= last for day in days)
+
+        parts = list(filter(spans_a_day, self.legs.version().parts))
+        if not parts:
+            return valid.distinct()
+        same_days = self.legs.read(parts).filter(F.col("conversation_date").isin(days)).select(valid.columns)
+        conversations = broadcast_if_small(valid.select("conversation_id").distinct())
+        candidates = same_days.join(conversations, "conversation_id", "left_semi")
+        return join_null_safe(valid.distinct(), candidates, valid.columns, "left_anti")
+
+
 def segment_intake(arrivals: Arrivals, store: Store) -> StreamJob:
     """Append each valid leg once, with its handle time and divisions, and quarantine the invalid ones."""
-    segments, reason = arrivals["segments"], _leg_fault()
-    dictionary = queue_dictionary(arrivals.static("skills"))
-    divisions = dictionary.groupBy("queue").agg(sorted_set("division").alias("divisions"))
-    accepted = (
-        segments.filter(reason.isNull())
-        .dropDuplicates()
-        .join(broadcast_if_small(divisions), strip("queue_name") == F.col("queue"), "left")
-        .select(*segments.columns, handle_time().alias("aht"), F.coalesce("divisions", F.array()).alias("divisions"))
-    )
-    intake = appending_job(accepted, store, "segment_intake")
-    quarantine = appending_job(segments.withColumn("reason", reason).filter(present("reason")), store, QUARANTINE)
-    return replace(intake, writers=[*intake.writers, *quarantine.writers])
-
-
-def escalation_feedback(arrivals: Arrivals, store: Store, within_hours: int = 72) -> StreamJob:
-    """Append each escalated session with every analysis of its conversation that follows in time.
-
-    The join key includes a time slot as long as the allowed delay. A session is offered to its own slot
-    and the next, so a busy id's state spreads over many tasks and distant rows are never compared.
-    """
-    start, loaded = F.col(START), F.col("load_datetime")
-    own_slot = clock_slot(start, within_hours)
-    sessions = (
-        arrivals["bot_sessions"]
-        .filter(is_escalated() & present("conversation_id", START))
-        .select("conversation_id", START, "intent_type", F.explode(F.array(own_slot, own_slot + 1)).alias("slot"))
-    )
-    reported = ("load_datetime", "conversation_id_original", "first_category", "second_category")
-    analyses = (
-        arrivals["post_call"]
-        .filter(present("conversation_id", "load_datetime"))
-        .select("conversation_id", clock_slot(loaded, within_hours).alias("slot"), *reported)
-    )
-    in_time = loaded.between(start, start + F.make_dt_interval(hours=F.lit(within_hours)))
-    pairs = sessions.join(analyses, ["conversation_id", "slot"]).filter(in_time).drop("slot")
-    return appending_job(pairs, store, "escalation_feedback")
+    segments = arrivals["segments"]
+    intake = _Intake(stream_table(store, NAME), store.rejected[NAME], arrivals.static("skills"))
+    intake.legs.create(_with_divisions(segments, intake.skills).schema)
+    return batchwise_job(segments, intake.legs, intake.add, intake.legs.read)

@@ -6,7 +6,7 @@ Given the same store again, a job takes in only the files that have arrived sinc
 from pyspark.sql import DataFrame, SparkSession
 
 from contactloom.sources.stored import Store
-from contactloom.streaming import bursts, entities, intake, totals
+from contactloom.streaming import bursts, entities, feedback, intake, totals
 from contactloom.streaming.runtime import Arrivals
 
 
@@ -37,7 +37,7 @@ def stream_contact_status(spark: SparkSession, data_dir: str, store: Store | Non
 
 def stream_bot_post_call_match(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Escalated bot sessions, each with the post-call categories that followed within three days."""
-    return intake.escalation_feedback(Arrivals(spark, data_dir), store or Store.scratch(spark)).catch_up()
+    return feedback.escalation_feedback(Arrivals(spark, data_dir), store or Store.scratch(spark)).catch_up()
 
 
 def stream_repeat_callers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

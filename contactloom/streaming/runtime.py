@@ -1,7 +1,7 @@
 """What all streaming jobs share: file sources, exactly-once sinks, and starting and draining."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -48,28 +48,26 @@ class Arrivals:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries that are ready to start, and the way to ``read`` what they have stored so far."""
+    """A streaming query that is ready to start, and the way to ``read`` what it has stored so far."""
 
     spark: SparkSession
-    writers: Sequence[DataStreamWriter]
+    writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    large_state: bool = True
+    large_state: bool = False
 
-    def start(self, every: str | None = None) -> list[StreamingQuery]:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as "1 minute", or without one until all present files are done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with session_settings(self.spark, self._unset_defaults()):
-            return [writer.trigger(**trigger).start() for writer in self.writers]
+            return self.writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived since the last run, and return the stored rows."""
-        queries = self.start()
+        query = self.start()
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.read()
 
     def _unset_defaults(self) -> Mapping[str, str]:
@@ -80,14 +78,15 @@ class StreamJob:
         return {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
 
 
-def stream_folder(store: Store, name: str) -> str:
-    return f"{store.root}/streams/{name}"
+def stream_table(store: Store, name: str) -> StoredTable:
+    """Where a stream keeps its rows. Its checkpoint lies in the same folder, so the two stay together."""
+    return StoredTable(store.spark, f"{store.root}/streams/{name}")
 
 
-def once_per_batch(
-    rows: DataFrame, store: Store, name: str, table: StoredTable, apply: Callable[[DataFrame, dict], None]
-) -> DataStreamWriter:
-    """A writer that calls ``apply(batch, notes)``, which must publish ``table`` last and with those notes.
+def batchwise_job(
+    rows: DataFrame, table: StoredTable, apply: Callable[[DataFrame, dict], None], read: Callable[[], DataFrame]
+) -> StreamJob:
+    """Call ``apply(batch, notes)`` for each batch. It must publish ``table`` last, and with those notes.
 
     The notes hold the batch's id, so a batch that Spark delivers again after a stop is skipped.
     """
@@ -95,29 +94,29 @@ def once_per_batch(
     def apply_if_new(batch: DataFrame, batch_id: int) -> None:
         last = table.version().notes.get(LAST_BATCH, -1)
         if batch_id < last:
-            raise RuntimeError(f"The checkpoint of '{name}' is older than {table.path}. Start with a new store.")
-        if batch_id > last:
-            with temporary_staging(store.spark):
-                apply(batch, {LAST_BATCH: batch_id})
-        else:
+            raise RuntimeError(f"The checkpoint is older than the rows in {table.path}. Start with a new store.")
+        if batch_id == last:
             # Spark commits a batch's state only once the batch has been read to its end.
             batch.write.format("noop").mode("append").save()
+            return
+        with temporary_staging(table.spark):
+            apply(batch, {LAST_BATCH: batch_id})
 
     writer = rows.writeStream.outputMode("update").foreachBatch(apply_if_new)
-    return writer.option("checkpointLocation", f"{stream_folder(store, name)}/checkpoint")
+    return StreamJob(table.spark, writer.option("checkpointLocation", f"{table.path}/checkpoint"), read)
 
 
 def upserting_job(rows: DataFrame, store: Store, name: str, keys: Sequence[str], large_state: bool) -> StreamJob:
     """Keep a streaming aggregate in a keyed table. Each batch writes only the groups that it changed."""
-    table = KeyedTable(StoredTable(store.spark, f"{stream_folder(store, name)}/table"), keys)
-    table.create(rows.schema)
-    writer = once_per_batch(rows, store, name, table.table, lambda batch, notes: table.upsert(batch, notes=notes))
-    return StreamJob(store.spark, [writer], table.read, large_state)
+    keyed = KeyedTable(stream_table(store, name), keys)
+    keyed.create(rows.schema)
+    job = batchwise_job(rows, keyed.table, lambda batch, notes: keyed.upsert(batch, notes=notes), keyed.read)
+    return replace(job, large_state=large_state)
 
 
-def appending_job(rows: DataFrame, store: Store, name: str) -> StreamJob:
+def appending_job(rows: DataFrame, store: Store, name: str, large_state: bool) -> StreamJob:
     """Append a stream to a Parquet folder. Spark's file sink logs its files, so each row appears once."""
-    spark, folder = store.spark, stream_folder(store, name)
-    table = f"{folder}/table"
-    writer = rows.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(spark, [writer], lambda: spark.read.schema(rows.schema).parquet(table))
+    spark, folder = store.spark, stream_table(store, name).path
+    data = f"{folder}/rows"
+    writer = rows.writeStream.format("parquet").options(path=data, checkpointLocation=f"{folder}/checkpoint")
+    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(data), large_state)

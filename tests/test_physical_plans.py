@@ -56,7 +56,8 @@ def test_a_build_with_large_lookups_and_hot_ids_gives_the_same_rows(
     monkeypatch.setattr(joins, "estimated_bytes", lambda rows: 10**15)
     monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
-    built = build_interactions(Sources(spark, messy_dir), CLOSING_RULES)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        built = build_interactions(Sources(spark, messy_dir), CLOSING_RULES)
     plan = final_plan(built)
     assert "Broadcast" not in plan and joins.SALT in plan
     assert_matches_sql(split_skill_lookup(built), expected_sql()["interactions_v1"], messy_dir)

@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 
 from contactloom.registry import expected_sql, named_queries
 from contactloom.session import session_settings
-from contactloom.sources.keyed import KeyedTable
+from contactloom.sources import files
 from contactloom.streaming import intake, queries, totals
-from contactloom.streaming.runtime import Arrivals, stream_folder
+from contactloom.streaming.runtime import LAST_BATCH, Arrivals
 from tests.support import arrow_table, assert_matches_sql, values
 
 FEEDS = ("segments", "bot_sessions", "post_call", "claims", "volume_facts")
@@ -55,22 +55,23 @@ def test_shuffled_deliveries_with_restarts_give_the_batch_answer(spark, messy_di
 
 
 @pytest.mark.parametrize("stored_before_stop", [False, True])
-@pytest.mark.parametrize("name", ["stream_contact_status", "stream_repeat_callers"])
+@pytest.mark.parametrize("name", ["stream_contact_status", "stream_repeat_callers", "stream_segment_intake"])
 def test_a_stop_inside_a_batch_neither_loses_nor_doubles_rows(
     spark, messy_dir, inbox, store, monkeypatch, name, stored_before_stop
 ):
-    upsert = KeyedTable.upsert
+    publish = files.create_text
 
-    def stop(*arguments, **named):
-        if stored_before_stop:
-            upsert(*arguments, **named)
-        raise InterruptedError
+    def stop_at_the_last_step(session, path, text):
+        if stored_before_stop or LAST_BATCH not in text:
+            publish(session, path, text)
+        if LAST_BATCH in text:
+            raise InterruptedError
 
     deliver_a_third(inbox, messy_dir, 0)
     STREAMS[name](spark, str(inbox), store)
     deliver_a_third(inbox, messy_dir, 1)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(KeyedTable, "upsert", stop)
+        patch.setattr(files, "create_text", stop_at_the_last_step)
         STREAMS[name](spark, str(inbox), store)
     deliver_a_third(inbox, messy_dir, 2)
     assert_matches_sql(STREAMS[name](spark, str(inbox), store), expected_sql()[name], messy_dir)
@@ -107,13 +108,13 @@ def test_an_analysis_may_arrive_before_its_session(spark, inbox, store):
 def test_invalid_legs_are_quarantined_with_their_reason(spark, inbox, store):
     deliver(inbox, "segments", [{}, {}, {"conversation_id": None}, {"held_time_second": -1}])
     assert values(queries.stream_segment_intake(spark, str(inbox), store), "aht", "divisions") == [(60, [])]
-    quarantine = spark.read.parquet(f"{stream_folder(store, intake.QUARANTINE)}/table")
+    quarantine = store.rejected[intake.NAME].read()
     assert values(quarantine, "reason") == ["missing_conversation_id", "negative_held_time_second"]
 
 
 def test_a_running_stream_picks_up_new_files(spark, inbox, store):
     job = totals.daily_channel_volume(Arrivals(spark, str(inbox)), store)
-    [query] = job.start(every="100 milliseconds")
+    query = job.start(every="100 milliseconds")
     try:
         for expected in (1, 2):
             deliver(inbox, "volume_facts", [{}])
