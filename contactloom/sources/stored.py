@@ -76,7 +76,7 @@ class StoredTable:
     def create(self, schema: StructType, notes: Mapping | None = None) -> None:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(Version(), schema, {}, notes or {})
+            self._publish(self.version(), schema, {}, notes or {})
 
     def replace(self, rows: DataFrame, part: Column | None = None, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table. ``part`` splits it into parts that can be replaced alone."""
@@ -105,9 +105,15 @@ class StoredTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and failed runs, which can be purged once no job is using them."""
-        in_use = {folder.split("/")[1] for folder in self.version().parts.values()}
-        written = files.list_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{name}" for name in written if name not in in_use]
+        in_use, superseded = set(self.folders()), []
+        for name in files.list_names(self.spark, f"{self.path}/data"):
+            folder = f"{self.path}/data/{name}"
+            parts = [f"{folder}/{part}" for part in self._part_folders(folder)]
+            superseded += [path for path in parts or [folder] if path not in in_use]
+        return superseded
+
+    def _part_folders(self, folder: str) -> list[str]:
+        return [name for name in files.list_names(self.spark, folder) if name.startswith(f"{PART}=")]
 
     def _write(self, base: Version, rows: DataFrame, part: Column | str | None) -> dict[str, str]:
         label = f"{base.number + 1:010d}"
@@ -118,8 +124,7 @@ class StoredTable:
             return {part or label: folder}
         # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
         rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(target)
-        written = [name for name in files.list_names(self.spark, target) if name.startswith(f"{PART}=")]
-        return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in written}
+        return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in self._part_folders(target)}
 
     def _publish(self, base: Version, schema: StructType | None, parts: dict[str, str], notes: Mapping) -> None:
         version = Version(base.number + 1, schema and schema.jsonValue(), parts, dict(notes))

@@ -74,6 +74,7 @@ def test_parts_are_replaced_and_retired_alone(spark, store):
     assert values(table.read()) == [("a b", 1), ("b/c", 2)]
     assert table.version().parts["a b"] == untouched
     assert values(table.read([])) == []
+    assert len(table.superseded_folders()) == 2 and not set(table.superseded_folders()) & set(table.folders())
 
 
 @pytest.mark.parametrize("name", ["../tables/x", "..", "casos del año *", "_x"])
