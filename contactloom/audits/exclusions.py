@@ -53,7 +53,7 @@ def leg_funnel(segments: DataFrame, quarantine: DataFrame) -> DataFrame:
 def claim_funnel(claims: DataFrame, rules: Rules) -> DataFrame:
     """Per ticket test: what it removes, what it removes first or alone, and what fails on a null."""
     tests = claim_tests(rules)
-    verdicts = claims.select(
+    outcomes = claims.select(
         *(fails(test.passes).alias(f"failed_{index}") for index, test in enumerate(tests)),
         *(present(*test.columns).alias(f"filled_{index}") for index, test in enumerate(tests)),
     )
@@ -69,4 +69,4 @@ def claim_funnel(claims: DataFrame, rules: Rules) -> DataFrame:
         )
         for index, passes in enumerate(passed)
     ]
-    return verdicts.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))
+    return outcomes.agg(F.array(*steps).alias("steps")).select(F.inline("steps"))

@@ -1,4 +1,4 @@
-WITH verdicts AS (
+WITH outcomes AS (
     SELECT unnest(range(1, 8)) AS test_no, unnest(passes) AS passed,
            [number FOR number IN range(1, 8) IF passes[number] IS NOT TRUE] AS failed
     FROM {tested_claims})
@@ -8,5 +8,5 @@ SELECT test_no::INT AS test_no,
        count(*) FILTER (failed[1] = test_no) AS failed_first,
        count(*) FILTER (failed = [test_no]) AS failed_only,
        count(failed) FILTER (ifnull(failed[1], 8) > test_no) AS rows_left
-FROM range(1, 8) tests (test_no) LEFT JOIN verdicts USING (test_no)
+FROM range(1, 8) tests (test_no) LEFT JOIN outcomes USING (test_no)
 GROUP BY test_no

@@ -1,7 +1,7 @@
-"""Judging requests to insert, update and delete catalog entries, and merging the accepted ones.
+"""Deciding requests to insert, update and delete catalog entries, and merging the accepted ones.
 
-A *verdict* is a request with a ``reason``, which is null if the request is accepted. A request that
-was delivered twice gets one verdict.
+A *decision* is a request with a ``reason``, which is null if the request is accepted. A request that
+was delivered twice gets one decision.
 """
 
 from collections.abc import Callable
@@ -76,8 +76,8 @@ def state_fault(id_is_present: Column, name_is_taken: Column) -> Column:
     )
 
 
-def judge_as_batch(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
-    """Verdicts for requests that take effect together, each against the catalog before the batch.
+def decide_as_batch(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
+    """Decisions on requests that take effect together, each against the catalog before the batch.
 
     Only an entry's last request counts, and of several that want one name the earliest gets it.
     """
@@ -93,8 +93,8 @@ def judge_as_batch(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -
         (F.isnull("is_latest"), "superseded"),
         (change > F.col("winner"), "name_taken"),
     ]
-    judged = requests.dropDuplicates(["change_id"]).join(decided, "change_id", "left")
-    return judged.select(*requests.columns, first_match(reasons, F.col("fault")).alias("reason"))
+    answered = requests.dropDuplicates(["change_id"]).join(decided, "change_id", "left")
+    return answered.select(*requests.columns, first_match(reasons, F.col("fault")).alias("reason"))
 
 
 def _check_against(entries: DataFrame, latest: DataFrame, kind: CatalogKind) -> DataFrame:
@@ -111,7 +111,7 @@ def _check_against(entries: DataFrame, latest: DataFrame, kind: CatalogKind) ->
     return met.select("change_id", fault.alias("fault"), claimed.alias("claimed_name"))
 
 
-def merge_accepted(entries: DataFrame, verdicts: DataFrame, kind: CatalogKind) -> DataFrame:
+def merge_accepted(entries: DataFrame, decisions: DataFrame, kind: CatalogKind) -> DataFrame:
     """The catalog after the accepted requests, taken in order.
 
     An entry's last request decides whether it stays and what its editable columns hold. Its last
@@ -130,7 +130,7 @@ def merge_accepted(entries: DataFrame, verdicts: DataFrame, kind: CatalogKind) -
         return F.max_by(record, F.when(applies, F.col("change_id")))
 
     outcomes = (
-        verdicts.filter(F.isnull("reason"))
+        decisions.filter(F.isnull("reason"))
         .groupBy(F.col("entry_id").alias("id"))
         .agg(
             F.max_by(is_kind(DELETE), "change_id").alias("deleted"),

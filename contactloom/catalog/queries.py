@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.catalog import analysis, browse
-from contactloom.catalog.changes import QUERIES, TABLES, judge_as_batch
+from contactloom.catalog.changes import QUERIES, TABLES, decide_as_batch
 from contactloom.catalog.describe import suggest_descriptions
-from contactloom.catalog.replay import judge_in_order
+from contactloom.catalog.replay import decide_in_order
+from contactloom.catalog.search import relevant_tables
 from contactloom.catalog.stored import StoredCatalog, TableCatalog
 from contactloom.functions.table_ids import joined_table_id
 from contactloom.plans.joins import union_padded
@@ -19,6 +20,7 @@ Selections = Sequence[Sequence[str]]
 
 # Voice operations, the bot, and everything.
 STANDARD_SEARCHES: Selections = (("voz", "operación"), ("BOT",), ())
+EXAMPLE_REQUEST = "Volumen diario de llamadas y casos por mercado"
 
 
 def tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +60,11 @@ def catalog_prompt_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return browse.prompt_blocks(Sources(spark, data_dir)["table_metadata"])
 
 
+def find_tables_for_request(spark: SparkSession, data_dir: str, request: str = EXAMPLE_REQUEST) -> DataFrame:
+    """The twenty registered tables that best fit a request in plain words, with their prompt text."""
+    return relevant_tables(Sources(spark, data_dir)["table_metadata"], request)
+
+
 def describe_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drafted Spanish description for each registered table that has none."""
     return suggest_descriptions(Sources(spark, data_dir)["table_metadata"])
@@ -83,7 +90,7 @@ def apply_table_changes(spark: SparkSession, data_dir: str, store: Store | None
     """The table catalog after its pending registrations, edits and removals are merged as one batch."""
     sources = Sources(spark, data_dir)
     catalog = TableCatalog(store or Store.scratch(spark), sources["table_metadata"])
-    catalog.apply(sources["table_changes"], judge_as_batch)
+    catalog.apply(sources["table_changes"], decide_as_batch)
     return catalog.entries()
 
 
@@ -91,5 +98,5 @@ def replay_query_changes(spark: SparkSession, data_dir: str, store: Store | None
     """The saved queries after their pending saves, edits and deletions are handled in order."""
     sources = Sources(spark, data_dir)
     catalog = StoredCatalog(store or Store.scratch(spark), QUERIES, sources["saved_queries"])
-    catalog.apply(sources["query_changes"], judge_in_order)
+    catalog.apply(sources["query_changes"], decide_in_order)
     return catalog.entries()

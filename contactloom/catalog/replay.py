@@ -1,4 +1,4 @@
-"""Judging catalog requests as if they were handled one at a time, without handling them one at a time.
+"""Deciding catalog requests as if they were handled one at a time, without handling them one at a time.
 
 Whether a request passes depends on earlier requests for its entry, and through its name on those for
 any other entry. Both can be read off with running aggregates once the other is known:
@@ -8,7 +8,7 @@ any other entry. Both can be read off with running aggregates once the other is
 * Given those holdings, a sweep per name shows which requests find their name taken.
 
 The sweeps alternate, starting from "no name is taken", until nothing changes. Each pass settles at
-least the earliest request that was still misjudged, so the result is exactly the one-by-one outcome.
+least the earliest request that was still decided wrongly, so the result is exactly the one-by-one outcome.
 The number of passes follows the longest chain of rejections that cause one another, not the number
 of requests, and only entries that share a name with another take part in them. Both sweeps are cut
 into stretches, so a busy entry or name spreads over many tasks.
@@ -27,8 +27,8 @@ FOREVER = 2**63 - 1
 _REQUEST = ("change_id", "change_kind", "entry_id", "name")
 
 
-def judge_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
-    """Verdicts for requests that each see the effect of all accepted ones with a lower ``change_id``."""
+def decide_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:
+    """Decisions on requests that each see the effect of all accepted ones with a lower ``change_id``."""
     timeline, measured = stage_and_measure(_timeline(entries, requests, kind), "replay", ids=extent("change_id"))
     stretch = even_stretches("change_id", *measured["ids"])
     unrivalled = _sweep_entries(timeline.filter(F.isnull("has_rival")), stretch)
@@ -40,8 +40,8 @@ def judge_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -
         revised = measured["revised"] > 0
 
     faults = union_padded(unrivalled, rivalled).select("change_id", "fault")
-    judged = requests.dropDuplicates(["change_id"]).join(faults, "change_id", "left")
-    return judged.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
+    answered = requests.dropDuplicates(["change_id"]).join(faults, "change_id", "left")
+    return answered.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
 
 
 def _timeline(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:

@@ -28,7 +28,7 @@ REGISTRATION_SCHEMA = (
     f"schema_json {REMOTE_COLUMNS}, status string, rows_ingested bigint"
 )
 
-Judge = Callable[[DataFrame, DataFrame, CatalogKind], DataFrame]
+Decide = Callable[[DataFrame, DataFrame, CatalogKind], DataFrame]
 
 
 class StoredCatalog:
@@ -44,8 +44,8 @@ class StoredCatalog:
     def entries(self) -> DataFrame:
         return self._rows().select(*SCHEMAS[self.kind.table])
 
-    def apply(self, requests: DataFrame, judge: Judge) -> None:
-        """Judge the requests that are new since the last run, store the rejected ones, merge the others.
+    def apply(self, requests: DataFrame, decide: Decide) -> None:
+        """Decide the requests that are new since the last run, store the rejected ones, merge the others.
 
         The catalog is published last, together with the id of its last request. A run that stops
         before then changes nothing that the next run would not write again.
@@ -53,11 +53,12 @@ class StoredCatalog:
         done = self.table.version().notes.get(LAST_CHANGE)
         pending = requests if done is None else requests.filter(F.col("change_id") > done)
         entries = self._rows()
-        verdicts, measured = stage_and_measure(judge(entries, pending, self.kind), "verdicts", last=F.max("change_id"))
+        decisions = decide(entries, pending, self.kind)
+        decisions, measured = stage_and_measure(decisions, "decisions", last=F.max("change_id"))
         if measured["last"] is None and self.table.exists():
             return
-        self.rejected.replace_parts(verdicts.filter(present("reason")), part=f"after-{done}")
-        self.table.replace(merge_accepted(entries, verdicts, self.kind), notes={LAST_CHANGE: measured["last"]})
+        self.rejected.replace_parts(decisions.filter(present("reason")), part=f"after-{done}")
+        self.table.replace(merge_accepted(entries, decisions, self.kind), notes={LAST_CHANGE: measured["last"]})
 
     def _rows(self) -> DataFrame:
         return self.table.read() if self.table.exists() else self.initial

@@ -10,8 +10,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.catalog.changes import QUERIES, judge_as_batch
-from contactloom.catalog.replay import judge_in_order
+from contactloom.catalog.changes import QUERIES, decide_as_batch
+from contactloom.catalog.replay import decide_in_order
 from contactloom.catalog.stored import Registration, StoredCatalog, TableCatalog
 from contactloom.jobs import build, exports, loads, results
 from contactloom.jobs.script import run_script_file
@@ -118,14 +118,14 @@ def register_table(sources: Sources, store: Store, options: Namespace) -> None:
 def apply_table_changes(sources: Sources, store: Store, options: Namespace) -> None:
     """Merge the pending registrations, edits and removals into the table catalog, as one batch."""
     catalog = TableCatalog(store, sources["table_metadata"])
-    catalog.apply(sources["table_changes"], judge_as_batch)
+    catalog.apply(sources["table_changes"], decide_as_batch)
     _report_changes(catalog)
 
 
 def replay_query_changes(sources: Sources, store: Store, options: Namespace) -> None:
     """Apply the pending saves, edits and deletions to the saved queries, in order."""
     catalog = StoredCatalog(store, QUERIES, sources["saved_queries"])
-    catalog.apply(sources["query_changes"], judge_in_order)
+    catalog.apply(sources["query_changes"], decide_in_order)
     _report_changes(catalog)
 
 

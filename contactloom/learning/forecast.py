@@ -1,5 +1,6 @@
 """A seasonal forecast of each channel's daily volume."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +19,11 @@ MAX_SEASON_FACTOR = 1.5
 
 
 def _volume_between(first: int, end: int, weekday: int | None = None) -> Column:
-    """Aggregate: the volume of the past days whose ``offset`` is from ``first`` to before ``end``."""
-    counts = F.col("offset").between(first, min(end, 0) - 1)
+    """Aggregate: the positive volume of the past days whose ``offset`` is from ``first`` to before ``end``."""
+    counts = F.col("offset").between(first, min(end, 0) - 1) & (F.col("volume") > 0) & (F.col("volume") < math.inf)
     if weekday is not None:
         counts &= F.weekday("call_date") == weekday
-    return or_zero(F.sum(F.when(counts, F.greatest("volume", F.lit(0.0)))))
+    return or_zero(F.sum(F.when(counts, F.col("volume"))))
 
 
 def _volume_per_weekday() -> Column:

@@ -23,7 +23,7 @@ def learn_ticket_typification(
 def learn_missing_market(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF, store: Store | None = None
 ) -> DataFrame:
-    """Whether each recent conversation is Brazilian, judged by its queues and vendors."""
+    """Whether each recent conversation is Brazilian, going by its queues and vendors."""
     sources, store = Sources(spark, data_dir), store or Store.scratch(spark)
     return market.learn_markets(sources["segments"], sources["bot_sessions"], cutoff, store).predictions
 

@@ -59,7 +59,7 @@ def market_per_conversation(sessions: DataFrame) -> DataFrame:
 
 
 def select_contained_sessions(bot_sessions: DataFrame, rules: Rules) -> DataFrame:
-    """The contained inbound voice and messaging sessions in the window, each row judged alone."""
+    """The contained inbound voice and messaging sessions in the window, each row tested alone."""
     wanted = is_contained() & F.col("channel_type").isin(VOICE, MESSAGE)
     contained = _inbound_in_window(bot_sessions, rules).filter(wanted)
     return contained.select(

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactloom.functions.aggregates import last_by, or_zero
+from contactloom.functions.aggregates import first_by, last_by, or_zero
 from contactloom.functions.conditions import present
 from contactloom.functions.times import month_start
 from contactloom.operators.bots import START, TOPIC, is_contained, is_escalated, is_inbound, is_served
-from contactloom.reports.queues import queue_visits
+from contactloom.reports.queues import routed_legs
 
 
 def containment_rates(bot_sessions: DataFrame, segments: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def escalation_routes(bot_sessions: DataFrame, segments: DataFrame) -> DataFrame
     """
     escalated = bot_sessions.filter(is_escalated() & present("conversation_id"))
     intents = escalated.groupBy("conversation_id").agg(last_by("intent_type", START).alias("intent_type"))
-    visits = queue_visits(segments).groupBy("conversation_id")
-    handled = visits.agg(F.min("precedence")["queue_name"].alias("main_queue"), F.sum("seconds").alias("seconds"))
+    legs = routed_legs(segments).groupBy("conversation_id")
+    handled = legs.agg(first_by("queue_name", -F.col("handle")).alias("main_queue"), F.sum("handle").alias("seconds"))
     routes = (
         intents.join(handled, "conversation_id", "left")
         .groupBy("intent_type", "main_queue")

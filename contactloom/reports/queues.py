@@ -12,27 +12,24 @@ from contactloom.plans.graphs import page_rank
 QUANTILE_ACCURACY = 2000
 
 
-def queue_visits(segments: DataFrame) -> DataFrame:
-    """One row per conversation and queue, with the ``seconds`` spent there.
-
-    The smallest ``precedence`` in a conversation names its *main queue*: that of its longest leg.
-    """
-    legs = timed_legs(segments, "conversation_id", "queue_name")
-    return legs.groupBy("conversation_id", "queue_name").agg(
-        F.sum("handle").alias("seconds"), F.struct(-F.max("handle"), "queue_name").alias("precedence")
-    )
+def routed_legs(segments: DataFrame) -> DataFrame:
+    """The timed legs that belong to a conversation and a queue."""
+    return timed_legs(segments, "conversation_id", "queue_name")
 
 
 def transfer_pairs(segments: DataFrame) -> DataFrame:
-    """For each main queue, the other queues that its conversations also visit.
+    """For each main queue, that of a conversation's longest leg, the other queues that are also visited.
 
     Each visit is paired with its conversation's main queue only. A queue's pairing with itself counts
     all of its conversations, and is the base of ``share``.
     """
-    main_visit = F.min("precedence").over(Window.partitionBy("conversation_id"))
-    visits = queue_visits(segments).withColumn("main_queue", main_visit["queue_name"])
-    pairs = visits.groupBy("main_queue", F.col("queue_name").alias("other_queue")).agg(
-        F.count("*").alias("conversations"), F.sum("seconds").alias("other_seconds")
+    per_queue = routed_legs(segments).groupBy("conversation_id", "queue_name")
+    visits = per_queue.agg(F.sum("handle").alias("seconds"), F.max("handle").alias("longest"))
+    main_visit = F.min(F.struct(-F.col("longest"), "queue_name")).over(Window.partitionBy("conversation_id"))
+    pairs = (
+        visits.withColumn("main_queue", main_visit["queue_name"])
+        .groupBy("main_queue", F.col("queue_name").alias("other_queue"))
+        .agg(F.count("*").alias("conversations"), F.sum("seconds").alias("other_seconds"))
     )
     share = F.col("conversations") / F.max("conversations").over(Window.partitionBy("main_queue"))
     return pairs.withColumn("share", share).filter(F.col("main_queue") != F.col("other_queue"))

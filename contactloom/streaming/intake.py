@@ -46,10 +46,10 @@ class _Intake:
     skills: DataFrame
 
     def add(self, batch: DataFrame, notes: dict) -> None:
-        number, judged = notes[LAST_BATCH], batch.withColumn("reason", _leg_fault())
-        self.quarantine.replace_parts(judged.filter(present("reason")), part=f"batch-{number}")
+        number, checked = notes[LAST_BATCH], batch.withColumn("reason", _leg_fault())
+        self.quarantine.replace_parts(checked.filter(present("reason")), part=f"batch-{number}")
 
-        valid = judged.filter(F.isnull("reason")).drop("reason")
+        valid = checked.filter(F.isnull("reason")).drop("reason")
         [days] = valid.agg(sorted_set("conversation_date")).first()
         if days:
             fresh = _with_divisions(self._not_yet_stored(valid, days), self.skills)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from contactloom.catalog import queries
-from contactloom.catalog.changes import judge_as_batch
+from contactloom.catalog.changes import decide_as_batch
 from contactloom.catalog.stored import Registration, TableCatalog
 from contactloom.plans import ordering
 from contactloom.registry import expected_sql
@@ -157,7 +157,7 @@ def test_samples_follow_their_entries(spark, tiny_dir, make_dir, store):
     assert catalog.sample("bots").columns == sources["bot_sessions"].columns
     assert {("tags", "string"), ("created_at", "timestamp_ntz")} <= set(catalog.sample("saved").dtypes)
 
-    catalog.apply(made_up["table_changes"], judge_as_batch)
+    catalog.apply(made_up["table_changes"], decide_as_batch)
     for gone in ("bots", "saved"):
         with pytest.raises(LookupError):
             catalog.sample(gone)
