@@ -221,6 +221,17 @@ def build_interactions(tables: Tables, rules: Rules, variant: Variant = Variant.
     return InteractionPlan(tables, rules, variant).rows().select(*TABLE_COLUMNS[variant])
 
 
+def with_array_summaries(stored: DataFrame) -> DataFrame:
+    """Give a stored interaction table the flat columns that reports read, so they need not rebuild it."""
+    return stored.withColumns(
+        {
+            "main_skill": F.get("skill_name", 0),
+            "skill_count": F.array_size("skill_name"),
+            "entry_count": F.array_size("all_agents.agent_id"),
+        }
+    )
+
+
 def split_skill_lookup(rows: DataFrame) -> DataFrame:
     """Show the wide ``skill_lookup`` as four aligned arrays: the leg, its area, its queue and its team."""
     groups = [

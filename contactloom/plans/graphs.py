@@ -2,42 +2,29 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import first_by
-from contactloom.plans.joins import salted_join, union_padded
+from contactloom.plans.joins import hot_keys, salted_join, union_padded
 from contactloom.plans.staging import stage, stage_and_count, stage_and_measure
 
 RANK_STEPS_PER_PASS = 6
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    ways = F.expr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
-    return links.filter("source != target").select(ways).distinct()
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """The ``component`` of every ``node`` that has a link to another one. Links have no direction.
 
     On each pass every node merges into the neighbour, or itself, that hashes lowest. The graph shrinks
-    by a constant share in expectation, so even a long chain takes a logarithmic number of passes and
-    all passes together cost a small multiple of the first (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). A component is named by one of its nodes.
+    by a constant share in expectation, so even a long chain takes a logarithmic number of passes
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). A component is named
+    by one of its nodes.
     """
     links, remaining = stage_and_count(_both_ways(links), "component-links")
     merges = []
     while remaining:
-        seed = F.lit(len(merges))
-        pick = F.when(F.xxhash64(seed, "target") < F.xxhash64(seed, "source"), F.col("target"))
-        nearby = links.select(F.col("source").alias("node"), pick.otherwise(F.col("source")).alias("pick"))
-        merged = nearby.groupBy("node").agg(first_by("pick", F.xxhash64(seed, "pick")).alias("component"))
-        merges.append(stage(merged, "component-merges"))
-
-        half = links.filter("source < target").withColumnRenamed("source", "node")
-        half = salted_join(half, merges[-1], "node", "inner").selectExpr("component AS source", "target AS node")
-        whole = salted_join(half, merges[-1], "node", "inner").selectExpr("source", "component AS target")
-        links, remaining = stage_and_count(_both_ways(whole), "component-links")
+        merges.append(stage(_lowest_neighbours(links, seed=len(merges)), "component-merges"))
+        links, remaining = stage_and_count(_after_merging(links, merges[-1]), "component-links")
 
     components = merges.pop() if merges else links.toDF("node", "component")
     for earlier in reversed(merges):
@@ -47,6 +34,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    ways = F.expr("stack(2, source, target, target, source) AS (source, target)")
+    return links.filter("source != target").select(ways).distinct()
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    def hashed(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    lower_end = F.when(hashed("target") < hashed("source"), F.col("target")).otherwise(F.col("source"))
+    offers = links.select(F.col("source").alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(first_by("offer", hashed("offer")).alias("component"))
+
+
+def _after_merging(links: DataFrame, merged: DataFrame) -> DataFrame:
+    hot, renamed = hot_keys(links, "source"), links.filter("source < target")
+    for end in ("source", "target"):
+        found = salted_join(renamed.withColumnRenamed(end, "node"), merged, "node", "inner", hot)
+        renamed = found.drop("node").withColumnRenamed("component", end)
+    return _both_ways(renamed)
+
+
 def shortest_hops(links: DataFrame) -> DataFrame:
     """Every ``source`` and different ``target`` that directed links connect, with the fewest ``hops``.
 

@@ -6,7 +6,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from contactloom.operators import queries
-from contactloom.operators.interactions import Variant, backfill_market, build_interactions
+from contactloom.operators.interactions import (
+    InteractionPlan,
+    Variant,
+    backfill_market,
+    build_interactions,
+    with_array_summaries,
+)
 from contactloom.reports.queries import channel_volume
 from contactloom.rules import CLOSING_RULES
 from contactloom.sources.tables import Sources
@@ -194,3 +200,12 @@ def test_the_table_ignores_row_order_and_partitioning(spark, messy_dir, variant)
     built = records(build_interactions(sources, CLOSING_RULES, variant))
     assert_same_rows(backfill_market(build_interactions(shuffled, CLOSING_RULES, variant)), built)
     assert all(row["mercado"] is not None and row["market_code"] is not None for row in built)
+
+
+@pytest.mark.parametrize("variant", list(Variant))
+def test_the_flat_plan_agrees_with_the_arrays(spark, messy_dir, variant):
+    sources = Sources(spark, messy_dir)
+    columns = ("conversation_id", "mercado", "main_skill", "skill_count", "entry_count")
+    flat = InteractionPlan(sources, CLOSING_RULES, variant, nested=False).rows()
+    nested = with_array_summaries(build_interactions(sources, CLOSING_RULES, variant))
+    assert values(flat, *columns) == values(nested, *columns)
