@@ -42,6 +42,10 @@ STREAMS = {
 }
 
 
+def _rules(options: Namespace) -> Rules:
+    return Rules(options.run_date, placeholder_ids=tuple(options.placeholder_id))
+
+
 def _show(rows: DataFrame, limit: int = 2 * PREVIEW_ROWS) -> None:
     rows.show(limit, truncate=60)
 
@@ -62,12 +66,12 @@ def _report_changes(catalog: StoredCatalog) -> None:
 
 def build_interactions(sources: Sources, store: Store, options: Namespace) -> None:
     """Rebuild the interaction table from the full history."""
-    _report(build.rebuild(sources, store, Rules(options.run_date), options.variant))
+    _report(build.rebuild(sources, store, _rules(options), options.variant))
 
 
 def refresh_interactions(sources: Sources, store: Store, options: Namespace) -> None:
     """Merge new and late source rows into the stored interaction table."""
-    _report(build.refresh(sources, store, Rules(options.run_date), options.variant))
+    _report(build.refresh(sources, store, _rules(options), options.variant))
 
 
 def channel_volume(sources: Sources, store: Store, options: Namespace) -> None:
@@ -160,7 +164,7 @@ def stream(sources: Sources, store: Store, options: Namespace) -> None:
 def query(sources: Sources, store: Store, options: Namespace) -> None:
     """Run a named query, store its result under that name, and show the first rows."""
     function = named_queries()[options.name]
-    offered = {"rules": Rules(options.run_date), "store": store}
+    offered = {"rules": _rules(options), "store": store}
     arguments = {name: value for name, value in offered.items() if name in inspect.signature(function).parameters}
     result = store.results[options.name]
     result.replace(function(sources.spark, sources.location, **arguments))
@@ -188,9 +192,11 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--verbose", action="store_true", help="show the traceback of an error")
         return added
 
-    def dated(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def with_rules(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
         text = "the window ends the day before this one (default: today)"
         added.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help=text)
+        text = "give each leg with this conversation id a row of its own; without a value, each leg without an id"
+        added.add_argument("--placeholder-id", nargs="?", action="append", default=[], metavar="ID", help=text)
         return added
 
     def with_aliases(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -199,7 +205,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     for run in (build_interactions, refresh_interactions):
-        dated(command(run)).add_argument("--variant", type=Variant, choices=list(Variant), default=Variant.V1)
+        with_rules(command(run)).add_argument("--variant", type=Variant, choices=list(Variant), default=Variant.V1)
 
     added = command(channel_volume, stores=False)
     added.add_argument("--table", default="volume_facts")
@@ -245,7 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("name", choices=STREAMS)
     added.add_argument("--every", metavar="INTERVAL", help='for example "5 minutes"')
 
-    dated(command(query)).add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    with_rules(command(query)).add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     return parser
 
 

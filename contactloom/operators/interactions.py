@@ -28,6 +28,7 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.functions.conditions import any_of
 from contactloom.functions.text import is_missing
 from contactloom.operators import bots, legs, post_call, tickets
 from contactloom.plans.joins import broadcast_if_small, hot_keys, salted_join, union_padded
@@ -102,8 +103,8 @@ def _as_revised(conversations: DataFrame) -> DataFrame:
 def reconcile(conversations: DataFrame, sessions: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
     """Match agent conversations with contained bot sessions, and label who handled each contact.
 
-    Where both sides have a column, the agent's value wins unless it is null. Legs without a
-    conversation id cannot be shown to be a customer's contact, and are not labelled human.
+    Where both sides have a column, the agent's value wins unless it is null. The one row that
+    lumps together the legs without an id is no contact of an agent, and is not labelled human.
     """
     agent_side = conversations.withColumnRenamed("message_type", "channel_type")
     shared = [name for name in sessions.columns if name in agent_side.columns and name != ID]
@@ -151,23 +152,21 @@ class InteractionPlan:
     nested: bool = True
 
     def conversations(self) -> DataFrame:
-        """One row per conversation that agents handled, with the market that the bot saw."""
-        selected = legs.select_legs(self.tables["segments"], self.rules)
+        """One row per real conversation that agents handled, with the market that the bot saw."""
+        selected = legs.select_legs(self.tables["segments"], self.rules).filter(~self._is_placeholder())
         if self.nested:
             # A conversation's distinct legs must meet in its one row. Moving them there before the
             # dictionary's attributes are attached shuffles about a quarter of the bytes.
             selected = selected.repartition(ID)
         rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
         if self.variant == Variant.V1:
-            rows = rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left")
-        else:
-            rows = _as_revised(rows.join(bots.market_per_conversation(self._bot_days()), ID, "left"))
-        return rows if self.nested else rows.drop(*LEG_ARRAYS, "bp_executive_num")
+            return self._shaped(rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left"))
+        return self._shaped(_as_revised(rows.join(bots.market_per_conversation(self._bot_days()), ID, "left")))
 
     def analyses(self) -> DataFrame:
-        """One row per conversation with post-call categories."""
-        rows = post_call.roll_up_analyses(post_call.select_analyses(self.tables["post_call"], self.rules))
-        return rows if self.nested else rows.drop("all_agents")
+        """One row per real conversation with post-call categories."""
+        selected = post_call.select_analyses(self.tables["post_call"], self.rules).filter(~self._is_placeholder())
+        return self._shaped(post_call.roll_up_analyses(selected))
 
     def tickets(self) -> DataFrame:
         """One row per reported ticket."""
@@ -187,14 +186,14 @@ class InteractionPlan:
         if self.variant == Variant.V2:
             # With one row a day at most, no conversation is hot.
             days = bots.select_contained_days(self._bot_days())
-            return reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[])
+            return union_padded(reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[]), *self._stray_legs())
 
         contained = bots.select_contained_sessions(self.tables["bot_sessions"], self.rules).select(*BOT_COLUMNS)
         voice = contained.filter(F.col("channel_type") == VOICE)
         messaging = contained.filter(F.col("channel_type") != VOICE).withColumn("is_human", F.lit(NOT_HUMAN))
         hot_ids = hot_keys(voice, ID)
         calls = reconcile(conversations, analysed(voice, hot_ids), hot_ids)
-        return union_padded(calls, analysed(messaging, hot_ids=None))
+        return union_padded(calls, analysed(messaging, hot_ids=None), *self._stray_legs())
 
     def unified(self) -> DataFrame:
         """Contacts and tickets in one table, with their post-call categories but no settled market yet."""
@@ -205,8 +204,7 @@ class InteractionPlan:
         if self.variant == Variant.V2:
             cases = cases.join(analyses, ID, "left")
         rows = union_padded(self.contacts(analyses).withColumn("is_ticket", F.lit(False)), cases)
-        rows = rows.withColumn("cat_pca", F.coalesce("cat_pca", "first_category"))
-        return rows if self.nested else rows.drop(*LEG_ARRAYS)
+        return self._shaped(rows.withColumn("cat_pca", F.coalesce("cat_pca", "first_category")))
 
     def rows(self) -> DataFrame:
         """The rows of the interaction table."""
@@ -215,6 +213,23 @@ class InteractionPlan:
     def _bot_days(self) -> DataFrame:
         return bots.reduce_to_days(self.tables["bot_sessions"], self.rules)
 
+    def _is_placeholder(self) -> Column:
+        return any_of(F.col(ID).eqNullSafe(placeholder) for placeholder in self.rules.placeholder_ids)
+
+    def _stray_legs(self) -> list[DataFrame]:
+        """The legs with placeholder ids as contacts of their own, if the rules name any such id."""
+        if not self.rules.placeholder_ids:
+            return []
+        selected = legs.select_legs(self.tables["segments"], self.rules).filter(self._is_placeholder())
+        rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]), each_leg_apart=True)
+        if self.variant == Variant.V2:
+            rows = _as_revised(rows.withColumn("bot_rows", F.lit(1)))
+        labelled = rows.withColumnRenamed("message_type", "channel_type").withColumn("is_human", F.lit(HUMAN))
+        return [self._shaped(labelled)]
+
+    def _shaped(self, rows: DataFrame) -> DataFrame:
+        return rows if self.nested else rows.drop(*LEG_ARRAYS, "bp_executive_num", "all_agents")
+
 
 def build_interactions(tables: Tables, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
     """The interaction table in its published layout. ``conversation_id`` is not unique in it."""

@@ -89,15 +89,16 @@ def enrich_legs(legs: DataFrame, skills: DataFrame) -> DataFrame:
     return legs.join(dictionary, strip("skill_name") == F.col("queue"), "left").drop("queue")
 
 
-def roll_up_conversations(enriched_legs: DataFrame) -> DataFrame:
-    """One row per conversation, with its legs in aligned arrays, longest first.
+def roll_up_conversations(enriched_legs: DataFrame, each_leg_apart: bool = False) -> DataFrame:
+    """One row per conversation, or per leg if ``each_leg_apart``, with its legs in aligned arrays, longest first.
 
     ``main_skill`` and ``skill_count`` state the head and length of those arrays without needing them.
     A query that reads no array therefore collects nothing, and keeps constant state per conversation.
     """
     longest_first = (-F.col("aht")).alias("rank")
     lookup = F.struct(*LOOKUP_FIELDS).alias("lookup")
-    conversations = enriched_legs.groupBy("conversation_id").agg(
+    apart = [F.struct(*reported_columns()).alias("leg")] if each_leg_apart else []
+    conversations = enriched_legs.groupBy("conversation_id", *apart).agg(
         representative("call_date").alias("call_date"),
         representative("message_type").alias("message_type"),
         first_by("skill_name", longest_first).alias("main_skill"),
@@ -111,7 +112,7 @@ def roll_up_conversations(enriched_legs: DataFrame) -> DataFrame:
         "aht_by_skill": F.col("legs.lookup.aht"),
         "skill_lookup": F.col("legs.lookup"),
     }
-    return conversations.withColumns(arrays).drop("legs")
+    return conversations.withColumns(arrays).drop("legs", "leg")
 
 
 def roll_up_conversation_sets(legs: DataFrame, bot_sessions: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretc
     Rows find their successor inside their stretch. Only the last row of a stretch looks further, and
     is taken from the stretch summaries, so nothing has to be joined back.
     """
-    cut = rows.select(*keys, stretch.alias("stretch"), F.struct(*order).alias("row"))
+    cut = rows.select(*keys, stretch.alias("stretch"), F.struct(*order).alias("row")).repartition(*keys, "stretch")
     in_stretch = Window.partitionBy(*keys, "stretch").orderBy("row")
     inner = cut.select(*keys, "row", F.lead("row").over(in_stretch).alias("next")).dropna(subset="next")
 

@@ -87,6 +87,9 @@ class Rules:
     window_start: date = date(2024, 1, 1)
     vendors: tuple[str, ...] = ("AeC", "Almacontact", "KONECTA BR", "Konecta")
     excluded_queue_word: str = "CARGO"
+    # Conversation ids that stand for no real conversation, with None for a missing id. Each of their legs
+    # is a row of its own and matches nothing, where otherwise all would make up one enormous row.
+    placeholder_ids: tuple[str | None, ...] = ()
     tickets: TicketRules = TicketRules()
     queues: QueueRules = QueueRules()
 

@@ -27,6 +27,11 @@ def test_the_build_defaults_to_v1_up_to_yesterday(run, make_dir, store):
     assert values(store.tables["interactions_v2"].read(), "call_date") == days
 
 
+def test_the_missing_id_can_be_named_a_placeholder(run, make_dir):
+    data_dir = make_dir(segments=[{"conversation_id": None, "queue_name": queue} for queue in "AB"])
+    assert "2 rows are stored" in run("refresh-interactions", "--placeholder-id", data_dir=data_dir)
+
+
 def test_errors_are_reported_with_a_failure_status(run, tmp_path):
     assert "was not found" in run("build-interactions", data_dir=str(tmp_path), status=1)
     assert "absent.sql" in run("run-script", str(tmp_path / "absent.sql"), status=1)

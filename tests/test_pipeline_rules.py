@@ -209,3 +209,19 @@ def test_the_flat_plan_agrees_with_the_arrays(spark, messy_dir, variant):
     flat = InteractionPlan(sources, CLOSING_RULES, variant, nested=False).rows()
     nested = with_array_summaries(build_interactions(sources, CLOSING_RULES, variant))
     assert values(flat, *columns) == values(nested, *columns)
+
+
+@pytest.mark.parametrize("variant", list(Variant))
+def test_legs_with_placeholder_ids_stand_alone(spark, make_dir, variant):
+    legs = [{"conversation_id": id, "queue_name": queue} for id in (None, "0", "c1") for queue in ("A", "B", "B")]
+    data_dir = make_dir(segments=legs, bot_sessions=[{"conversation_id": "0"}], post_call=[{"conversation_id": "0"}])
+    built = build_interactions(Sources(spark, data_dir), replace(CLOSING_RULES, placeholder_ids=(None, "0")), variant)
+    assert built.dtypes == build_interactions(Sources(spark, data_dir), CLOSING_RULES, variant).dtypes
+    assert values(built, "conversation_id", "skill_name", "is_human", "all_agents") == [
+        (None, ["A"], "HUMAN", None),
+        (None, ["B"], "HUMAN", None),
+        ("0", None, "NOT_HUMAN", None),
+        ("0", ["A"], "HUMAN", None),
+        ("0", ["B"], "HUMAN", None),
+        ("c1", ["A", "B"], "HUMAN", None),
+    ]
