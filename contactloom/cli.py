@@ -143,7 +143,7 @@ def copy_table(sources: Sources, store: Store, options: Namespace) -> None:
 def merge_post_call(sources: Sources, store: Store, options: Namespace) -> None:
     """Upsert one post-call load into the table of current categories."""
     loads.merge_post_call_load(conform(sources.scan(options.table), "post_call"), options.table, store)
-    print(f"Merged the load '{options.table}'")
+    _report(loads.current_categories(store))
 
 
 def repair_copy(sources: Sources, store: Store, options: Namespace) -> None:
@@ -152,6 +152,14 @@ def repair_copy(sources: Sources, store: Store, options: Namespace) -> None:
     _show(report.orderBy("month_start"))
 
 
+def compact_table(sources: Sources, store: Store, options: Namespace) -> None:
+    """Fold a stored table's pending upserts into plain Parquet, and list its folders for other tools."""
+    table = store.tables[options.table]
+    table.compact()
+    _report(table)
+    print(*table.folders(), sep="\n")
+
+
 def stream(sources: Sources, store: Store, options: Namespace) -> None:
     """Take in the files that have arrived since the last run, or keep doing so at an interval."""
     job = STREAMS[options.name](Arrivals(sources.spark, sources.location), store)
@@ -183,10 +191,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="contactloom", description="Contact-center analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    def command(run: Callable, reads: bool = True, stores: bool = True) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run, store=None)
-        added.add_argument("--input", required=True, help="folder of Parquet tables, or catalog:DATABASE")
+        added.set_defaults(run=run, input=None, store=None)
+        if reads:
+            added.add_argument("--input", required=True, help="folder of Parquet tables, or catalog:DATABASE")
         if stores:
             added.add_argument("--store", required=True, help="folder that holds the output")
         added.add_argument("--verbose", action="store_true", help="show the traceback of an error")
@@ -247,6 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("--table", default="bot_sessions")
     added.add_argument("--time-column", default="conversation_start_datetime")
 
+    command(compact_table, reads=False).add_argument("table")
+
     added = command(stream)
     added.add_argument("name", choices=STREAMS)
     added.add_argument("--every", metavar="INTERVAL", help='for example "5 minutes"')
@@ -261,8 +272,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.DEBUG if options.verbose else logging.INFO)
     try:
         spark = SparkSession.getActiveSession() or create_session()
+        sources = options.input and Sources(spark, options.input)
+        store = options.store and Store(spark, options.store)
         with temporary_staging(spark):
-            options.run(Sources(spark, options.input), options.store and Store(spark, options.store), options)
+            options.run(sources, store, options)
     except Exception as error:
         log.debug("The command failed", exc_info=True)
         print(f"Error: {error}", file=sys.stderr)

@@ -4,12 +4,12 @@ import logging
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.operators.interactions import ID, Variant, build_interactions
 from contactloom.plans.joins import broadcast_if_small, join_null_safe, union_padded
-from contactloom.plans.staging import stage, stage_and_count
+from contactloom.plans.staging import stage_and_count
 from contactloom.rules import Rules
 from contactloom.sources.schemas import FEED_IDS, FEED_TIMES
 from contactloom.sources.stored import Store, StoredTable
@@ -35,45 +35,35 @@ def rebuild(tables: Tables, store: Store, rules: Rules, variant: Variant = Varia
 def refresh(tables: Tables, store: Store, rules: Rules, variant: Variant = Variant.V1) -> StoredTable:
     """Bring the stored table up to date with feeds that have grown.
 
-    The table is kept by month, and records each feed's rows per day as of its last merge. A day whose
-    count has risen holds new rows, however late they came. An id's interactions depend only on the
-    source rows with that id, so the ids of those days are rebuilt, and only their months rewritten.
+    The table records each feed's rows per day as of its last merge. A day whose count has risen holds
+    new rows, however late they came. An id's interactions depend only on the source rows with that id,
+    so the ids of those days are rebuilt and upserted, and no other row is written.
 
-    The first run builds everything, as does one that finds other rules or lookups, or rows removed.
+    The first refresh builds everything, as does one that finds other rules or lookups, or rows removed.
     """
     target = interaction_table(store, variant)
     merged, progress = target.version().notes, _progress(tables, rules, variant)
     if not _can_extend(merged, progress):
         log.info("Building all of %s", target.path)
-        target.replace(build_interactions(tables, rules, variant), _storage_part(), progress)
+        target.replace(build_interactions(tables, rules, variant), notes=progress)
         return target
 
-    arrivals = [
-        _rows_of_days(tables[feed], time, _changed_days(feed, merged, progress)).select(F.col(FEED_IDS[feed]).alias(ID))
-        for feed, time in FEED_TIMES.items()
-    ]
+    arrivals = [_ids_of_days(tables, feed, _changed_days(feed, merged, progress)) for feed in FEED_TIMES]
     touched, touched_count = stage_and_count(union_padded(*arrivals).distinct(), "touched-ids")
     log.info("Rebuilding %d ids of %s", touched_count, target.path)
-    if not touched_count:
-        return target
-
-    def matching(rows: DataFrame, id_column: str, how: str) -> DataFrame:
-        return join_null_safe(rows, broadcast_if_small(touched.toDF(id_column)), [id_column], how)
-
-    affected = {feed: matching(tables[feed], id_column, "left_semi") for feed, id_column in FEED_IDS.items()}
-    affected |= {name: tables[name] for name in LOOKUPS}
-    fresh = stage(build_interactions(affected, rules, variant), "fresh-interactions")
-
-    outdated = matching(target.read(), ID, "left_semi")
-    parts = [row[0] for row in outdated.unionByName(fresh).select(_storage_part()).distinct().collect()]
-    kept = matching(target.read(parts), ID, "left_anti")
-    target.replace_parts(kept.unionByName(fresh), _storage_part(), stale=parts, notes=progress)
+    if touched_count:
+        fresh = build_interactions(_restricted(tables, touched), rules, variant)
+        target.upsert(fresh, [ID], retire=touched, notes=progress)
     return target
 
 
-def _storage_part() -> Column:
-    """The month. Rows without an id are kept apart, as nearly every refresh touches them all."""
-    return F.when(F.isnull(ID), "no-id").otherwise(F.trunc("call_date", "month").cast("string"))
+def _restricted(tables: Tables, ids: DataFrame) -> Tables:
+    """The feeds' rows with those ids, and the whole lookups."""
+    feeds = {
+        feed: join_null_safe(tables[feed], broadcast_if_small(ids.toDF(id_column)), [id_column], "left_semi")
+        for feed, id_column in FEED_IDS.items()
+    }
+    return feeds | {name: tables[name] for name in LOOKUPS}
 
 
 def _progress(tables: Tables, rules: Rules, variant: Variant) -> dict:
@@ -110,7 +100,9 @@ def _changed_days(feed: str, merged: dict, progress: dict) -> list[str]:
     return [day for day, rows in now.items() if rows != before.get(day) or earlier <= day < later]
 
 
-def _rows_of_days(rows: DataFrame, time: str, days: list[str]) -> DataFrame:
-    dates = [date.fromisoformat(day) for day in days if day != UNDATED]
-    dated = (F.col(time) >= F.lit(min(dates, default=date.max))) & F.to_date(time).isin(dates)
-    return rows.filter(dated | F.isnull(time) if UNDATED in days else dated)
+def _ids_of_days(tables: Tables, feed: str, days: list[str]) -> DataFrame:
+    time, dates = F.col(FEED_TIMES[feed]), [date.fromisoformat(day) for day in days if day != UNDATED]
+    wanted = (time >= F.lit(min(dates, default=date.max))) & F.to_date(time).isin(dates)
+    if UNDATED in days:
+        wanted |= time.isNull()
+    return tables[feed].filter(wanted).select(F.col(FEED_IDS[feed]).alias(ID))

@@ -11,7 +11,6 @@ from contactloom.functions.times import month_start
 from contactloom.operators.post_call import CATEGORIES
 from contactloom.plans.joins import join_null_safe, union_padded
 from contactloom.plans.staging import stage, stage_and_measure
-from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.stored import Store, StoredTable
 
 log = logging.getLogger(__name__)
@@ -20,9 +19,9 @@ ANALYSIS_KEY = "conversation_id_original"
 MONTHS_OF = "months_of"
 
 
-def current_categories(store: Store) -> KeyedTable:
+def current_categories(store: Store) -> StoredTable:
     """The newest analysis of each agent's share of a conversation, and when it was ``first_loaded``."""
-    return KeyedTable(store.tables["post_call_current"], [ANALYSIS_KEY])
+    return store.tables["post_call_current"]
 
 
 def merge_post_call_load(load: DataFrame, name: str, store: Store) -> None:
@@ -36,10 +35,10 @@ def merge_post_call_load(load: DataFrame, name: str, store: Store) -> None:
 
     table = current_categories(store)
     merged = _newest(load.filter(present(*required)).withColumn("first_loaded", F.col("load_datetime")))
-    if not table.is_blank():
+    if table.exists():
         merged = stage(merged, "post-call-load")
         merged = _newest(table.read().join(merged, ANALYSIS_KEY, "left_semi").unionByName(merged))
-    table.upsert(merged)
+    table.upsert(merged, [ANALYSIS_KEY])
 
 
 def _newest(analyses: DataFrame) -> DataFrame:

@@ -156,7 +156,7 @@ class InteractionPlan:
         selected = legs.select_legs(self.tables["segments"], self.rules).filter(~self._is_placeholder())
         if self.nested:
             # A conversation's distinct legs must meet in its one row. Moving them there before the
-            # dictionary's attributes are attached shuffles about a quarter of the bytes.
+            # dictionary's attributes are attached shuffles about a third of the bytes.
             selected = selected.repartition(ID)
         rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
         if self.variant == Variant.V1:

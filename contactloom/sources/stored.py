@@ -8,8 +8,8 @@ the new ones, never a mix. A table takes one writer at a time, and nothing is ev
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +18,24 @@ from pyspark.sql.types import StructType
 from contactloom.session import scratch_folder
 from contactloom.sources import files
 from contactloom.sources.literals import literal_rows
+from contactloom.sources.upserts import apply_upserts, as_upsert, upsert_schema
 
 PART = "stored_part"
+MAX_PENDING_UPSERTS = 16
 
 
 @dataclass(frozen=True)
 class Version:
-    """A published state: the folder of each named part, and the writer's notes on its progress."""
+    """A published state of a table."""
 
     number: int = 0
     schema: dict | None = None
+    # The folder of each named part.
     parts: dict[str, str] = field(default_factory=dict)
+    # The folders of upserts that are not yet folded into the parts, and the columns that they match on.
+    upserts: list[str] = field(default_factory=list)
+    keys: list[str] = field(default_factory=list)
+    # What the writer recorded about its progress.
     notes: dict = field(default_factory=dict)
 
 
@@ -57,18 +64,22 @@ class StoredTable:
 
     def folders(self) -> list[str]:
         """The plain Parquet folders that hold the current rows, for tools that read files."""
-        return [f"{self.path}/{folder}" for folder in self.version().parts.values()]
+        version = self.version()
+        if version.upserts:
+            raise ValueError(f"{self.path} has pending upserts. Compact it first.")
+        return [f"{self.path}/{folder}" for folder in version.parts.values()]
 
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The current rows, or those of the named parts."""
+    def read(self) -> DataFrame:
         version = self.version()
-        if version.schema is None:
-            raise FileNotFoundError(f"No table is stored at {self.path}.")
-        names = version.parts if parts is None else [name for name in parts if name in version.parts]
-        schema = StructType.fromJson(version.schema)
-        if not names:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{version.parts[n]}" for n in names))
+        rows = self._scan(self._schema(version), version.parts.values())
+        if not version.upserts:
+            return rows
+        return apply_upserts(rows, self._scan(upsert_schema(rows.schema), version.upserts), version.keys)
+
+    def read_parts(self, names: Iterable[str]) -> DataFrame:
+        """The rows that were written to the named parts."""
+        version = self.version()
+        return self._scan(self._schema(version), [version.parts[name] for name in names])
 
     def row_count(self) -> int:
         return self.read().count()
@@ -76,58 +87,87 @@ class StoredTable:
     def create(self, schema: StructType, notes: Mapping | None = None) -> None:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self.version(), schema, {}, notes or {})
+            self._publish(self.version(), notes, schema=schema.jsonValue())
 
     def replace(self, rows: DataFrame, part: Column | None = None, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table. ``part`` splits it into parts that can be replaced alone."""
-        base = self.version()
-        self._publish(base, rows.schema, self._write(base, rows, part), notes or {})
+        blank = Version(self.version().number)
+        self._publish(blank, notes, schema=rows.schema.jsonValue(), parts=self._write(rows, part))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with a query over itself."""
         self.replace(change(self.read()))
 
     def replace_parts(
-        self, rows: DataFrame, part: Column | str, stale: Iterable[str] = (), notes: Mapping | None = None
+        self, rows: DataFrame, part: Column | str | None, stale: Iterable[str] = (), notes: Mapping | None = None
     ) -> None:
         """Swap in the parts that ``rows`` fall into, retire the ``stale`` ones, and leave the others."""
+        self.compact()
         base, stale = self.version(), set(stale)
         kept = {name: folder for name, folder in base.parts.items() if name not in stale}
-        self._publish(base, rows.schema, kept | self._write(base, rows, part), base.notes | dict(notes or {}))
+        self._publish(base, notes, schema=rows.schema.jsonValue(), parts=kept | self._write(rows, part))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
+        self.replace_parts(rows, part=None, notes=notes)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], retire: DataFrame | None = None, notes: Mapping | None = None
+    ) -> None:
+        """Replace all stored rows whose key occurs in ``rows`` or in ``retire`` with ``rows``."""
         base = self.version()
-        self._publish(base, rows.schema, base.parts | self._write(base, rows, None), base.notes | dict(notes or {}))
+        if not base.parts:
+            self.append(rows, notes)
+            return
+        if len(base.upserts) >= MAX_PENDING_UPSERTS or base.keys != list(keys):
+            self.compact()
+            base = self.version()
+        [folder] = self._write(as_upsert(rows, keys, retire, base.number), part=None).values()
+        self._publish(base, notes, upserts=[*base.upserts, folder], keys=list(keys))
+
+    def compact(self) -> None:
+        """Fold any pending upserts into plain files, which spares readers the merge."""
+        version = self.version()
+        if version.upserts:
+            self.replace(self.read(), notes=version.notes)
 
     def drop(self) -> None:
         """Unpublish the table. Its files stay, as superseded folders."""
-        self._publish(self.version(), None, {}, {})
+        self._publish(Version(self.version().number), notes=None)
 
     def superseded_folders(self) -> list[str]:
         """Folders of older versions and failed runs, which can be purged once no job is using them."""
-        in_use, superseded = set(self.folders()), []
-        for name in files.list_names(self.spark, f"{self.path}/data"):
-            folder = f"{self.path}/data/{name}"
-            parts = [f"{folder}/{part}" for part in self._part_folders(folder)]
-            superseded += [path for path in parts or [folder] if path not in in_use]
-        return superseded
-
-    def _part_folders(self, folder: str) -> list[str]:
-        return [name for name in files.list_names(self.spark, folder) if name.startswith(f"{PART}=")]
-
-    def _write(self, base: Version, rows: DataFrame, part: Column | str | None) -> dict[str, str]:
-        label = f"{base.number + 1:010d}"
-        folder = f"data/{label}-{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
+        version = self.version()
+        in_use = {*version.parts.values(), *version.upserts}
+        writes = [f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")]
+        written = [folder for write in writes for folder in self._parts_in(write).values() or [write]]
+        return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
+
+    def _schema(self, version: Version) -> StructType:
+        if version.schema is None:
+            raise FileNotFoundError(f"No table is stored at {self.path}.")
+        return StructType.fromJson(version.schema)
+
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
+
+    def _write(self, rows: DataFrame, part: Column | str | None) -> dict[str, str]:
+        """Write to a new folder, and return the folder of each part. Rows without a part get a new one."""
+        label = uuid.uuid4().hex
+        folder = f"data/{label}"
         if not isinstance(part, Column):
-            rows.write.parquet(target)
+            rows.write.parquet(f"{self.path}/{folder}")
             return {part or label: folder}
         # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(target)
-        return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in self._part_folders(target)}
+        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        return self._parts_in(folder)
+
+    def _parts_in(self, folder: str) -> dict[str, str]:
+        names = [name for name in files.list_names(self.spark, f"{self.path}/{folder}") if name.startswith(f"{PART}=")]
+        return {unquote(name.removeprefix(f"{PART}=")): f"{folder}/{name}" for name in names}
 
-    def _publish(self, base: Version, schema: StructType | None, parts: dict[str, str], notes: Mapping) -> None:
-        version = Version(base.number + 1, schema and schema.jsonValue(), parts, dict(notes))
+    def _publish(self, base: Version, notes: Mapping | None, **changes: object) -> None:
+        version = replace(base, number=base.number + 1, notes={**base.notes, **(notes or {})}, **changes)
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
 
     def _version_file(self, number: int) -> str:

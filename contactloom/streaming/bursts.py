@@ -15,11 +15,11 @@ from contactloom.functions.times import clock_slot
 from contactloom.operators.bots import START, has_known_customer
 from contactloom.plans.ordering import session_slots
 from contactloom.plans.staging import stage_and_measure
-from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.stored import Store, StoredTable
 from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, batchwise_job, stream_table
 
 NAME = "repeat_callers"
+BURST_KEY = ("customer_id", "first_start")
 
 
 def find_bursts(starts: DataFrame, gap_hours: int) -> DataFrame:
@@ -44,15 +44,15 @@ class _BurstTracker:
     """
 
     starts: StoredTable
-    bursts: KeyedTable
+    bursts: StoredTable
     gap_hours: int
 
     def add(self, batch: DataFrame, notes: dict) -> None:
         part = f"batch-{notes[LAST_BATCH]}"
         self.starts.replace_parts(batch.distinct(), part)
-        arrived = self.starts.read([part])
-        if self.bursts.is_blank():
-            self.bursts.upsert(find_bursts(arrived, self.gap_hours), notes=notes)
+        arrived = self.starts.read_parts([part])
+        if not self.bursts.version().parts:
+            self.bursts.upsert(find_bursts(arrived, self.gap_hours), BURST_KEY, notes=notes)
             return
 
         # A start can extend a burst that ended in the slot before its own, but none that ended earlier.
@@ -60,7 +60,7 @@ class _BurstTracker:
         reopened = _from_slot(self.bursts.read(), "last_slot", near)
         reach = arrived.selectExpr("customer_id", "slot AS since").union(reopened.select("customer_id", "first_slot"))
         history = _from_slot(self.starts.read(), "slot", reach)
-        self.bursts.upsert(find_bursts(history, self.gap_hours), retire=reopened, notes=notes)
+        self.bursts.upsert(find_bursts(history, self.gap_hours), BURST_KEY, retire=reopened, notes=notes)
 
 
 def _from_slot(rows: DataFrame, slot: str, marks: DataFrame) -> DataFrame:
@@ -78,11 +78,11 @@ def repeat_callers(arrivals: Arrivals, store: Store, gap_hours: int = 6, min_con
     slot = clock_slot(start, gap_hours)
     starts = sessions.select("customer_id", "conversation_id", start.alias("start"), slot.alias("slot"))
 
-    bursts = KeyedTable(stream_table(store, NAME), ["customer_id", "first_start"])
+    bursts = stream_table(store, NAME)
     bursts.create(find_bursts(starts, gap_hours).schema)
     tracker = _BurstTracker(stream_table(store, f"{NAME}_starts"), bursts, gap_hours)
 
     def alerts() -> DataFrame:
         return bursts.read().filter(F.col("conversations") >= min_conversations).drop("first_slot", "last_slot")
 
-    return batchwise_job(starts, bursts.table, tracker.add, alerts)
+    return batchwise_job(starts, bursts, tracker.add, alerts)

@@ -63,7 +63,7 @@ class _Intake:
         parts = list(filter(spans_a_day, self.legs.version().parts))
         if not parts:
             return valid.distinct()
-        same_days = self.legs.read(parts).filter(F.col("conversation_date").isin(days)).select(valid.columns)
+        same_days = self.legs.read_parts(parts).filter(F.col("conversation_date").isin(days)).select(valid.columns)
         conversations = broadcast_if_small(valid.select("conversation_id").distinct())
         candidates = same_days.join(conversations, "conversation_id", "left_semi")
         return join_null_safe(valid.distinct(), candidates, valid.columns, "left_anti")

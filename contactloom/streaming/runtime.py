@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from contactloom.plans.staging import temporary_staging
 from contactloom.session import SHUFFLE_PARTITIONS, runs_on_one_machine, session_settings
 from contactloom.sources import files
-from contactloom.sources.keyed import KeyedTable
 from contactloom.sources.schemas import schema_ddl
 from contactloom.sources.stored import Store, StoredTable
 from contactloom.sources.tables import Sources, table_path
@@ -107,10 +106,10 @@ def batchwise_job(
 
 
 def upserting_job(rows: DataFrame, store: Store, name: str, keys: Sequence[str], large_state: bool) -> StreamJob:
-    """Keep a streaming aggregate in a keyed table. Each batch writes only the groups that it changed."""
-    keyed = KeyedTable(stream_table(store, name), keys)
-    keyed.create(rows.schema)
-    job = batchwise_job(rows, keyed.table, lambda batch, notes: keyed.upsert(batch, notes=notes), keyed.read)
+    """Keep a streaming aggregate in a stored table. Each batch writes only the groups that it changed."""
+    table = stream_table(store, name)
+    table.create(rows.schema)
+    job = batchwise_job(rows, table, lambda batch, notes: table.upsert(batch, keys, notes=notes), table.read)
     return replace(job, large_state=large_state)
 
 

@@ -59,6 +59,15 @@ def test_a_script_shows_rows_only_for_a_select(run, tmp_path):
     assert "|stored|" in run("run-script", str(script))
 
 
+def test_sql_and_other_tools_see_merged_loads_once(run, spark, make_dir, store, capsys):
+    data_dir = make_dir(post_call=[{}])
+    for _ in range(2):
+        run("merge-post-call", "post_call", data_dir=data_dir)
+    assert "\n1 rows are stored" in run("run-sql", "SELECT * FROM post_call_current")
+    assert main(["compact-table", "post_call_current", "--store", store.root]) == 0
+    assert spark.read.parquet(capsys.readouterr().out.splitlines()[-1]).count() == 1
+
+
 def test_a_short_name_can_be_registered_once(run):
     arguments = "register-table claims --remote-name p.d.claims --short-name cases --tag a".split()
     assert "Registered 'cases'" in run(*arguments)
@@ -72,7 +81,6 @@ def test_a_short_name_can_be_registered_once(run):
         (["copy-table", "table_metadata", "--target", "flat", "--declare", "id=STRING"], "40 rows are stored"),
         (["apply-table-changes"], "rejected_for"),
         (["replay-query-changes"], "rejected_for"),
-        (["merge-post-call", "post_call"], "Merged"),
         (["repair-copy"], "copy_rows_after"),
         (["stream", "channel-volume"], "volumen_total"),
         (["query", "ticket_daily_backlog", "--run-date", "2024-01-11"], "10 rows are stored"),

@@ -32,7 +32,7 @@ def test_a_refresh_with_late_rows_and_a_later_run_date_equals_a_rebuild(spark, m
     assert build.refresh(sources, store, CLOSING_RULES, variant).version() == merged
 
 
-def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, make_dir, store, monkeypatch):
+def test_a_refresh_writes_only_touched_ids_and_survives_a_stop(spark, make_dir, store, monkeypatch):
     def refresh(**tables):
         return build.refresh(Sources(spark, make_dir(**tables)), store, CLOSING_RULES)
 
@@ -46,9 +46,10 @@ def test_a_refresh_rewrites_only_touched_months_and_survives_a_stop(spark, make_
         refresh(segments=legs)
     assert table.version() == before
 
-    parts = refresh(segments=legs).version().parts
-    assert sorted(parts) == ["2024-05-01", "2025-02-01"]
-    assert parts["2024-05-01"] == before.parts["2024-05-01"]
+    after = refresh(segments=legs).version()
+    assert after.parts == before.parts
+    assert set(values(spark.read.parquet(f"{table.path}/{after.upserts[0]}"), "conversation_id")) == {"c1"}
+    assert values(table.read(), "conversation_id", "call_date") == [("c1", date(2025, 2, 1)), ("old", date(2024, 5, 1))]
 
     assert values(refresh(segments=legs, queue_country=[{}]).read(), "mercado") == ["CL", "CL"]
     assert values(refresh(segments=legs[1:], queue_country=[{}]).read(), "conversation_id") == ["c1"]

@@ -12,8 +12,7 @@ from contactloom.operators.queries import sample_table
 from contactloom.operators.tables import update_where
 from contactloom.plans.staging import stage, temporary_staging
 from contactloom.session import CHECKPOINT_DIR, scratch_folder
-from contactloom.sources import files
-from contactloom.sources.keyed import KeyedTable
+from contactloom.sources import files, stored
 from contactloom.sources.tables import SourceError, Sources
 from tests.support import arrow_table, frame, records, source_rows, values
 
@@ -73,7 +72,7 @@ def test_parts_are_replaced_and_retired_alone(spark, store):
     table.replace_parts(frame(spark, [("b/c", 2)], "part string, n int"), part, stale=["d"])
     assert values(table.read()) == [("a b", 1), ("b/c", 2)]
     assert table.version().parts["a b"] == untouched
-    assert values(table.read([])) == []
+    assert values(table.read_parts([])) == []
     assert len(table.superseded_folders()) == 2 and not set(table.superseded_folders()) & set(table.folders())
 
 
@@ -85,15 +84,22 @@ def test_any_name_stays_inside_its_namespace(spark, store, name):
     assert values(store.results[name].read()) == [0]
 
 
-def test_upserts_keep_the_newest_row_per_key_through_compaction(spark, store):
-    table, expected = KeyedTable(store.tables["keyed"], ["key"], max_parts=2), {}
-    steps = [({"a": 1, None: 1, "b": 1}, []), ({None: 2}, ["a"]), ({"b": 3}, ["b"]), ({"a": 4}, [None]), ({}, [])]
-    for changed, retired in steps:
-        gone = frame(spark, [(key,) for key in retired], "key string")
-        table.upsert(frame(spark, list(changed.items()), "key string, n int"), retire=gone)
-        expected = {key: n for key, n in expected.items() if key not in retired} | changed
-        assert sorted(values(table.read()), key=str) == sorted(expected.items(), key=str)
-        assert len(table.table.folders()) <= 2
+def test_upserts_replace_all_rows_of_their_keys_through_compaction(spark, store, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", 2)
+    table, expected = store.tables["keyed"], []
+    steps = [(["a", None, "b", "b"], []), ([None, None, "b"], ["a"]), (["b"], ["b"]), (["a"], [None]), ([], [])]
+    for step, (changed, retired) in enumerate(steps):
+        rows, gone = [(key, step) for key in changed], frame(spark, list(zip(retired)), "key string")
+        table.upsert(frame(spark, rows, "key string, step int"), ["key"], retire=gone, notes={"step": step})
+        expected = [row for row in expected if row[0] not in changed + retired] + rows
+        assert sorted(values(table.read()), key=str) == sorted(expected, key=str)
+        assert len(table.version().upserts) <= 2
+
+    with pytest.raises(ValueError, match="Compact it first"):
+        table.folders()
+    table.compact()
+    assert sorted(values(spark.read.parquet(*table.folders())), key=str) == sorted(expected, key=str)
+    assert table.version().notes == {"step": 4}
 
 
 def test_update_where_skips_null_conditions_and_sees_old_values(spark):
