@@ -123,4 +123,5 @@ def _target(tables: SqlTables, match: re.Match) -> StoredTable:
     name = match["name"].strip("`").lower()
     if name in map(str.lower, tables.source_names):
         raise PermissionError(f"'{name}' is a source table, which scripts may only read.")
-    return tables.store.tables[name]
+    stored = tables.store.tables
+    return stored[next((known for known in stored.names() if known.lower() == name), name)]

@@ -22,11 +22,8 @@ MAX_SORTED_PARTITIONS = 100_000
 # monotonically_increasing_id() keeps the partition above this bit and the row's position below it.
 POSITION_BITS = 33
 
-_AGGREGATES = {
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-    "sum": (F.sum, lambda left, right: F.coalesce(left + right, left, right)),
-}
+_AGGREGATES = {"min": F.min, "max": F.max, "sum": F.sum}
+_MERGES = {"min": F.least, "max": F.greatest, "sum": lambda left, right: F.coalesce(left + right, left, right)}
 
 
 @dataclass(frozen=True)
@@ -37,16 +34,18 @@ class Running:
     value: Column
     later: bool = False
 
-    def of(self, value: Column | str) -> Column:
-        return _AGGREGATES[self.function][0](value)
+    def aggregate(self, value: Column) -> Column:
+        return _AGGREGATES[self.function](value)
 
     def merge(self, left: Column, right: Column) -> Column:
-        return _AGGREGATES[self.function][1](left, right)
+        """Combine the results for two sets of rows, either of which may be null."""
+        return _MERGES[self.function](left, right)
 
-    def frame(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    def along(self, keys: Sequence[str], order: Sequence[str], value: Column | None = None) -> Column:
+        """As a plain window function over ``self.value``, or over another value."""
         direction = F.desc if self.later else F.asc
-        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+        others = Window.partitionBy(*keys).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(self.value if value is None else value).over(others)
 
 
 def extent(column: str) -> Column:
@@ -71,18 +70,18 @@ def with_running(
     ``stretch`` may be None only where the rows are known to fit one task.
     """
     if stretch is None:
-        return rows.withColumns({n: c.of(c.value).over(c.frame(keys, order)) for n, c in columns.items()})
+        return rows.withColumns({name: running.along(keys, order) for name, running in columns.items()})
 
     cut = rows.withColumn("cut", F.struct(F.struct(*keys).alias("key"), stretch.alias("stretch")))
-    inside = cut.withColumns({n: c.of(c.value).over(c.frame(["cut"], order)) for n, c in columns.items()})
-    summaries = cut.groupBy("cut").agg(*(c.of(c.value).alias(n) for n, c in columns.items()))
-    outside = summaries.select(
-        "cut",
-        F.struct(
-            *(c.of(n).over(c.frame(["cut.key"], ["cut.stretch"])).alias(n) for n, c in columns.items())
-        ).alias("outside"),
-    )
-    merged = {n: c.merge(F.col(n), F.col(f"outside.{n}")) for n, c in columns.items()}
+    inside = cut.withColumns({name: running.along(["cut"], order) for name, running in columns.items()})
+
+    totals = [running.aggregate(running.value).alias(name) for name, running in columns.items()]
+    carried = [
+        running.along(["cut.key"], ["cut.stretch"], F.col(name)).alias(name) for name, running in columns.items()
+    ]
+    outside = cut.groupBy("cut").agg(*totals).select("cut", F.struct(*carried).alias("outside"))
+
+    merged = {name: running.merge(F.col(name), F.col("outside")[name]) for name, running in columns.items()}
     return inside.join(outside, "cut").withColumns(merged).drop("cut", "outside")
 
 

@@ -1,5 +1,6 @@
 """Support tickets: how fast they are solved, how many wait, where they move and how they are tagged."""
 
+import math
 from datetime import date
 
 from pyspark.ml.fpm import FPGrowth
@@ -28,7 +29,7 @@ def resolution_times(claims: DataFrame) -> DataFrame:
         keys,
         "hours",
         {"median_hours": 0.5, "p90_hours": 0.9},
-        range_width=0.5,
+        range_width=1 / 60,
         records=F.count("*"),
         on_time=F.count_if(F.col("hours") <= 48),
     )
@@ -98,7 +99,7 @@ def frequent_tag_sets(claims: DataFrame, one_in: int = 200) -> DataFrame:
     """
     records = claims.filter(present("ticket_id"))
     tickets = records.select("ticket_id").distinct().count()
-    needed = max(2, -(-tickets // one_in))
+    needed = max(2, math.ceil(tickets / one_in))
 
     tags = records.select("ticket_id", F.explode(F.split(F.lower("tag_list"), " ")).alias("tag"))
     mentions = tags.filter(F.col("tag") != "").groupBy("tag").count()

@@ -1,5 +1,6 @@
 from datetime import UTC, date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -40,6 +41,12 @@ def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     assert first.startswith(spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "work")
+
+
 def test_temporary_staging_removes_only_what_was_staged_inside_it(spark):
     lasting = stage(spark.range(2), "lasting")
     with temporary_staging(spark):
