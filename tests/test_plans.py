@@ -12,7 +12,7 @@ from contactloom.plans.ordering import Running, even_stretches, extent, number_r
 from contactloom.plans.quantiles import exact_quantiles
 from contactloom.plans.similarity import edit_distance_join
 from contactloom.session import session_settings
-from tests.support import assert_same_rows, frame, records, values
+from tests.support import assert_same_rows, edit_distance, frame, records, values
 
 SHUFFLE_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -131,15 +131,6 @@ def test_quantiles_are_exact(spark, range_width):
     assert_same_rows(result, expected)
 
 
-def edit_distance(left: str, right: str) -> int:
-    row = list(range(len(right) + 1))
-    for i, a in enumerate(left, start=1):
-        above, row = row, [i]
-        for j, b in enumerate(right):
-            row.append(min(above[j] + (a != b), above[j + 1] + 1, row[j] + 1))
-    return row[-1]
-
-
 @pytest.mark.parametrize("limit", [1, 2, 3])
 def test_the_edit_distance_join_misses_no_pair(spark, limit):
     chance = random.Random(limit)

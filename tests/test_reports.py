@@ -11,7 +11,7 @@ from contactloom.audits.queries import suggest_queue_matches
 from contactloom.operators.bots import START
 from contactloom.reports import audience, queries, workforce
 from contactloom.sources.tables import Sources
-from tests.support import records, source_rows, values
+from tests.support import edit_distance, records, source_rows, values
 
 MORNING = datetime(2025, 3, 10, 9)
 
@@ -151,6 +151,18 @@ def test_suggestions_are_all_the_nearest_names(spark, make_dir):
     ]
 
 
+def test_suggestions_match_a_comparison_with_every_name(spark, messy_dir):
+    names = {(row["nombre_de_cola"] or "").strip() for row in source_rows(messy_dir, "skills")} - {""}
+    legs = Counter((row["queue_name"] or "").strip() for row in source_rows(messy_dir, "segments"))
+    expected = Counter()
+    for queue in legs.keys() - names - {""}:
+        distances = {name: edit_distance(queue.upper(), name.upper()) for name in names}
+        least = min(distances.values())
+        nearest = [(name, least) for name, distance in distances.items() if distance == least <= 2]
+        expected.update((queue, name, distance, legs[queue]) for name, distance in nearest or [(None, None)])
+    assert expected and Counter(values(suggest_queue_matches(spark, messy_dir))) == expected
+
+
 def test_a_gap_of_exactly_one_day_continues_an_episode(spark, make_dir):
     sessions = sessions_at(timedelta(0), timedelta(days=1), timedelta(days=2, microseconds=1))
     episodes = queries.customer_episodes(spark, make_dir(bot_sessions=sessions))
