@@ -17,8 +17,8 @@ from contactloom.plans.staging import stage, stage_and_count
 from contactloom.sources.literals import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
-# The item that marks a blocked URL's transaction. No token of a URL starts like it.
-BLOCKED_ITEM = "!blocked"
+# The items that mark a URL's basket with its label. No token of a URL starts like them.
+MARKS = {"labelled": "!labelled", "blocked": "!blocked"}
 RULES = "tokens array<string>, verdict string, support double, confidence double, rarest string"
 
 
@@ -56,36 +56,40 @@ def apply_site_rules(pages: DataFrame, site_rules: Sequence[SiteRule]) -> DataFr
 
 
 def mine_rules(
-    labelled: DataFrame,
+    urls: DataFrame,
     min_support: float = 0.005,
-    min_confidence: float = 0.95,
     min_urls: int = 5,
+    min_confidence: float = 0.95,
+    min_coverage: float = 0.6,
     max_tokens: int = 8,
 ) -> DataFrame:
-    """Blocking rules from every distinct ``host``, ``path`` and non-null ``verdict``.
+    """Blocking rules from every distinct ``host``, ``path`` and ``verdict``. A null verdict is no label.
 
-    A rule's ``tokens`` and ``verdict`` occur together in ``min_support`` of these URLs, and in ``min_urls``.
-    It is pruned if dropping one token leaves a rule as confident. A URL enters the mining with the
-    ``max_tokens`` frequent tokens that are most often blocked, as its combinations double with each.
+    A rule's ``tokens`` occur in enough blocked URLs: ``min_support`` of all URLs, and ``min_urls``. Its
+    confidence is the blocked share of the labelled URLs that it matches. Those must be ``min_coverage`` of
+    all its matches, or one blocked section would condemn a whole top-level domain. A rule is also pruned if
+    dropping one token leaves a rule as confident. A URL enters the mining with the ``max_tokens`` frequent
+    tokens that are most often blocked, as its combinations double with each; matching uses all tokens.
     """
-    urls = labelled.select("host", "path", (F.col("verdict") == BLOCK).alias("blocked")).dropna().distinct()
-    urls, total = stage_and_count(urls, "labelled-urls")
+    distinct = urls.select("host", "path", (F.col("verdict") == BLOCK).alias("blocked")).distinct()
+    distinct, total = stage_and_count(distinct, "distinct-urls")
     needed = max(min_support * total, min_urls)
     if needed > total:
-        return literal_rows(labelled.sparkSession, [], RULES)
+        return literal_rows(urls.sparkSession, [], RULES)
 
-    baskets = stage(_baskets(urls, needed, max_tokens), "url-baskets")
+    baskets = stage(_baskets(distinct, needed, max_tokens), "url-baskets")
     itemsets = stage(FPGrowth(minSupport=(needed - 1e-6) / total).fit(baskets).freqItemsets, "url-itemsets")
-    blocks = F.array_contains("items", BLOCKED_ITEM)
-    tokens = F.sort_array(F.array_remove("items", BLOCKED_ITEM)).alias("tokens")
-    counts = itemsets.groupBy(tokens).agg(F.max("freq").alias("urls"), F.max(F.when(blocks, F.col("freq"))).alias("hits"))
-    confident = counts.filter((F.size("tokens") > 0) & (F.col("hits") >= min_confidence * F.col("urls"))).select(
+    marked = [F.max(F.when(F.array_contains("items", mark), F.col("freq"))).alias(name) for name, mark in MARKS.items()]
+    tokens = F.sort_array(F.array_except("items", F.lit(list(MARKS.values())))).alias("tokens")
+    candidates = itemsets.groupBy(tokens).agg(F.max("freq").alias("matched"), *marked)
+    rules = candidates.filter((F.size("tokens") > 0) & (F.col("labelled") >= min_coverage * F.col("matched"))).select(
         "tokens",
         F.lit(BLOCK).alias("verdict"),
-        (F.col("hits") / total).alias("support"),
-        (F.col("hits") / F.col("urls")).alias("confidence"),
+        (F.col("blocked") / total).alias("support"),
+        (F.col("blocked") / F.col("labelled")).alias("confidence"),
     )
-    return stage(_without_redundant(stage(confident, "confident-rules"), itemsets), "url-rules")
+    confident = stage(rules.filter(F.col("confidence") >= min_confidence), "confident-rules")
+    return stage(_without_redundant(confident, itemsets), "url-rules")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
@@ -122,16 +126,16 @@ def _tokens() -> Column:
 
 
 def _baskets(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
-    """The ``items`` of each URL: its most suspect frequent tokens, and the mark if it is blocked."""
+    """The ``items`` of each URL: its most suspect frequent tokens, and the marks of its label."""
     uses = urls.withColumn("token", F.explode_outer(_tokens()))
-    blocked_share = F.avg(F.col("blocked").cast("int"))
+    blocked_share = F.count_if("blocked") / F.count("*")
     counts = uses.groupBy("token").agg(F.count("*").alias("urls"), blocked_share.alias("share"))
     # There are at most ``1 / min_support`` frequent tokens for each token of an average URL.
     frequent = broadcast_if_small(stage(counts.filter(F.col("urls") >= needed), "url-tokens"))
     ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("urls"), F.struct("share", "token"))), asc=False)
     baskets = uses.join(frequent, "token", "left").groupBy(*urls.columns).agg(ranked.alias("ranked"))
-    mark = F.array_compact(F.array(F.when(F.col("blocked"), BLOCKED_ITEM)))
-    return baskets.select(F.concat(F.slice("ranked.token", 1, max_tokens), mark).alias("items"))
+    marks = F.array(F.when(F.isnotnull("blocked"), MARKS["labelled"]), F.when(F.col("blocked"), MARKS["blocked"]))
+    return baskets.select(F.concat(F.slice("ranked.token", 1, max_tokens), F.array_compact(marks)).alias("items"))
 
 
 def _without_redundant(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
