@@ -9,12 +9,13 @@ The corpus is scanned once. While the benchmark's fingerprints are small enough
 hits are shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.functions.conditions import first_match
 from contactloom.llm.columns import lower_ascii
 from contactloom.plans.joins import broadcast_if_small
 from contactloom.plans.staging import stage
@@ -22,6 +23,8 @@ from contactloom.plans.staging import stage
 # Between words: every ASCII character but the digits and the lower-case letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 BROADCAST_BYTES = 64 * 1024 * 1024
+# Texts are winnowed in overlapping blocks, so that a row stays small however long its text is.
+BLOCK_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -36,22 +39,23 @@ class Winnowing:
         return self.span - self.gram + 1
 
     def hashes(self, words: Column) -> Column:
-        return F.transform(_starts(words, self.gram), lambda start: F.xxhash64(F.slice(words, start, self.gram)))
+        """The hash of the k-gram from each word on."""
+        return F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + n) for n in range(1, self.gram))))
 
-    def minima(self, hashes: Column) -> Column:
-        return F.transform(_starts(hashes, self.width), lambda start: F.array_min(F.slice(hashes, start, self.width)))
+    def lowest(self, hashes: Column, start: Column) -> Column:
+        """The fingerprint that the span from ``start`` on selects."""
+        in_span = [F.get(hashes, start + step) for step in range(self.width)]
+        return F.least(*in_span) if self.width > 1 else in_span[0]
 
-    def changes(self, hashes: Column, minima: Column) -> Column:
-        """The spans that select a new k-gram. Each selection lasts for at most ``width`` spans."""
+    def is_new(self, hashes: Column, start: Column) -> Column:
+        """Whether that span selects another k-gram than the span before it. None lasts for over ``width`` spans."""
+        if self.width == 1:
+            return F.lit(True)
+        in_both = Winnowing(self.gram, self.span - 1).lowest(hashes, start)
+        return (start == 0) | (F.least(F.get(hashes, start - 1), F.get(hashes, start + self.width - 1)) <= in_both)
 
-        def is_new(start: Column) -> Column:
-            earlier = F.get(minima, start - 2)
-            return (start == 1) | (F.get(minima, start - 1) != earlier) | (F.get(hashes, start - 2) == earlier)
 
-        return F.filter(_starts(minima, 1), is_new)
-
-
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4) -> DataFrame:
     """Where each document repeats ``window`` consecutive words of a benchmark item, or all of a shorter one.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), the sorted ``item_ids`` and the
@@ -68,7 +72,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     fingerprints = stage(keyed.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths")), "fingerprints")
 
     # A document's first row always stays, so that clean documents reach the result without a second scan.
-    is_first = F.coalesce("turn", F.lit(0)) == 0
+    is_first = F.col("start") == 0
     hits = _document_fingerprints(documents, schemes, window)
     hits = hits.join(broadcast_if_small(fingerprints, BROADCAST_BYTES), "fingerprint", "left")
     extended = hits.filter(F.isnotnull("lengths") | is_first).select("document", F.inline_outer(_extensions()))
@@ -89,12 +93,6 @@ def _words() -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))), SEPARATORS), "")
 
 
-def _starts(values: Column, length: int) -> Column:
-    """The places, from 1, at which ``length`` consecutive values begin."""
-    last = F.size(values) - (length - 1)
-    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array())
-
-
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows as ``words``, each with the ``item_ids`` that have it."""
     items = benchmark.filter(F.isnotnull("item_id")).select("item_id", _words().alias("words"))
@@ -112,36 +110,42 @@ def _schemes(lengths: list[int], gram: int) -> list[Winnowing]:
 
 def _window_fingerprint(schemes: list[Winnowing]) -> Column:
     """What any text selects in the first span of a window, under the widest scheme that fits."""
-    return F.coalesce(
-        *(
-            F.when(F.size("words") >= scheme.span, F.array_min(scheme.hashes(F.slice("words", 1, scheme.span))))
-            for scheme in reversed(schemes)
-        )
+    words = F.col("words")
+    return first_match((F.size(words) >= s.span, s.lowest(s.hashes(words), F.lit(0))) for s in reversed(schemes))
+
+
+def _blocks(documents: DataFrame, window: int) -> DataFrame:
+    """Each ``document`` in one block or more, with the ``words`` of the windows that start from ``base`` on."""
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+    document = F.struct("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.size("words"), F.lit(BLOCK_WORDS)),
+        lambda base: F.struct(base.alias("base"), F.slice("words", base + 1, BLOCK_WORDS + window - 1).alias("words")),
     )
+    return rows.select(document.alias("document"), "words").select("document", F.inline_outer(blocks))
 
 
 def _document_fingerprints(documents: DataFrame, schemes: list[Winnowing], window: int) -> DataFrame:
-    """A row per ``fingerprint``, with the ``context`` words of the ``width`` windows from ``start`` on."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
-    # Each array is a column of its own, so that it is computed once per document and not once per word.
-    rows = rows.withColumns({f"hashes_{scheme.span}": scheme.hashes(F.col("words")) for scheme in schemes})
-    rows = rows.withColumns({f"minima_{s.span}": s.minima(F.col(f"hashes_{s.span}")) for s in schemes})
+    """A row per ``fingerprint``, with the ``context`` words of the ``width`` windows from ``start`` on.
 
-    def selected(scheme: Winnowing) -> Column:
-        minima = F.col(f"minima_{scheme.span}")
-        return F.transform(
-            scheme.changes(F.col(f"hashes_{scheme.span}"), minima),
-            lambda start: F.struct(
-                F.get(minima, start - 1).alias("fingerprint"),
-                (start - 1).alias("start"),
-                F.lit(scheme.width).alias("width"),
-                F.slice("words", start, scheme.width + window - 1).alias("context"),
-            ),
-        )
+    The minima are taken on a row per word, where Spark compiles them. Inside a lambda it would not.
+    """
 
-    document = F.struct("doc_id", "text_hash", F.size("words").cast("long").alias("n_words")).alias("document")
-    marks = F.posexplode_outer(reduce(F.concat, map(selected, schemes))).alias("turn", "mark")
-    return rows.select(document, "*").select("document", marks).select("document", "turn", "mark.*")
+    def by_scheme(value: Callable[[Winnowing], Column]) -> Column:
+        return first_match((F.col("span") == scheme.span, value(scheme)) for scheme in schemes)
+
+    rows = _blocks(documents, window).withColumn("span", F.explode_outer(F.lit([scheme.span for scheme in schemes])))
+    rows = rows.withColumn("hashes", by_scheme(lambda scheme: scheme.hashes(F.col("words"))))
+    last = F.greatest(F.least(F.size("words") - F.col("span"), F.lit(BLOCK_WORDS - 1)), F.lit(0))
+    rows = rows.withColumn("place", F.explode_outer(F.sequence(F.lit(0), last)))
+    hashes, place, width = F.col("hashes"), F.col("place"), by_scheme(lambda scheme: F.lit(scheme.width))
+    return rows.filter(by_scheme(lambda scheme: scheme.is_new(hashes, place))).select(
+        "document",
+        by_scheme(lambda scheme: scheme.lowest(hashes, place)).alias("fingerprint"),
+        (F.col("base") + place).alias("start"),
+        width.alias("width"),
+        F.slice("words", place + 1, width + (window - 1)).alias("context"),
+    )
 
 
 def _extensions() -> Column:

@@ -32,6 +32,8 @@ class OrcLayout:
     shards: int | None = None
     stripe_bytes: int = 32 * 1024 * 1024
     rows_per_index_entry: int = 1000
+    # Rows are long, so the writer must look at the size of its stripe more often than it would.
+    rows_per_memory_check: int = 256
     bloom_false_positives: float = 0.01
     compression: str = "zstd"
 
@@ -39,7 +41,7 @@ class OrcLayout:
         return {
             "compression": self.compression,
             "orc.stripe.size": self.stripe_bytes,
-            "orc.rows.between.memory.checks": self.rows_per_index_entry,
+            "orc.rows.between.memory.checks": self.rows_per_memory_check,
             "orc.row.index.stride": self.rows_per_index_entry,
             "orc.bloom.filter.columns": "doc_id",
             "orc.bloom.filter.fpp": self.bloom_false_positives,

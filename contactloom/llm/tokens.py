@@ -53,9 +53,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
         self._known: dict[bytes, bytes] = {}
-        self._cuts_words = True
+        self.cuts_words = True
         if self.encode(Texts.of(pa.array([PROBE])))[0].tobytes() != self._encode_alone(PROBE.encode()) + self._end:
-            self._known, self._cuts_words = {}, False
+            self._known, self.cuts_words = {}, False
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the bounds of each text's ids."""
@@ -72,7 +72,7 @@ class Encoder:
     def _cuts(self, texts: Texts) -> np.ndarray:
         """Before the space that leads a word, before the stop that ends one, and around a lone line feed."""
         opens = np.zeros(len(texts.data) + 1, np.bool_)
-        if self._cuts_words:
+        if self.cuts_words:
             data, visible = np.frombuffer(texts.data, np.uint8), texts.flags(NEVER_SPACE)
             opens[:-2] = (data[:-1] == ord(" ")) & visible[1:]
             opens[1:-1] |= texts.flags(ASCII_WORD)[:-1] & texts.flags(STOPS)[1:]
@@ -84,7 +84,7 @@ class Encoder:
     def _look_up(self, chunks: np.ndarray) -> list[bytes]:
         found = list(map(self._known.get, chunks))
         missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
-        words = [chunk for chunk in missing if self._cuts_words and _is_led_by_space(chunk)]
+        words = [chunk for chunk in missing if self.cuts_words and _is_led_by_space(chunk)]
         for start in range(0, len(words), WORDS_PER_CALL):
             together = words[start : start + WORDS_PER_CALL]
             for word, ids in zip(together, self._encode_together(together)):
