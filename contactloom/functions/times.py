@@ -1,7 +1,7 @@
 """Date and wall-clock time expressions. None of them depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import MAXYEAR, date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from contactloom.functions.conditions import any_of
 
 SECONDS_PER_HOUR = 3600
+UNDATED = "undated"
 
 
 def in_window(time: Column, start: date, end: date | None) -> Column:
@@ -23,13 +24,25 @@ def in_years(time: Column, years: Iterable[int]) -> Column:
 
 
 def in_month(time: Column, year: int, month: int) -> Column:
-    return in_window(time, date(year, month, 1), date(year + month // 12, month % 12 + 1, 1))
+    next_year = year + month // 12
+    return in_window(time, date(year, month, 1), date(next_year, month % 12 + 1, 1) if next_year <= MAXYEAR else None)
 
 
 def month_start(time: Column | str) -> Column:
     return F.trunc(F.to_date(time), "month")
 
 
+def month_name(time: Column | str) -> Column:
+    """The month's first day as text, or ``undated`` for a null time."""
+    return F.coalesce(month_start(time).cast("string"), F.lit(UNDATED))
+
+
+def in_named_months(time: Column, names: Iterable[str]) -> Column:
+    """In one of the months that ``month_name`` names, as ranges that reach the file scan."""
+    firsts = (None if name == UNDATED else date.fromisoformat(name) for name in names)
+    return any_of(in_month(time, first.year, first.month) if first else time.isNull() for first in firsts)
+
+
 def month_number(day: Column | str) -> Column:
     """Months counted from year 0, so that calendar months can be subtracted."""
     return F.year(day) * 12 + F.month(day)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import or_zero
 from contactloom.functions.conditions import first_match, present
-from contactloom.functions.times import month_start
+from contactloom.functions.times import in_named_months, month_name, month_start
 from contactloom.operators.post_call import CATEGORIES
 from contactloom.plans.joins import join_null_safe, union_padded
 from contactloom.plans.staging import stage, stage_and_measure
@@ -16,7 +16,6 @@ from contactloom.sources.stored import Store, StoredTable
 log = logging.getLogger(__name__)
 
 ANALYSIS_KEY = "conversation_id_original"
-MONTHS_OF = "months_of"
 
 
 def current_categories(store: Store) -> StoredTable:
@@ -49,13 +48,9 @@ def _newest(analyses: DataFrame) -> DataFrame:
     )
 
 
-def _month_part(time: Column | str) -> Column:
-    return F.coalesce(month_start(time).cast("string"), F.lit("undated"))
-
-
 def copy_by_month(source: DataFrame, copy: StoredTable, time_column: str) -> None:
     """Store a whole copy in which each month can be replaced alone."""
-    copy.replace(source, _month_part(time_column), notes={MONTHS_OF: time_column})
+    copy.publish(copy.draft_by_month(source, time_column))
 
 
 def repair_copy(source: DataFrame, copy: StoredTable, time_column: str) -> DataFrame:
@@ -63,8 +58,8 @@ def repair_copy(source: DataFrame, copy: StoredTable, time_column: str) -> DataF
 
     The files of the other months are neither rewritten nor moved. A missing copy is loaded in full.
     """
-    copy.create(source.schema, notes={MONTHS_OF: time_column})
-    if copy.version().notes.get(MONTHS_OF) != time_column:
+    copy.create(source.schema, months_of=time_column)
+    if copy.version().months_of != time_column:
         raise ValueError(f"{copy.path} is not stored by the months of {time_column}.")
 
     def monthly(rows: DataFrame, name: str) -> DataFrame:
@@ -77,12 +72,11 @@ def repair_copy(source: DataFrame, copy: StoredTable, time_column: str) -> DataF
         .agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
         .withColumn("reloaded", F.col("source_rows") != F.col("copy_rows_before"))
     )
-    differing = F.collect_set(F.when(F.col("reloaded"), _month_part("month_start")))
+    differing = F.collect_set(F.when(F.col("reloaded"), month_name("month_start")))
     compared, measured = stage_and_measure(compared, "copy-months", stale=differing)
     if stale := sorted(measured["stale"]):
         log.info("Reloading %s of %s", ", ".join(stale), copy.path)
-        part = _month_part(time_column)
-        copy.replace_parts(source.filter(part.isin(stale)), part, stale)
+        copy.replace_parts(source.filter(in_named_months(F.col(time_column), stale)), month_name(time_column), stale)
 
     after = monthly(copy.read(), "copy_rows_after")
     return join_null_safe(compared, after, ["month_start"], "left").fillna(0, "copy_rows_after")

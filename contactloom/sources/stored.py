@@ -8,20 +8,30 @@ the new ones, never a mix. A table takes one writer at a time, and nothing is ev
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contactloom.functions.times import in_named_months, month_name
 from contactloom.session import scratch_folder
 from contactloom.sources import files
 from contactloom.sources.literals import literal_rows
-from contactloom.sources.upserts import apply_upserts, as_upsert, upsert_schema
+from contactloom.sources.upserts import apply_upserts, as_upsert, newest_upserts, upsert_schema
 
 PART = "stored_part"
+# An appended part is named for its month, if the table has months, then this mark and a label.
+APPENDED = "~"
+# Beyond these numbers, the smallest upserts, or the smallest appended parts of a month, are merged.
 MAX_PENDING_UPSERTS = 16
+MAX_APPENDED_PARTS = 8
+# The whole table is rewritten only once its upserts have grown to this share of it.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -35,10 +45,18 @@ class Version:
     # The folders of upserts that are not yet folded into the parts, and the columns that they match on.
     upserts: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    # The parts that are known to hold no key of those upserts.
+    untouched: list[str] = field(default_factory=list)
+    # The time column by whose months the rows are split into parts, if any.
+    months_of: str | None = None
     # What the writer recorded about its progress.
     notes: dict = field(default_factory=dict)
 
 
+def _month_of(part: str) -> str:
+    return part.partition(APPENDED)[0]
+
+
 class StoredTable:
     """A table under ``path``. A *part* is a set of its rows, such as a month, with a folder of its own."""
 
@@ -71,10 +89,15 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         version = self.version()
-        rows = self._scan(self._schema(version), version.parts.values())
-        if not version.upserts:
-            return rows
-        return apply_upserts(rows, self._scan(upsert_schema(rows.schema), version.upserts), version.keys)
+        return self._merged(version, list(version.parts))
+
+    def read_months(self, months: Iterable[str]) -> DataFrame:
+        """The rows of months named like ``2025-03-01`` or ``undated``. No other month's files are opened."""
+        version, months = self.version(), set(months)
+        if version.months_of is None:
+            raise ValueError(f"{self.path} is not stored by month.")
+        rows = self._merged(version, [name for name in version.parts if _month_of(name) in months])
+        return rows.filter(in_named_months(F.col(version.months_of), months)) if version.upserts else rows
 
     def read_parts(self, names: Iterable[str]) -> DataFrame:
         """The rows that were written to the named parts."""
@@ -84,51 +107,94 @@ class StoredTable:
     def row_count(self) -> int:
         return self.read().count()
 
-    def create(self, schema: StructType, notes: Mapping | None = None) -> None:
+    def create(self, schema: StructType, months_of: str | None = None) -> None:
         """Publish the table without rows, unless it exists."""
         if not self.exists():
-            self._publish(self.version(), notes, schema=schema.jsonValue())
+            self._publish(self.version(), notes=None, schema=schema.jsonValue(), months_of=months_of)
 
     def replace(self, rows: DataFrame, part: Column | None = None, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table. ``part`` splits it into parts that can be replaced alone."""
-        blank = Version(self.version().number)
-        self._publish(blank, notes, schema=rows.schema.jsonValue(), parts=self._write(rows, part))
+        self.publish(Version(schema=rows.schema.jsonValue(), parts=self._write(rows, part)), notes)
+
+    def draft_by_month(self, rows: DataFrame, time_column: str) -> Version:
+        """Write ``rows`` with a part for each month. Readers see them only after ``publish``."""
+        parts = self._write(rows, month_name(time_column))
+        return Version(schema=rows.schema.jsonValue(), parts=parts, months_of=time_column)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table with a query over itself."""
-        self.replace(change(self.read()))
+    def publish(self, draft: Version, notes: Mapping | None = None) -> None:
+        """Make a draft the whole table."""
+        self._publish(replace(draft, number=self.version().number), notes)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], notes: Mapping | None = None) -> None:
+        """Replace the table with a query over itself. It stays split by month if it was."""
+        rows, months_of = change(self.read()), self.version().months_of
+        if months_of in rows.columns:
+            self.publish(self.draft_by_month(rows, months_of), notes)
+        else:
+            self.replace(rows, notes=notes)
 
     def replace_parts(
-        self, rows: DataFrame, part: Column | str | None, stale: Iterable[str] = (), notes: Mapping | None = None
+        self, rows: DataFrame, part: Column | str, stale: Iterable[str] = (), notes: Mapping | None = None
     ) -> None:
         """Swap in the parts that ``rows`` fall into, retire the ``stale`` ones, and leave the others."""
         self.compact()
         base, stale = self.version(), set(stale)
-        kept = {name: folder for name, folder in base.parts.items() if name not in stale}
+        kept = {name: folder for name, folder in base.parts.items() if _month_of(name) not in stale}
         self._publish(base, notes, schema=rows.schema.jsonValue(), parts=kept | self._write(rows, part))
 
     def append(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        self.replace_parts(rows, part=None, notes=notes)
+        """Add rows. Small additions are merged with each other, so a table's folders stay few."""
+        self.compact()
+        base, label = self.version(), uuid.uuid4().hex
+        written = self._write(rows, month_name(base.months_of) if base.months_of else "")
+        parts = base.parts | {f"{month}{APPENDED}{label}": folder for month, folder in written.items()}
+
+        appended = defaultdict(list)
+        for name in (name for name in parts if APPENDED in name):
+            appended[_month_of(name)].append(parts[name])
+        for month, folders in appended.items():
+            if len(folders) > MAX_APPENDED_PARTS:
+                small = self._smallest(folders)
+                parts = {name: folder for name, folder in parts.items() if folder not in small}
+                merged = self._scan(rows.schema, small).hint("rebalance")
+                parts |= self._write(merged, f"{month}{APPENDED}{label}-merged")
+        self._publish(base, notes, schema=rows.schema.jsonValue(), parts=parts)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], retire: DataFrame | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        retire: DataFrame | None = None,
+        notes: Mapping | None = None,
+        months: Iterable[str] | None = None,
     ) -> None:
-        """Replace all stored rows whose key occurs in ``rows`` or in ``retire`` with ``rows``."""
-        base = self.version()
-        if not base.parts:
+        """Replace all stored rows whose key occurs in ``rows`` or in ``retire`` with ``rows``.
+
+        A caller that knows the ``months`` of those stored rows spares readers the merge in all others.
+        """
+        if not self.version().parts:
             self.append(rows, notes)
             return
-        if len(base.upserts) >= MAX_PENDING_UPSERTS or base.keys != list(keys):
+        if self.version().keys != list(keys) or self._is_due_for_rewrite():
             self.compact()
-            base = self.version()
+        base = self.version()
+        pending = base.upserts
+        if len(pending) >= MAX_PENDING_UPSERTS:
+            small = self._smallest(pending)
+            merged = newest_upserts(self._scan(upsert_schema(self._schema(base)), small), keys).hint("rebalance")
+            pending = [*(folder for folder in pending if folder not in small), *self._write(merged, None).values()]
         [folder] = self._write(as_upsert(rows, keys, retire, base.number), part=None).values()
-        self._publish(base, notes, upserts=[*base.upserts, folder], keys=list(keys))
+
+        touched = set(map(_month_of, base.parts) if months is None else months)
+        so_far = base.untouched if base.upserts else base.parts
+        untouched = [name for name in so_far if _month_of(name) not in touched]
+        self._publish(base, notes, upserts=[*pending, folder], keys=list(keys), untouched=untouched)
 
     def compact(self) -> None:
         """Fold any pending upserts into plain files, which spares readers the merge."""
         version = self.version()
         if version.upserts:
-            self.replace(self.read(), notes=version.notes)
+            self.rewrite(lambda rows: rows, version.notes)
 
     def drop(self) -> None:
         """Unpublish the table. Its files stay, as superseded folders."""
@@ -142,6 +208,30 @@ class StoredTable:
         written = [folder for write in writes for folder in self._parts_in(write).values() or [write]]
         return [f"{self.path}/{folder}" for folder in written if folder not in in_use]
 
+    def _merged(self, version: Version, parts: list[str]) -> DataFrame:
+        schema = self._schema(version)
+        if not version.upserts:
+            return self._scan(schema, [version.parts[name] for name in parts])
+        touched = self._scan(schema, [version.parts[name] for name in parts if name not in version.untouched])
+        merged = apply_upserts(touched, self._scan(upsert_schema(schema), version.upserts), version.keys)
+        others = [version.parts[name] for name in parts if name in version.untouched]
+        return merged.unionByName(self._scan(schema, others)) if others else merged
+
+    def _is_due_for_rewrite(self) -> bool:
+        version = self.version()
+        if len(version.upserts) < MAX_PENDING_UPSERTS:
+            return False
+        return sum(map(self._size, version.upserts)) >= REWRITE_SHARE * sum(map(self._size, version.parts.values()))
+
+    def _smallest(self, folders: Iterable[str]) -> list[str]:
+        """Two or more folders to merge, leaving out any that outweighs all smaller ones together."""
+        sizes, ordered = zip(*sorted((self._size(folder), folder) for folder in folders))
+        balanced = [count for count, total in enumerate(accumulate(sizes), start=1) if 2 * sizes[count - 1] <= total]
+        return list(ordered[: max([2, *balanced])])
+
+    def _size(self, folder: str) -> int:
+        return files.size(self.spark, f"{self.path}/{folder}")
+
     def _schema(self, version: Version) -> StructType:
         if version.schema is None:
             raise FileNotFoundError(f"No table is stored at {self.path}.")
@@ -157,7 +247,7 @@ class StoredTable:
         folder = f"data/{label}"
         if not isinstance(part, Column):
             rows.write.parquet(f"{self.path}/{folder}")
-            return {part or label: folder}
+            return {label if part is None else part: folder}
         # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
         rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return self._parts_in(folder)
@@ -201,6 +291,8 @@ class Store:
         self.samples = Namespace(spark, f"{self.root}/samples")
         self.catalog = Namespace(spark, f"{self.root}/catalog")
         self.rejected = Namespace(spark, f"{self.root}/rejected")
+        # What jobs keep for their own next run.
+        self.progress = Namespace(spark, f"{self.root}/progress")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contactloom.plans.joins import join_null_safe, union_padded
+from contactloom.plans.joins import broadcast_if_small, join_null_safe, union_padded
 
 SEQUENCE = "upsert_sequence"
 RETIRED = "upsert_retired"
@@ -26,8 +26,13 @@ def as_upsert(rows: DataFrame, keys: Sequence[str], retire: DataFrame | None, se
     return union_padded(rows.withColumn(RETIRED, F.lit(False)), *markers).withColumn(SEQUENCE, F.lit(sequence))
 
 
-def apply_upserts(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key, null included, the rows of the newest upsert that names it, or else those of ``base``."""
+def newest_upserts(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, null included, the rows and markers of the newest upsert that names it."""
     newest = upserts.groupBy(*keys).agg(F.max(SEQUENCE).alias(SEQUENCE))
-    changed = join_null_safe(upserts.filter(~F.col(RETIRED)), newest, [*keys, SEQUENCE], "left_semi")
-    return join_null_safe(base, newest, keys, "left_anti").unionByName(changed.drop(RETIRED, SEQUENCE))
+    return join_null_safe(upserts, newest, [*keys, SEQUENCE], "left_semi")
+
+
+def apply_upserts(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the rows of the newest upsert that names it, or else those of ``base``."""
+    changed = newest_upserts(upserts, keys).filter(~F.col(RETIRED)).drop(RETIRED, SEQUENCE)
+    return join_null_safe(base, broadcast_if_small(upserts.select(*keys)), keys, "left_anti").unionByName(changed)

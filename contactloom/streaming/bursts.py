@@ -14,9 +14,9 @@ from contactloom.functions.conditions import present
 from contactloom.functions.times import clock_slot
 from contactloom.operators.bots import START, has_known_customer
 from contactloom.plans.ordering import session_slots
-from contactloom.plans.staging import stage_and_measure
+from contactloom.plans.staging import stage, stage_and_measure
 from contactloom.sources.stored import Store, StoredTable
-from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, batchwise_job, stream_table
+from contactloom.streaming.runtime import Arrivals, StreamJob, append_once, batchwise_job, stream_table
 
 NAME = "repeat_callers"
 BURST_KEY = ("customer_id", "first_start")
@@ -48,9 +48,8 @@ class _BurstTracker:
     gap_hours: int
 
     def add(self, batch: DataFrame, notes: dict) -> None:
-        part = f"batch-{notes[LAST_BATCH]}"
-        self.starts.replace_parts(batch.distinct(), part)
-        arrived = self.starts.read_parts([part])
+        arrived = stage(batch.distinct(), "arrived-starts")
+        append_once(self.starts, arrived, notes)
         if not self.bursts.version().parts:
             self.bursts.upsert(find_bursts(arrived, self.gap_hours), BURST_KEY, notes=notes)
             return

@@ -1,33 +1,81 @@
-"""Feedback for the bot's owners: what the sessions that it passed on turned out to be about."""
+"""Feedback for the bot's owners: what the sessions that it passed on turned out to be about.
 
+Either side of a pair can arrive at any age, so a stream-to-stream join would hold both feeds in its
+state for ever, and could not split a busy id. Here the sides lie in a table by month. Each batch is
+joined with the days that it can reach, in a batch join that adaptive execution splits where it is skewed.
+"""
+
+import math
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import present
 from contactloom.functions.times import clock_slot
 from contactloom.operators.bots import START, is_escalated
-from contactloom.sources.stored import Store
-from contactloom.streaming.runtime import Arrivals, StreamJob, appending_job
+from contactloom.plans.joins import union_padded
+from contactloom.plans.staging import stage_and_measure
+from contactloom.sources.stored import Store, StoredTable
+from contactloom.streaming import runtime
+from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob
 
+NAME = "escalation_feedback"
+REPORTED = ("conversation_id_original", "first_category", "second_category")
 
-def escalation_feedback(arrivals: Arrivals, store: Store, within_hours: int = 72) -> StreamJob:
-    """Append each escalated session with every analysis of its conversation that follows in time.
+
+def match_in_time(sessions: DataFrame, analyses: DataFrame, within_hours: int) -> DataFrame:
+    """Each session among the first events, with every analysis among the second that follows it in time.
 
     The join key includes a time slot as long as the allowed delay. A session is offered to its own slot
-    and the next, so a busy id's state spreads over many tasks and distant rows are never compared.
+    and the next, so distant rows are never compared.
     """
-    start, loaded = F.col(START), F.col("load_datetime")
-    own_slot = clock_slot(start, within_hours)
-    sessions = (
-        arrivals["bot_sessions"]
-        .filter(is_escalated() & present("conversation_id", START))
-        .select("conversation_id", START, "intent_type", F.explode(F.array(own_slot, own_slot + 1)).alias("slot"))
-    )
-    reported = ("load_datetime", "conversation_id_original", "first_category", "second_category")
-    analyses = (
-        arrivals["post_call"]
-        .filter(present("conversation_id", "load_datetime"))
-        .select("conversation_id", clock_slot(loaded, within_hours).alias("slot"), *reported)
+    own_slot = clock_slot(F.col("time"), within_hours)
+    keys, both_slots = ["conversation_id", "slot"], F.explode(F.array(own_slot, own_slot + 1))
+    offered = sessions.filter("is_session").withColumns({START: F.col("time"), "slot": both_slots})
+    loaded = analyses.filter("NOT is_session").withColumns({"load_datetime": F.col("time"), "slot": own_slot})
+    met = offered.select(*keys, START, "intent_type").join(loaded.select(*keys, "load_datetime", *REPORTED), keys)
+    latest = F.col(START) + F.make_dt_interval(hours=F.lit(within_hours))
+    return met.filter(F.col("load_datetime").between(F.col(START), latest)).drop("slot")
+
+
+@dataclass(frozen=True)
+class _Matcher:
+    """The ``events`` of both feeds, each with the ``batch`` that brought it, and the ``pairs`` found so far."""
+
+    events: StoredTable
+    pairs: StoredTable
+    within_hours: int
+
+    def add(self, batch: DataFrame, notes: dict) -> None:
+        numbered = batch.withColumn("batch", F.lit(notes[LAST_BATCH]).cast("bigint"))
+        arrived, measured = stage_and_measure(numbered, "arrived-events", days=F.collect_set(F.to_date("time")))
+        self.events.create(arrived.schema, months_of="time")
+
+        reach = math.ceil(self.within_hours / 24)
+        near = {day.toordinal() + step for day in measured["days"] for step in range(-reach, reach + 1)}
+        days = [date.fromordinal(number) for number in sorted(near) if 1 <= number <= date.max.toordinal()]
+        earlier = self.events.read_months(runtime.months_of(days)).filter(F.col("batch") < notes[LAST_BATCH])
+        if days:
+            earlier = earlier.filter(F.to_date("time").between(days[0], days[-1]))
+        found = union_padded(
+            match_in_time(arrived, arrived.unionByName(earlier), self.within_hours),
+            match_in_time(earlier, arrived, self.within_hours),
+        )
+        runtime.append_once(self.events, arrived, notes)
+        self.pairs.append(found, notes)
+
+
+def escalation_feedback(arrivals: Arrivals, store: Store, within_hours: int = 72) -> StreamJob:
+    """Append each escalated session with every analysis of its conversation that follows in time."""
+    sessions = arrivals["bot_sessions"].filter(is_escalated() & present("conversation_id", START))
+    analyses = arrivals["post_call"].filter(present("conversation_id", "load_datetime"))
+    events = union_padded(
+        sessions.selectExpr("conversation_id", f"{START} AS time", "true AS is_session", "intent_type"),
+        analyses.selectExpr("conversation_id", "load_datetime AS time", "false AS is_session", *REPORTED),
     )
-    in_time = loaded.between(start, start + F.make_dt_interval(hours=F.lit(within_hours)))
-    pairs = sessions.join(analyses, ["conversation_id", "slot"]).filter(in_time).drop("slot")
-    return appending_job(pairs, store, "escalation_feedback", large_state=True)
+    pairs = runtime.stream_table(store, NAME)
+    pairs.create(match_in_time(events, events, within_hours).schema)
+    matcher = _Matcher(runtime.stream_table(store, f"{NAME}_events"), pairs, within_hours)
+    return runtime.batchwise_job(events, pairs, matcher.add, pairs.read)

@@ -17,7 +17,7 @@ from contactloom.functions.text import strip
 from contactloom.operators.legs import handle_time, queue_dictionary
 from contactloom.plans.joins import broadcast_if_small, join_null_safe
 from contactloom.sources.stored import Store, StoredTable
-from contactloom.streaming.runtime import LAST_BATCH, Arrivals, StreamJob, batchwise_job, stream_table
+from contactloom.streaming.runtime import Arrivals, StreamJob, append_once, batchwise_job, months_of, stream_table
 
 NAME = "segment_intake"
 
@@ -39,31 +39,26 @@ def _with_divisions(legs: DataFrame, skills: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Intake:
-    """Each batch adds one part to ``legs``, named ``FIRSTDAY_LASTDAY_BATCH`` for the days that it spans."""
+    """``legs`` is stored by month, so a batch opens only the few folders that can hold its days."""
 
     legs: StoredTable
     quarantine: StoredTable
     skills: DataFrame
 
     def add(self, batch: DataFrame, notes: dict) -> None:
-        number, checked = notes[LAST_BATCH], batch.withColumn("reason", _leg_fault())
-        self.quarantine.replace_parts(checked.filter(present("reason")), part=f"batch-{number}")
+        checked = batch.withColumn("reason", _leg_fault())
+        append_once(self.quarantine, checked.filter(present("reason")), notes)
 
         valid = checked.filter(F.isnull("reason")).drop("reason")
         [days] = valid.agg(sorted_set("conversation_date")).first()
         if days:
-            fresh = _with_divisions(self._not_yet_stored(valid, days), self.skills)
-            self.legs.replace_parts(fresh, part=f"{days[0]}_{days[-1]}_{number}", notes=notes)
+            self.legs.append(_with_divisions(self._not_yet_stored(valid, days), self.skills), notes)
 
     def _not_yet_stored(self, valid: DataFrame, days: list[date]) -> DataFrame:
-        def spans_a_day(part: str) -> bool:
-            first, last, _ = part.split("_")
-            return any(first <= day.isoformat() <= last for day in days)
-
-        parts = list(filter(spans_a_day, self.legs.version().parts))
-        if not parts:
+        if not self.legs.version().parts:
             return valid.distinct()
-        same_days = self.legs.read_parts(parts).filter(F.col("conversation_date").isin(days)).select(valid.columns)
+        same_months = self.legs.read_months(months_of(days))
+        same_days = same_months.filter(F.col("conversation_date").isin(days)).select(valid.columns)
         conversations = broadcast_if_small(valid.select("conversation_id").distinct())
         candidates = same_days.join(conversations, "conversation_id", "left_semi")
         return join_null_safe(valid.distinct(), candidates, valid.columns, "left_anti")
@@ -73,5 +68,5 @@ def segment_intake(arrivals: Arrivals, store: Store) -> StreamJob:
     """Append each valid leg once, with its handle time and divisions, and quarantine the invalid ones."""
     segments = arrivals["segments"]
     intake = _Intake(stream_table(store, NAME), store.rejected[NAME], arrivals.static("skills"))
-    intake.legs.create(_with_divisions(segments, intake.skills).schema)
+    intake.legs.create(_with_divisions(segments, intake.skills).schema, months_of="conversation_date")
     return batchwise_job(segments, intake.legs, intake.add, intake.legs.read)

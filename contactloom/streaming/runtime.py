@@ -1,7 +1,8 @@
 """What all streaming jobs share: file sources, exactly-once sinks, and starting and draining."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,6 +15,7 @@ from contactloom.sources.stored import Store, StoredTable
 from contactloom.sources.tables import Sources, table_path
 
 LAST_BATCH = "last_batch_id"
+APPENDED_BATCH = "appended_batch"
 STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State that grows with the data is kept on disk, and only its changes are checkpointed.
@@ -113,9 +115,12 @@ def upserting_job(rows: DataFrame, store: Store, name: str, keys: Sequence[str],
     return replace(job, large_state=large_state)
 
 
-def appending_job(rows: DataFrame, store: Store, name: str, large_state: bool) -> StreamJob:
-    """Append a stream to a Parquet folder. Spark's file sink logs its files, so each row appears once."""
-    spark, folder = store.spark, stream_table(store, name).path
-    data = f"{folder}/rows"
-    writer = rows.writeStream.format("parquet").options(path=data, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(spark, writer, lambda: spark.read.schema(rows.schema).parquet(data), large_state)
+def append_once(table: StoredTable, rows: DataFrame, notes: dict) -> None:
+    """Add a batch's rows to a table that is written ahead of the job's own, unless a stopped run has done so."""
+    if table.version().notes.get(APPENDED_BATCH) != notes[LAST_BATCH]:
+        table.append(rows, {APPENDED_BATCH: notes[LAST_BATCH]})
+
+
+def months_of(days: Iterable[date]) -> set[str]:
+    """The months that hold the days, as ``StoredTable.read_months`` takes them."""
+    return {day.replace(day=1).isoformat() for day in days}
