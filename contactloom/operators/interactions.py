@@ -152,21 +152,15 @@ class InteractionPlan:
     nested: bool = True
 
     def conversations(self) -> DataFrame:
-        """One row per real conversation that agents handled, with the market that the bot saw."""
-        selected = legs.select_legs(self.tables["segments"], self.rules).filter(~self._is_placeholder())
-        if self.nested:
-            # A conversation's distinct legs must meet in its one row. Moving them there before the
-            # dictionary's attributes are attached shuffles about a third of the bytes.
-            selected = selected.repartition(ID)
-        rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
-        if self.variant == Variant.V1:
-            return self._shaped(rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left"))
-        return self._shaped(_as_revised(rows.join(bots.market_per_conversation(self._bot_days()), ID, "left")))
+        """One row per conversation that agents handled, and one per leg with a placeholder id."""
+        return union_padded(self._real_conversations(), *self._stray_legs())
 
     def analyses(self) -> DataFrame:
-        """One row per real conversation with post-call categories."""
-        selected = post_call.select_analyses(self.tables["post_call"], self.rules).filter(~self._is_placeholder())
-        return self._shaped(post_call.roll_up_analyses(selected))
+        """One row per conversation with post-call categories, and one per analysis with a placeholder id."""
+        if not self.rules.placeholder_ids:
+            return self._real_analyses()
+        strays = post_call.select_analyses(self.tables["post_call"], self.rules).filter(self._is_placeholder())
+        return self._real_analyses().unionByName(self._shaped(post_call.each_analysis_apart(strays)))
 
     def tickets(self) -> DataFrame:
         """One row per reported ticket."""
@@ -182,22 +176,26 @@ class InteractionPlan:
         def analysed(rows: DataFrame, hot_ids: Sequence | None) -> DataFrame:
             return rows if analyses is None else salted_join(rows, analyses, ID, "left", hot_ids)
 
-        conversations = analysed(self.conversations(), hot_ids=[])
+        conversations = analysed(self._real_conversations(), hot_ids=[])
+        strays = [
+            rows.withColumnRenamed("message_type", "channel_type").withColumn("is_human", F.lit(HUMAN))
+            for rows in self._stray_legs()
+        ]
         if self.variant == Variant.V2:
             # With one row a day at most, no conversation is hot.
             days = bots.select_contained_days(self._bot_days())
-            return union_padded(reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[]), *self._stray_legs())
+            return union_padded(reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[]), *strays)
 
         contained = bots.select_contained_sessions(self.tables["bot_sessions"], self.rules).select(*BOT_COLUMNS)
         voice = contained.filter(F.col("channel_type") == VOICE)
         messaging = contained.filter(F.col("channel_type") != VOICE).withColumn("is_human", F.lit(NOT_HUMAN))
-        hot_ids = hot_keys(voice, ID)
+        hot_ids = hot_keys(contained, ID)
         calls = reconcile(conversations, analysed(voice, hot_ids), hot_ids)
-        return union_padded(calls, analysed(messaging, hot_ids=None), *self._stray_legs())
+        return union_padded(calls, analysed(messaging, hot_ids), *strays)
 
     def unified(self) -> DataFrame:
         """Contacts and tickets in one table, with their post-call categories but no settled market yet."""
-        analyses = self.analyses()
+        analyses = self._real_analyses()
         cases = self.tickets().withColumns(
             {"main_skill": F.get("skill_name", 0), "skill_count": F.size("skill_name"), "is_ticket": F.lit(True)}
         )
@@ -210,6 +208,20 @@ class InteractionPlan:
         """The rows of the interaction table."""
         return backfill_market(assign_market(self.unified(), self.tables["queue_country"], self.variant))
 
+    def _real_conversations(self) -> DataFrame:
+        # A conversation's legs must meet in its one nested row. Moving them there before the
+        # dictionary's attributes are attached shuffles about a third of the bytes.
+        real = self.tables["segments"].filter(~self._is_placeholder())
+        selected = legs.select_legs(real, self.rules, by_conversation=self.nested)
+        rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]))
+        if self.variant == Variant.V1:
+            return self._shaped(rows.join(bots.market_per_conversation(self.tables["bot_sessions"]), ID, "left"))
+        return self._shaped(_as_revised(rows.join(bots.market_per_conversation(self._bot_days()), ID, "left")))
+
+    def _real_analyses(self) -> DataFrame:
+        selected = post_call.select_analyses(self.tables["post_call"], self.rules).filter(~self._is_placeholder())
+        return self._shaped(post_call.roll_up_analyses(selected))
+
     def _bot_days(self) -> DataFrame:
         return bots.reduce_to_days(self.tables["bot_sessions"], self.rules)
 
@@ -217,15 +229,14 @@ class InteractionPlan:
         return any_of(F.col(ID).eqNullSafe(placeholder) for placeholder in self.rules.placeholder_ids)
 
     def _stray_legs(self) -> list[DataFrame]:
-        """The legs with placeholder ids as contacts of their own, if the rules name any such id."""
+        """The legs with placeholder ids as conversations of their own, if the rules name any such id."""
         if not self.rules.placeholder_ids:
             return []
         selected = legs.select_legs(self.tables["segments"], self.rules).filter(self._is_placeholder())
         rows = legs.roll_up_conversations(legs.enrich_legs(selected, self.tables["skills"]), each_leg_apart=True)
         if self.variant == Variant.V2:
             rows = _as_revised(rows.withColumn("bot_rows", F.lit(1)))
-        labelled = rows.withColumnRenamed("message_type", "channel_type").withColumn("is_human", F.lit(HUMAN))
-        return [self._shaped(labelled)]
+        return [self._shaped(rows)]
 
     def _shaped(self, rows: DataFrame) -> DataFrame:
         return rows if self.nested else rows.drop(*LEG_ARRAYS, "bp_executive_num", "all_agents")

@@ -68,10 +68,14 @@ def reported_columns() -> dict[str, Column]:
     }
 
 
-def select_legs(segments: DataFrame, rules: Rules) -> DataFrame:
-    """The distinct inbound legs of the reporting vendors, inside the window and outside cargo queues."""
+def select_legs(segments: DataFrame, rules: Rules, by_conversation: bool = False) -> DataFrame:
+    """The distinct inbound legs of the reporting vendors, inside the window and outside cargo queues.
+
+    With ``by_conversation``, the one shuffle that finds the repeats also gathers each conversation's legs.
+    """
     passed = segments.filter(all_of(leg_tests(rules).values()))
-    return passed.select(*(value.alias(name) for name, value in reported_columns().items())).distinct()
+    reported = passed.select(*(value.alias(name) for name, value in reported_columns().items()))
+    return (reported.repartition("conversation_id") if by_conversation else reported).distinct()
 
 
 def queue_dictionary(skills: DataFrame) -> DataFrame:

@@ -30,3 +30,10 @@ def roll_up_analyses(analyses: DataFrame) -> DataFrame:
     )
     flat = conversations.select("conversation_id", "all_agents", "entry_count", "first.*")
     return flat.withColumnRenamed("agent_id", "first_agent_id")
+
+
+def each_analysis_apart(analyses: DataFrame) -> DataFrame:
+    """Every analysis as a rollup row of its own."""
+    alone = F.array(F.struct("agent_id", *CATEGORIES)).alias("all_agents")
+    counted = F.expr("1L AS entry_count")
+    return analyses.select("conversation_id", alone, counted, F.col("agent_id").alias("first_agent_id"), *CATEGORIES)

@@ -90,7 +90,7 @@ def post_call_rows(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RU
 
 def post_call_rollup(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:
     """Each conversation's post-call categories by agent, and those of its first agent."""
-    return post_call.roll_up_analyses(post_call.select_analyses(Sources(spark, data_dir)["post_call"], rules))
+    return InteractionPlan(Sources(spark, data_dir), rules).analyses()
 
 
 def unified_interactions(spark: SparkSession, data_dir: str, rules: Rules = CLOSING_RULES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.aggregates import first_by
-from contactloom.plans.joins import hot_keys, salted_join, union_padded
+from contactloom.plans.joins import fan_out_join, hot_keys, salted_join, union_padded
 from contactloom.plans.staging import stage, stage_and_count, stage_and_measure
 
 RANK_STEPS_PER_PASS = 6
@@ -68,7 +68,7 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         reach, known = 2**doubling, union_padded(*found)
         farthest = found[-1].filter(F.col("hops") == reach).selectExpr("source", "target AS via")
         longer = (
-            farthest.join(known.withColumnRenamed("source", "via"), "via")
+            fan_out_join(farthest, known.withColumnRenamed("source", "via"), "via")
             .filter("source != target")
             .groupBy("source", "target")
             .agg((F.min("hops") + reach).alias("hops"))

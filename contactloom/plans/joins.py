@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import all_of, fails
+from contactloom.plans.staging import stage_and_count
 from contactloom.session import shuffle_partitions
 
 # The most file bytes that may be broadcast. In memory they take several times as much.
@@ -16,6 +17,8 @@ SKEW_FREE_BYTES = 4 * 1024 * 1024
 # Nor is a key with fewer rows than this ever hot.
 HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.002
+# A key whose rows pair up more often than this is spread over several tasks.
+PAIRS_PER_TASK = 2_000_000
 
 SALT = "join_salt"
 PRESENT = "join_present"
@@ -71,6 +74,28 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequen
     return joined.filter(F.isnotnull(PRESENT) | fails(is_hot)).drop(SALT, PRESENT)
 
 
+def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Adaptive execution looks at the size of a join's input, and so misses a hub whose few rows make
+    very many pairs. A hub's left rows are dealt into shares here, and its right rows sent to each.
+    """
+    partitions = shuffle_partitions(left.sparkSession)
+    sizes = [side.groupBy(key).agg(F.count("*").alias(name)) for name, side in (("lefts", left), ("rights", right))]
+    needed = F.least(F.ceil(F.col("lefts") / PAIRS_PER_TASK * F.col("rights")), F.lit(partitions)).alias("shares")
+    hubs, hub_count = stage_and_count(sizes[0].join(sizes[1], key).select(key, needed).filter("shares > 1"), "hubs")
+    if not hub_count:
+        return left.join(right, key)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(broadcast_if_small(hubs), key, "left").withColumn(SALT, salt)
+        return marked.drop("shares").repartition(partitions, key, SALT)
+
+    shares = F.coalesce("shares", F.lit(1))
+    dealt = salted(left, F.pmod(F.xxhash64(*left.columns), shares))
+    return dealt.join(salted(right, F.explode(F.sequence(F.lit(0), shares - 1))), [key, SALT]).drop(SALT)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join in which null is a key value like any other."""
     others = {key: f"other_{key}" for key in keys}

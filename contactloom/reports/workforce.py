@@ -14,13 +14,17 @@ ORGANISATION = ("gerencia", "subgerente", "jefatura")
 
 def handle_time_by_organisation(enriched_legs: DataFrame) -> DataFrame:
     """Handle time per team (``depth`` 3), deputy manager (2), management unit (1) and overall (0)."""
-    levels = enriched_legs.rollup(*ORGANISATION).agg(
-        (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count("*").alias("legs"),
-        F.count_distinct("conversation_id").alias("conversations"),
-        F.count_distinct("bp_executive_num").alias("agents"),
-        F.sum("aht").alias("total_aht"),
-    )
+
+    def per_level(member: str, name: str, *sums: str) -> DataFrame:
+        # Legs are summed per team and member first, so the rollup copies those sums and not the legs.
+        members = enriched_legs.groupBy(*ORGANISATION, member)
+        cells = members.agg(F.count("*").alias("legs"), F.sum("aht").alias("total_aht"))
+        depth = (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth")
+        totals = [F.sum(column).alias(column) for column in sums]
+        return cells.rollup(*ORGANISATION).agg(depth, F.count_distinct(member).alias(name), *totals)
+
+    staffed = per_level("bp_executive_num", "agents", "legs", "total_aht")
+    levels = join_null_safe(staffed, per_level("conversation_id", "conversations"), ["depth", *ORGANISATION])
     mean = (F.col("total_aht") / F.col("legs")).alias("mean_aht")
     return levels.select("depth", *ORGANISATION, "legs", "conversations", "agents", "total_aht", mean)
 

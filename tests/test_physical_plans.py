@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from contactloom.operators import queries
+from contactloom.functions.times import in_named_months
+from contactloom.operators import interactions, queries
 from contactloom.operators.interactions import InteractionPlan, Variant, build_interactions, split_skill_lookup
 from contactloom.plans import joins
 from contactloom.registry import expected_sql
@@ -12,7 +14,7 @@ from contactloom.reports import queries as reports
 from contactloom.rules import CLOSING_RULES
 from contactloom.session import session_settings
 from contactloom.sources.tables import Sources
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, values
 
 
 @pytest.fixture
@@ -63,6 +65,32 @@ def test_a_build_with_large_lookups_and_hot_ids_gives_the_same_rows(
     assert_matches_sql(split_skill_lookup(built), expected_sql()["interactions_v1"], messy_dir)
 
 
+def test_the_legs_are_shuffled_once_and_hot_ids_sampled_once(spark, tiny_dir, no_automatic_broadcasts, monkeypatch):
+    plan = final_plan(queries.conversation_rollup(spark, tiny_dir))
+    assert len(re.findall(r"- Exchange ", plan)) == len(["legs", "markets"])
+
+    sampled = []
+    for module in (joins, interactions):
+        monkeypatch.setattr(module, "hot_keys", lambda rows, key: sampled.append(key) or [])
+    build_interactions(Sources(spark, tiny_dir), CLOSING_RULES)
+    assert len(sampled) == 1
+
+
+def test_named_months_reach_the_scan(spark, tiny_dir):
+    facts = Sources(spark, tiny_dir)["volume_facts"]
+    wanted = in_named_months(facts.call_date, ["2025-12-01", "undated"])
+    pushed = final_plan(facts.filter(wanted)).split("PushedFilters")[1]
+    assert "GreaterThanOrEqual(call_date,2025-12-01),LessThan(call_date,2026-01-01)),IsNull(call_date)" in pushed
+
+
+def test_the_pairs_of_a_hub_are_spread_over_tasks(spark, no_automatic_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_TASK", 1000)
+    left, right = (spark.range(110).selectExpr(f"id AS {end}", "greatest(id, 99) AS via") for end in "ab")
+    pairs = joins.fan_out_join(left, right, "via")
+    assert_same_rows(pairs, left.join(right, "via"))
+    assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 5000
+
+
 @pytest.mark.parametrize("query", [reports.top_agents_per_queue, reports.quality_review_sample])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_dir, query):
     plan = final_plan(query(spark, tiny_dir))

@@ -225,3 +225,17 @@ def test_legs_with_placeholder_ids_stand_alone(spark, make_dir, variant):
         ("0", ["B"], "HUMAN", None),
         ("c1", ["A", "B"], "HUMAN", None),
     ]
+
+
+def test_the_rollups_lose_nothing_to_placeholder_ids(spark, make_dir):
+    pairs = [(id, name) for id in (None, "0", "c1") for name in "AB"]
+    data_dir = make_dir(
+        segments=[{"conversation_id": id, "queue_name": name} for id, name in pairs],
+        post_call=[{"conversation_id": id, "first_category": name} for id, name in pairs],
+    )
+    rules = replace(CLOSING_RULES, placeholder_ids=(None, "0"))
+    expected = [*((id, [name]) for id, name in pairs[:4]), ("c1", ["A", "B"])]
+    for rollup in (queries.conversation_rollup, queries.conversation_rollup_v2):
+        assert values(rollup(spark, data_dir, rules), "conversation_id", "skill_name") == expected
+    analyses = queries.post_call_rollup(spark, data_dir, rules)
+    assert values(analyses, "conversation_id", "all_agents.first_category") == expected
