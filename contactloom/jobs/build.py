@@ -1,60 +1,128 @@
 """Storing the interaction table: a full rebuild, or a refresh that gives the same rows for less work."""
 
 import logging
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.functions.aggregates import sorted_set
+from contactloom.functions.conditions import first_match
+from contactloom.functions.times import month_name, month_start
+from contactloom.jobs.ledger import LOOKUP_KEYS, Ledger
 from contactloom.operators.interactions import ID, Variant, build_interactions
-from contactloom.plans.joins import broadcast_if_small, join_null_safe, union_padded
-from contactloom.plans.staging import stage_and_count
+from contactloom.plans.joins import broadcast_if_small, join_null_safe
+from contactloom.plans.staging import stage, stage_and_count
 from contactloom.rules import Rules
-from contactloom.sources.schemas import FEED_IDS, FEED_TIMES
+from contactloom.sources.schemas import FEED_IDS
 from contactloom.sources.stored import Store, StoredTable
 from contactloom.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-LOOKUPS = ("skills", "queue_country")
-UNDATED = "undated"
+LOOKUPS = tuple(LOOKUP_KEYS)
+DATED_BY = "call_date"
 
 
 def interaction_table(store: Store, variant: Variant = Variant.V1) -> StoredTable:
+    """The table, with a part for each month of ``call_date``."""
     return store.tables[f"interactions_{variant}"]
 
 
+def restatements(store: Store, variant: Variant = Variant.V1) -> StoredTable:
+    """Every list that ``restate`` has made, by the ``restated_version`` of the table that it corrected."""
+    return store.tables[f"interactions_{variant}_restatements"]
+
+
 def rebuild(tables: Tables, store: Store, rules: Rules, variant: Variant = Variant.V1) -> StoredTable:
-    """Replace the version's stored table with the full history."""
-    target = interaction_table(store, variant)
-    target.replace(build_interactions(tables, rules, variant))
+    """Replace the version's stored table with the full history, and record which source rows it holds."""
+    target, rows = interaction_table(store, variant), build_interactions(tables, rules, variant)
+    ledger = _ledger(tables, store, rules, variant)
+    with ThreadPoolExecutor(1) as pool:
+        recording = pool.submit(inheritable_thread_target(store.spark)(ledger.record_all))
+        draft = target.draft_by_month(rows, DATED_BY)
+    target.publish(draft, {"rules": _basis(rules), "ledger": recording.result()})
     return target
 
 
 def refresh(tables: Tables, store: Store, rules: Rules, variant: Variant = Variant.V1) -> StoredTable:
-    """Bring the stored table up to date with feeds that have grown.
-
-    The table records each feed's rows per day as of its last merge. A day whose count has risen holds
-    new rows, however late they came. An id's interactions depend only on the source rows with that id,
-    so the ids of those days are rebuilt and upserted, and no other row is written.
+    """Bring the stored table up to date with new, late, corrected and withdrawn rows, and edited lookups.
 
-    The first refresh builds everything, as does one that finds other rules or lookups, or rows removed.
+    An id's interactions depend only on its own source rows and on the lookups of their queues. The ids
+    that a change touches are rebuilt and upserted, and no other row is written. A table that is
+    missing, or was built under other rules, is rebuilt.
     """
     target = interaction_table(store, variant)
-    merged, progress = target.version().notes, _progress(tables, rules, variant)
-    if not _can_extend(merged, progress):
+    if target.version().notes.get("rules") != _basis(rules):
         log.info("Building all of %s", target.path)
-        target.replace(build_interactions(tables, rules, variant), notes=progress)
-        return target
+        return rebuild(tables, store, rules, variant)
+    _merge_changes(tables, store, rules, variant)
+    return target
+
+
+def restate(tables: Tables, store: Store, rules: Rules, variant: Variant = Variant.V1) -> DataFrame:
+    """Refresh the table, and list the ids whose rows this changes, with the months whose reports are affected.
 
-    arrivals = [_ids_of_days(tables, feed, _changed_days(feed, merged, progress)) for feed in FEED_TIMES]
-    touched, touched_count = stage_and_count(union_padded(*arrivals).distinct(), "touched-ids")
+    The list is stored before the table changes, so a stopped run cannot lose it.
+    """
+    target, lists = interaction_table(store, variant), restatements(store, variant)
+    version = target.version()
+    if version.notes.get("rules") != _basis(rules):
+        raise ValueError(f"{target.path} holds no build under these rules, so there is nothing to restate.")
+
+    def store_list(before: DataFrame, after: DataFrame) -> None:
+        listed = changed_ids(before, after).withColumn("restated_version", F.lit(version.number))
+        lists.replace_parts(listed, part=str(version.number))
+
+    if not _merge_changes(tables, store, rules, variant, store_list):
+        nothing = target.read_parts([])
+        store_list(nothing, nothing)
+    return lists.read_parts([str(version.number)]).drop("restated_version")
+
+
+def changed_ids(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids whose rows differ in any value or number of repeats, with their row counts and ``months``."""
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    repeats = (F.count_if(~F.col("is_after")).alias("old"), F.count_if("is_after").alias("new"))
+    rows = both.groupBy(before.columns).agg(*repeats)
+    ids = rows.groupBy(ID).agg(
+        first_match([(F.sum("old") == 0, "added"), (F.sum("new") == 0, "removed")], "changed").alias("change_kind"),
+        F.sum("old").alias("rows_before"),
+        F.sum("new").alias("rows_after"),
+        sorted_set(month_start(DATED_BY)).alias("months"),
+        F.expr("bool_or(old != new) AS differs"),
+    )
+    return ids.filter("differs").drop("differs")
+
+
+def _merge_changes(
+    tables: Tables,
+    store: Store,
+    rules: Rules,
+    variant: Variant,
+    review: Callable[[DataFrame, DataFrame], None] | None = None,
+) -> bool:
+    """Upsert the touched ids, if there are any. ``review`` first gets their stored and their new rows."""
+    target, ledger = interaction_table(store, variant), _ledger(tables, store, rules, variant)
+    found = ledger.differences()
+    if found is None:
+        return False
+    differences, touched = found
+    touched, touched_count = stage_and_count(touched, "touched-ids")
     log.info("Rebuilding %d ids of %s", touched_count, target.path)
-    if touched_count:
-        fresh = build_interactions(_restricted(tables, touched), rules, variant)
-        target.upsert(fresh, [ID], retire=touched, notes=progress)
-    return target
+
+    stale = join_null_safe(target.read(), broadcast_if_small(touched), [ID], "left_semi")
+    fresh = build_interactions(_restricted(tables, touched), rules, variant)
+    if review:
+        fresh = stage(fresh, "rebuilt-rows")
+        review(stale, fresh)
+    [months] = stale.agg(sorted_set(month_name(DATED_BY))).first()
+    target.upsert(fresh, [ID], retire=touched, notes={"ledger": ledger.record(differences)}, months=months)
+    return True
 
 
 def _restricted(tables: Tables, ids: DataFrame) -> Tables:
@@ -66,43 +134,11 @@ def _restricted(tables: Tables, ids: DataFrame) -> Tables:
     return feeds | {name: tables[name] for name in LOOKUPS}
 
 
-def _progress(tables: Tables, rules: Rules, variant: Variant) -> dict:
-    """How far the sources reach: the rows per feed and day, and a fingerprint of everything else."""
-    days = [
-        tables[feed].groupBy(F.lit(feed).alias("table"), F.to_date(time).alias("day")).agg(F.count("*").alias("value"))
-        for feed, time in FEED_TIMES.items()
-    ]
-    checksum = F.sum(F.hash(F.to_json(F.struct("*")))).alias("value")
-    lookups = [tables[name].agg(F.lit(name).alias("table"), checksum) for name in LOOKUPS]
-
-    rows_per_day: dict[str, dict[str, int]] = {feed: {} for feed in FEED_TIMES}
-    basis = {"variant": str(variant), "rules": repr(replace(rules, run_date=date.min))}
-    for table, day, value in union_padded(*days, *lookups).collect():
-        if table in LOOKUPS:
-            basis[table] = value
-        else:
-            rows_per_day[table][day.isoformat() if day else UNDATED] = value
-    return {"run_date": rules.run_date.isoformat(), "basis": basis, "rows_per_day": rows_per_day}
-
-
-def _can_extend(merged: dict, progress: dict) -> bool:
-    return merged.get("basis") == progress["basis"] and all(
-        progress["rows_per_day"][feed].get(day, 0) >= rows
-        for feed, days in merged["rows_per_day"].items()
-        for day, rows in days.items()
-    )
-
-
-def _changed_days(feed: str, merged: dict, progress: dict) -> list[str]:
-    """The days with new rows, and those that the run date has moved into or out of the window."""
-    earlier, later = sorted((merged["run_date"], progress["run_date"]))
-    before, now = merged["rows_per_day"][feed], progress["rows_per_day"][feed]
-    return [day for day, rows in now.items() if rows != before.get(day) or earlier <= day < later]
+def _ledger(tables: Tables, store: Store, rules: Rules, variant: Variant) -> Ledger:
+    parts = interaction_table(store, variant).version().notes.get("ledger", [])
+    return Ledger(store.progress[f"interactions_{variant}"], parts, tables, rules)
 
 
-def _ids_of_days(tables: Tables, feed: str, days: list[str]) -> DataFrame:
-    time, dates = F.col(FEED_TIMES[feed]), [date.fromisoformat(day) for day in days if day != UNDATED]
-    wanted = (time >= F.lit(min(dates, default=date.max))) & F.to_date(time).isin(dates)
-    if UNDATED in days:
-        wanted |= time.isNull()
-    return tables[feed].filter(wanted).select(F.col(FEED_IDS[feed]).alias(ID))
+def _basis(rules: Rules) -> str:
+    """The rules apart from the run date, which the ledger follows."""
+    return repr(replace(rules, run_date=date.min))

@@ -11,11 +11,12 @@ from contactloom.operators.interactions import Variant, build_interactions
 from contactloom.rules import CLOSING_RULES
 from contactloom.sources import files
 from contactloom.sources.schemas import FEED_TIMES
+from contactloom.sources.stored import StoredTable
 from contactloom.sources.tables import Sources
 from tests.support import assert_same_rows, records, values
 
 
-def stop_before_publishing(*_):
+def stop_before_publishing(*_, **__):
     raise InterruptedError
 
 
@@ -55,6 +56,45 @@ def test_a_refresh_writes_only_touched_ids_and_survives_a_stop(spark, make_dir,
     assert values(refresh(segments=legs[1:], queue_country=[{}]).read(), "conversation_id") == ["c1"]
 
 
+def test_a_refresh_after_a_rebuild_replaces_exactly_the_changed_ids(spark, make_dir, store):
+    given = {
+        "segments": [{}, {"conversation_id": "neighbour", "queue_name": "Q2"}],
+        "claims": [{"solved_dt": None}, {"ticket_id": "t2"}],
+    }
+    table = build.rebuild(Sources(spark, make_dir(**given)), store, CLOSING_RULES)
+    built = table.version()
+    assert build.refresh(Sources(spark, make_dir(**given)), store, CLOSING_RULES).version() == built
+
+    with_late_leg, corrected = [*given["segments"], {"talk_time_second": 5}], [{}, {"ticket_id": "t2"}]
+    sources = Sources(spark, make_dir(segments=with_late_leg, claims=corrected))
+    [upsert] = build.refresh(sources, store, CLOSING_RULES).version().upserts
+    assert set(values(spark.read.parquet(f"{table.path}/{upsert}"), "conversation_id")) == {"c1", "t1"}
+    assert_same_rows(table.read(), build_interactions(sources, CLOSING_RULES))
+
+
+def test_a_restatement_lists_its_changes_even_across_a_stop(spark, make_dir, store, monkeypatch):
+    march, april = date(2025, 3, 1), date(2025, 4, 1)
+    same, looked_up = {"conversation_id": "same"}, {"conversation_id": "looked up", "queue_name": " Q2"}
+    before = make_dir(segments=[{}, same, looked_up, {"conversation_id": None}])
+    legs = [{"conversation_date": april}, same, same, looked_up]
+    after = Sources(spark, make_dir(segments=legs, claims=[{}], skills=[{"nombre_de_cola": "Q2 "}]))
+    table = build.rebuild(Sources(spark, before), store, CLOSING_RULES)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "upsert", stop_before_publishing)
+        build.restate(after, store, CLOSING_RULES)
+
+    assert values(build.restate(after, store, CLOSING_RULES)) == [
+        (None, "removed", 1, 0, [march]),
+        ("c1", "changed", 1, 1, [march, april]),
+        ("looked up", "changed", 1, 1, [march]),
+        ("t1", "added", 0, 1, [march]),
+    ]
+    assert_same_rows(table.read(), build_interactions(after, CLOSING_RULES))
+    assert values(table.read_months([str(march)]), "conversation_id") == ["looked up", "same", "t1"]
+    assert values(build.restate(after, store, CLOSING_RULES)) == []
+    assert build.restatements(store).row_count() == 4
+
+
 @pytest.mark.parametrize("order", [("a", "b"), ("b", "a", "a")])
 def test_post_call_loads_merge_alike_in_any_order(spark, make_dir, store, order):
     first, second = datetime(2025, 1, 1), datetime(2025, 2, 1)
