@@ -33,7 +33,7 @@ def learn_handle_times(segments: DataFrame, cutoff: date, store: Store) -> Learn
     """Train on the legs before ``cutoff``, and predict each combination of inputs among the later ones.
 
     The regression is on the logarithm of the time. Effects then multiply, and the prediction is a
-    typical time that a leg left open for days hardly moves.
+    typical time that a leg left open for days hardly moves. A negative time counts as zero.
     """
     is_later = (F.col("conversation_date") >= F.lit(cutoff)).alias("is_later")
     legs, training = stage_and_measure(
@@ -41,8 +41,9 @@ def learn_handle_times(segments: DataFrame, cutoff: date, store: Store) -> Learn
         "leg-times",
         median=F.percentile_approx(F.when(~F.col("is_later"), F.col("handle")), 0.5),
     )
-    cells = legs.filter(~F.col("is_later") & (F.col("handle") > 0)).groupBy(INPUTS)
-    examples = cells.agg(_terms().alias("terms"), F.avg(F.log1p("handle")).alias("label"), F.count("*").alias("weight"))
+    label = F.avg(F.log1p(F.greatest("handle", F.lit(0)))).alias("label")
+    cells = legs.filter(~F.col("is_later")).groupBy(INPUTS)
+    examples = cells.agg(_terms().alias("terms"), label, F.count("*").alias("weight"))
     # A nearly weightless blank example lets the model exist even without any earlier leg.
     blank = literal_rows(segments.sparkSession, [{"terms": [], "label": 0.0, "weight": 1e-6}], EXAMPLE_SCHEMA)
     stored = StoredModel(store, MODEL)

@@ -56,13 +56,18 @@ class StoredModel:
     def train(self, examples: DataFrame, *stages: Estimator) -> PipelineModel:
         """Fit the stages on the hashed terms, save the model, and return it as read back."""
         hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-        self._trained = f"trained/{uuid.uuid4().hex}"
-        folder = f"{self.quality.path}/{self._trained}"
+        folder = self._new_folder()
         with temporary_staging(examples.sparkSession):
             ordered = stage(examples.sortWithinPartitions(examples.columns), "examples")
             Pipeline(stages=[hashing, *stages]).fit(ordered).save(folder)
         return PipelineModel.load(folder)
 
+    def save_weights(self, weights: DataFrame) -> DataFrame:
+        """Save a model that is a table, and return it as read back."""
+        folder = self._new_folder()
+        weights.write.parquet(folder)
+        return weights.sparkSession.read.parquet(folder)
+
     def train_yes_or_no(self, rows: DataFrame, terms: Column) -> PipelineModel:
         """A logistic regression on rows that hold a ``label`` of 0 or 1 and the columns that ``terms`` reads.
 
@@ -83,7 +88,17 @@ class StoredModel:
         return quality
 
     def load(self) -> PipelineModel:
+        return PipelineModel.load(self._published_folder())
+
+    def load_weights(self) -> DataFrame:
+        return self.quality.spark.read.parquet(self._published_folder())
+
+    def _new_folder(self) -> str:
+        self._trained = f"trained/{uuid.uuid4().hex}"
+        return f"{self.quality.path}/{self._trained}"
+
+    def _published_folder(self) -> str:
         trained = self.quality.version().notes.get("model")
         if trained is None:
             raise FileNotFoundError(f"No model '{self.name}' has been published.")
-        return PipelineModel.load(f"{self.quality.path}/{trained}")
+        return f"{self.quality.path}/{trained}"

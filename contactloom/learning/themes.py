@@ -28,13 +28,14 @@ def subject_themes(claims: DataFrame, themes: int = 60) -> DataFrame:
     Each theme has its leading words, its commonest subject, and the typification that most of its
     labelled records carry. It is a ``candidate`` for a new category if most of its records share a
     word, but no typification holds half of them. A theme without words is a remainder of unrelated
-    subjects. Subjects with the same words are clustered as one weighted point.
+    subjects, and those without any usable word form one such theme, so every record is counted.
+    Subjects with the same words are clustered as one weighted point.
     """
     has_terms = F.size("terms") > 0
     subjects, found = stage_and_measure(_count_subjects(claims), "subjects", usable=F.count_if(has_terms))
-    subjects = subjects.filter(has_terms)
+    subjects, wordless = subjects.filter(has_terms), subjects.filter(~has_terms).withColumn("theme", F.lit(-1))
     if not found["usable"]:
-        return _describe_themes(subjects.withColumn("theme", F.lit(0)))
+        return _describe_themes(wordless)
 
     hashing = HashingTF(inputCol="terms", outputCol="counts", numFeatures=HASHED_FEATURES)
     # With one blank subject added, no word occurs everywhere, so no subject's vector is zero.
@@ -42,7 +43,7 @@ def subject_themes(claims: DataFrame, themes: int = 60) -> DataFrame:
     weighting = IDF(inputCol="counts", outputCol="features").fit(hashing.transform(corpus))
     points = weighting.transform(hashing.transform(subjects))
     themed = k_means(points, k=themes, distanceMeasure="cosine", weightCol="records", predictionCol="theme")
-    return _describe_themes(stage(themed.select(*subjects.columns, "theme"), "themed-subjects"))
+    return _describe_themes(stage(themed.select(*subjects.columns, "theme").union(wordless), "themed-subjects"))
 
 
 def _count_subjects(claims: DataFrame) -> DataFrame:
@@ -82,8 +83,9 @@ def _describe_themes(subjects: DataFrame) -> DataFrame:
             (F.max(labelled) / F.sum(labelled)).alias("main_typification_share"),
         )
     )
-    is_coherent = F.array_max("leading.uses") * 2 > records
-    return sizes.join(vocabulary, "theme").select(
+    is_coherent = or_zero(F.array_max("leading.uses")) * 2 > records
+    described = sizes.join(vocabulary, "theme", "left").withColumn("leading", F.coalesce("leading", F.array()))
+    return described.select(
         F.row_number().over(Window.orderBy(F.desc(records), "leading")).alias("theme_no"),
         F.filter("leading", lambda word: word["uses"] >= records * MIN_WORD_SHARE)["word"].alias("words"),
         "example_subject",

@@ -1,39 +1,51 @@
-"""A ticket's topic from its subject line, to fill the labels that are missing."""
+"""A ticket's topic from its subject line, to fill the labels that are missing.
+
+The model is naive Bayes, kept as a table with a row for each word and topic that occur together. It
+therefore takes any number of topics, and a subject is weighed only against those of its own words.
+"""
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.functions.aggregates import weighted_mean
+from contactloom.functions.aggregates import last_by, weighted_mean
 from contactloom.functions.conditions import present
 from contactloom.functions.text import words
 from contactloom.learning.models import DECIMALS, Learned, StoredModel
-from contactloom.plans.joins import salted_join
-from contactloom.plans.staging import stage_and_measure
+from contactloom.plans.joins import broadcast_if_small, salted_join, union_padded
+from contactloom.plans.staging import stage, stage_and_measure
 from contactloom.sources.stored import Store
 
 MODEL = "ticket_typification"
-# Every task gets one weight per hashed word and topic, so this bounds the model's size.
-MAX_TOPICS = 500
+# A word's topics are smoothed with this many imaginary records, spread like all records.
+PRIOR_RECORDS = 5.0
+# Every subject has this term. It offers the commonest topic where no word is known.
+ANY_SUBJECT = ""
+
 
+def _terms() -> Column:
+    return F.sort_array(F.array_distinct(words("subject_desc"))).alias("terms")
 
-def _topics(model: PipelineModel) -> list[str]:
-    return model.stages[1].labels
 
+def predict_topics(model: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add the ``predicted`` topic of each ``subject_desc``, and its probability as ``confidence``.
 
-def predict_topics(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Add the ``predicted`` topic of each ``subject_desc``, and its probability as ``confidence``."""
-    scored = model.transform(rows.withColumn("terms", words("subject_desc")))
-    return scored.select(
-        *rows.columns,
-        F.get(F.lit(_topics(model)), F.col("prediction").cast("int")).alias("predicted"),
-        F.round(F.array_max(vector_to_array(F.col("probability"))), DECIMALS).alias("confidence"),
+    A subject's words are far from independent, so their evidence counts by the root of their number.
+    """
+    subjects = rows.select("*", _terms())
+    uses = subjects.select("terms").distinct().withColumn("term", F.explode(F.array_append("terms", ANY_SUBJECT)))
+    topics = uses.join(broadcast_if_small(model), "term").groupBy("terms", "topic", "prior")
+    evidence = F.sum("evidence") / F.sqrt(F.greatest(F.size("terms"), F.lit(1)))
+    # The bound keeps the odds of an extremely long subject finite.
+    weighed = topics.agg((F.col("prior") * F.exp(F.least(F.round(evidence, 9), F.lit(600.0)))).alias("odds"))
+    # A topic that none of the words has met keeps its prior as its odds.
+    confidence = F.max("odds") / (F.sum("odds") + 1 - F.sum("prior"))
+    best = weighed.groupBy("terms").agg(
+        last_by("topic", "odds").alias("predicted"), F.round(confidence, DECIMALS).alias("confidence")
     )
+    best = broadcast_if_small(stage(best, "subject-topics"))
+    return subjects.join(best, "terms").select(*rows.columns, "predicted", "confidence")
 
 
 def _count_records(claims: DataFrame, cutoff: date) -> DataFrame:
@@ -44,18 +56,20 @@ def _count_records(claims: DataFrame, cutoff: date) -> DataFrame:
     return salted_join(dated, ages, "ticket_id", "inner").groupBy("ticket_id", "subject_desc", topic, "is_new").count()
 
 
-def _train(stored: StoredModel, training: DataFrame) -> PipelineModel:
-    texts = training.groupBy("subject_desc", F.col("topic").alias("known_topic")).agg(F.sum("count").alias("count"))
-    examples = texts.groupBy(words("subject_desc").alias("terms"), "known_topic").agg(F.sum("count").alias("weight"))
-    return stored.train(
-        examples,
-        StringIndexer(inputCol="known_topic", outputCol="label", stringOrderType="alphabetAsc"),
-        LogisticRegression(family="multinomial", weightCol="weight", regParam=1e-3, standardization=False, maxIter=25),
-    )
+def _weights(training: DataFrame, total: int) -> DataFrame:
+    """For each ``term`` and ``topic``: the topic's ``prior``, and the log factor that the term adds to it."""
+    texts = training.groupBy("subject_desc", "topic").agg(F.sum("count").alias("count"))
+    priors = stage(training.groupBy("topic").agg((F.sum("count") / total).alias("prior")), "topic-priors")
+    uses = texts.select(_terms(), "topic", "count").withColumn("term", F.explode("terms"))
+    pairs = uses.groupBy("term", "topic").agg(F.sum("count").alias("count")).join(broadcast_if_small(priors), "topic")
+    evidence = F.log1p(F.col("count") / (PRIOR_RECORDS * F.col("prior"))).alias("evidence")
+    commonest = priors.orderBy(F.desc("prior"), "topic").limit(1)
+    fallback = commonest.withColumns({"term": F.lit(ANY_SUBJECT), "evidence": F.lit(0.0)})
+    return union_padded(pairs.select("term", "topic", "prior", evidence), fallback)
 
 
-def _measure(model: PipelineModel, training: DataFrame, held_out: DataFrame) -> dict[str, float | None]:
-    commonest = training.groupBy("topic").agg(F.sum("count").alias("rows")).agg(F.max_by("topic", "rows"))
+def _measure(model: DataFrame, held_out: DataFrame) -> dict[str, float | None]:
+    commonest = model.filter(F.col("term") == ANY_SUBJECT).select("topic")
     scored = predict_topics(model, held_out).withColumn("commonest", commonest.scalar())
     quality = scored.agg(
         F.sum("count").alias("held_out_rows"),
@@ -72,15 +86,13 @@ def learn_topics(claims: DataFrame, cutoff: date, store: Store) -> Learned:
     """
     is_new = F.col("is_new")
     is_example = ~is_new & present("topic")
-    topics = F.approx_count_distinct(F.when(is_example, F.col("topic")))
-    records, found = stage_and_measure(_count_records(claims, cutoff), "subjects", topics=topics)
-    if found["topics"] > MAX_TOPICS:
-        raise ValueError(f"The labels hold about {found['topics']} topics, and the model takes {MAX_TOPICS}.")
+    examples = F.sum(F.when(is_example, F.col("count")))
+    records, found = stage_and_measure(_count_records(claims, cutoff), "subjects", examples=examples)
     subjects = records.filter(is_new).select("ticket_id", "subject_desc").distinct()
-    if not found["topics"]:
+    if not found["examples"]:
         return Learned(subjects.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence"), {})
 
-    stored, training = StoredModel(store, MODEL), records.filter(is_example)
-    model = _train(stored, training)
-    quality = _measure(model, training, records.filter(is_new & present("topic")))
+    stored = StoredModel(store, MODEL)
+    model = stored.save_weights(_weights(records.filter(is_example), found["examples"]))
+    quality = _measure(model, records.filter(is_new & present("topic")))
     return Learned(predict_topics(model, subjects), stored.publish(quality))

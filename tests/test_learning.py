@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -43,7 +44,7 @@ def test_topics_beat_the_commonest_label(spark, small_dir, store):
     assert learned.quality["accuracy"] == pytest.approx(accuracy)
 
     subject = frame(spark, [("mi maleta no llegó",)], "subject_desc string")
-    model = StoredModel(store, typification.MODEL).load()
+    model = StoredModel(store, typification.MODEL).load_weights()
     assert values(typification.predict_topics(model, subject), "predicted") == ["Equipaje"]
 
 
@@ -55,6 +56,15 @@ def test_topics_come_only_from_old_tickets(spark, make_dir, old_label):
     assert predictions == [(old_label, old_label and 1.0)] * 2
 
 
+def test_any_number_of_topics_can_be_learnt(spark, make_dir):
+    # Each made-up subject is one word, and its own topic.
+    topics = ["".join(letters) for letters in product("abcdefghij", repeat=3)][:600]
+    old = [{"ticket_id": topic, "subject_desc": topic, "claim_ai_typification": topic} for topic in topics]
+    new = [{"ticket_id": f"new {topic}", "subject_desc": topic, "created_dt": LATER} for topic in topics]
+    predictions = queries.learn_ticket_typification(spark, make_dir(claims=old + new))
+    assert values(predictions, "subject_desc", "predicted") == list(zip(topics, topics))
+
+
 def test_markets_are_mostly_right(spark, small_dir, store):
     predictions = records(queries.learn_missing_market(spark, small_dir, store=store))
     expected = fetch(
@@ -95,6 +105,15 @@ def test_handle_times_beat_the_median(spark, small_dir, store):
     assert learned.quality["mean_absolute_error"] == pytest.approx(error)
 
 
+def test_a_queue_whose_legs_take_no_time_is_expected_to_take_none(spark, make_dir):
+    times = [("INSTANT", 0), ("INSTANT", -5), ("SLOW", 600)]
+    legs = [{"conversation_id": str(n), "queue_name": q, "talk_time_second": t} for n in range(25) for q, t in times]
+    later = [{"queue_name": queue, "conversation_date": LATER.date()} for queue in ("INSTANT", "SLOW")]
+    predictions = queries.learn_handle_time(spark, make_dir(segments=legs + later))
+    expected = values(predictions, "queue_name", "expected_seconds")
+    assert expected == [("INSTANT", pytest.approx(0, abs=1)), ("SLOW", pytest.approx(600, rel=0.05))]
+
+
 def test_held_out_answers_teach_nothing_and_null_inputs_are_scored(spark, make_dir):
     leg = {"conversation_date": LATER.date(), "queue_name": None, "factory_name": None, "talk_time_second": 900}
     session = {START: LATER, "is_has_queue": 1, "market_code": "BR", "intent_type": None, "channel_type": None}
@@ -119,6 +138,15 @@ def test_the_forecast_learns_the_weekly_pattern(spark, make_dir):
     assert error <= 0.5 * sum(abs(flat[row["canal"]] - row["actual_volume"]) for row in rows)
 
 
+def test_the_forecast_beats_the_recent_mean_on_the_given_tables(spark, large_dir):
+    recent = f"call_date >= DATE '{FORECAST_START}' - 28 AND call_date < '{FORECAST_START}'"
+    means = f"SELECT canal, sum(ifnull(factor, 1)) / 28 FROM volume_facts WHERE {recent} GROUP BY 1"
+    flat = dict(fetch(large_dir, means))
+    rows = records(queries.forecast_channel_volume(spark, large_dir))
+    error = sum(abs(row["forecast_volume"] - row["actual_volume"]) for row in rows)
+    assert error <= 0.9 * sum(abs(flat.get(row["canal"], 0) - row["actual_volume"]) for row in rows)
+
+
 def test_the_forecast_ignores_the_days_that_it_forecasts(spark, messy_dir):
     facts = Sources(spark, messy_dir)["volume_facts"]
     informed = forecast.forecast_volume(facts, FORECAST_START)
@@ -158,6 +186,8 @@ def test_themes_recover_the_labels_that_they_never_saw(spark, small_dir):
     assert sorted(theme["theme_no"] for theme in themes) == list(range(1, len(themes) + 1))
     assert sum(theme["share"] for theme in themes) == pytest.approx(1)
     assert sum(theme["share"] * (theme["main_typification_share"] or 0) for theme in themes) >= 0.6
+    every_record = fetch(small_dir, "SELECT DISTINCT ticket_id, subject_desc, claim_ai_typification FROM claims")
+    assert sum(theme["records"] for theme in themes) == len(every_record)
 
 
 def test_a_theme_that_no_label_covers_is_a_candidate(spark, make_dir):
@@ -172,4 +202,5 @@ def test_a_theme_that_no_label_covers_is_a_candidate(spark, make_dir):
     assert values(themes, "theme_no", "words", "candidate") == [
         (1, ["llego", "maleta"], False),
         (2, ["bordo", "lento", "wifi"], True),
+        (3, [], False),
     ]
