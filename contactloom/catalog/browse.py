@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import present
 from contactloom.functions.table_ids import joined_table_id
 from contactloom.functions.text import abbreviate, format_tags, json_text
 from contactloom.functions.types import storage_type
+from contactloom.plans.joins import salted_join
 from contactloom.plans.ordering import number_rows
 
 RESULT_PREFIX = "result_"
@@ -17,11 +18,41 @@ PROMPT_HEADING = "Tabla: `%s` (Referencia corta: %s)\nDescripción: %s"
 PROMPT_SCHEMA = "Esquema: %s"
 
 
+def _tag_counts(entries: DataFrame) -> DataFrame:
+    tags = entries.select(F.explode(F.array_distinct("tags")).alias("tag")).filter(present("tag"))
+    return tags.groupBy("tag").agg(F.count("*").alias("entries"))
+
+
+def _has_any(tags: Sequence[str]) -> Column:
+    return F.arrays_overlap("tags", F.lit(list(tags))).eqNullSafe(True) if tags else F.lit(True)
+
+
+def _as_listed() -> list[Column]:
+    short = abbreviate("description", LISTED_DESCRIPTION_LENGTH)
+    return [short.alias("short_description"), format_tags("tags").alias("tags_text")]
+
+
+def prompt_heading() -> Column:
+    """A registered table's names and description, as a query-drafting assistant is told them."""
+    return F.format_string(PROMPT_HEADING, joined_table_id(), "short_name", F.coalesce("description", F.lit("None")))
+
+
 def tags_in_use(entries: DataFrame) -> DataFrame:
     """The distinct tags, numbered in order by ``tag_no``, with the number of ``entries`` that carry each."""
-    tags = entries.select(F.explode(F.array_distinct("tags")).alias("tag")).filter(present("tag"))
-    counted = tags.groupBy("tag").agg(F.count("*").alias("entries"))
-    return number_rows(counted, ["tag"], "tag_no").select("tag", "tag_no", "entries")
+    return number_rows(_tag_counts(entries), ["tag"], "tag_no").select("tag", "tag_no", "entries")
+
+
+def overview(entries: DataFrame, name_column: str, selection: Sequence[str], *more: Column) -> DataFrame:
+    """Each entry as a list shows it, whether it is ``selected``, and how many entries share its first tag."""
+    tagged = entries.withColumn("tag", F.get(F.array_compact("tags"), 0))
+    return salted_join(tagged, _tag_counts(entries), "tag", "left").select(
+        "id",
+        F.col(name_column).alias("name"),
+        *_as_listed(),
+        _has_any(selection).alias("selected"),
+        F.col("entries").alias("first_tag_entries"),
+        *more,
+    )
 
 
 def search_by_tags(entries: DataFrame, selections: Sequence[Sequence[str]]) -> DataFrame:
@@ -29,22 +60,14 @@ def search_by_tags(entries: DataFrame, selections: Sequence[Sequence[str]]) -> D
 
     An empty selection is no filter, and keeps every entry.
     """
-    hits = [
-        F.when(F.arrays_overlap("tags", F.lit(list(tags))) if tags else F.lit(True), number)
-        for number, tags in enumerate(selections, start=1)
-    ]
+    hits = [F.when(_has_any(tags), number) for number, tags in enumerate(selections, start=1)]
     return entries.select(F.explode(F.array(*hits)).alias("selection"), "*").filter(present("selection"))
 
 
 def query_listing(saved_queries: DataFrame) -> DataFrame:
     """The saved queries as a list shows them, with the table that each one's result goes to."""
-    return saved_queries.select(
-        "id",
-        "name",
-        abbreviate("description", LISTED_DESCRIPTION_LENGTH).alias("short_description"),
-        format_tags("tags").alias("tags_text"),
-        F.concat(F.lit(RESULT_PREFIX), "name").alias("result_table"),
-    )
+    result_table = F.concat(F.lit(RESULT_PREFIX), "name").alias("result_table")
+    return saved_queries.select("id", "name", *_as_listed(), result_table)
 
 
 def column_dictionary(table_metadata: DataFrame) -> DataFrame:
@@ -63,9 +86,8 @@ def column_dictionary(table_metadata: DataFrame) -> DataFrame:
 
 def prompt_blocks(table_metadata: DataFrame) -> DataFrame:
     """Each entry as the text that tells a query-drafting assistant about the table."""
-    description = F.coalesce("description", F.lit("None"))
     return table_metadata.select(
         "id",
-        F.format_string(PROMPT_HEADING, joined_table_id(), "short_name", description).alias("heading"),
+        prompt_heading().alias("heading"),
         F.format_string(PROMPT_SCHEMA, F.coalesce(json_text("schema_json"), F.lit("null"))).alias("schema_line"),
     )

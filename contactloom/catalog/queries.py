@@ -1,12 +1,15 @@
-"""The catalog's views and jobs as named queries over a data folder."""
+"""The catalog's views and jobs as named queries over a data folder.
 
-from collections.abc import Sequence
+Given a ``store``, the views show its catalogs as they now stand, and otherwise those of the data folder.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.catalog import analysis, browse
-from contactloom.catalog.changes import QUERIES, TABLES, decide_as_batch
+from contactloom.catalog.changes import QUERIES, TABLES, CatalogKind, decide_as_batch
 from contactloom.catalog.describe import suggest_descriptions
 from contactloom.catalog.replay import decide_in_order
 from contactloom.catalog.search import relevant_tables
@@ -23,67 +26,90 @@ STANDARD_SEARCHES: Selections = (("voz", "operación"), ("BOT",), ())
 EXAMPLE_REQUEST = "Volumen diario de llamadas y casos por mercado"
 
 
-def tag_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _entries(spark: SparkSession, data_dir: str, store: Store | None, kind: CatalogKind) -> DataFrame:
+    given = Sources(spark, data_dir)[kind.table]
+    return StoredCatalog(store, kind, given).entries() if store else given
+
+
+def _side_by_side(views: Mapping[CatalogKind, DataFrame]) -> DataFrame:
+    return union_padded(*(rows.select(F.lit(kind.table).alias("catalog_name"), "*") for kind, rows in views.items()))
+
+
+def tag_facets(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The tags in use in each catalog, as the options of a tag filter."""
-    sources = Sources(spark, data_dir)
-    facets = [
-        browse.tags_in_use(sources[kind.table]).select(F.lit(kind.table).alias("catalog_name"), "*")
-        for kind in (TABLES, QUERIES)
-    ]
-    return union_padded(*facets)
+    kinds = (TABLES, QUERIES)
+    return _side_by_side({kind: browse.tags_in_use(_entries(spark, data_dir, store, kind)) for kind in kinds})
 
 
-def find_tables_by_tags(spark: SparkSession, data_dir: str, selections: Selections = STANDARD_SEARCHES) -> DataFrame:
+def find_tables_by_tags(
+    spark: SparkSession, data_dir: str, selections: Selections = STANDARD_SEARCHES, store: Store | None = None
+) -> DataFrame:
     """The registered tables that carry any tag of each selection."""
-    found = browse.search_by_tags(Sources(spark, data_dir)["table_metadata"], selections)
+    found = browse.search_by_tags(_entries(spark, data_dir, store, TABLES), selections)
     return found.select("selection", "id", "short_name", joined_table_id().alias("full_remote_id"), "tags")
 
 
-def find_queries_by_tags(spark: SparkSession, data_dir: str, selections: Selections = STANDARD_SEARCHES) -> DataFrame:
+def find_queries_by_tags(
+    spark: SparkSession, data_dir: str, selections: Selections = STANDARD_SEARCHES, store: Store | None = None
+) -> DataFrame:
     """The saved queries that carry any tag of each selection."""
-    found = browse.search_by_tags(Sources(spark, data_dir)["saved_queries"], selections)
+    found = browse.search_by_tags(_entries(spark, data_dir, store, QUERIES), selections)
     return found.select("selection", "id", "name", "tags")
 
 
-def list_saved_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_saved_queries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The saved queries for display: short description, tag text and result table."""
-    return browse.query_listing(Sources(spark, data_dir)["saved_queries"])
+    return browse.query_listing(_entries(spark, data_dir, store, QUERIES))
 
 
-def catalog_storage_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_storage_types(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """A dictionary of all remote columns, with the storage type that each gets in a copy."""
-    return browse.column_dictionary(Sources(spark, data_dir)["table_metadata"])
+    return browse.column_dictionary(_entries(spark, data_dir, store, TABLES))
 
 
-def catalog_prompt_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_prompt_context(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Each registered table as a text block for a query-drafting assistant."""
-    return browse.prompt_blocks(Sources(spark, data_dir)["table_metadata"])
+    return browse.prompt_blocks(_entries(spark, data_dir, store, TABLES))
 
 
-def find_tables_for_request(spark: SparkSession, data_dir: str, request: str = EXAMPLE_REQUEST) -> DataFrame:
+def find_tables_for_request(
+    spark: SparkSession, data_dir: str, request: str = EXAMPLE_REQUEST, store: Store | None = None
+) -> DataFrame:
     """The twenty registered tables that best fit a request in plain words, with their prompt text."""
-    return relevant_tables(Sources(spark, data_dir)["table_metadata"], request)
+    return relevant_tables(_entries(spark, data_dir, store, TABLES), request)
 
 
-def describe_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_catalog_tables(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """A drafted Spanish description for each registered table that has none."""
-    return suggest_descriptions(Sources(spark, data_dir)["table_metadata"])
+    return suggest_descriptions(_entries(spark, data_dir, store, TABLES))
 
 
-def catalog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_schema_drift(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The columns that changed between successive registrations of the same remote table."""
-    return analysis.schema_drift(Sources(spark, data_dir)["table_metadata"])
+    return analysis.schema_drift(_entries(spark, data_dir, store, TABLES))
 
 
-def catalog_table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_table_usage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """How many saved queries use each remote table, and which tables are unused or unregistered."""
-    sources = Sources(spark, data_dir)
-    return analysis.table_usage(sources["saved_queries"], sources["table_metadata"])
+    return analysis.table_usage(_entries(spark, data_dir, store, QUERIES), _entries(spark, data_dir, store, TABLES))
 
 
-def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_lineage(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Which tables are built from which, through any number of saved queries."""
-    return analysis.lineage(Sources(spark, data_dir)["saved_queries"])
+    return analysis.lineage(_entries(spark, data_dir, store, QUERIES))
+
+
+def browse_changed_catalogs(
+    spark: SparkSession, data_dir: str, selection: Sequence[str] = STANDARD_SEARCHES[0], store: Store | None = None
+) -> DataFrame:
+    """Bring both stored catalogs up to date, and list their entries with tag counts and prompt headings."""
+    store = store or Store.scratch(spark)
+    tables, saved = apply_table_changes(spark, data_dir, store), replay_query_changes(spark, data_dir, store)
+    views = {
+        TABLES: browse.overview(tables, TABLES.name_column, selection, browse.prompt_heading().alias("heading")),
+        QUERIES: browse.overview(saved, QUERIES.name_column, selection),
+    }
+    return _side_by_side(views)
 
 
 def apply_table_changes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -10,20 +10,27 @@ any other entry. Both can be read off with running aggregates once the other is
 The sweeps alternate, starting from "no name is taken", until nothing changes. Each pass settles at
 least the earliest request that was still decided wrongly, so the result is exactly the one-by-one outcome.
 The number of passes follows the longest chain of rejections that cause one another, not the number
-of requests, and only entries that share a name with another take part in them. Both sweeps are cut
-into stretches, so a busy entry or name spreads over many tasks.
+of requests, and only entries that share a name with another take part in them. If a few passes do not
+settle them all, they are split into groups linked by names, and each group leaves the loop once it is
+settled. Both sweeps are cut into stretches, so a busy entry or name spreads over many tasks.
 """
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.catalog.changes import DELETE, INSERT, UPDATE, CatalogKind, form_fault, is_kind, state_fault
 from contactloom.functions.aggregates import or_zero
-from contactloom.plans.joins import salted_join, union_padded
+from contactloom.plans.graphs import connected_components
+from contactloom.plans.joins import broadcast_if_small, salted_join, union_padded
 from contactloom.plans.ordering import Running, even_stretches, extent, with_running
-from contactloom.plans.staging import stage_and_measure
+from contactloom.plans.staging import stage, stage_and_measure
 
 FOREVER = 2**63 - 1
+# Finding the groups costs about as much as this many passes, so it waits until they have been spent.
+PASSES_BEFORE_GROUPING = 4
 _REQUEST = ("change_id", "change_kind", "entry_id", "name")
 
 
@@ -32,16 +39,36 @@ def decide_in_order(entries: DataFrame, requests: DataFrame, kind: CatalogKind)
     timeline, measured = stage_and_measure(_timeline(entries, requests, kind), "replay", ids=extent("change_id"))
     stretch = even_stretches("change_id", *measured["ids"])
     unrivalled = _sweep_entries(timeline.filter(F.isnull("has_rival")), stretch)
+    faults = union_padded(unrivalled, *_settle(timeline.filter("has_rival"), stretch)).select("change_id", "fault")
+    answered = requests.dropDuplicates(["change_id"]).join(faults, "change_id", "left")
+    return answered.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
+
 
-    rivalled, revised = timeline.filter("has_rival"), True
-    while revised:
+def _settle(rivalled: DataFrame, stretch: Column | None) -> Iterator[DataFrame]:
+    """Sweep until nothing is revised, and yield the requests as their groups settle."""
+    groups = None
+    for passes in count(1):
         swept = _sweep_names(_sweep_entries(rivalled, stretch), stretch)
         rivalled, measured = stage_and_measure(swept, "replay", revised=F.count_if("revised"))
-        revised = measured["revised"] > 0
-
-    faults = union_padded(unrivalled, rivalled).select("change_id", "fault")
-    answered = requests.dropDuplicates(["change_id"]).join(faults, "change_id", "left")
-    return answered.select(*requests.columns, F.coalesce(form_fault(kind), "fault").alias("reason"))
+        if not measured["revised"]:
+            yield rivalled
+            return
+        if passes == PASSES_BEFORE_GROUPING:
+            groups = stage(_rival_groups(rivalled), "rival-groups")
+        if groups is not None:
+            moving = groups.join(rivalled.filter("revised").select("entry_id").distinct(), "entry_id").select("group")
+            unsettled = stage(groups.join(moving.distinct(), "group", "left_semi"), "unsettled-entries")
+            yield rivalled.join(broadcast_if_small(unsettled), "entry_id", "left_anti")
+            rivalled = rivalled.join(broadcast_if_small(unsettled), "entry_id", "left_semi")
+            groups = unsettled
+
+
+def _rival_groups(timeline: DataFrame) -> DataFrame:
+    """The ``group`` of each ``entry_id``. Entries of different groups never have or want the same name."""
+    claims = timeline.filter(~is_kind(DELETE))
+    links = claims.selectExpr("concat('entry ', entry_id) AS source", "concat('name ', name) AS target")
+    entries = connected_components(links).filter(F.col("node").startswith("entry "))
+    return entries.selectExpr("try_cast(split_part(node, ' ', 2) AS bigint) AS entry_id", "component AS group")
 
 
 def _timeline(entries: DataFrame, requests: DataFrame, kind: CatalogKind) -> DataFrame:

@@ -1,28 +1,30 @@
 """The stored catalogs, and the jobs that change them.
 
-A table's sample is reached through its catalog entry. Renaming or deleting the entry therefore
-renames or drops the sample in the same step, and no failure can leave the two out of line.
+A table's sample is reached through its catalog entry, so renaming the entry renames the sample in the
+same step. A sample that no entry names any more is dropped once the catalog is published.
 """
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from contactloom.catalog.changes import TABLES, CatalogKind, merge_accepted
+from contactloom.catalog.describe import suggest_descriptions
 from contactloom.functions.conditions import present
-from contactloom.functions.table_ids import ID_PARTS
+from contactloom.functions.table_ids import ID_PARTS, joined_table_id
 from contactloom.functions.types import warehouse_fields
 from contactloom.operators.tables import take_sample, to_storage_types
 from contactloom.plans.joins import union_padded
 from contactloom.plans.staging import stage_and_measure
 from contactloom.sources.literals import literal_rows
-from contactloom.sources.schemas import REMOTE_COLUMNS, SCHEMAS
-from contactloom.sources.stored import Store
+from contactloom.sources.schemas import REMOTE_COLUMNS, SCHEMAS, schema_ddl
+from contactloom.sources.stored import Store, StoredTable
 
 SAMPLE = "sample_table"
-LAST_CHANGE = "last_change_id"
+SOURCE = "source_table"
 REGISTRATION_SCHEMA = (
     "request_no int, short_name string, project_id string, dataset_id string, table_id string, "
     f"schema_json {REMOTE_COLUMNS}, status string, rows_ingested bigint"
@@ -32,7 +34,11 @@ Decide = Callable[[DataFrame, DataFrame, CatalogKind], DataFrame]
 
 
 class StoredCatalog:
-    """A catalog in a store. Until its first change is stored, it holds the ``initial`` entries."""
+    """A catalog in a store. Until its first change is stored, it holds the ``initial`` entries.
+
+    Every handled request is kept in a *journal*. The requests since the catalog was last changed by hand
+    are its current *era*, and the entries that they started from are kept as its *origin*.
+    """
 
     def __init__(self, store: Store, kind: CatalogKind, initial: DataFrame) -> None:
         self.store = store
@@ -40,66 +46,161 @@ class StoredCatalog:
         self.initial = initial
         self.table = store.catalog[kind.table]
         self.rejected = store.rejected[f"{kind.table}_changes"]
+        self._journal = store.progress[f"{kind.table}_journal"]
+        self._origin = store.progress[f"{kind.table}_origin"]
 
     def entries(self) -> DataFrame:
         return self._rows().select(*SCHEMAS[self.kind.table])
 
     def apply(self, requests: DataFrame, decide: Decide) -> None:
-        """Decide the requests that are new since the last run, store the rejected ones, merge the others.
+        """Decide the requests that are not yet handled, store the rejected ones, and merge the others.
 
-        The catalog is published last, together with the id of its last request. A run that stops
-        before then changes nothing that the next run would not write again.
+        If one arrives after a higher ``change_id``, its era is decided again, as if all had come together.
+        The catalog is published last, and names its journal. A run that stops before then changes
+        nothing that the next run would not write again.
         """
-        done = self.table.version().notes.get(LAST_CHANGE)
-        pending = requests if done is None else requests.filter(F.col("change_id") > done)
-        entries = self._rows()
+        notes = self.table.version().notes
+        era, last = notes.get("era", 0), notes.get("last_in_era")
+        if "journal" in notes:
+            handled = self._journal.read_parts([notes["journal"]])
+        else:
+            handled = requests.limit(0).selectExpr("*", "string(NULL) AS reason", "0 AS era")
+        pending = requests.join(handled, "change_id", "left_anti")
+        pending, measured = stage_and_measure(pending, "pending-requests", first=F.min("change_id"))
+        if measured["first"] is None and "journal" in notes:
+            return
+
+        entries, of_era = self._rows(), F.col("era") == era
+        if last is None:
+            self._origin.replace(entries)
+        elif measured["first"] < last:
+            pending = pending.unionByName(handled.filter(of_era).select(pending.columns))
+            entries, handled = self._origin.read(), handled.filter(~of_era)
         decisions = decide(entries, pending, self.kind)
         decisions, measured = stage_and_measure(decisions, "decisions", last=F.max("change_id"))
-        if measured["last"] is None and self.table.exists():
-            return
-        self.rejected.replace_parts(decisions.filter(present("reason")), part=f"after-{done}")
-        self.table.replace(merge_accepted(entries, decisions, self.kind), notes={LAST_CHANGE: measured["last"]})
+
+        journal, part = handled.unionByName(decisions.withColumn("era", F.lit(era))), uuid.uuid4().hex
+        self._journal.replace_parts(journal, part, stale=set(self._journal.version().parts) - {notes.get("journal")})
+        self.rejected.replace(journal.filter(present("reason")).drop("era"))
+        merged = merge_accepted(entries, decisions, self.kind)
+        self.table.replace(merged, notes={"era": era, "last_in_era": measured["last"], "journal": part})
 
     def _rows(self) -> DataFrame:
         return self.table.read() if self.table.exists() else self.initial
 
+    def _change_by_hand(self, rows: DataFrame, retire: DataFrame | None = None) -> None:
+        """Upsert entries outside the flow of requests. This ends the era, so no late request can undo it."""
+        if not self.table.exists():
+            self.table.replace(self.initial)
+        era = self.table.version().notes.get("era", 0)
+        self.table.upsert(rows, ["id"], retire, notes={"era": era + 1, "last_in_era": None})
+
 
 @dataclass(frozen=True)
 class Registration:
-    """A request to register the table ``rows``, whose remote name is ``project.dataset.table``."""
+    """A request to register the table ``rows``, whose remote name is ``project.dataset.table``.
+
+    Without a ``description``, one is drafted. SQL that uses the remote name reads the input table ``source``.
+    """
 
     rows: DataFrame
     full_table_id: str
     short_name: str
     description: str | None = None
     tags: Sequence[str] = ()
+    source: str | None = None
+
+    def id_parts(self) -> list[str]:
+        return self.full_table_id.replace("`", "").split(".")
+
+    def outline(self) -> dict:
+        """The entry's names and its ``schema_json``."""
+        columns = list(map(Row.asDict, warehouse_fields(self.rows.schema)))
+        return {"short_name": self.short_name, **dict(zip(ID_PARTS, self.id_parts())), "schema_json": columns}
+
+    def suggested_description(self) -> str:
+        """A Spanish description drawn from the names and the schema alone. Nothing is stored for it."""
+        entry = literal_rows(self.rows.sparkSession, [{"id": 0, **self.outline()}], schema_ddl(TABLES.table))
+        return suggest_descriptions(entry).first()["suggested_description"]
 
 
 class TableCatalog(StoredCatalog):
     """The catalog of remote tables, with a stored sample for each table that is registered through it."""
 
-    def __init__(self, store: Store, initial: DataFrame) -> None:
-        super().__init__(store, TABLES, initial.withColumn(SAMPLE, F.lit(None).cast("string")))
+    def __init__(self, store: Store, initial: DataFrame | None = None) -> None:
+        blank = literal_rows(store.spark, [], f"{schema_ddl(TABLES.table)}, {SAMPLE} string, {SOURCE} string")
+        super().__init__(store, TABLES, blank if initial is None else union_padded(initial, blank))
 
     def sample(self, short_name: str) -> DataFrame:
-        entry = self._rows().filter((F.col("short_name") == short_name) & present(SAMPLE)).select(SAMPLE).first()
-        if entry is None:
+        found = self.samples([short_name]).get(short_name)
+        if found is None:
             raise LookupError(f"No sample is stored under the name '{short_name}'.")
-        return self.store.samples[entry[SAMPLE]].read()
+        return found.read()
+
+    def samples(self, names: Iterable[str]) -> dict[str, StoredTable]:
+        """The stored samples whose short name is one of the names, in any case, by exact short name."""
+        wanted = present(SAMPLE) & F.lower("short_name").isin([name.lower() for name in names])
+        found = self._rows().filter(wanted).select("short_name", SAMPLE).collect()
+        tables = {short_name: self.store.samples[sample] for short_name, sample in sorted(found)}
+        return {short_name: table for short_name, table in tables.items() if table.exists()}
+
+    def source_names(self, remote_names: Iterable[str]) -> dict[str, str]:
+        """The input table behind each remote name that is registered.
+
+        The newest registration that names a source decides. Failing that, it is the name's last part.
+        """
+        remote = joined_table_id().alias("remote")
+        best = F.max(F.struct(present(SOURCE).alias("named"), "id", F.coalesce(SOURCE, "table_id").alias("source")))
+        return dict(self._rows().filter(remote.isin(list(remote_names))).groupBy(remote).agg(best["source"]).collect())
+
+    def apply(self, requests: DataFrame, decide: Decide) -> None:
+        super().apply(requests, decide)
+        self.drop_unnamed_samples()
 
     def register(self, requests: Sequence[Registration]) -> DataFrame:
         """Handle the requests in order, and report each one's schema, ``status`` and ``rows_ingested``."""
         outcomes = [{"request_no": number, **self._register(request)} for number, request in enumerate(requests, 1)]
         return literal_rows(self.store.spark, outcomes, REGISTRATION_SCHEMA)
 
-    def _register(self, request: Registration) -> dict:
-        parts = request.full_table_id.replace("`", "").split(".")
-        fields = warehouse_fields(request.rows.schema)
-        entry = {"short_name": request.short_name, **dict(zip(ID_PARTS, parts))}
-        entry["schema_json"] = list(map(Row.asDict, fields))
+    def edit(
+        self,
+        name: str,
+        short_name: str | None = None,
+        description: str | None = None,
+        tags: Sequence[str] | None = None,
+    ) -> None:
+        """Change what is given of the entry called ``name``. It keeps its id and its sample."""
+        entry = self._entry(name)
+        if short_name not in (None, name) and not (short_name and self._rows().filter(_named(short_name)).isEmpty()):
+            raise ValueError(f"The short name '{short_name}' is empty or taken.")
+        wanted = {"short_name": short_name, "description": description, "tags": None if tags is None else list(tags)}
+        types = SCHEMAS[TABLES.table]
+        changes = {column: F.lit(value).cast(types[column]) for column, value in wanted.items() if value is not None}
+        self._change_by_hand(entry.withColumns({**changes, "updated_at": F.current_timestamp()}))
+
+    def delete(self, name: str) -> None:
+        """Remove the entry called ``name`` and its sample. The table that it stood for is not touched."""
+        entry = self._entry(name)
+        self._change_by_hand(entry.limit(0), retire=entry)
+        self.drop_unnamed_samples()
+
+    def drop_unnamed_samples(self) -> None:
+        """Unpublish every sample that no entry names, also one that a stopped run left behind."""
+        if names := self.store.samples.names():
+            stored = literal_rows(self.store.spark, [{SAMPLE: name} for name in names], f"{SAMPLE} string")
+            for (name,) in stored.join(self._rows().filter(present(SAMPLE)), SAMPLE, "left_anti").collect():
+                if self.store.samples[name].exists():
+                    self.store.samples[name].drop()
+
+    def _entry(self, name: str) -> DataFrame:
+        entry = self._rows().filter(_named(name))
+        if entry.isEmpty():
+            raise LookupError(f"No table is registered under the name '{name}'.")
+        return entry
 
-        entries = self._rows()
-        namesakes, last_id = entries.agg(F.count_if(F.col("short_name") == request.short_name), F.max("id")).first()
+    def _register(self, request: Registration) -> dict:
+        entry, parts, entries = request.outline(), request.id_parts(), self._rows()
+        namesakes, last_id = entries.agg(F.count_if(_named(request.short_name)), F.max("id")).first()
         if namesakes or not request.short_name or len(parts) != len(ID_PARTS) or not all(parts):
             return {**entry, "status": "rejected", "rows_ingested": 0}
 
@@ -107,13 +208,20 @@ class TableCatalog(StoredCatalog):
         new_id = (last_id or 0) + 1
         sample_name = f"{request.short_name}-{new_id}"
         sample = self.store.samples[sample_name]
-        sample.replace(to_storage_types(take_sample(request.rows), {field.name: field.type for field in fields}))
-
-        details = {"id": new_id, "description": request.description, "tags": list(request.tags), SAMPLE: sample_name}
+        declared = {column["name"]: column["type"] for column in entry["schema_json"]}
+        sample.replace(to_storage_types(take_sample(request.rows), declared))
+
+        details = {
+            "id": new_id,
+            "description": request.suggested_description() if request.description is None else request.description,
+            "tags": list(request.tags),
+            SAMPLE: sample_name,
+            SOURCE: request.source,
+        }
         added = literal_rows(self.store.spark, [entry | details], entries.schema)
-        added = added.withColumn("created_at", F.current_timestamp())
-        if self.table.exists():
-            self.table.append(added)
-        else:
-            self.table.replace(union_padded(entries, added))
+        self._change_by_hand(added.withColumn("created_at", F.current_timestamp()))
         return {**entry, "status": "success", "rows_ingested": sample.row_count()}
+
+
+def _named(short_name: str) -> Column:
+    return F.col("short_name") == short_name

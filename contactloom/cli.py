@@ -70,10 +70,18 @@ def build_interactions(sources: Sources, store: Store, options: Namespace) -> No
 
 
 def refresh_interactions(sources: Sources, store: Store, options: Namespace) -> None:
-    """Merge new and late source rows into the stored interaction table."""
+    """Merge new, late, corrected and withdrawn source rows into the stored interaction table."""
     _report(build.refresh(sources, store, _rules(options), options.variant))
 
 
+def restate_interactions(sources: Sources, store: Store, options: Namespace) -> None:
+    """Refresh the interaction table, store the list of ids that this changes, and count them by month."""
+    changed = build.restate(sources, store, _rules(options), options.variant)
+    months = changed.selectExpr("explode_outer(months) AS month", "change_kind").groupBy("month", "change_kind")
+    _show(months.count().orderBy("month", "change_kind"))
+    _report(build.restatements(store, options.variant))
+
+
 def channel_volume(sources: Sources, store: Store, options: Namespace) -> None:
     """Show a year's contacts and weighted volume for the ten largest channels."""
     volumes = yearly_channel_volume(conform(sources.scan(options.table), "volume_facts"), options.year)
@@ -92,10 +100,8 @@ def profile_table(sources: Sources, store: Store, options: Namespace) -> None:
 
 
 def run_script(sources: Sources, store: Store, options: Namespace) -> None:
-    """Run a file of SQL statements in order, and show the rows of a final SELECT."""
-    rows = run_script_file(SqlTables(sources, store, dict(options.alias)), options.file)
-    if rows is not None:
-        _show(rows)
+    """Run a file of SQL statements in order. Each SELECT is stored whole, and its first and last rows shown."""
+    run_script_file(SqlTables(sources, store, dict(options.alias)), options.file, _report_result)
 
 
 def run_sql(sources: Sources, store: Store, options: Namespace) -> None:
@@ -111,14 +117,29 @@ def run_saved_query(sources: Sources, store: Store, options: Namespace) -> None:
 
 def register_table(sources: Sources, store: Store, options: Namespace) -> None:
     """Store a typed sample of a table, and add the table to the catalog."""
-    rows = sources.scan(options.table)
-    request = Registration(rows, options.remote_name, options.short_name, options.description, options.tag)
+    details = (options.remote_name, options.short_name, options.description, options.tag)
+    request = Registration(sources.scan(options.table), *details, source=options.table)
+    if options.dry_run:
+        print(*(" ".join(column.values()) for column in request.outline()["schema_json"]), sep="\n")
+        print(request.suggested_description())
+        return
     outcome = TableCatalog(store, sources["table_metadata"]).register([request]).first()
     if outcome.status != "success":
         raise ValueError("The short name is empty or taken, or the remote name is not project.dataset.table.")
     print(f"Registered '{options.short_name}' with a sample of {outcome.rows_ingested} rows")
 
 
+def edit_table(sources: Sources, store: Store, options: Namespace) -> None:
+    """Change a registered table's short name, description or tags."""
+    catalog = TableCatalog(store, sources["table_metadata"])
+    catalog.edit(options.name, options.short_name, options.description, options.tag)
+
+
+def delete_table(sources: Sources, store: Store, options: Namespace) -> None:
+    """Remove a table and its sample from the catalog."""
+    TableCatalog(store, sources["table_metadata"]).delete(options.name)
+
+
 def apply_table_changes(sources: Sources, store: Store, options: Namespace) -> None:
     """Merge the pending registrations, edits and removals into the table catalog, as one batch."""
     catalog = TableCatalog(store, sources["table_metadata"])
@@ -135,8 +156,12 @@ def replay_query_changes(sources: Sources, store: Store, options: Namespace) ->
 
 def copy_table(sources: Sources, store: Store, options: Namespace) -> None:
     """Store a flat copy of a table, with nested values as JSON and declared columns in their storage types."""
-    target = store.tables[options.target]
-    stored = exports.export_flat(sources.scan(options.table), target, dict(options.declare))
+    rows, target, declared = sources.scan(options.table), store.tables[options.target], dict(options.declare)
+    if options.lenient:
+        stored, failures = exports.export_leniently(rows, target, declared)
+        print(*(f"{failed} values of {column} did not fit" for column, failed in failures.items()), sep="\n")
+    else:
+        stored = exports.export_flat(rows, target, declared)
     print(f"{stored} rows are stored in {target.folders()[0]}")
 
 
@@ -213,7 +238,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--alias", type=_pair, action="append", default=[], metavar="NAME=TABLE", help=text)
         return added
 
-    for run in (build_interactions, refresh_interactions):
+    for run in (build_interactions, refresh_interactions, restate_interactions):
         with_rules(command(run)).add_argument("--variant", type=Variant, choices=list(Variant), default=Variant.V1)
 
     added = command(channel_volume, stores=False)
@@ -239,9 +264,17 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("table")
     added.add_argument("--remote-name", required=True, metavar="PROJECT.DATASET.TABLE")
     added.add_argument("--short-name", required=True)
-    added.add_argument("--description")
+    added.add_argument("--description", help="default: one drafted from the names and columns")
     added.add_argument("--tag", action="append", default=[])
+    added.add_argument("--dry-run", action="store_true", help="only show the columns and the drafted description")
+
+    added = command(edit_table)
+    added.add_argument("name", help="its present short name")
+    added.add_argument("--short-name")
+    added.add_argument("--description")
+    added.add_argument("--tag", action="append", help="replaces all its tags")
 
+    command(delete_table).add_argument("name", help="its short name")
     command(apply_table_changes)
     command(replay_query_changes)
 
@@ -249,6 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     added.add_argument("table")
     added.add_argument("--target", required=True, help="name of the stored copy")
     added.add_argument("--declare", type=_pair, action="append", default=[], metavar="COLUMN=TYPE")
+    added.add_argument("--lenient", action="store_true", help="store null for a value that does not fit, and list it")
 
     command(merge_post_call).add_argument("table", help="the table that holds the load")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 ID_PARTS = ("project_id", "dataset_id", "table_id")
 
-_MENTION = r"`([A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)`"
+MENTION = r"`([A-Za-z0-9_-]++\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++)`"
 
 
 def _pieces(full_id: Column | str) -> Column:
@@ -31,4 +31,4 @@ def joined_table_id() -> Column:
 
 def mentioned_tables(sql: Column | str) -> Column:
     """Every backticked three-part name in a SQL text, from left to right."""
-    return F.regexp_extract_all(sql, F.lit(_MENTION), 1)
+    return F.regexp_extract_all(sql, F.lit(MENTION), 1)

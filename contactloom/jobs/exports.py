@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.operators.bots import TOPIC
-from contactloom.operators.tables import to_storage_types
+from contactloom.operators.tables import FAILED_VALUES, to_storage_types
 from contactloom.plans.joins import union_padded
 from contactloom.plans.ordering import number_rows
 from contactloom.sources.schemas import FEED_IDS, FEED_TIMES
@@ -33,6 +33,15 @@ def export_flat(rows: DataFrame, target: StoredTable, declared: Mapping[str, str
     return stored
 
 
+def export_leniently(rows: DataFrame, target: StoredTable, declared: Mapping[str, str]) -> tuple[int, dict[str, int]]:
+    """As ``export_flat``, with null for each value that does not fit. Also returns the failures per column."""
+    target.replace(to_storage_types(rows, declared, lenient=True))
+    failed = target.read().select(F.inline(FAILED_VALUES)).groupBy("column_name").count().collect()
+    stored, failures = target.row_count(), dict.fromkeys(declared, 0) | dict(failed)
+    log.info("Stored %d rows in %s; values that did not fit: %s", stored, target.path, failures)
+    return stored, failures
+
+
 def contact_trail(tables: Tables) -> DataFrame:
     """Every row of the four contact feeds in one shape, sorted and numbered in conversation order."""
     trail = union_padded(

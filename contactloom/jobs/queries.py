@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.catalog.browse import RESULT_PREFIX
+from contactloom.catalog.changes import QUERIES
+from contactloom.catalog.stored import StoredCatalog
 from contactloom.functions.text import json_text
 from contactloom.jobs import build, exports, results
 from contactloom.jobs.script import run_script
@@ -35,6 +37,9 @@ SEGMENTS_DECLARATION = {
     "agent_bp_number": "NUMERIC",
 }
 
+# A declaration that many ticket ids do not fit.
+CLAIMS_DECLARATION = {"ticket_id": "INT64", "created_dt": "date"}
+
 QUERIED_FEEDS = ("segments", "bot_sessions", "claims", "volume_facts")
 SAVED_RUN_SCHEMA = (
     "name string, result_table string, total_records bigint, preview string, row_no int, record string, error string"
@@ -81,15 +86,18 @@ def run_saved_query(
     """Run saved queries by name, store their results, and show each one's count and previews as JSON.
 
     Without names, this runs the oldest saved SELECT over each contact feed. A query that fails or
-    returns nothing is reported by one row without a preview, and the others still run.
+    returns nothing is reported by one row without a preview, and the others still run. If every
+    one fails, so does the job.
     """
     sources = Sources(spark, data_dir)
-    tables, saved = SqlTables(sources, store or Store.scratch(spark)), sources["saved_queries"]
+    tables = SqlTables(sources, store or Store.scratch(spark))
+    saved, errors = StoredCatalog(tables.store, QUERIES, sources["saved_queries"]).entries(), []
 
     def report(name: str) -> DataFrame:
         try:
             result = results.store_saved_query(tables, saved, name)
         except results.QueryError as error:
+            errors.append(error)
             return literal_rows(spark, [{"error": str(error)}], SAVED_RUN_SCHEMA)
         if not result.total_records:
             return literal_rows(spark, [{"total_records": 0}], SAVED_RUN_SCHEMA)
@@ -99,6 +107,8 @@ def run_saved_query(
         report(name).withColumns({"name": F.lit(name), "result_table": F.lit(RESULT_PREFIX + name)})
         for name in (_oldest_select_per_feed(saved) if names is None else names)
     ]
+    if errors and len(errors) == len(reports):
+        raise errors[0]
     return union_padded(literal_rows(spark, [], SAVED_RUN_SCHEMA), *reports)
 
 
@@ -121,6 +131,19 @@ def typed_table_copy(
     return copy.read()
 
 
+def safe_cast_copy(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "claims",
+    declared: Mapping[str, str] = CLAIMS_DECLARATION,
+    store: Store | None = None,
+) -> DataFrame:
+    """Store a typed copy of a dirty table, in which values that do not fit are null and listed beside their row."""
+    copy = (store or Store.scratch(spark)).tables[f"{table}_flat"]
+    exports.export_leniently(Sources(spark, data_dir).scan(table), copy, declared)
+    return copy.read()
+
+
 def export_nested_as_text(
     spark: SparkSession, data_dir: str, table: str = "table_metadata", store: Store | None = None
 ) -> DataFrame:

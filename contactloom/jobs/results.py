@@ -3,12 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.catalog.browse import RESULT_PREFIX
 from contactloom.jobs.views import SqlTables
-from contactloom.operators.tables import head_and_tail, to_storage_types
+from contactloom.operators.tables import head_and_tail, to_storage_types, with_distinct_names
 from contactloom.sources.stored import StoredTable
 
 
@@ -38,23 +38,33 @@ class StoredResult:
         return ends.select("preview", "row_no", "record", total.alias("total_records"))
 
 
-def run_query(tables: SqlTables, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+def only_query(spark: SparkSession, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """The rows of one query, whose ``:name`` markers take the given parameters. Commands are refused."""
     arguments = dict(parameters or {})
+    # Spark would run a command on sight, but only a query can be described.
+    spark.sql(f"DESCRIBE QUERY {sql}", arguments)
+    return spark.sql(sql, arguments)
+
+
+def run_query(tables: SqlTables, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+    """As ``only_query``, over the tables that the text names."""
     with tables.visible_to(sql):
-        # Spark would run a command on sight, but only a query can be described.
-        tables.spark.sql(f"DESCRIBE QUERY {sql}", arguments)
-        return tables.spark.sql(sql, arguments)
+        return only_query(tables.spark, sql, parameters)
+
+
+def store_rows(rows: DataFrame, table: StoredTable) -> StoredResult:
+    """Replace a result table with the rows: nested values as JSON text, repeated column names numbered."""
+    table.replace(to_storage_types(with_distinct_names(rows)))
+    return StoredResult(table, table.row_count())
 
 
 def store_query(tables: SqlTables, sql: str, target: str) -> StoredResult:
-    """Replace the result table ``target`` with all rows of a query, nested values as JSON text."""
+    """Replace the result table ``target`` with all rows of a query, which may read that very result."""
     table = tables.store.results[target]
     try:
-        table.replace(to_storage_types(run_query(tables, sql)))
+        return store_rows(run_query(tables, sql), table)
     except Exception as error:
         raise QueryError(f"The query for '{target}' failed: {error}") from error
-    return StoredResult(table, table.row_count())
 
 
 def store_saved_query(tables: SqlTables, saved_queries: DataFrame, name: str) -> StoredResult:

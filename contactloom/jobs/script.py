@@ -2,17 +2,21 @@
 
 Plain Parquet tables support neither ``CREATE OR REPLACE TABLE`` nor ``UPDATE``. The statements that
 change a table are therefore recognised by their opening words and published as a new version of the
-stored table. All queries and expressions inside them, and all other statements, go to Spark as written.
+stored table. The queries and expressions inside them go to Spark as written. A script may also hold
+queries, temporary views and settings. Any other statement is refused, as it could write outside the store.
 """
 
 import logging
 import re
+from collections.abc import Callable
+from contextlib import ExitStack
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import fails
+from contactloom.jobs.results import StoredResult, only_query, store_rows
 from contactloom.jobs.views import SqlTables
 from contactloom.operators.tables import update_where
 from contactloom.sources import files
@@ -24,39 +28,61 @@ _FLAGS = re.IGNORECASE | re.DOTALL
 _QUOTED = r"""\br'[^']*'|\br"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
 _NAME = r"(?P<name>`[^`]+`|\w++)(?!\.)"
+_ALIAS = r"(?:\s+(?:AS\s+)?(?!(?:SET|WHERE)\b)(?P<alias>\w++))?"
+_COLUMNS = r"\((?P<columns>\s*(?:`[^`]+`|\w+)\s*(?:,\s*(?:`[^`]+`|\w+)\s*)*)\)"
 
 _CREATE = re.compile(
     rf"CREATE\s+(?P<replace>OR\s+REPLACE\s+)?TABLE\s+(?P<keep>IF\s+NOT\s+EXISTS\s+)?{_NAME}\s*AS\b(?P<body>.+)", _FLAGS
 )
-_INSERT = re.compile(rf"INSERT\s+INTO\s+(?:TABLE\s+)?+{_NAME}(?P<body>.+)", _FLAGS)
-_UPDATE = re.compile(rf"UPDATE\s+{_NAME}(?:\s+(?:AS\s+)?(?P<alias>\w+))??\s+SET\b(?P<body>.+)", _FLAGS)
-_DELETE = re.compile(rf"DELETE\s+FROM\s+{_NAME}(?:\s*WHERE\b(?P<body>.+))?", _FLAGS)
-_DROP = re.compile(rf"DROP\s+TABLE\s+(?:IF\s+EXISTS\s+)?{_NAME}", _FLAGS)
+_INSERT = re.compile(rf"INSERT\s+INTO\s+(?:TABLE\s+)?+{_NAME}\s*(?:{_COLUMNS})?(?P<body>.+)", _FLAGS)
+_UPDATE = re.compile(rf"UPDATE\s+{_NAME}{_ALIAS}\s+SET\b(?P<body>.+)", _FLAGS)
+_DELETE = re.compile(rf"DELETE\s+FROM\s+{_NAME}{_ALIAS}(?:\s*WHERE\b(?P<body>.+))?", _FLAGS)
+_DROP = re.compile(rf"DROP\s+TABLE\s+(?P<optional>IF\s+EXISTS\s+)?{_NAME}", _FLAGS)
 _QUERY = re.compile(r"[(\s]*(SELECT|WITH|VALUES|TABLE|FROM)\b", _FLAGS)
+_VIEW = re.compile(rf"CREATE\s+(?:OR\s+REPLACE\s+)?TEMP(?:ORARY)?\s+VIEW\s+{_NAME}\s*(?:{_COLUMNS})?\s*AS\b.+", _FLAGS)
+_DROP_VIEW = re.compile(rf"DROP\s+VIEW\s+(?P<optional>IF\s+EXISTS\s+)?{_NAME}", _FLAGS)
+_SETTING = re.compile(r"(SET|RESET|DECLARE|(CREATE\s+(OR\s+REPLACE\s+)?|DROP\s+)TEMPORARY\s+FUNCTION)\b", _FLAGS)
+
+RESULT_PREFIX = "script_result_"
 
 
 class ScriptError(Exception):
     """A statement failed. Its target is as it was, and no later statement has run."""
 
 
-def run_script_file(tables: SqlTables, path: str) -> DataFrame | None:
+Show = Callable[[StoredResult], None]
+
+
+def run_script_file(tables: SqlTables, path: str, show: Show | None = None) -> DataFrame | None:
     """Run a UTF-8 script from a local path, or from a URL of any file system that Spark reaches."""
     script = files.read_text(tables.spark, path) if "://" in path else Path(path).read_text(encoding="utf-8-sig")
-    return run_script(tables, script)
-
-
-def run_script(tables: SqlTables, script: str) -> DataFrame | None:
-    """Run the statements in order. Returns the rows of the last one if it is a query."""
-    statements, rows = split_statements(script), None
-    for number, statement in enumerate(statements, start=1):
-        log.info("Running statement %d of %d", number, len(statements))
-        try:
-            with tables.visible_to(statement):
-                rows = _run_statement(tables, statement)
-            if rows is not None and number < len(statements):
-                rows.write.format("noop").mode("append").save()
-        except Exception as error:
-            raise ScriptError(f"Statement {number} of {len(statements)} failed: {error}") from error
+    return run_script(tables, script, show)
+
+
+def run_script(tables: SqlTables, script: str, show: Show | None = None) -> DataFrame | None:
+    """Run the statements in order. Returns the stored rows of the last one if it is a query.
+
+    The whole result of statement N, if it is a query, is stored as ``script_result_N`` and passed to ``show``.
+    Temporary views last until the script ends.
+    """
+    statements, views, rows = split_statements(script), [], None
+    with ExitStack() as cleanup:
+        for number, statement in enumerate(statements, start=1):
+            log.info("Running statement %d of %d", number, len(statements))
+            try:
+                # A view finds its tables by name whenever it is read, so they must be visible again.
+                with tables.visible_to(";".join([*views, statement])):
+                    rows = _run_statement(tables, statement)
+                if view := _VIEW.fullmatch(statement):
+                    views.append(statement)
+                    cleanup.callback(tables.spark.catalog.dropTempView, view["name"].strip("`"))
+                if rows is not None:
+                    result = store_rows(rows, tables.store.results[f"{RESULT_PREFIX}{number}"])
+                    rows = result.table.read()
+                    if show:
+                        show(result)
+            except Exception as error:
+                raise ScriptError(f"Statement {number} of {len(statements)} failed: {error}") from error
     return rows
 
 
@@ -78,27 +104,44 @@ def _split(sql: str, separator: str) -> list[str]:
 
 
 def _run_statement(tables: SqlTables, statement: str) -> DataFrame | None:
-    changes = ((_CREATE, _create), (_INSERT, _insert), (_UPDATE, _update), (_DELETE, _delete), (_DROP, _drop))
-    for pattern, change in changes:
+    if _QUERY.match(statement):
+        return only_query(tables.spark, statement)
+    if _SETTING.match(statement):
+        tables.spark.sql(statement)
+        return None
+    changes = {
+        _CREATE: _create,
+        _INSERT: _insert,
+        _UPDATE: _update,
+        _DELETE: _delete,
+        _DROP: _drop,
+        _VIEW: _create_view,
+        _DROP_VIEW: _drop_view,
+    }
+    for pattern, change in changes.items():
         if match := pattern.fullmatch(statement):
-            target = _target(tables, match)
-            if change is _create or target.exists():
-                change(target, match)
-                return None
-    rows = tables.spark.sql(statement)
-    return rows if _QUERY.match(statement) else None
+            change(_target(tables, match), match)
+            return None
+    raise PermissionError(
+        "A script may hold only queries, settings, temporary views, and CREATE TABLE ... AS, INSERT INTO, "
+        "UPDATE, DELETE FROM or DROP TABLE on a stored table with an unqualified name."
+    )
 
 
 def _create(target: StoredTable, match: re.Match) -> None:
     if match["replace"] or not target.exists():
-        target.replace(target.spark.sql(match["body"]))
+        target.replace(only_query(target.spark, match["body"]))
     elif not match["keep"]:
         raise FileExistsError(f"Table {match['name']} exists already.")
 
 
 def _insert(target: StoredTable, match: re.Match) -> None:
+    """Columns that the statement does not list are null."""
     schema = target.read().schema
-    target.append(target.spark.sql(match["body"]).toDF(*schema.names).to(schema))
+    names = [name.strip("`") for name in _split(match["columns"], ",")] if match["columns"] else schema.names
+    if unknown := {name.lower() for name in names} - {name.lower() for name in schema.names}:
+        raise ValueError(f"Cannot insert into unknown columns: {', '.join(sorted(unknown))}.")
+    target.append(only_query(target.spark, match["body"]).toDF(*names).to(schema))
 
 
 def _update(target: StoredTable, match: re.Match) -> None:
@@ -111,12 +154,26 @@ def _update(target: StoredTable, match: re.Match) -> None:
 
 
 def _delete(target: StoredTable, match: re.Match) -> None:
-    condition = F.expr(match["body"] or "true")
-    target.rewrite(lambda rows: rows.alias(match["name"].strip("`")).filter(fails(condition)))
+    condition, alias = F.expr(match["body"] or "true"), match["alias"] or match["name"].strip("`")
+    target.rewrite(lambda rows: rows.alias(alias).filter(fails(condition)))
 
 
 def _drop(target: StoredTable, match: re.Match) -> None:
-    target.drop()
+    if target.exists():
+        target.drop()
+    elif not match["optional"]:
+        raise FileNotFoundError(f"There is no stored table {match['name']}.")
+
+
+def _create_view(namesake: StoredTable, match: re.Match) -> None:
+    if namesake.exists():
+        raise FileExistsError(f"{match['name']} is a stored table.")
+    namesake.spark.sql(match[0])
+
+
+def _drop_view(namesake: StoredTable, match: re.Match) -> None:
+    if not namesake.spark.catalog.dropTempView(match["name"].strip("`")) and not match["optional"]:
+        raise LookupError(f"There is no temporary view {match['name']}.")
 
 
 def _target(tables: SqlTables, match: re.Match) -> StoredTable:

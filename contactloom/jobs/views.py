@@ -1,21 +1,30 @@
-"""Letting SQL text see the source tables and the stored tables by name."""
+"""Letting SQL text see sources, stored tables, results, samples and remote tables by name."""
 
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from contactloom.catalog.changes import TABLES
+from contactloom.catalog.stored import TableCatalog
+from contactloom.functions.table_ids import MENTION
 from contactloom.functions.types import quoted
-from contactloom.sources.stored import Store
-from contactloom.sources.tables import Sources
+from contactloom.sources.stored import Store, StoredTable
+from contactloom.sources.tables import SourceError, Sources
 
 
 class SqlTables:
-    """The tables that SQL can read: the sources, ``aliases`` for them, and the store's own tables.
+    """The tables that SQL can read. Where names clash, the earlier of these kinds wins:
 
-    An alias lets SQL keep a remote name, for example ``{"lake.raw.legs": "segments"}`` for a query
-    that writes that name in backticks. SQL runs in the caller's session and sees its functions.
+    1. the sources, and any ``aliases`` for them, such as ``{"legs": "segments"}``;
+    2. registered remote names in backticks, which the catalog resolves to a whole source;
+    3. the store's own tables, and then its results;
+    4. the samples of registered tables, by short name.
+
+    SQL runs in the caller's session and sees its functions.
     """
 
     def __init__(self, sources: Sources, store: Store, aliases: Mapping[str, str] | None = None) -> None:
@@ -24,29 +33,56 @@ class SqlTables:
         self.store = store
         self.source_names = {name: name for name in sources.names()} | dict(aliases or {})
 
+    @cached_property
+    def catalog(self) -> TableCatalog:
+        return TableCatalog(self.store, self.sources[TABLES.table] if TABLES.table in self.source_names else None)
+
     @contextmanager
     def visible_to(self, sql: str) -> Iterator[None]:
         """Register the tables that the text mentions as read-only views, for the length of a block."""
         hidden: dict[str, DataFrame | None] = {}
+        remote = self._remote_sources(sql)
         try:
-            for name, rows in self._mentioned_in(sql).items():
-                hidden[name] = self._existing_view(name)
-                # Spark refuses to insert into a projection, which keeps the files beneath it safe.
-                rows.select("*").createOrReplaceTempView(quoted(name))
+            for name, rows in self._mentioned_in(sql, remote):
+                if name.lower() not in hidden:
+                    hidden[name.lower()] = self._existing_view(name)
+                    # Spark refuses to insert into a projection, which keeps the files beneath it safe.
+                    rows.select("*").createOrReplaceTempView(quoted(name))
             yield
+        except AnalysisException as error:
+            name = (error.getMessageParameters() or {}).get("relationName", "").strip("`")
+            if name in remote:
+                raise SourceError(f"`{name}` is registered, but its source '{remote[name]}' is missing.") from error
+            raise
         finally:
             for name, previous in hidden.items():
                 self.spark.catalog.dropTempView(name)
                 if previous is not None:
                     previous.createTempView(quoted(name))
 
-    def _mentioned_in(self, sql: str) -> dict[str, DataFrame]:
+    def _remote_sources(self, sql: str) -> dict[str, str]:
+        names = set(re.findall(MENTION, sql)) - self.source_names.keys()
+        return self.catalog.source_names(names) if names else {}
+
+    def _mentioned_in(self, sql: str, remote: Mapping[str, str]) -> Iterator[tuple[str, DataFrame]]:
         def is_mentioned(name: str) -> bool:
             return bool(re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, re.IGNORECASE))
 
-        stored = {name: self.store.tables[name] for name in self.store.tables.names() if is_mentioned(name)}
-        tables = {name: table.read() for name, table in stored.items() if table.exists()}
-        return tables | {name: self.sources.scan(own) for name, own in self.source_names.items() if is_mentioned(name)}
+        readable = {name: source for name, source in remote.items() if source in self.source_names}
+        for name, source in (self.source_names | readable).items():
+            if is_mentioned(name):
+                yield name, self.sources.scan(source)
+        for stored in (self.store.tables, self.store.results):
+            for name in filter(is_mentioned, stored.names()):
+                if (table := stored[name]).exists():
+                    yield name, table.read()
+        # Short names may differ in case alone, and then the one spelt as in the text comes first.
+        for name, sample in sorted(self._samples(sql).items(), key=lambda found: found[0] not in sql):
+            yield name, sample.read()
+
+    def _samples(self, sql: str) -> dict[str, StoredTable]:
+        names = {*re.findall(r"\w+", sql), *re.findall(r"(?<=`)[^`]+(?=`)", sql)}
+        return self.catalog.samples(names) if self.store.samples.names() else {}
 
     def _existing_view(self, name: str) -> DataFrame | None:
         catalog = self.spark.catalog

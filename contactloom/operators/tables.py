@@ -1,6 +1,7 @@
 """Operators that work on any table, whatever its columns."""
 
 from collections.abc import Mapping, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from contactloom.functions.types import is_nested, quoted, spark_storage_type, w
 
 SAMPLE_ROWS = 1000
 PREVIEW_ROWS = 50
+FAILED_VALUES = "failed_values"
+FAILURES = "array<struct<column_name: string, original_text: string>>"
+
+_NUMBERS = (T.NumericType, T.BooleanType)
+_TIMES = (T.DateType, T.TimestampType, T.TimestampNTZType)
+_DIRECT_CASTS = ((_NUMBERS, _NUMBERS), (_TIMES, _TIMES), (T.TimestampType, T.NumericType))
 
 
 def take_sample(rows: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
@@ -31,28 +38,51 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
     return rows.withColumns(updated)
 
 
-def to_storage_types(rows: DataFrame, declared: Mapping[str, str] | None = None) -> DataFrame:
+def with_distinct_names(rows: DataFrame) -> DataFrame:
+    """Number the columns that repeat an earlier name, in any case, as ``name_2``, ``name_3`` and so on."""
+    original, names = {name.lower() for name in rows.columns}, {}
+    for name in rows.columns:
+        spare = (f"{name}_{number}" for number in count(2) if f"{name}_{number}".lower() not in original)
+        free = next(option for option in chain([name], spare) if option.lower() not in names)
+        names[free.lower()] = free
+    return rows.toDF(*names.values())
+
+
+def to_storage_types(rows: DataFrame, declared: Mapping[str, str] | None = None, lenient: bool = False) -> DataFrame:
     """A flat table: nested columns become JSON text, and declared ones take their storage type.
 
-    ``declared`` maps column names to warehouse type names. An instant is stored as its time in UTC.
+    ``declared`` maps column names to warehouse type names. An instant is stored as its time in UTC. A
+    value that does not fit is an error, unless ``lenient``: it then becomes null, and is listed with its
+    ``column_name`` and ``original_text`` in an added column ``failed_values``.
     """
     declared = declared or {}
     if unknown := [name for name in declared if name not in rows.columns]:
         raise ValueError(f"The declared schema names unknown columns: {', '.join(unknown)}.")
 
-    def stored(column: T.StructField) -> Column:
-        value = F.col(quoted(column.name))
-        if is_nested(column.dataType):
-            return json_text(value)
-        if column.name not in declared:
-            return value.cast("string") if column.dataType == T.NullType() else value
-        target = spark_storage_type(declared[column.name])
-        if column.dataType == T.TimestampType() and not isinstance(target, T.NumericType):
-            since_epoch = F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
-            value = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
-        return value.cast(target)
-
-    return rows.select(*(stored(column).alias(column.name) for column in rows.schema))
+    stored, failures = [], []
+    for column in rows.schema:
+        value, source = F.col(quoted(column.name)), column.dataType
+        if is_nested(source):
+            value = json_text(value)
+        elif column.name in declared:
+            target = spark_storage_type(declared[column.name])
+            if source == T.TimestampType() and not isinstance(target, T.NumericType):
+                since_epoch = F.unix_micros(value) * F.expr("INTERVAL 1 MICROSECOND")
+                value = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+            original, value = value, _try_cast(value, source, target) if lenient else value.cast(target)
+            failure = F.struct(F.lit(column.name), original.cast("string"))
+            failures.append(F.when(original.isNotNull() & value.isNull(), failure))
+        elif source == T.NullType():
+            value = value.cast("string")
+        stored.append(value.alias(column.name))
+    listed = [F.array_compact(F.array(*failures).cast(FAILURES)).alias(FAILED_VALUES)] if lenient else []
+    return rows.select(*stored, *listed)
+
+
+def _try_cast(value: Column, source: T.DataType, target: T.DataType) -> Column:
+    """Spark refuses some pairs of types outright, so those meet by way of text."""
+    direct = any(isinstance(source, sources) and isinstance(target, targets) for sources, targets in _DIRECT_CASTS)
+    return (value if direct else value.cast("string")).try_cast(target)
 
 
 def head_and_tail(rows: DataFrame, order: Sequence[str], size: int = PREVIEW_ROWS) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import UTC, datetime
 
 import pytest
 
-from contactloom.catalog import queries
+from contactloom.catalog import queries, replay
 from contactloom.catalog.changes import decide_as_batch
 from contactloom.catalog.stored import Registration, TableCatalog
+from contactloom.jobs.results import QueryError, store_query
+from contactloom.jobs.views import SqlTables
 from contactloom.plans import ordering
 from contactloom.registry import expected_sql
 from contactloom.sources.stored import StoredTable
@@ -120,6 +122,86 @@ def test_a_batch_of_contested_ids_and_names(spark, make_dir, store, seed):
     check_batch(spark, make_dir(table_metadata=entries, table_changes=requests), store)
 
 
+@pytest.mark.parametrize(
+    "check, table, changes, name",
+    [
+        (check_replay, "saved_queries", "query_changes", "name"),
+        (check_batch, "table_metadata", "table_changes", "short_name"),
+    ],
+)
+def test_a_late_request_gives_the_catalog_of_one_run_over_all(spark, make_dir, store, check, table, changes, name):
+    first, late = ({"change_id": id, "change_kind": "insert", "entry_id": id, name: "wanted"} for id in (5, 3))
+    for requests in ([first], [first, late]):
+        check(spark, make_dir(**{table: [{}], changes: requests}), store)
+    assert values(store.catalog[table].read(), "id") == [1, 3]
+
+
+def test_settled_requests_leave_the_replay_loop(spark, make_dir, store, monkeypatch):
+    def counting(rows, label, **measures):
+        staged, measured = stage_and_measure(rows, label, **measures)
+        sizes.append(staged.count())
+        return staged, measured
+
+    sizes, stage_and_measure = [], replay.stage_and_measure
+    monkeypatch.setattr(replay, "stage_and_measure", counting)
+    monkeypatch.setattr(replay, "PASSES_BEFORE_GROUPING", 2)
+    wanted = {0: "n5", 1: "n0", 2: "n1", 3: "n2", **{id: f"n{id + 1}" for id in range(10, 50, 2)}}
+    requests = [{"change_id": id, "change_kind": "update", "entry_id": id, "name": name} for id, name in wanted.items()]
+    entries = [{"id": id, "name": f"n{id}"} for id in range(50)]
+    check_replay(spark, make_dir(saved_queries=entries, query_changes=requests), store)
+    assert sizes[1:4] == [69, 69, 9]
+
+
+def test_a_registered_table_is_listed_and_queried_until_it_is_deleted(spark, make_dir, store):
+    data_dir = make_dir(table_metadata=[{}], claims=[{}] * 1200)
+    sources = Sources(spark, data_dir)
+
+    def rows_in(name: str) -> int:
+        return store_query(SqlTables(sources, store), f"SELECT * FROM `{name}`", "result").total_records
+
+    catalog = TableCatalog(store, sources["table_metadata"])
+    catalog.register([Registration(sources["claims"], "p-1.7x.casos", "casos del año", tags=["new"], source="claims")])
+    assert values(queries.find_tables_by_tags(spark, data_dir, [["new"]], store), "id") == [2]
+    [heading] = values(queries.catalog_prompt_context(spark, data_dir, store).filter("id = 2"), "heading")
+    assert "Descripción: Tabla «casos del año»" in heading
+    assert (rows_in("casos del año"), rows_in("p-1.7x.casos")) == (1000, 1200)
+    with pytest.raises(QueryError, match="is registered, but its source 't' is missing"):
+        rows_in("p.d.t")
+
+    with pytest.raises(ValueError, match="taken"):
+        catalog.edit("casos del año", short_name="one")
+    catalog.edit("casos del año", short_name="final", tags=[])
+    assert values(catalog.entries(), "id", "short_name", "tags") == [(1, "one", None), (2, "final", [])]
+    assert rows_in("final") == 1000
+
+    catalog.delete("final")
+    for gone in ("casos del año", "final", "p-1.7x.casos"):
+        with pytest.raises(QueryError, match="TABLE_OR_VIEW_NOT_FOUND"):
+            rows_in(gone)
+    [sample] = (store.samples[name] for name in store.samples.names())
+    assert not sample.exists() and sample.superseded_folders()
+
+
+def test_browsing_shows_the_catalogs_as_they_now_stand(spark, make_dir, store):
+    data_dir = make_dir(
+        table_metadata=[{"tags": ["voz"]}, {"id": 2, "short_name": "two", "tags": [None, "bot"]}],
+        table_changes=[
+            {"change_id": 1, "change_kind": "delete", "entry_id": 1},
+            {"change_id": 2, "change_kind": "insert", "entry_id": 3, "short_name": "new", "tags_text": "bot,voz"},
+        ],
+        saved_queries=[{}],
+        query_changes=[{"change_id": 1, "change_kind": "update", "entry_id": 1, "name": "edited", "description": "d"}],
+    )
+    heading = "Tabla: `p.d.t` (Referencia corta: {})\nDescripción: None"
+    shown = queries.browse_changed_catalogs(spark, data_dir, store=store)
+    assert values(shown.drop("short_description", "tags_text")) == [
+        ("saved_queries", 1, "edited", False, None, None),
+        ("table_metadata", 2, "two", False, 2, heading.format("two")),
+        ("table_metadata", 3, "new", True, 2, heading.format("new")),
+    ]
+    assert values(queries.list_saved_queries(spark, data_dir, store), "name", "short_description") == [("edited", "d")]
+
+
 def test_a_stopped_or_finished_run_can_be_started_again(spark, tiny_dir, store, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
@@ -158,6 +240,7 @@ def test_samples_follow_their_entries(spark, tiny_dir, make_dir, store):
     assert {("tags", "string"), ("created_at", "timestamp_ntz")} <= set(catalog.sample("saved").dtypes)
 
     catalog.apply(made_up["table_changes"], decide_as_batch)
+    assert not store.samples["saved-3"].exists()
     for gone in ("bots", "saved"):
         with pytest.raises(LookupError):
             catalog.sample(gone)

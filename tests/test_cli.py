@@ -30,6 +30,7 @@ def test_the_build_defaults_to_v1_up_to_yesterday(run, make_dir, store):
 def test_the_missing_id_can_be_named_a_placeholder(run, make_dir):
     data_dir = make_dir(segments=[{"conversation_id": None, "queue_name": queue} for queue in "AB"])
     assert "2 rows are stored" in run("refresh-interactions", "--placeholder-id", data_dir=data_dir)
+    assert "removed" in run("restate-interactions", "--placeholder-id", data_dir=make_dir())
 
 
 def test_errors_are_reported_with_a_failure_status(run, tmp_path):
@@ -72,6 +73,9 @@ def test_a_short_name_can_be_registered_once(run):
     arguments = "register-table claims --remote-name p.d.claims --short-name cases --tag a".split()
     assert "Registered 'cases'" in run(*arguments)
     assert "taken" in run(*arguments, status=1)
+    run("edit-table", "cases", "--short-name", "renamed")
+    assert "No table is registered" in run("delete-table", "cases", status=1)
+    run("delete-table", "renamed")
 
 
 @pytest.mark.parametrize(
@@ -79,6 +83,8 @@ def test_a_short_name_can_be_registered_once(run):
     [
         (["run-sql", "SELECT * FROM `a.b.c` LIMIT 3", "--alias", "a.b.c=skills"], "3 rows are stored"),
         (["copy-table", "table_metadata", "--target", "flat", "--declare", "id=STRING"], "40 rows are stored"),
+        (["copy-table", "claims", "--target", "flat", "--declare", "tag_list=DATE", "--lenient"], "did not fit"),
+        (["register-table", "claims", "--remote-name", "p.d.t", "--short-name", "cases", "--dry-run"], "Tabla «cases»"),
         (["apply-table-changes"], "rejected_for"),
         (["replay-query-changes"], "rejected_for"),
         (["repair-copy"], "copy_rows_after"),

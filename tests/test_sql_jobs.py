@@ -61,6 +61,11 @@ def test_each_statement_sees_the_tables_stored_before_it(tables, tmp_path):
         "CREATE TABLE t AS SELECT 1",
         "SELECT 1 div id FROM t",
         "SELEC 1",
+        "ALTER TABLE t RENAME TO u",
+        "CREATE TABLE u USING parquet AS SELECT 1",
+        "BEGIN DELETE FROM t END",
+        "INSERT INTO t (other) VALUES (1)",
+        "DROP TABLE absent",
     ],
 )
 def test_a_script_stops_at_its_first_error(tables, failing):
@@ -79,6 +84,54 @@ def test_sql_cannot_change_a_source(tables, statement):
     assert source_rows(tables.sources.location, "queue_country") == [{"sagg": "Q1", "country": "cl"}]
 
 
+def test_a_qualified_source_cannot_be_written_or_dropped(spark, store):
+    spark.sql("CREATE DATABASE guarded")
+    spark.range(1).write.saveAsTable("guarded.numbers")
+    tables = SqlTables(Sources(spark, "catalog:guarded"), store)
+    for statement in (
+        "INSERT OVERWRITE guarded.numbers VALUES (5)",
+        "INSERT INTO `guarded` . `numbers` VALUES (5)",
+        "WITH five AS (SELECT 5) INSERT INTO guarded.numbers SELECT * FROM five",
+        "FROM range(2) INSERT INTO guarded.numbers SELECT id",
+        "CREATE TABLE t AS TRUNCATE TABLE guarded.numbers",
+        "EXECUTE IMMEDIATE 'DROP TABLE guarded.numbers'",
+        "DROP TABLE guarded.numbers",
+        "DROP DATABASE guarded CASCADE",
+    ):
+        with pytest.raises(ScriptError):
+            run_script(tables, statement)
+    assert values(run_script(tables, "SELECT * FROM guarded.numbers")) == [0]
+
+
+def test_views_last_for_the_script_and_follow_their_tables(spark, tables):
+    script = """
+        CREATE TABLE t AS SELECT 'a' AS a, 'b' AS b, 1 AS n;
+        CREATE TEMP VIEW v AS SELECT a, b, n, (SELECT max(country) FROM queue_country) AS country FROM t;
+        INSERT INTO t (b, `A`) VALUES ('x', 'y');
+        DELETE FROM t old WHERE old.n = 1;
+        SELECT * FROM v
+    """
+    assert values(run_script(tables, script)) == [("y", "x", None, "cl")]
+    assert not spark.catalog.tableExists("v")
+
+
+def test_every_select_of_a_script_is_stored_whole(tables):
+    shown = []
+    run_script(tables, "SELECT repeat('x', 200) AS text FROM range(500); SELECT 1 AS n", shown.append)
+    assert [result.total_records for result in shown] == [500, 1]
+    assert values(tables.store.results["script_result_1"].read()) == ["x" * 200] * 500
+
+
+def test_repeated_column_names_are_numbered(tables):
+    sql = "SELECT *, 0 AS sagg_2 FROM queue_country a JOIN queue_country b ON a.sagg = b.sagg"
+    assert store_query(tables, sql, "r").table.read().columns == ["sagg", "country", "sagg_3", "country_2", "sagg_2"]
+
+
+def test_a_result_can_be_replaced_by_a_query_over_itself(tables):
+    store_query(tables, "SELECT 1 AS n", "query_result_1")
+    assert values(store_query(tables, "SELECT n + 1 FROM Query_Result_1", "query_result_1").table.read()) == [2]
+
+
 def test_a_table_can_be_dropped_and_created_again(tables):
     for number in (1, 2):
         script = f"DROP TABLE IF EXISTS t; CREATE TABLE t AS SELECT {number}; CREATE TABLE IF NOT EXISTS t AS SELECT 0"
@@ -142,3 +195,5 @@ def test_one_failing_saved_query_does_not_stop_the_others(spark, tables):
         ("absent", None, False),
         ("países", 1, True),
     }
+    with pytest.raises(QueryError):
+        run_saved_query(spark, tables.sources.location, ["absent"], tables.store)

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from contactloom.audits.queries import PROFILED_TABLES, profile_sources
-from contactloom.jobs.exports import export_contact_trail, export_flat
+from contactloom.jobs.exports import export_contact_trail, export_flat, export_leniently
 from contactloom.operators.queries import sample_table
 from contactloom.operators.tables import update_where
 from contactloom.plans.staging import stage, temporary_staging
@@ -109,6 +109,57 @@ def test_upserts_replace_all_rows_of_their_keys_through_compaction(spark, store,
     assert table.version().notes == {"step": 4}
 
 
+def test_forty_small_upserts_leave_a_large_base_alone(spark, store):
+    table = store.tables["keyed"]
+    table.upsert(spark.range(200_000).selectExpr("id", "xxhash64(id) AS step"), ["id"])
+    base = table.version().parts
+    for step in range(40):
+        table.upsert(spark.range(step, step + 2, numPartitions=1).selectExpr("id", f"{step}L AS step"), ["id"])
+        assert len(table.version().upserts) <= stored.MAX_PENDING_UPSERTS
+    assert table.version().parts == base and table.row_count() == 200_000
+    assert values(table.read().filter("id <= 40")) == [(id, min(id, 39)) for id in range(41)]
+
+
+def test_small_appends_are_merged_within_their_month_and_leave_a_large_part_alone(spark, store):
+    def rows(start: int, end: int):
+        return spark.range(start, end, numPartitions=1).selectExpr("id", "make_date(2025, 1 + id % 2, 5) AS day")
+
+    table = store.tables["monthly"]
+    table.create(rows(0, 0).schema, months_of="day")
+    table.append(rows(0, 100_000))
+    large = table.version().parts
+    for start in range(100_000, 100_040, 2):
+        table.append(rows(start, start + 2))
+        assert len(table.folders()) <= 2 * stored.MAX_APPENDED_PARTS
+    assert large.items() <= table.version().parts.items()
+    february = table.read_months(["2025-02-01"])
+    assert values(february, "id") == list(range(1, 100_040, 2))
+    assert len(february.inputFiles()) <= stored.MAX_APPENDED_PARTS
+
+
+def test_only_the_months_that_an_upsert_touches_are_merged_on_reading(spark, store):
+    table, schema = store.tables["monthly"], "key string, day date"
+    days = [None, date(2025, 1, 5), date(2025, 2, 5)]
+    table.publish(table.draft_by_month(frame(spark, list(zip("abc", days)), schema), "day"))
+    table.upsert(frame(spark, [("b", days[2])], schema), ["key"], months=["2025-01-01"])
+    assert table.version().untouched == ["2025-02-01", "undated"]
+    for _ in ("pending", "compacted"):
+        found = [values(table.read_months([month]), "key") for month in ("undated", "2025-01-01", "2025-02-01")]
+        assert found == [["a"], [], ["b", "c"]]
+        table.compact()
+
+
+def test_a_lenient_copy_nulls_and_lists_what_does_not_fit(spark, store):
+    texts = [" 007\t", "-1", "", "12.5", "1e3", "9" * 19, None]
+    rows = frame(spark, [(text, date(2025, 1, 2) if text == "" else None) for text in texts], "n string, d date")
+    copy = store.tables["flat"]
+    assert export_leniently(rows, copy, {"d": "BOOL", "n": "int64"}) == (7, {"d": 1, "n": 4})
+    found = values(copy.read(), "n", "failed_values.original_text")
+    failed = [[], ["", "2025-01-02"], ["12.5"], ["1e3"], ["9" * 19]]
+    assert found == [*((None, originals) for originals in failed), (-1, []), (7, [])]
+    assert export_leniently(rows, copy, {}) == (7, {})
+
+
 def test_update_where_skips_null_conditions_and_sees_old_values(spark):
     rows = frame(spark, [(1, 2, True), (3, 4, False), (5, 6, None)], "a int, b int, swap boolean")
     swapped = update_where(rows, rows.swap, {"A": rows.b, "b": rows.a})
