@@ -40,7 +40,8 @@ class Winnowing:
 
     def hashes(self, words: Column) -> Column:
         """The hash of the k-gram from each word on."""
-        return F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + n) for n in range(1, self.gram))))
+        steps = range(1, self.gram)
+        return F.transform(words, lambda word, at: F.xxhash64(word, *(F.get(words, at + step) for step in steps)))
 
     def lowest(self, hashes: Column, start: Column) -> Column:
         """The fingerprint that the span from ``start`` on selects."""
@@ -97,7 +98,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows as ``words``, each with the ``item_ids`` that have it."""
     items = benchmark.filter(F.isnotnull("item_id")).select("item_id", _words().alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (window - 1), F.lit(1)))
-    cut = items.select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, window))).alias("words"))
+    cut = items.withColumn("words", F.explode(F.transform(starts, lambda at: F.slice("words", at, window))))
     return cut.filter(F.size("words") > 0).groupBy("words").agg(F.collect_set("item_id").alias("item_ids"))
 
 

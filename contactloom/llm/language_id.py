@@ -107,7 +107,9 @@ def _ngrams(texts: Texts, letters: np.ndarray, order: int) -> tuple[np.ndarray,
     return rolling_hashes(folded, order), np.array([len(text) for text in padded])
 
 
-def _count(settings: FilterSettings, letters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(
+    settings: FilterSettings, letters: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pending: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
     def hand_over() -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.hashing import GOLDEN, rolling_hashes, top_bits
-from contactloom.llm.texts import Spans, Texts, bounds_of, owners_of, per_text, sliced
+from contactloom.llm.texts import ALPHANUMERIC, NOT_SPACE, Spans, Texts, bounds_of, owners_of, per_text, sliced
 from contactloom.llm.training import labelled_sample, sigmoid
 from contactloom.plans.staging import stage_and_measure, temporary_staging
 
@@ -23,7 +23,7 @@ SHARD_BYTES = 4 * 1024 * 1024
 # N-grams are told apart by this many bits while they are counted, and by fewer in the model.
 COUNTING_BITS = 40
 # For each byte: 0 for white space, 1 within a word, 2 for punctuation.
-_KINDS = bytes(0 if byte.isspace() else 1 + (byte.isascii() and not byte.isalnum()) for byte in map(int.to_bytes, range(256)))
+_KINDS = bytes(visible * (2 - in_word) for visible, in_word in zip(NOT_SPACE, ALPHANUMERIC))
 
 
 @dataclass(frozen=True)

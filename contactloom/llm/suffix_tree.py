@@ -127,8 +127,8 @@ class _Counts:
         """What each seen pair adds to the log10 probability that it would have if it were unseen."""
 
         def entries(rows: DataFrame, key: Column, odds: Column) -> DataFrame:
-            rank = F.floor(F.log2(self.times)).alias("rank")
-            return rows.select(key.alias("key"), F.log10(1 + odds).alias("weight"), F.expr("state = 0 AS at_root"), rank)
+            weight, rank = F.log10(1 + odds).alias("weight"), F.floor(F.log2(self.times)).alias("rank")
+            return rows.select(key.alias("key"), weight, F.expr("state = 0 AS at_root"), rank)
 
         words = entries(self.followers.filter("state = 0"), F.col("word"), self.times / self.settings.pseudo_count)
         odds = self.times * F.col("own") / (F.col("passed") * F.col("shorter"))

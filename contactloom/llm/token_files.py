@@ -48,7 +48,9 @@ class OrcLayout:
         }
 
 
-def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary, layout: OrcLayout = OrcLayout()) -> None:
+def write_token_files(
+    documents: DataFrame, folder: str, vocabulary: Vocabulary, layout: OrcLayout = OrcLayout()
+) -> None:
     """Encode every whole text, append the end id, and write the ids to ``folder``. Nothing is overwritten.
 
     A null or empty text is only its end id. Every row is written, repeats included: null ids come first,
@@ -83,7 +85,8 @@ def write_token_files(documents: DataFrame, folder: str, vocabulary: Vocabulary,
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ``doc_id``, ``ids`` and ``start``, the number of ids before it. Nothing is shuffled."""
     starts = broadcast_if_small(spark.read.orc(f"{folder}/manifest").select("shard", "shard_start"))
-    return _shards(spark, folder).join(starts, "shard").selectExpr("doc_id", "shard_start + shard_offset AS start", "ids")
+    placed = _shards(spark, folder).join(starts, "shard")
+    return placed.selectExpr("doc_id", "shard_start + shard_offset AS start", "ids")
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:

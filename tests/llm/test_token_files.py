@@ -36,8 +36,8 @@ def test_files_are_ordered_striped_and_indexed(spark, tmp_path, vocabulary):
 
     paths = sorted((tmp_path / "shards").glob("*.orc"))
     assert [n for path in paths for n in pyarrow.orc.read_table(path)["doc_id"].to_pylist()] == list(range(6000))
-    orc = spark._jvm.org.apache.orc.OrcFile
-    reader = orc.createReader(files.locate(spark, str(paths[0]))[1], orc.readerOptions(spark._jsc.hadoopConfiguration()))
+    orc, (_, first_file) = spark._jvm.org.apache.orc.OrcFile, files.locate(spark, str(paths[0]))
+    reader = orc.createReader(first_file, orc.readerOptions(spark._jsc.hadoopConfiguration()))
     assert reader.getStripes().size() > 1
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     id_streams = {stream.getKind().name() for stream in footer.getStreamsList().toArray() if stream.getColumn() == 1}
@@ -51,5 +51,6 @@ def test_files_are_ordered_striped_and_indexed(spark, tmp_path, vocabulary):
 def test_the_query_reports_what_the_tokenizer_gives(spark, tiny_dir):
     rows = sorted((row["doc_id"], row["text"]) for row in source_rows(tiny_dir, "documents"))
     ids = plain_ids(TOKENIZER, [text for _, text in rows], 0)
-    expected = zip([doc_id for doc_id, _ in rows], accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip([doc_id for doc_id, _ in rows], starts, map(len, ids), map(checksum, ids))
     assert values(queries.token_file_index(spark, tiny_dir)) == list(expected)
