@@ -72,12 +72,13 @@ def mine_rules(
     tokens that are most often blocked, as its combinations double with each; matching uses all tokens.
     """
     distinct = urls.select("host", "path", (F.col("verdict") == BLOCK).alias("blocked")).distinct()
-    distinct, total = stage_and_count(distinct, "distinct-urls")
+    numbered = distinct.select(F.monotonically_increasing_id().alias("url"), "blocked", _tokens().alias("tokens"))
+    numbered, total = stage_and_count(numbered, "distinct-urls")
     needed = max(min_support * total, min_urls)
     if needed > total:
         return literal_rows(urls.sparkSession, [], RULES)
 
-    baskets = stage(_baskets(distinct, needed, max_tokens), "url-baskets")
+    baskets = stage(_baskets(numbered, needed, max_tokens), "url-baskets")
     itemsets = stage(FPGrowth(minSupport=(needed - 1e-6) / total).fit(baskets).freqItemsets, "url-itemsets")
     marked = [F.max(F.when(F.array_contains("items", mark), F.col("freq"))).alias(name) for name, mark in MARKS.items()]
     tokens = F.sort_array(F.array_except("items", F.lit(list(MARKS.values())))).alias("tokens")
@@ -127,13 +128,13 @@ def _tokens() -> Column:
 
 def _baskets(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
     """The ``items`` of each URL: its most suspect frequent tokens, and the marks of its label."""
-    uses = urls.withColumn("token", F.explode_outer(_tokens()))
+    uses = urls.select("url", "blocked", F.explode_outer("tokens").alias("token"))
     blocked_share = F.count_if("blocked") / F.count("*")
     counts = uses.groupBy("token").agg(F.count("*").alias("urls"), blocked_share.alias("share"))
     # There are at most ``1 / min_support`` frequent tokens for each token of an average URL.
     frequent = broadcast_if_small(stage(counts.filter(F.col("urls") >= needed), "url-tokens"))
     ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("urls"), F.struct("share", "token"))), asc=False)
-    baskets = uses.join(frequent, "token", "left").groupBy(*urls.columns).agg(ranked.alias("ranked"))
+    baskets = uses.join(frequent, "token", "left").groupBy("url", "blocked").agg(ranked.alias("ranked"))
     marks = F.array(F.when(F.isnotnull("blocked"), MARKS["labelled"]), F.when(F.col("blocked"), MARKS["blocked"]))
     return baskets.select(F.concat(F.slice("ranked.token", 1, max_tokens), F.array_compact(marks)).alias("items"))
 
