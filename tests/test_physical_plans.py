@@ -67,7 +67,7 @@ def test_a_build_with_large_lookups_and_hot_ids_gives_the_same_rows(
 
 def test_the_legs_are_shuffled_once_and_hot_ids_sampled_once(spark, tiny_dir, no_automatic_broadcasts, monkeypatch):
     plan = final_plan(queries.conversation_rollup(spark, tiny_dir))
-    assert len(re.findall(r"- Exchange ", plan)) == len(["legs", "markets"])
+    assert len(re.findall(r"- Exchange ", plan)) == len(["legs", "queue dictionary", "markets"])
 
     sampled = []
     for module in (joins, interactions):
