@@ -100,25 +100,29 @@ def _as_revised(conversations: DataFrame) -> DataFrame:
     return as_text.withColumns({**arrays, "skill_count": F.col("skill_count") * days})
 
 
-def reconcile(conversations: DataFrame, sessions: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
-    """Match agent conversations with contained bot sessions, and label who handled each contact.
+def reconcile(
+    conversations: DataFrame, sessions: DataFrame, hot_ids: Sequence | None = None, only: Column | None = None
+) -> DataFrame:
+    """Match agent conversations with contained bot sessions, or with ``only`` some, and label who handled each.
 
     Where both sides have a column, the agent's value wins unless it is null. The one row that
     lumps together the legs without an id is no contact of an agent, and is not labelled human.
     """
     agent_side = conversations.withColumnRenamed("message_type", "channel_type")
     shared = [name for name in sessions.columns if name in agent_side.columns and name != ID]
-    bot_side = sessions.withColumnsRenamed({name: f"bot_{name}" for name in shared})
+    marked = sessions if only is None else sessions.withColumn("may_match", only)
+    bot_side = marked.withColumnsRenamed({name: f"bot_{name}" for name in shared})
     matched = salted_join(
         bot_side.withColumn("by_bot", F.lit(True)),
         agent_side.withColumn("by_agent", F.col(ID).isNotNull()),
         ID,
         "full",
         hot_ids,
+        None if only is None else F.col("may_match"),
     )
     label = F.when(F.col("by_agent") & F.col("by_bot"), BOTH).when(F.col("by_agent"), HUMAN).otherwise(NOT_HUMAN)
     settled = matched.withColumns({"is_human": label, **{name: F.coalesce(name, f"bot_{name}") for name in shared}})
-    return settled.drop("by_agent", "by_bot", *(f"bot_{name}" for name in shared))
+    return settled.drop("by_agent", "by_bot", "may_match", *(f"bot_{name}" for name in shared))
 
 
 def assign_market(rows: DataFrame, queue_country: DataFrame, variant: Variant = Variant.V1) -> DataFrame:
@@ -187,11 +191,16 @@ class InteractionPlan:
             return union_padded(reconcile(conversations, analysed(days, hot_ids=[]), hot_ids=[]), *strays)
 
         contained = bots.select_contained_sessions(self.tables["bot_sessions"], self.rules).select(*BOT_COLUMNS)
-        voice = contained.filter(F.col("channel_type") == VOICE)
-        messaging = contained.filter(F.col("channel_type") != VOICE).withColumn("is_human", F.lit(NOT_HUMAN))
-        hot_ids = hot_keys(contained, ID)
-        calls = reconcile(conversations, analysed(voice, hot_ids), hot_ids)
-        return union_padded(calls, analysed(messaging, hot_ids), *strays)
+        is_voice = F.col("channel_type") == VOICE
+        hot = hot_keys(contained.select(F.struct(ID, is_voice).alias("contact")), "contact")
+        hot_calls, hot_chats = ([id for id, voice in hot if voice == wanted] for wanted in (True, False))
+        # Messaging sessions match no agent. They pass through the join to spare a scan, unless their id is hot.
+        bypasses = ~is_voice & any_of(F.col(ID).eqNullSafe(id) for id in hot_chats)
+        calls = reconcile(conversations, analysed(contained.filter(~bypasses), hot_calls), hot_calls, is_voice)
+        if not hot_chats:
+            return union_padded(calls, *strays)
+        chats = analysed(contained.filter(bypasses), hot_chats).withColumn("is_human", F.lit(NOT_HUMAN))
+        return union_padded(calls, chats, *strays)
 
     def unified(self) -> DataFrame:
         """Contacts and tickets in one table, with their post-call categories but no settled market yet."""

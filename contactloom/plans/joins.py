@@ -49,31 +49,43 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in counts.filter(F.col("sampled") > threshold).collect()]
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequence | None = None) -> DataFrame:
+def salted_join(
+    many: DataFrame, one: DataFrame, key: str, how: str, hot: Sequence | None = None, only: Column | None = None
+) -> DataFrame:
     """An inner, left or full join of ``many`` with a table that has one row per key.
 
     Adaptive execution cannot split a hot key in a full join, nor in a join that reuses an aggregate's
     partitioning. Here the rows of a hot key are dealt out by input partition, which also separates
     exact copies, and their partner is sent to every share. Without hot keys this is a plain join.
+    If given, ``only`` says which rows of ``many`` may match. Each ``hot`` key must have such a row.
     """
-    hot = hot_keys(many, key) if hot is None else hot
+    hot = hot_keys(many if only is None else many.filter(only), key) if hot is None else hot
     values = [value for value in hot if value is not None]
     if None in hot and how != "inner":
         # Null matches nothing, so its rows pass by the join.
-        joined = salted_join(many.filter(F.isnotnull(key)), one, key, how, values)
+        joined = salted_join(many.filter(F.isnotnull(key)), one, key, how, values, only)
         return union_padded(joined, many.filter(F.isnull(key)))
     if not values:
-        return many.join(one, key, how)
+        return _join_on(many, one, [key], how, only)
 
     shares, is_hot = shuffle_partitions(many.sparkSession), F.col(key).isin(values)
     salt = F.when(is_hot, F.spark_partition_id() % shares).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))
     dealt = many.withColumns({SALT: salt, PRESENT: F.lit(True)})
-    joined = dealt.join(one.withColumn(SALT, F.explode(all_salts)), [key, SALT], how)
+    joined = _join_on(dealt, one.withColumn(SALT, F.explode(all_salts)), [key, SALT], how, only)
     # A hot key does occur in ``many``, so a partner that was sent to an empty share is not unmatched.
     return joined.filter(F.isnotnull(PRESENT) | fails(is_hot)).drop(SALT, PRESENT)
 
 
+def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str, only: Column | None) -> DataFrame:
+    if only is None:
+        return left.join(right, keys, how)
+    others = {key: f"other_{key}" for key in keys}
+    same_key = all_of(F.col(key) == F.col(other) for key, other in others.items())
+    joined = left.join(right.withColumnsRenamed(others), same_key & only, how)
+    return joined.withColumns({key: F.coalesce(key, other) for key, other in others.items()}).drop(*others.values())
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 

@@ -65,6 +65,16 @@ def test_a_build_with_large_lookups_and_hot_ids_gives_the_same_rows(
     assert_matches_sql(split_skill_lookup(built), expected_sql()["interactions_v1"], messy_dir)
 
 
+def test_an_id_that_is_hot_only_in_messaging_keeps_its_agent_row(spark, make_dir, monkeypatch):
+    monkeypatch.setattr(joins, "SKEW_FREE_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    chats, calls = [{"channel_type": "message"}] * 5, [{"conversation_id": "c2"}] * 5
+    data_dir = make_dir(segments=[{}, calls[0]], bot_sessions=[*chats, *calls, calls[0] | chats[0]])
+    built = build_interactions(Sources(spark, data_dir), CLOSING_RULES).groupBy("conversation_id", "is_human").count()
+    assert values(built) == [("c1", "HUMAN", 1), ("c1", "NOT_HUMAN", 5), ("c2", "BOTH", 5), ("c2", "NOT_HUMAN", 1)]
+
+
 def test_the_legs_are_shuffled_once_and_hot_ids_sampled_once(spark, tiny_dir, no_automatic_broadcasts, monkeypatch):
     plan = final_plan(queries.conversation_rollup(spark, tiny_dir))
     assert len(re.findall(r"- Exchange ", plan)) == len(["legs", "queue dictionary", "markets"])
