@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm import hyperminhash
+from contactloom.llm.components import number_components
 from contactloom.llm.hyperminhash import BANDS, BUCKETS, ShingleSets
 from contactloom.llm.spanning import BLOCK_ROWS, spanning_links
 from contactloom.llm.texts import Texts, binaries_of, lists_of, per_text
-from contactloom.plans.graphs import connected_components
 from contactloom.plans.joins import broadcast_if_small
 from contactloom.plans.staging import stage
 
@@ -58,13 +58,13 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     sketches = sketches.select(F.explode("groups").alias("group"), "node", "payload")
     likely = spanning_links(sketches, partial(_compare_sketches, similarity), likeness.block_rows)
 
-    neighbours = connected_components(likely).join(nodes.select("node", "doc_id", "text_hash"), "node")
+    neighbours = number_components(likely).join(nodes.select("node", "doc_id", "text_hash"), "node")
     neighbours = broadcast_if_small(stage(neighbours, "neighbourhoods"))
     texts = documents.select("doc_id", "text")
     texts = texts.join(neighbours, _same_document(texts, neighbours))
     texts = texts.selectExpr("component AS group", "node", "CAST(text AS binary) AS payload").distinct()
     confirmed = spanning_links(texts, partial(_compare_sets, likeness), likeness.block_rows)
-    return _name_components(rows, stage(connected_components(confirmed), "duplicate-groups"))
+    return _name_components(rows, number_components(confirmed))
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -92,9 +92,10 @@ def _sketched(documents: DataFrame, width: int) -> DataFrame:
     """Each ``row`` with its sketch, and as ``node`` the first row that has the same shingle set."""
     found = per_text(partial(_sketch, width), "n_shingles long, fingerprint binary, sketch binary, bands array<long>")
     rows = documents.select("doc_id", _text_hash(documents).alias("text_hash"), found.alias("found"))
-    rows = stage(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text_hash", "found.*"), "sketches")
-    sets = rows.filter("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"), F.count("*").alias("rows"))
-    copied = broadcast_if_small(stage(sets.filter("rows > 1").drop("rows"), "copied-sets"))
+    number = F.monotonically_increasing_id().alias("row")
+    rows = stage(rows.select(number, "doc_id", "text_hash", "found.*"), "sketches")
+    sets = rows.filter("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"), F.count("*").alias("n"))
+    copied = broadcast_if_small(stage(sets.filter("n > 1").drop("n"), "copied-sets"))
     return rows.join(copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "row"))
 
 
@@ -111,13 +112,15 @@ def _sketch(width: int, texts: Texts) -> dict:
 
 
 def _buckets(nodes: DataFrame, assured_bands: int) -> DataFrame:
-    """The ``groups`` in which each ``node`` is compared. Buckets with the same members are one group.
+    """The ``groups`` in which each ``node`` is compared.
+
+    Buckets with the same first node make one group, so a near copy joins a few groups and not one per band.
 
     Of the ``assured_bands`` buckets that two similar nodes share, the smallest ranks ahead of all the
     others for both nodes. It is therefore left after each drops one less than that many of its largest.
     """
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = bands.groupBy("band").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
+    sizes = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("group"))
     shared = broadcast_if_small(stage(sizes.filter("size > 1"), "buckets"))
     ranked = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
     groups = F.array_distinct(F.slice(ranked, assured_bands, BANDS)).alias("groups")

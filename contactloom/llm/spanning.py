@@ -22,6 +22,8 @@ BLOCK_ROWS = 128
 BLOCK_BYTES = 4 * 1024 * 1024
 ANCHORS = 4
 OUTPUT_ROWS = 10_000
+FOREST_COLUMNS = "group long, block long, node long, load double, root long"
+FOREST = np.dtype([("group", "i8"), ("block", "i8"), ("node", "i8"), ("load", "f8"), ("root", "i8")])
 
 # Given a block's payloads, a test of one member against an array of others.
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -45,8 +47,12 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int = BLO
     forests = _forests(dealt, comparer)
     if crowd_count:
         forests = stage(forests, "forests")
-        crowded = members.join(crowds, "group", "left_semi")
-        forests = forests.unionByName(_forests(_meetings(crowded, _biggest_trees(forests, crowds)), comparer))
+        # An anchor counts as part of the tree that it is in within its own block.
+        trees = forests.join(crowds, "group").filter(F.col("block") == _dealt_into(blocks))
+        unsettled, unsettled_count = stage_and_count(_unsettled(trees), "unsettled-crowds")
+        if unsettled_count:
+            marked = trees.select("group", "node", "root").join(broadcast_if_small(unsettled), "group")
+            forests = forests.unionByName(_forests(_meetings(members.join(marked, ["group", "node"])), comparer))
     return forests.selectExpr("node AS source", "root AS target").filter("source != target")
 
 
@@ -54,49 +60,44 @@ def _dealt_into(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("group", "node"), blocks)
 
 
-def _biggest_trees(forests: DataFrame, crowds: DataFrame) -> DataFrame:
-    """The members of each crowd that hang from its commonest root, and so need not meet each other."""
-    crowded = forests.join(crowds, "group", "left_semi")
-    roots = crowded.groupBy("group", "root").count().groupBy("group").agg(F.expr("max((count, root)).root AS root"))
-    roots = broadcast_if_small(stage(roots, "crowd-roots"))
-    return crowded.join(roots, ["group", "root"], "left_semi").select("group", "node").distinct()
+def _unsettled(trees: DataFrame) -> DataFrame:
+    """The crowds with several trees: the ``biggest`` one's root, its ``firm`` blocks, and the ``loose`` blocks."""
+    biggest = F.max(F.struct("load", "root"))
+    crowds = trees.groupBy("group", "root").agg(F.sum("load").alias("load")).groupBy("group")
+    return crowds.agg(
+        biggest["root"].alias("biggest"),
+        F.ceil(biggest["load"]).alias("firm"),
+        F.ceil(F.sum("load") - biggest["load"]).alias("loose"),
+    ).filter("loose > 0")
 
 
-def _meetings(members: DataFrame, settled: DataFrame) -> DataFrame:
+def _meetings(members: DataFrame) -> DataFrame:
     """Pairs of blocks, at least one of them loose. The loose blocks are numbered first."""
-    marked = members.join(settled.withColumn("settled", F.lit(True)), ["group", "node"], "left")
-    marked = stage(marked, "crowd-members")
-    is_loose = F.isnull("settled")
-    counts = marked.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_loose, F.col("load")))).alias("loose"),
-        F.ceil(F.sum(F.when(~is_loose, F.col("load")))).alias("firm"),
-    )
+    is_loose = F.col("root") != F.col("biggest")
     loose, firm = F.col("loose"), F.col("firm")
     own = F.when(is_loose, _dealt_into(loose)).otherwise(loose + _dealt_into(firm))
     partners = F.array_remove(F.sequence(F.lit(0), F.when(is_loose, loose + firm).otherwise(loose) - 1), own)
     meetings = F.transform(partners, lambda other: F.greatest(own, other) * loose + F.least(own, other))
-    unsettled = marked.join(broadcast_if_small(stage(counts.dropna(), "loose-crowds")), "group")
-    return unsettled.withColumns({"block": F.explode(meetings), "leads": ~is_loose})
+    return members.withColumns({"block": F.explode(meetings), "leads": ~is_loose})
 
 
 def _forests(dealt: DataFrame, comparer: Comparer) -> DataFrame:
     """The ``root`` of each member within each ``block``. A member that ``leads`` is preferred as a root."""
     blocks = dealt.repartition("group", "block").sortWithinPartitions("group", "block", F.desc("leads"), "node")
-    rows = blocks.select("group", "block", "node", "payload")
-    return rows.mapInArrow(partial(_connect_blocks, comparer), "group long, node long, root long")
+    return blocks.select(*FOREST.names[:-1], "payload").mapInArrow(partial(_connect_blocks, comparer), FOREST_COLUMNS)
 
 
 def _connect_blocks(comparer: Comparer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def rooted() -> Iterator[tuple[int, int, int]]:
+    def rooted() -> Iterator[tuple]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (group, _), block in groupby(rows, key=lambda row: row[:2]):
-            _, _, nodes, payloads = zip(*block)
+        for _, block in groupby(rows, key=lambda row: row[:2]):
+            groups, numbers, nodes, loads, payloads = zip(*block)
             roots = _roots(len(nodes), comparer(list(payloads))) if len(nodes) > 1 else [0]
-            yield from ((group, node, nodes[root]) for node, root in zip(nodes, roots))
+            yield from zip(groups, numbers, nodes, loads, (nodes[root] for root in roots))
 
     found = rooted()
-    while part := list(islice(found, OUTPUT_ROWS)):
-        yield pa.record_batch(dict(zip(("group", "node", "root"), np.array(part).T)))
+    while len(part := np.fromiter(islice(found, OUTPUT_ROWS), FOREST)):
+        yield pa.record_batch({name: part[name] for name in FOREST.names})
 
 
 def _roots(size: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:

@@ -4,13 +4,14 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from contactloom.llm import hyperminhash, queries
+from contactloom.llm import components, hyperminhash, queries
 from contactloom.llm.hyperminhash import ShingleSets
 from contactloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from contactloom.llm.texts import Texts
 from tests.llm.support import ODD_ROWS, corpus, lower_ascii, prose, split_words
-from tests.support import assert_same_rows, source_rows, values
+from tests.support import assert_same_rows, frame, source_rows, values
 
 
 def grouped_plainly(rows: list[tuple], width: int) -> list[tuple]:
@@ -83,6 +84,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept, corpus(spark, [*set(ODD_ROWS), extra[1]]))
 
 
+@pytest.mark.parametrize("links_per_task", [1000, 100])
+def test_long_chains_and_hubs_are_joined_across_tasks(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    links = [(n, n + 1) for n in range(200)] + [(-1, n) for n in range(300, 400)] + [(1, 0), (500, 500)]
+    found = components.number_components(frame(spark, links, "source long, target long"))
+    members = values(found.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes")), "nodes")
+    assert members == [[-1, *range(300, 400)], list(range(201))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert find_near_duplicates(corpus(spark, [])).collect() == []
 
