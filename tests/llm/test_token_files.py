@@ -4,7 +4,7 @@ import pyarrow.orc
 import pytest
 from pyspark.errors import AnalysisException
 
-from contactloom.llm import queries
+from contactloom.llm.__main__ import main
 from contactloom.llm.token_files import OrcLayout, read_token_files, write_token_files
 from contactloom.llm.tokens import Vocabulary
 from contactloom.sources import files
@@ -48,9 +48,11 @@ def test_files_are_ordered_striped_and_indexed(spark, tmp_path, vocabulary):
     assert "EqualTo(doc_id,1234)" in physical_plan(one) and one.count() == 1
 
 
-def test_the_query_reports_what_the_tokenizer_gives(spark, tiny_dir):
+def test_the_query_reports_what_the_tokenizer_gives(spark, tiny_dir, tmp_path):
     rows = sorted((row["doc_id"], row["text"]) for row in source_rows(tiny_dir, "documents"))
     ids = plain_ids(TOKENIZER, [text for _, text in rows], 0)
     starts = accumulate(map(len, ids), initial=0)
     expected = zip([doc_id for doc_id, _ in rows], starts, map(len, ids), map(checksum, ids))
-    assert values(queries.token_file_index(spark, tiny_dir)) == list(expected)
+    main(["token_file_index", "--input", tiny_dir, "--output", str(tmp_path)])
+    assert values(spark.read.parquet(f"{tmp_path}/token_file_index")) == list(expected)
+    assert read_token_files(spark, f"{tmp_path}/token_files").count() == len(rows)
