@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.texts import binaries_of, bounds_of, owners_of, sliced
-from contactloom.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary
+from contactloom.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary, encodable
 from contactloom.plans.joins import union_padded
 from contactloom.plans.staging import stage_and_measure
 
@@ -47,8 +47,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 409
             pieces = binaries_of(ids, edges * ID_TYPE.itemsize)
             yield pa.record_batch({"doc_id": rows["doc_id"].take(owners), **columns, "ids": pieces})
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return encodable(documents).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_rows: int = 50_000, slack: int = 8) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactloom.llm.texts import lists_of, sliced
-from contactloom.llm.tokens import ENCODING_BYTES, Encoder, Vocabulary
+from contactloom.llm.tokens import ENCODING_BYTES, Encoder, Vocabulary, encodable
 from contactloom.plans.joins import broadcast_if_small
 from contactloom.plans.ordering import MAX_SORTED_PARTITIONS
 from contactloom.session import shuffle_partitions
@@ -69,7 +69,7 @@ def write_token_files(
     spark = documents.sparkSession
     # Texts are sorted before they are encoded, since sampling the ranges would run the tokenizer twice.
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+        encodable(documents)
         .repartitionByRange(min(layout.shards or shuffle_partitions(spark), MAX_SORTED_PARTITIONS), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())

@@ -8,23 +8,27 @@ probe text gets whole texts instead.
 import json
 import os
 from dataclasses import dataclass
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from contactloom.llm.texts import Texts, binaries_of, bounds_of, byte_class
+from contactloom.llm.texts import Texts, binaries_of, bounds_of, byte_class, lists_of
 
 ID_TYPE = np.dtype("<u4")
-ENCODING_BYTES = 4 * 1024 * 1024
-# Bounds on what a task remembers. Other chunks are encoded whenever they come up.
-REMEMBERED_CHUNKS = 700_000
-REMEMBERED_BYTES = 48
+ENCODING_BYTES = 6 * 1024 * 1024
+# The most that a task remembers. Further chunks are encoded once in each slice that has them.
+REMEMBERED_BYTES = 32 * 1024 * 1024
 WORDS_PER_CALL = 64
 
 # First bytes of characters that cannot be white space, which starts with C2 or E1 to E3 beyond ASCII.
 NEVER_SPACE = byte_class(lambda byte: b"!" <= byte <= b"~" or (byte > b"\xc2" and byte not in b"\xe1\xe2\xe3"))
+WORD_OPENINGS = [b" %c" % byte for byte in range(256) if NEVER_SPACE[byte]]
 ASCII_WORD = byte_class(bytes.isalnum)
 STOPS = byte_class(lambda byte: byte in b".,!?;:#$%&*")
 
@@ -46,25 +50,31 @@ class Vocabulary:
         return cls(json.dumps(definition | dict.fromkeys(["truncation", "padding", "post_processor"])), end_id)
 
 
+def encodable(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text``, with a replacement character for any bytes that are not UTF-8."""
+    return documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
+
+
 class Encoder:
-    """One task's tokenizer and its memory of chunks."""
+    """One task's tokenizer and its memory of chunks. The first, empty chunk stands for the end of a text."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._end = np.array([vocabulary.end_id], ID_TYPE).tobytes()
-        self._known: dict[bytes, bytes] = {}
+        self._chunks, self._ids = pa.array([b""]), pa.array([np.array(vocabulary.end_id, ID_TYPE).tobytes()])
         self.cuts_words = True
-        if self.encode(Texts.of(pa.array([PROBE])))[0].tobytes() != self._encode_alone(PROBE.encode()) + self._end:
-            self._known, self.cuts_words = {}, False
+        if self.encode(Texts.of(pa.array([PROBE])))[0][:-1].tobytes() != self._encode_alone(PROBE):
+            self._chunks, self._ids, self.cuts_words = self._chunks[:1], self._ids[:1], False
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each closed by the end id, and the bounds of each text's ids."""
-        cuts = self._cuts(texts)
-        chunks = binaries_of(texts.data, cuts).dictionary_encode()
-        choices = pa.array([*self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False)), self._end])
-        numbers, first_chunks = chunks.indices.to_numpy().copy(), np.searchsorted(cuts, texts.bounds)
-        # The line feed that closes a text stands for its end id.
-        numbers[first_chunks[1:] - 1] = len(choices) - 1
+        cuts, known = self._cuts(texts), len(self._chunks)
+        chunks = pa.concat_arrays([self._chunks, binaries_of(texts.data, cuts)]).dictionary_encode()
+        choices = pa.concat_arrays([self._ids, self._encode_chunks(chunks.dictionary[known:])])
+        if chunks.dictionary.nbytes + choices.nbytes <= REMEMBERED_BYTES:
+            self._chunks, self._ids = chunks.dictionary, choices
+
+        numbers, first_chunks = chunks.indices.to_numpy()[known:].copy(), np.searchsorted(cuts, texts.bounds)
+        numbers[first_chunks[1:] - 1] = 0
         _, offsets, ids = choices.take(numbers).buffers()
         bounds = np.frombuffer(offsets, np.int32, len(cuts))[first_chunks].astype(np.int64) // ID_TYPE.itemsize
         return np.frombuffer(ids, ID_TYPE, bounds[-1]), bounds
@@ -81,33 +91,24 @@ class Encoder:
         opens[texts.bounds] = opens[texts.bounds[1:] - 1] = True
         return np.flatnonzero(opens)
 
-    def _look_up(self, chunks: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = {chunks[place]: place for place, ids in enumerate(found) if ids is None}
-        words = [chunk for chunk in missing if self.cuts_words and _is_led_by_space(chunk)]
-        for start in range(0, len(words), WORDS_PER_CALL):
-            together = words[start : start + WORDS_PER_CALL]
-            for word, ids in zip(together, self._encode_together(together)):
-                found[missing[word]] = ids
-        for chunk, place in missing.items():
-            if found[place] is None:
-                found[place] = self._encode_alone(chunk)
-            if len(chunk) <= REMEMBERED_BYTES and len(self._known) < REMEMBERED_CHUNKS:
-                self._known[chunk] = found[place]
-        return found
-
-    def _encode_alone(self, chunk: bytes) -> bytes:
-        encoding = self._tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    def _encode_together(self, words: list[bytes]) -> list[bytes]:
-        """Chunks that a space leads can follow any other, so one call serves many."""
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode("".join(decoded), add_special_tokens=False)
-        ids, token_starts = np.array(encoding.ids, ID_TYPE).tobytes(), [start for start, _ in encoding.offsets]
-        bounds = (np.searchsorted(token_starts, bounds_of(list(map(len, decoded)))) * ID_TYPE.itemsize).tolist()
-        return [ids[start:end] for start, end in zip(bounds, bounds[1:])]
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        is_word = pc.and_(pc.is_in(pc.binary_slice(chunks, 0, 2), pa.array(WORD_OPENINGS)), self.cuts_words)
+        words, others = (chunks.filter(wanted).cast(pa.string()) for wanted in (is_word, pc.invert(is_word)))
+        alone = pa.array(map(self._encode_alone, others.to_pylist()), pa.binary())
+        in_own_order = pc.sort_indices(pc.sort_indices(is_word))
+        return pa.concat_arrays([alone, self._encode_together(words)]).take(in_own_order)
 
+    def _encode_alone(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-def _is_led_by_space(chunk: bytes) -> bool:
-    return len(chunk) > 1 and chunk[0] == ord(" ") and NEVER_SPACE[chunk[1]] == 1
+    def _encode_together(self, words: pa.StringArray) -> pa.BinaryArray:
+        """Chunks that a space leads can follow any other, so one call serves many."""
+        word_bounds = bounds_of(pc.utf8_length(words).to_numpy())
+        calls = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
+        ids, token_starts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
+        for origin, line in zip(word_bounds[calls], pc.binary_join(lists_of(words, calls), "").to_pylist()):
+            encoding = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, ID_TYPE))
+            token_starts.append(origin + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
+        bounds = np.searchsorted(np.concatenate(token_starts), word_bounds)
+        return binaries_of(np.concatenate(ids), bounds * ID_TYPE.itemsize)
