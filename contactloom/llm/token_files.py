@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contactloom.llm.texts import lists_of, sliced
 from contactloom.llm.tokens import ENCODING_BYTES, Encoder, Vocabulary, encodable
-from contactloom.plans.joins import broadcast_if_small
+from contactloom.plans.joins import broadcast_if_small, estimated_bytes
 from contactloom.plans.ordering import MAX_SORTED_PARTITIONS
 from contactloom.session import shuffle_partitions
 
@@ -28,8 +28,9 @@ SHARD_ROWS = "doc_id long, shard int, shard_offset long, n_tokens long, ids arra
 
 @dataclass(frozen=True)
 class OrcLayout:
-    # One file per shard; by default as many as the session has shuffle partitions.
+    # One file per shard. By default their number follows the input, up to the session's shuffle partitions.
     shards: int | None = None
+    input_bytes_per_shard: int = 32 * 1024 * 1024
     stripe_bytes: int = 32 * 1024 * 1024
     rows_per_index_entry: int = 1000
     # Rows are long, so the writer must look at the size of its stripe more often than it would.
@@ -37,6 +38,11 @@ class OrcLayout:
     bloom_false_positives: float = 0.01
     compression: str = "zstd"
 
+    def shard_count(self, documents: DataFrame) -> int:
+        spark = documents.sparkSession
+        by_size = max(estimated_bytes(documents) // self.input_bytes_per_shard, spark.sparkContext.defaultParallelism)
+        return min(self.shards or min(by_size, shuffle_partitions(spark)), MAX_SORTED_PARTITIONS)
+
     def options(self) -> dict[str, object]:
         return {
             "compression": self.compression,
@@ -70,7 +76,7 @@ def write_token_files(
     # Texts are sorted before they are encoded, since sampling the ranges would run the tokenizer twice.
     ordered = (
         encodable(documents)
-        .repartitionByRange(min(layout.shards or shuffle_partitions(spark), MAX_SORTED_PARTITIONS), "doc_id")
+        .repartitionByRange(layout.shard_count(documents), "doc_id")
         .sortWithinPartitions("doc_id", "text")
         .withColumn("shard", F.spark_partition_id())
     )
