@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.contexts import Contexts, Tokens, count_followers, frequent_contexts
-from contactloom.llm.texts import Texts, bounds_of, lists_of, per_text
+from contactloom.llm.texts import Texts, bounds_of, lists_of, per_text, small_batches
 from contactloom.plans.staging import stage, temporary_staging
 from contactloom.session import scratch_folder
 
@@ -62,7 +62,7 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     """Learn from every row's whole ``text``, repeats included. A null text is an empty one: a single end."""
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     folder = scratch_folder(spark, "suffix-tree")
-    with temporary_staging(spark):
+    with temporary_staging(spark), small_batches(spark):
         contexts, total = frequent_contexts(texts, settings.max_depth, settings.min_share, settings.min_count)
         counts = _Counts(stage(count_followers(texts, contexts, total), "followers"), contexts, settings)
         retained = counts.divergent_states()
@@ -89,7 +89,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
         "n_tokens long, n_known long, base_score double, score double, other_keys array<long>",
     )
     begun = documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
-    begun = stage(begun.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
+    with small_batches(documents.sparkSession):
+        begun = stage(begun.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
     looked_up = begun.select("row", F.explode("other_keys").alias("key")).join(tree.rare_weights, "key")
     rest = looked_up.groupBy("row").agg(

@@ -1,19 +1,22 @@
 """Working on an Arrow batch of texts as one buffer of UTF-8, without a Python object per word."""
 
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from contactloom.llm.hashing import hash_spans
+from contactloom.session import session_settings
 
 # Working arrays are a fixed multiple of a slice, which is this large or else a single text.
 SLICE_BYTES = 512 * 1024
 SLICE_ROWS = 2048
+BATCH_BYTES = 5 * 1024 * 1024
 
 
 def byte_class(accepts: Callable[[bytes], bool]) -> bytes:
@@ -111,6 +114,11 @@ class Texts:
         return ends - starts - np.searchsorted(continuations, ends) + np.searchsorted(continuations, starts)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Inside this block, Spark hands Python a few megabytes at a time. Both sides hold a batch off the heap."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def slices(strings: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows, each of bounded size or else one whole text."""
     sizes = pc.binary_length(strings).fill_null(0).to_numpy()
