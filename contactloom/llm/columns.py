@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,3 +10,13 @@ def lower_ascii(text: Column) -> Column:
     """A to Z in lower case, and every other character as it is. Pure ASCII takes the faster ``lower``."""
     is_ascii = F.octet_length(text) == F.length(text)
     return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
+def text_hash(documents: DataFrame) -> Column:
+    """What tells apart documents whose ids are equal or missing."""
+    return F.xxhash64(documents["text"])
+
+
+def same_document(documents: DataFrame, listed: DataFrame) -> Column:
+    """The join condition between documents and a list of ``doc_id`` and ``text_hash``."""
+    return documents["doc_id"].eqNullSafe(listed["doc_id"]) & (text_hash(documents) == listed["text_hash"])

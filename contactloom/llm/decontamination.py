@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import first_match
-from contactloom.llm.columns import lower_ascii
+from contactloom.llm.columns import lower_ascii, same_document, text_hash
 from contactloom.plans.joins import broadcast_if_small
 from contactloom.plans.staging import stage
 
@@ -66,6 +66,20 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Rows equal in id and text give one row, and a null id is an id like any other. An empty benchmark
     leaves every document clean, and no documents give no rows.
     """
+    return _search(documents, benchmark, window, gram).drop("text_hash")
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4) -> DataFrame:
+    """The rows, with all their columns, whose text repeats no benchmark window.
+
+    A row is judged by its own text alone, also where its id is null or is shared with a contaminated row.
+    """
+    found = _search(documents, benchmark, window, gram).filter("n_hit > 0")
+    leaked = broadcast_if_small(stage(found.select("doc_id", "text_hash"), "contaminated"))
+    return documents.join(leaked, same_document(documents, leaked), "left_anti")
+
+
+def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
     windows = stage(_item_windows(benchmark, window), "benchmark-windows")
     # At most ``window`` lengths are collected.
     schemes = _schemes([row[0] for row in windows.select(F.size("words")).distinct().collect()] or [window], gram)
@@ -83,13 +97,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return _summarise(extended.join(broadcast_if_small(phrases), "phrase", "left"))
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """The rows, with all their columns, whose ``doc_id`` has no text that repeats a benchmark window."""
-    found = find_contamination(documents, benchmark, window).filter("n_hit > 0")
-    leaked = broadcast_if_small(stage(found.select("doc_id"), "contaminated"))
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
-
-
 def _words() -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))), SEPARATORS), "")
 
@@ -117,7 +124,7 @@ def _window_fingerprint(schemes: list[Winnowing]) -> Column:
 
 def _blocks(documents: DataFrame, window: int) -> DataFrame:
     """Each ``document`` in one block or more, with the ``words`` of the windows that start from ``base`` on."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words().alias("words"))
+    rows = documents.select("doc_id", text_hash(documents).alias("text_hash"), _words().alias("words"))
     document = F.struct("doc_id", "text_hash", F.size("words").cast("long").alias("n_words"))
     blocks = F.transform(
         F.sequence(F.lit(0), F.size("words"), F.lit(BLOCK_WORDS)),
@@ -176,4 +183,4 @@ def _summarise(candidates: DataFrame) -> DataFrame:
     lasts = F.filter("hit", lambda word, at: ~F.get("hit", at + 1).eqNullSafe(word + 1))
     spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
     n_hit = F.size("hit").cast("long").alias("n_hit")
-    return merged.select("document.doc_id", "document.n_words", n_hit, "item_ids", spans.alias("spans"))
+    return merged.select("document.*", n_hit, "item_ids", spans.alias("spans"))

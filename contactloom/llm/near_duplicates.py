@@ -17,10 +17,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm import hyperminhash
+from contactloom.llm.columns import same_document, text_hash
 from contactloom.llm.components import number_components
 from contactloom.llm.hyperminhash import BANDS, BUCKETS, ShingleSets
 from contactloom.llm.spanning import BLOCK_ROWS, spanning_links
@@ -61,7 +62,7 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     neighbours = number_components(likely).join(nodes.select("node", "doc_id", "text_hash"), "node")
     neighbours = broadcast_if_small(stage(neighbours, "neighbourhoods"))
     texts = documents.select("doc_id", "text")
-    texts = texts.join(neighbours, _same_document(texts, neighbours))
+    texts = texts.join(neighbours, same_document(texts, neighbours))
     texts = texts.selectExpr("component AS group", "node", "CAST(text AS binary) AS payload").distinct()
     confirmed = spanning_links(texts, partial(_compare_sets, likeness), likeness.block_rows)
     return _name_components(rows, number_components(confirmed))
@@ -74,24 +75,16 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness())
     affected = stage(fates.filter("NOT all_stay"), "duplicates")
 
     def joined(others: DataFrame, how: str) -> DataFrame:
-        return documents.join(broadcast_if_small(others), _same_document(documents, others), how)
+        return documents.join(broadcast_if_small(others), same_document(documents, others), how)
 
     once = joined(affected.filter("one_stays"), "left_semi").dropDuplicates(["doc_id", "text"])
     return joined(affected, "left_anti").union(once)
 
 
-def _text_hash(documents: DataFrame) -> Column:
-    return F.xxhash64(documents["text"])
-
-
-def _same_document(documents: DataFrame, listed: DataFrame) -> Column:
-    return documents["doc_id"].eqNullSafe(listed["doc_id"]) & (_text_hash(documents) == listed["text_hash"])
-
-
 def _sketched(documents: DataFrame, width: int) -> DataFrame:
     """Each ``row`` with its sketch, and as ``node`` the first row that has the same shingle set."""
     found = per_text(partial(_sketch, width), "n_shingles long, fingerprint binary, sketch binary, bands array<long>")
-    rows = documents.select("doc_id", _text_hash(documents).alias("text_hash"), found.alias("found"))
+    rows = documents.select("doc_id", text_hash(documents).alias("text_hash"), found.alias("found"))
     number = F.monotonically_increasing_id().alias("row")
     rows = stage(rows.select(number, "doc_id", "text_hash", "found.*"), "sketches")
     sets = rows.filter("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"), F.count("*").alias("n"))

@@ -61,6 +61,13 @@ def test_ten_shared_words_are_found_anywhere_and_nine_nowhere(spark, monkeypatch
         assert_same_rows(kept, documents.filter("doc_id < 1000"))
 
 
+def test_a_clean_text_stays_though_it_shares_its_id_with_a_leak(spark):
+    item = prose(0, 12)
+    clean = [(doc_id, text) for doc_id in (None, 1) for text in (prose(1, 20), prose(1, 20), None)]
+    documents = corpus(spark, [*clean, (None, item), (1, item), (1, item)])
+    assert_same_rows(drop_contaminated(documents, frame(spark, [(0, item)], ITEMS)), corpus(spark, clean))
+
+
 def test_empty_tables(spark):
     assert set(values(find_contamination(corpus(spark, ODD_ROWS), frame(spark, [], ITEMS)), "n_hit")) == {0}
     assert find_contamination(corpus(spark, []), frame(spark, [(0, "a b")], ITEMS)).collect() == []
