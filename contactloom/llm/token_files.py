@@ -60,7 +60,8 @@ def write_token_files(
     """Encode every whole text, append the end id, and write the ids to ``folder``. Nothing is overwritten.
 
     A null or empty text is only its end id. Every row is written, repeats included: null ids come first,
-    and equal ids follow the order of their texts. No rows give a folder that reads as empty.
+    and equal ids follow the hashes of their texts. An id with many rows spans several shards, even if the
+    rows are all alike. No rows give a folder that reads as empty.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,9 +77,10 @@ def write_token_files(
     # Texts are sorted before they are encoded, since sampling the ranges would run the tokenizer twice.
     ordered = (
         encodable(documents)
-        .repartitionByRange(layout.shard_count(documents), "doc_id")
-        .sortWithinPartitions("doc_id", "text")
-        .withColumn("shard", F.spark_partition_id())
+        .withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+        .repartitionByRange(layout.shard_count(documents), "doc_id", "text_hash", "origin")
+        .sortWithinPartitions("doc_id", "text_hash")
+        .select("doc_id", "text", F.spark_partition_id().alias("shard"))
     )
     ordered.mapInArrow(encode, SHARD_ROWS).write.options(**layout.options()).orc(f"{folder}/shards")
 

@@ -29,6 +29,17 @@ def test_round_trip(spark, tmp_path, vocabulary, rows):
         write_token_files(corpus(spark, rows), str(tmp_path), vocabulary)
 
 
+@pytest.mark.parametrize("text", ["'one text'", "concat('text ', id)"], ids=["copies", "distinct"])
+def test_a_hot_id_is_spread_over_the_shards(spark, tmp_path, vocabulary, text):
+    documents = spark.range(4000, numPartitions=16).selectExpr("if(id % 10 = 0, id, 7) AS doc_id", f"{text} AS text")
+    write_token_files(documents, str(tmp_path), vocabulary, OrcLayout(shards=4))
+    assert max(pyarrow.orc.ORCFile(path).nrows for path in (tmp_path / "shards").glob("*.orc")) < 1600
+
+    starts, doc_ids, ids = zip(*values(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids"))
+    assert list(doc_ids) == values(documents, "doc_id")
+    assert list(starts) == list(accumulate(map(len, ids[:-1]), initial=0))
+
+
 def test_files_are_ordered_striped_and_indexed(spark, tmp_path, vocabulary):
     documents = corpus(spark, [(n * 7 % 6000, prose(n % 50, 40)) for n in range(6000)])
     layout = OrcLayout(shards=2, stripe_bytes=64 * 1024, compression="none")
