@@ -19,9 +19,14 @@ HOT_KEY_ROWS = 100_000
 HOT_KEY_SAMPLE = 0.002
 # A key whose rows pair up more often than this is spread over several tasks.
 PAIRS_PER_TASK = 2_000_000
+# A key filter has this many words of 64 bits, which bounds its broadcast. More bytes of keys would saturate it.
+FILTER_WORDS = 2**21
+FILTERED_KEY_BYTES = 512 * 1024 * 1024
 
 SALT = "join_salt"
 PRESENT = "join_present"
+WORD = "filter_word"
+BITS = "filter_bits"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -115,6 +120,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), same_key, how).drop(*others.values())
 
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that match no row of ``unwanted`` on its columns, where null is a value like any other.
+
+    Keys that are too many to broadcast would make Spark shuffle all rows. A Bloom filter of fixed size is
+    then broadcast in their place, and only the rows that it cannot clear are shuffled for the exact test.
+    """
+    keys = unwanted.columns
+    hash_alike = rows.select(keys).dtypes == unwanted.dtypes
+    if not (hash_alike and BROADCAST_BYTES < estimated_bytes(unwanted) <= FILTERED_KEY_BYTES):
+        return join_null_safe(rows, broadcast_if_small(unwanted), keys, "left_anti")
+
+    # The low bits of a key's hash choose a word, and its high bits three places in that word.
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58))
+    one = F.lit(1).cast("long")
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at.cast("int")) for at in places))
+    words = unwanted.groupBy(word.alias(WORD)).agg(F.bit_or(bits).alias(BITS))
+    probed = rows.join(F.broadcast(words), word == F.col(WORD), "left")
+    is_suspect = F.col(BITS).bitwiseAND(bits).eqNullSafe(bits)
+    cleared, suspects = (probed.filter(wanted).drop(WORD, BITS) for wanted in (~is_suspect, is_suspect))
+    return cleared.unionByName(join_null_safe(suspects, unwanted, keys, "left_anti"))
+
+
 def union_padded(*tables: DataFrame) -> DataFrame:
     """Append tables by column name. Columns that a table lacks are null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

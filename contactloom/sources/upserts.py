@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contactloom.plans.joins import broadcast_if_small, join_null_safe, union_padded
+from contactloom.plans.joins import join_null_safe, union_padded, without_keys
 
 SEQUENCE = "upsert_sequence"
 RETIRED = "upsert_retired"
@@ -35,4 +35,4 @@ def newest_upserts(upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def apply_upserts(base: DataFrame, upserts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each key, the rows of the newest upsert that names it, or else those of ``base``."""
     changed = newest_upserts(upserts, keys).filter(~F.col(RETIRED)).drop(RETIRED, SEQUENCE)
-    return join_null_safe(base, broadcast_if_small(upserts.select(*keys)), keys, "left_anti").unionByName(changed)
+    return without_keys(base, upserts.select(*keys)).unionByName(changed)

@@ -11,8 +11,9 @@ from contactloom.audits.queries import PROFILED_TABLES, profile_sources
 from contactloom.jobs.exports import export_contact_trail, export_flat, export_leniently
 from contactloom.operators.queries import sample_table
 from contactloom.operators.tables import update_where
+from contactloom.plans import joins
 from contactloom.plans.staging import stage, temporary_staging
-from contactloom.session import CHECKPOINT_DIR, scratch_folder
+from contactloom.session import CHECKPOINT_DIR, scratch_folder, session_settings
 from contactloom.sources import files, stored
 from contactloom.sources.tables import SourceError, Sources
 from tests.support import arrow_table, frame, records, source_rows, values
@@ -120,6 +121,29 @@ def test_forty_small_upserts_leave_a_large_base_alone(spark, store):
     assert values(table.read().filter("id <= 40")) == [(id, min(id, 39)) for id in range(41)]
 
 
+def test_upserts_beyond_a_broadcast_shuffle_only_the_rows_that_they_may_replace(spark, store, monkeypatch):
+    def rows(step: int):
+        return spark.range(0, 20_000, step).selectExpr("nullif(id div 2, 0) AS key", f"{step} AS step")
+
+    def noting_size(left, *others):
+        compared.append(left.count())
+        return exact_join(left, *others)
+
+    table, compared, exact_join = store.tables["keyed"], [], joins.join_null_safe
+    table.upsert(rows(1), ["key"])
+    table.upsert(rows(20), ["key"])
+    expected = values(table.read())
+    assert len(expected) == 19_000
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 128)
+    monkeypatch.setattr(joins, "join_null_safe", noting_size)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert values(table.read()) == expected
+    # So small a filter has false positives, and these rows must survive the exact test.
+    assert 2000 < sum(compared) < 4000
+
+
 def test_small_appends_are_merged_within_their_month_and_leave_a_large_part_alone(spark, store):
     def rows(start: int, end: int):
         return spark.range(start, end, numPartitions=1).selectExpr("id", "make_date(2025, 1 + id % 2, 5) AS day")
