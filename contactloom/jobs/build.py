@@ -14,7 +14,7 @@ from contactloom.functions.aggregates import sorted_set
 from contactloom.functions.conditions import first_match
 from contactloom.functions.times import month_name, month_start
 from contactloom.jobs.ledger import LOOKUP_KEYS, Ledger
-from contactloom.operators.interactions import ID, Variant, build_interactions
+from contactloom.operators.interactions import ID, INPUTS, Variant, build_interactions
 from contactloom.plans.joins import broadcast_if_small, join_null_safe
 from contactloom.plans.staging import stage, stage_and_count
 from contactloom.rules import Rules
@@ -40,11 +40,12 @@ def restatements(store: Store, variant: Variant = Variant.V1) -> StoredTable:
 
 def rebuild(tables: Tables, store: Store, rules: Rules, variant: Variant = Variant.V1) -> StoredTable:
     """Replace the version's stored table with the full history, and record which source rows it holds."""
-    target, rows = interaction_table(store, variant), build_interactions(tables, rules, variant)
-    ledger = _ledger(tables, store, rules, variant)
+    # Opened before the threads part, so that the ledger and the build see the same files.
+    tables = {name: tables[name] for name in INPUTS}
+    target, ledger = interaction_table(store, variant), _ledger(tables, store, rules, variant)
     with ThreadPoolExecutor(1) as pool:
         recording = pool.submit(inheritable_thread_target(store.spark)(ledger.record_all))
-        draft = target.draft_by_month(rows, DATED_BY)
+        draft = target.draft_by_month(build_interactions(tables, rules, variant), DATED_BY)
     target.publish(draft, {"rules": _basis(rules), "ledger": recording.result()})
     return target
 
