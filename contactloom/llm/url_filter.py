@@ -1,24 +1,25 @@
 """URL filtering by a hand-kept site list, extended to unlisted URLs by association rules.
 
-FP-growth mines the token combinations that labelled URLs share. Combinations that predict a verdict
-with enough support and confidence become rules, and an inverted index matches them to URLs.
+FP-growth mines the token combinations that blocked URLs share. An inverted index matches them to all
+URLs, first to count their support and confidence exactly, and then to apply those that became rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactloom.functions.aggregates import first_by, sorted_set
 from contactloom.llm.columns import lower_ascii
-from contactloom.plans.joins import broadcast_if_small, join_null_safe
-from contactloom.plans.staging import stage, stage_and_count
+from contactloom.plans.copies import expand_copies
+from contactloom.plans.joins import broadcast_if_small, join_null_safe, union_padded
+from contactloom.plans.staging import stage, stage_and_count, stage_and_measure
 from contactloom.sources.literals import literal_rows
 
 ALLOW, BLOCK = "allow", "block"
-# The items that mark a URL's basket with its label. No token of a URL starts like them.
-MARKS = {"labelled": "!labelled", "blocked": "!blocked"}
+COUNTS = ("urls", "labelled", "blocked")
 RULES = "tokens array<string>, verdict string, support double, confidence double, rarest string"
 
 
@@ -61,36 +62,47 @@ def mine_rules(
     min_urls: int = 5,
     min_confidence: float = 0.95,
     min_coverage: float = 0.6,
-    max_tokens: int = 8,
+    rule_tokens: int = 3,
+    tree_tokens: int = 10,
 ) -> DataFrame:
-    """Blocking rules from every distinct ``host``, ``path`` and ``verdict``. A null verdict is no label.
+    """All blocking rules of up to ``rule_tokens`` tokens, from every distinct ``host``, ``path`` and ``verdict``.
 
     A rule's ``tokens`` occur in enough blocked URLs: ``min_support`` of all URLs, and ``min_urls``. Its
     confidence is the blocked share of the labelled URLs that it matches. Those must be ``min_coverage`` of
     all its matches, or one blocked section would condemn a whole top-level domain. A rule is also pruned if
-    dropping one token leaves a rule as confident. A URL enters the mining with the ``max_tokens`` frequent
-    tokens that are most often blocked, as its combinations double with each; matching uses all tokens.
+    dropping one token leaves a rule as confident. A null verdict is no label, and no rows give no rules.
+
+    Every token of every URL counts. ``tree_tokens`` is the widest basket that enters the FP-tree; it
+    changes the plan, never a rule.
     """
-    distinct = urls.select("host", "path", (F.col("verdict") == BLOCK).alias("blocked")).distinct()
-    numbered = distinct.select(F.monotonically_increasing_id().alias("url"), "blocked", _tokens().alias("tokens"))
+    distinct = urls.select("host", "path", (F.col("verdict") == BLOCK).alias("is_blocked")).distinct()
+    numbered = distinct.select(F.monotonically_increasing_id().alias("url"), "is_blocked", _tokens().alias("own"))
     numbered, total = stage_and_count(numbered, "distinct-urls")
     needed = max(min_support * total, min_urls)
     if needed > total:
         return literal_rows(urls.sparkSession, [], RULES)
 
-    baskets = stage(_baskets(numbered, needed, max_tokens), "url-baskets")
-    itemsets = stage(FPGrowth(minSupport=(needed - 1e-6) / total).fit(baskets).freqItemsets, "url-itemsets")
-    marked = [F.max(F.when(F.array_contains("items", mark), F.col("freq"))).alias(name) for name, mark in MARKS.items()]
-    tokens = F.sort_array(F.array_except("items", F.lit(list(MARKS.values())))).alias("tokens")
-    candidates = itemsets.groupBy(tokens).agg(F.max("freq").alias("matched"), *marked)
-    rules = candidates.filter((F.size("tokens") > 0) & (F.col("labelled") >= min_coverage * F.col("matched"))).select(
+    uses = numbered.select("url", "is_blocked", F.explode("own").alias("token"))
+    # There are at most ``1 / min_support`` frequent tokens for each token of an average URL.
+    frequent = _counted(uses, "token").filter(F.col("blocked") >= needed).select("token", "urls")
+    frequent = broadcast_if_small(stage(frequent, "url-tokens"))
+    filled = uses.join(frequent, "token").groupBy("url", "is_blocked").agg(sorted_set("token").alias("own"))
+    baskets = stage(_counted(filled, "own"), "url-baskets")
+
+    candidates = _candidates(baskets.filter("blocked > 0").select("own", "blocked"), needed, rule_tokens, tree_tokens)
+    by_token = candidates.withColumn("token", F.explode("tokens")).join(frequent, "token")
+    index = by_token.groupBy("tokens").agg(first_by("token", "urls").alias("rarest"))
+    matched = _matches(baskets, stage(index, "candidate-rules")).groupBy("tokens", "rarest")
+    counts = matched.agg(*(F.sum(name).alias(name) for name in COUNTS))
+    rules = counts.filter((F.col("blocked") >= needed) & (F.col("labelled") >= min_coverage * F.col("urls"))).select(
         "tokens",
         F.lit(BLOCK).alias("verdict"),
         (F.col("blocked") / total).alias("support"),
-        (F.col("blocked") / F.col("labelled")).alias("confidence"),
+        F.try_divide("blocked", "labelled").alias("confidence"),
+        "rarest",
     )
     confident = stage(rules.filter(F.col("confidence") >= min_confidence), "confident-rules")
-    return stage(_without_redundant(confident, itemsets), "url-rules")
+    return stage(_without_redundant(confident), "url-rules")
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFrame) -> DataFrame:
@@ -102,10 +114,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined: DataFram
     """
     listed = apply_site_rules(pages, site_rules).drop("url")
     page = ["page_id", "host", "path"]
-    # The index lists each rule under its rarest token alone, so a URL meets few rules and none twice.
-    probes = listed.filter(F.isnull("rule")).select(*page, _tokens().alias("own"))
-    met = probes.withColumn("rarest", F.explode("own")).join(broadcast_if_small(mined), "rarest")
-    matched = met.filter(F.size(F.array_except("tokens", "own")) == 0)
+    matched = _matches(listed.filter(F.isnull("rule")).select(*page, _tokens().alias("own")), mined)
     best = matched.groupBy(*page).agg(F.max(F.struct("confidence", "support", "tokens", "verdict")).alias("best"))
     return join_null_safe(listed, best, page, "left").select(
         *page,
@@ -126,24 +135,56 @@ def _tokens() -> Column:
     return F.array_union(words("host"), words("path"))
 
 
-def _baskets(urls: DataFrame, needed: float, max_tokens: int) -> DataFrame:
-    """The ``items`` of each URL: its most suspect frequent tokens, and the marks of its label."""
-    uses = urls.select("url", "blocked", F.explode_outer("tokens").alias("token"))
-    blocked_share = F.count_if("blocked") / F.count("*")
-    counts = uses.groupBy("token").agg(F.count("*").alias("urls"), blocked_share.alias("share"))
-    # There are at most ``1 / min_support`` frequent tokens for each token of an average URL.
-    frequent = broadcast_if_small(stage(counts.filter(F.col("urls") >= needed), "url-tokens"))
-    ranked = F.sort_array(F.collect_list(F.when(F.isnotnull("urls"), F.struct("share", "token"))), asc=False)
-    baskets = uses.join(frequent, "token", "left").groupBy("url", "blocked").agg(ranked.alias("ranked"))
-    marks = F.array(F.when(F.isnotnull("blocked"), MARKS["labelled"]), F.when(F.col("blocked"), MARKS["blocked"]))
-    return baskets.select(F.concat(F.slice("ranked.token", 1, max_tokens), F.array_compact(marks)).alias("items"))
+def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row with each rule whose ``tokens`` are all among its ``own``.
+
+    The index lists a rule under its ``rarest`` token alone, so a URL meets few rules and none twice.
+    """
+    met = urls.withColumn("rarest", F.explode("own")).join(broadcast_if_small(rules), "rarest")
+    return met.filter(F.size(F.array_except("tokens", "own")) == 0)
 
 
-def _without_redundant(rules: DataFrame, itemsets: DataFrame) -> DataFrame:
-    """The rules that beat each rule with one token less, and the ``rarest`` token of each."""
-    singles = itemsets.filter(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
+def _counted(rows: DataFrame, key: str) -> DataFrame:
+    """For each key, the number of its ``urls``, and of the ``labelled`` and the ``blocked`` ones."""
+    return rows.groupBy(key).agg(F.count("*"), F.count("is_blocked"), F.count_if("is_blocked")).toDF(key, *COUNTS)
+
+
+def _candidates(baskets: DataFrame, needed: float, rule_tokens: int, tree_tokens: int) -> DataFrame:
+    """Sorted ``tokens``, among them every short combination that ``needed`` blocked URLs have.
+
+    FP-growth lists combinations of all lengths, and these double with each token of a basket. Wide baskets
+    are therefore mined apart, one length at a time. What is frequent in all has half that count among the
+    wide ones, or the rest of it among the others (Savasere, Omiecinski and Navathe, 1995).
+    """
+    is_wide = F.size("own") > tree_tokens
+    wide, measured = stage_and_measure(baskets.filter(is_wide), "wide-baskets", urls=F.sum("blocked"))
+    narrow, narrow_urls = stage_and_count(expand_copies(baskets.filter(~is_wide), "blocked"), "narrow-baskets")
+    wide_urls, found = measured["urls"] or 0, [literal_rows(baskets.sparkSession, [], "tokens array<string>")]
+    rest = needed - min(wide_urls, needed / 2)
+    if narrow_urls >= rest:
+        itemsets = FPGrowth(itemsCol="own", minSupport=(rest - 1e-6) / narrow_urls).fit(narrow).freqItemsets
+        found.append(itemsets.filter(F.size("items") <= rule_tokens).select(F.sort_array("items").alias("tokens")))
+    if wide_urls > needed / 2:
+        found += _by_length(wide, needed / 2, rule_tokens)
+    return union_padded(*found)
+
+
+def _by_length(baskets: DataFrame, needed: float, rule_tokens: int) -> Iterator[DataFrame]:
+    """The frequent ``tokens`` of each length. A basket extends only frequent ones, by its later tokens."""
+    begun = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    for _ in range(rule_tokens):
+        longer = begun.select("*", F.posexplode("own").alias("place", "token")).selectExpr(
+            "array_append(tokens, token) AS tokens", "slice(own, place + 2, size(own)) AS own", "blocked"
+        )
+        counts = longer.groupBy("tokens").agg(F.sum("blocked").alias("blocked"))
+        frequent = stage(counts.filter(F.col("blocked") >= needed).select("tokens"), "wide-itemsets")
+        yield frequent
+        begun = longer.join(broadcast_if_small(frequent), "tokens", "left_semi")
+
+
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are more confident than each rule with one token less."""
     shorter = rules.select(F.col("tokens").alias("rest"), F.col("confidence").alias("rival"))
     parts = rules.withColumn("token", F.explode("tokens")).withColumn("rest", F.array_remove("tokens", F.col("token")))
-    compared = parts.join(singles, "token").join(shorter, "rest", "left").groupBy(*rules.columns)
-    judged = compared.agg(F.min(F.struct("freq", "token"))["token"].alias("rarest"), F.max("rival").alias("rival"))
+    judged = parts.join(shorter, "rest", "left").groupBy(*rules.columns).agg(F.max("rival").alias("rival"))
     return judged.filter(F.col("confidence") > F.coalesce("rival", F.lit(0.0))).drop("rival")

@@ -1,3 +1,9 @@
+import random
+from collections import Counter, defaultdict
+from itertools import combinations
+
+import pytest
+
 from contactloom.llm import queries
 from contactloom.llm.queries import SITE_RULES
 from contactloom.llm.url_filter import apply_site_rules, judge_urls, mine_rules
@@ -46,6 +52,45 @@ def test_a_combination_blocks_where_neither_token_does(spark):
     ]
 
 
+def mined_plainly(labelled: list[tuple]) -> dict[tuple, tuple]:
+    """The support and confidence of every rule, from a count of all combinations of up to three tokens."""
+    verdicts = defaultdict(Counter)
+    for host, _, verdict in labelled:
+        tokens = sorted(f"host:{word}" for word in host.split("."))
+        for size in (1, 2, 3):
+            for combination in combinations(tokens, size):
+                verdicts[combination][verdict] += 1
+    confidences = {
+        tokens: seen["block"] / known
+        for tokens, seen in verdicts.items()
+        for known in [seen["block"] + seen["allow"]]
+        if seen["block"] >= 5 and known >= 0.6 * seen.total() and seen["block"] / known >= 0.95
+    }
+    return {
+        tokens: (verdicts[tokens]["block"] / len(labelled), confidence)
+        for tokens, confidence in confidences.items()
+        if all(confidence > confidences.get(rest, 0) for rest in combinations(tokens, len(tokens) - 1))
+    }
+
+
+@pytest.mark.parametrize("tree_tokens", [0, 6, 14])
+def test_rules_equal_a_count_of_every_combination_in_short_and_long_urls(spark, tree_tokens):
+    chance, labelled = random.Random(0), []
+    for n in range(150):
+        words = chance.sample("abcdefghijklmn", chance.choice([2, 3, 4, 5, 6, 9, 12]))
+        verdict = "block" if {*"ab"} <= {*words} or {*"cde"} <= {*words} else chance.choice(["allow", "allow", None])
+        labelled.append((".".join([*words, f"s{n}"]), "/", verdict))
+    rules = mine_rules(frame(spark, labelled + labelled[:9], LABELLED), tree_tokens=tree_tokens)
+    found = {tuple(tokens): tuple(figures) for tokens, *figures in values(rules, "tokens", "support", "confidence")}
+    assert found == mined_plainly(labelled)
+    assert {("host:a", "host:b"), ("host:c", "host:d", "host:e")} <= found.keys()
+
+
+def test_without_blocked_urls_there_are_no_rules(spark):
+    labelled = [(f"s{n}.test", "/", "allow") for n in range(9)] + [(None, None, None)]
+    assert mine_rules(frame(spark, labelled, LABELLED)).collect() == []
+
+
 def test_no_pages_give_no_rows(spark):
     pages = frame(spark, [], PAGES)
     assert judge_urls(pages, (), mine_rules(apply_site_rules(pages, ()))).collect() == []
