@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from contactloom.functions.conditions import first_match
 from contactloom.llm.columns import lower_ascii, same_document, text_hash
+from contactloom.plans.copies import expand_copies
 from contactloom.plans.joins import broadcast_if_small
 from contactloom.plans.staging import stage
 
@@ -63,10 +64,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     merged ``spans`` of hit words, counted from 0 with the end excluded. A to Z are compared in lower case.
 
     A null or empty text has no words, and an item without words or without ``item_id`` matches nothing.
-    Rows equal in id and text give one row, and a null id is an id like any other. An empty benchmark
-    leaves every document clean, and no documents give no rows.
+    Every input row gives one row, also a repeated one or one with a null id. An empty benchmark leaves
+    every document clean, and no documents give no rows.
     """
-    return _search(documents, benchmark, window, gram).drop("text_hash")
+    found = stage(_search(documents, benchmark, window, gram).drop("text_hash"), "contamination")
+    return expand_copies(found, "copies")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 4) -> DataFrame:
@@ -80,6 +82,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
+    """The findings for each distinct id and text, with the number of its ``copies``."""
     windows = stage(_item_windows(benchmark, window), "benchmark-windows")
     # At most ``window`` lengths are collected.
     schemes = _schemes([row[0] for row in windows.select(F.size("words")).distinct().collect()] or [window], gram)
@@ -87,10 +90,11 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
     fingerprints = stage(keyed.groupBy("fingerprint").agg(F.collect_set("length").alias("lengths")), "fingerprints")
 
     # A document's first row always stays, so that clean documents reach the result without a second scan.
-    is_first = F.col("start") == 0
     hits = _document_fingerprints(documents, schemes, window)
     hits = hits.join(broadcast_if_small(fingerprints, BROADCAST_BYTES), "fingerprint", "left")
-    extended = hits.filter(F.isnotnull("lengths") | is_first).select("document", F.inline_outer(_extensions()))
+    hits = hits.filter(F.isnotnull("lengths") | F.col("is_first"))
+    extended = hits.select("document", "is_first", F.posexplode_outer(_extensions()).alias("number", "extension"))
+    extended = extended.selectExpr("document", "is_first AND coalesce(number, 0) = 0 AS is_first", "extension.*")
     phrases = windows.select(F.array_join("words", " ").alias("phrase"), "item_ids")
     # Clean documents look up a phrase of their own that no item has, so that they do not meet in one task.
     extended = extended.withColumn("phrase", F.coalesce("phrase", F.concat(F.lit("#"), F.hash("document"))))
@@ -149,6 +153,7 @@ def _document_fingerprints(documents: DataFrame, schemes: list[Winnowing], windo
     hashes, place, width = F.col("hashes"), F.col("place"), by_scheme(lambda scheme: F.lit(scheme.width))
     return rows.filter(by_scheme(lambda scheme: scheme.is_new(hashes, place))).select(
         "document",
+        ((F.col("base") + place == 0) & (F.col("span") == schemes[0].span)).alias("is_first"),
         by_scheme(lambda scheme: scheme.lowest(hashes, place)).alias("fingerprint"),
         (F.col("base") + place).alias("start"),
         width.alias("width"),
@@ -178,9 +183,10 @@ def _summarise(candidates: DataFrame) -> DataFrame:
     merged = candidates.groupBy("document").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set(covered)))).alias("hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        F.count_if("is_first").alias("copies"),
     )
     firsts = F.filter("hit", lambda word, at: ~F.get("hit", at - 1).eqNullSafe(word - 1))
     lasts = F.filter("hit", lambda word, at: ~F.get("hit", at + 1).eqNullSafe(word + 1))
     spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first.alias("start"), (last + 1).alias("end")))
     n_hit = F.size("hit").cast("long").alias("n_hit")
-    return merged.select("document.*", n_hit, "item_ids", spans.alias("spans"))
+    return merged.select("document.*", n_hit, "item_ids", spans.alias("spans"), "copies")

@@ -42,8 +42,9 @@ def test_hits_equal_a_search_for_every_window(spark, item_sizes):
     items = [(n, babble(size)) for n, size in enumerate(item_sizes * 3)]
     items += [(20, None), (21, "?!"), (22, "a " * 12), (23, prose(8, 30)), (23, prose(8, 30)), (None, "word")]
     rows = ODD_ROWS + [(100 + n, babble(size)) for n, size in enumerate([*range(14), 255, 256, 257, 900])]
+    rows += rows[-3:] + rows[:2]
     found = find_contamination(corpus(spark, rows), frame(spark, items, ITEMS))
-    assert_same_rows(found, [found_plainly(*row, items) for row in set(rows)])
+    assert_same_rows(found, [found_plainly(*row, items) for row in rows])
 
 
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, -1])
