@@ -82,6 +82,13 @@ def salted_join(
     return joined.filter(F.isnotnull(PRESENT) | fails(is_hot)).drop(SALT, PRESENT)
 
 
+def lookup_join(many: DataFrame, one: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a table of one row per key: broadcast if that is small, and otherwise salted."""
+    if estimated_bytes(one) <= BROADCAST_BYTES:
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, how)
+
+
 def _join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str, only: Column | None) -> DataFrame:
     if only is None:
         return left.join(right, keys, how)

@@ -101,6 +101,19 @@ def test_the_pairs_of_a_hub_are_spread_over_tasks(spark, no_automatic_broadcasts
     assert max(values(pairs.groupBy(F.spark_partition_id()).count(), "count")) < 5000
 
 
+def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, no_automatic_broadcasts, monkeypatch):
+    many = spark.range(0, 3000, numPartitions=8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    one = spark.range(100).selectExpr("id AS key", "-id AS value")
+    assert "BroadcastHashJoin" in final_plan(joins.lookup_join(many, one, "key", "left"))
+
+    for name, value in {"BROADCAST_BYTES": 0, "SKEW_FREE_BYTES": 0, "HOT_KEY_SAMPLE": 1.0, "HOT_KEY_ROWS": 2}.items():
+        monkeypatch.setattr(joins, name, value)
+    joined = joins.lookup_join(many, one, "key", "left")
+    assert_same_rows(joined, many.join(one, "key", "left"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1500
+
+
 @pytest.mark.parametrize("query", [reports.top_agents_per_queue, reports.quality_review_sample])
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, tiny_dir, query):
     plan = final_plan(query(spark, tiny_dir))
