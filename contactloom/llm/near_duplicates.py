@@ -7,7 +7,8 @@
 4. Within neighbourhoods, links are confirmed on the full shingle sets. Only these texts are shuffled.
 
 Steps 3 and 4 keep spanning forests instead of pairs, and cap nothing. A pair exactly at the threshold
-is missed with a chance of the order of ``miss_chance``, and no link is false.
+is missed with a chance of the order of ``miss_chance``, and no link is false. A set, bucket or group
+may hold a large share of all rows, so each join on one of these is a broadcast of checked size or salted.
 """
 
 from collections.abc import Callable
@@ -26,7 +27,7 @@ from contactloom.llm.components import number_components
 from contactloom.llm.hyperminhash import BANDS, BUCKETS, ShingleSets
 from contactloom.llm.spanning import BLOCK_ROWS, spanning_links
 from contactloom.llm.texts import Texts, binaries_of, lists_of, per_text
-from contactloom.plans.joins import broadcast_if_small
+from contactloom.plans.joins import broadcast_if_small, lookup_join
 from contactloom.plans.staging import stage
 
 SKETCH = np.dtype([("size", "<i8"), ("registers", "<u2", BUCKETS)])
@@ -88,8 +89,8 @@ def _sketched(documents: DataFrame, width: int) -> DataFrame:
     number = F.monotonically_increasing_id().alias("row")
     rows = stage(rows.select(number, "doc_id", "text_hash", "found.*"), "sketches")
     sets = rows.filter("n_shingles > 0").groupBy("fingerprint").agg(F.min("row").alias("node"), F.count("*").alias("n"))
-    copied = broadcast_if_small(stage(sets.filter("n > 1").drop("n"), "copied-sets"))
-    return rows.join(copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "row"))
+    copied = stage(sets.filter("n > 1").drop("n"), "copied-sets")
+    return lookup_join(rows, copied, "fingerprint", "left").withColumn("node", F.coalesce("node", "row"))
 
 
 def _sketch(width: int, texts: Texts) -> dict:
@@ -114,10 +115,10 @@ def _buckets(nodes: DataFrame, assured_bands: int) -> DataFrame:
     """
     bands = nodes.select("node", F.explode("bands").alias("band"))
     sizes = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("group"))
-    shared = broadcast_if_small(stage(sizes.filter("size > 1"), "buckets"))
+    shared = stage(sizes.filter("size > 1"), "buckets")
     ranked = F.sort_array(F.collect_list(F.struct("size", "group")), asc=False)["group"]
     groups = F.array_distinct(F.slice(ranked, assured_bands, BANDS)).alias("groups")
-    return bands.join(shared, "band").groupBy("node").agg(groups).filter(F.size("groups") > 0)
+    return lookup_join(bands, shared, "band").groupBy("node").agg(groups).filter(F.size("groups") > 0)
 
 
 def _compare_sketches(similarity: float, payloads: list[bytes]) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -144,11 +145,11 @@ def _compare_sets(likeness: Likeness, payloads: list[bytes]) -> Callable[[int, n
 
 
 def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    grouped = rows.join(broadcast_if_small(components), "node", "left")
+    grouped = lookup_join(rows, components, "node", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "node"))
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash", "row")).alias("first")
     firsts = grouped.groupBy("component").agg(first, F.count("*").alias("rows")).filter("rows > 1")
-    named = grouped.join(broadcast_if_small(stage(firsts, "group-names")), "component", "left")
+    named = lookup_join(grouped, stage(firsts, "group-names"), "component", "left")
     return named.select(
         "doc_id",
         "n_shingles",

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.plans.joins import broadcast_if_small
+from contactloom.plans.joins import lookup_join
 from contactloom.plans.staging import stage, stage_and_count
 
 BLOCK_ROWS = 128
@@ -39,19 +39,18 @@ def spanning_links(members: DataFrame, comparer: Comparer, block_rows: int = BLO
     anchors = F.array(*(F.min_by("node", F.xxhash64(F.lit(seed), "node")) for seed in range(ANCHORS)))
     sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), anchors.alias("anchors"))
     crowds, crowd_count = stage_and_count(sizes.filter("blocks > 1"), "crowds")
-    crowds = broadcast_if_small(crowds)
 
     is_anchor, blocks = F.array_contains("anchors", F.col("node")), F.coalesce("blocks", F.lit(1))
     places = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt_into(blocks)))
-    dealt = members.join(crowds, "group", "left").withColumns({"block": F.explode(places), "leads": is_anchor})
+    dealt = lookup_join(members, crowds, "group", "left").withColumns({"block": F.explode(places), "leads": is_anchor})
     forests = _forests(dealt, comparer)
     if crowd_count:
         forests = stage(forests, "forests")
         # An anchor counts as part of the tree that it is in within its own block.
-        trees = forests.join(crowds, "group").filter(F.col("block") == _dealt_into(blocks))
+        trees = lookup_join(forests, crowds, "group").filter(F.col("block") == _dealt_into(blocks))
         unsettled, unsettled_count = stage_and_count(_unsettled(trees), "unsettled-crowds")
         if unsettled_count:
-            marked = trees.select("group", "node", "root").join(broadcast_if_small(unsettled), "group")
+            marked = lookup_join(trees.select("group", "node", "root"), unsettled, "group")
             forests = forests.unionByName(_forests(_meetings(members.join(marked, ["group", "node"])), comparer))
     return forests.selectExpr("node AS source", "root AS target").filter("source != target")
 

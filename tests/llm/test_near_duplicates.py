@@ -10,8 +10,10 @@ from contactloom.llm import components, hyperminhash, queries
 from contactloom.llm.hyperminhash import ShingleSets
 from contactloom.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from contactloom.llm.texts import Texts
+from contactloom.plans import joins
+from contactloom.session import session_settings
 from tests.llm.support import ODD_ROWS, corpus, lower_ascii, prose, split_words
-from tests.support import assert_same_rows, frame, source_rows, values
+from tests.support import assert_same_rows, frame, physical_plan, source_rows, values
 
 
 def grouped_plainly(rows: list[tuple], width: int) -> list[tuple]:
@@ -78,6 +80,17 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, block_rows):
     assert values(found.drop("text_hash")) == grouped_plainly(rows, width=5)
 
 
+def test_hot_groups_are_salted_where_nothing_can_be_broadcast(spark, monkeypatch):
+    for name, value in {"BROADCAST_BYTES": 0, "SKEW_FREE_BYTES": 0, "HOT_KEY_SAMPLE": 1.0, "HOT_KEY_ROWS": 2}.items():
+        monkeypatch.setattr(joins, name, value)
+    near_copies = [edited(prose(1, 150), 1 + seed % 4, seed) for seed in range(30)]
+    rows = list(enumerate([prose(0, 40)] * 30 + near_copies + [None] * 15 + [prose(n, 40) for n in range(2, 17)]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = find_near_duplicates(corpus(spark, rows).repartition(4), Likeness(block_rows=6))
+        assert joins.SALT in physical_plan(found) and "Broadcast" not in physical_plan(found)
+        assert values(found.drop("text_hash")) == grouped_plainly(rows, width=5)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     extra = [(10, edited(ODD_ROWS[5][1], 100, 0)), (4, "another text under a used id"), (None, "WORD")]
     kept = drop_near_duplicates(corpus(spark, ODD_ROWS + extra))
