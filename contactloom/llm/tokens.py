@@ -7,8 +7,8 @@ probe text gets whole texts instead.
 
 import json
 import os
+from array import array
 from dataclasses import dataclass
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -24,13 +24,13 @@ ID_TYPE = np.dtype("<u4")
 ENCODING_BYTES = 6 * 1024 * 1024
 # The most that a task remembers. Further chunks are encoded once in each slice that has them.
 REMEMBERED_BYTES = 32 * 1024 * 1024
-WORDS_PER_CALL = 64
 
 # First bytes of characters that cannot be white space, which starts with C2 or E1 to E3 beyond ASCII.
 NEVER_SPACE = byte_class(lambda byte: b"!" <= byte <= b"~" or (byte > b"\xc2" and byte not in b"\xe1\xe2\xe3"))
-WORD_OPENINGS = [b" %c" % byte for byte in range(256) if NEVER_SPACE[byte]]
 ASCII_WORD = byte_class(bytes.isalnum)
 STOPS = byte_class(lambda byte: byte in b".,!?;:#$%&*")
+# The Latin, Greek and Cyrillic letters. Unicode normalisation never composes two of them.
+LETTERS = "".join(filter(str.isalpha, map(chr, range(0x500))))
 
 PROBE = "It's one, two.\nThree  words...\n\n 12,345.6 km!? #a\tÉté  é 東京 x;y \nend "
 
@@ -60,6 +60,7 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self._plain_words = PlainWords(self._tokenizer)
         self._chunks, self._ids = pa.array([b""]), pa.array([np.array(vocabulary.end_id, ID_TYPE).tobytes()])
         self.cuts_words = True
         if self.encode(Texts.of(pa.array([PROBE])))[0][:-1].tobytes() != self._encode_alone(PROBE):
@@ -92,23 +93,52 @@ class Encoder:
         return np.flatnonzero(opens)
 
     def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
-        is_word = pc.and_(pc.is_in(pc.binary_slice(chunks, 0, 2), pa.array(WORD_OPENINGS)), self.cuts_words)
-        words, others = (chunks.filter(wanted).cast(pa.string()) for wanted in (is_word, pc.invert(is_word)))
-        alone = pa.array(map(self._encode_alone, others.to_pylist()), pa.binary())
+        chunks = chunks.cast(pa.string())
+        is_word = pc.and_(self._plain_words.accepts(chunks), self.cuts_words)
+        alone = pa.array(map(self._encode_alone, chunks.filter(pc.invert(is_word)).to_pylist()), pa.binary())
         in_own_order = pc.sort_indices(pc.sort_indices(is_word))
-        return pa.concat_arrays([alone, self._encode_together(words)]).take(in_own_order)
+        return pa.concat_arrays([alone, self._plain_words.encode(chunks.filter(is_word))]).take(in_own_order)
 
     def _encode_alone(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
 
-    def _encode_together(self, words: pa.StringArray) -> pa.BinaryArray:
-        """Chunks that a space leads can follow any other, so one call serves many."""
-        word_bounds = bounds_of(pc.utf8_length(words).to_numpy())
-        calls = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
-        ids, token_starts = [np.empty(0, ID_TYPE)], [np.empty(0, np.int64)]
-        for origin, line in zip(word_bounds[calls], pc.binary_join(lists_of(words, calls), "").to_pylist()):
-            encoding = self._tokenizer.encode(line, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, ID_TYPE))
-            token_starts.append(origin + np.fromiter(map(itemgetter(0), encoding.offsets), np.int64))
-        bounds = np.searchsorted(np.concatenate(token_starts), word_bounds)
-        return binaries_of(np.concatenate(ids), bounds * ID_TYPE.itemsize)
+
+class PlainWords:
+    """Encodes chunks of a space and some ``letters`` with the tokenizer's model alone.
+
+    Normalising and splitting take two thirds of a tokenizer's time, yet in such a word they only respell
+    each letter. The spellings are read off the tokenizer, and a letter that does more is left out.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        opening = "".join(self._pieces(" a")).removesuffix("a")
+        spellings = {letter: "".join(self._pieces(f" {letter}")).removeprefix(opening) for letter in LETTERS}
+        spellings = {
+            letter: spelt
+            for letter, spelt in spellings.items()
+            if spelt and self._pieces(f" {letter}a{letter}") == [f"{opening}{spelt}a{spelt}"]
+        }
+        stays_whole = self._pieces(" " + "".join(spellings)) == [opening + "".join(spellings.values())]
+        adds_words = any(added.content.strip().isalpha() for added in tokenizer.get_added_tokens_decoder().values())
+        self.letters = "".join(spellings) if stays_whole and not adds_words else ""
+        self._respelling = str.maketrans(spellings | {" ": f"\n{opening}"})
+
+    def accepts(self, chunks: pa.StringArray) -> pa.BooleanArray:
+        if not self.letters:
+            return pa.repeat(False, len(chunks))
+        return pc.match_substring_regex(chunks, f"^ [{self.letters}]+$")
+
+    def encode(self, words: pa.StringArray) -> pa.BinaryArray:
+        [line] = pc.binary_join(lists_of(words, np.array([0, len(words)])), "").to_pylist()
+        ids, bounds = array("I"), array("q", [0])
+        for tokens in map(self._tokenizer.model.tokenize, line.translate(self._respelling).split("\n")[1:]):
+            ids.fromlist([token.id for token in tokens])
+            bounds.append(len(ids))
+        return binaries_of(np.array(ids, ID_TYPE), np.array(bounds) * ID_TYPE.itemsize)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands its model for a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]

@@ -1,4 +1,5 @@
 import json
+import random
 
 import pyarrow as pa
 import pytest
@@ -7,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from contactloom.llm.texts import Texts
-from contactloom.llm.tokens import Encoder, Vocabulary
+from contactloom.llm.tokens import LETTERS, Encoder, PlainWords, Vocabulary
 
 # What sits at the edges of tokens: kinds of space, stops, contractions, combining marks, special tokens.
 EDGY = [*" \n\t\r\x0b\x1c\x85  　.,!#'aZ9Σİ東😀̸́=", "  ", "'s", "word", "<|endoftext|>"]
@@ -33,6 +34,23 @@ def test_chunks_give_the_ids_of_whole_texts(name):
     check()
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_letters_get_the_tokenizers_own_ids(name):
+    vocabulary, chance = Vocabulary.from_file(name, end_id=7), random.Random(0)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    assert set("aZéñßΣя") <= set(PlainWords(tokenizer).letters)
+    words = [*LETTERS, *("".join(chance.choices(LETTERS, k=chance.randint(2, 9))) for _ in range(20_000))]
+    text = " ".join(words)
+    assert encoded(Encoder(vocabulary), [text]) == [[*tokenizer.encode(text, add_special_tokens=False).ids, 7]]
+
+
+def test_an_added_token_is_found_inside_a_word():
+    tokenizer = Tokenizer.from_str(Vocabulary.from_file("byte_bpe_50k.json", end_id=0).definition)
+    tokenizer.add_tokens(["zzyzx"])
+    [ids] = encoded(Encoder(Vocabulary(tokenizer.to_str(), 0)), ["a bzzyzxc d"])
+    assert ids == [*tokenizer.encode("a bzzyzxc d").ids, 0] and tokenizer.token_to_id("zzyzx") in ids
+
+
 def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     definition = json.loads(Vocabulary.from_file("byte_bpe_50k.json", end_id=0).definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True
