@@ -22,11 +22,14 @@ PAIRS_PER_TASK = 2_000_000
 # A key filter has this many words of 64 bits, which bounds its broadcast. More bytes of keys would saturate it.
 FILTER_WORDS = 2**21
 FILTERED_KEY_BYTES = 512 * 1024 * 1024
+# The size that Spark assumes for a table without statistics.
+UNKNOWN_BYTES = 2**63 - 1
 
 SALT = "join_salt"
 PRESENT = "join_present"
 WORD = "filter_word"
 BITS = "filter_bits"
+SUSPECT = "filter_suspect"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -34,6 +37,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of the tables that a plan reads, which joins do not inflate. None if one has no known size."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    return total if total < UNKNOWN_BYTES else None
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup for broadcast if it is small. A larger one is shuffled like any other table."""
     return F.broadcast(rows) if estimated_bytes(rows) <= max_bytes else rows
@@ -138,17 +148,26 @@ def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
     if not (hash_alike and BROADCAST_BYTES < estimated_bytes(unwanted) <= FILTERED_KEY_BYTES):
         return join_null_safe(rows, broadcast_if_small(unwanted), keys, "left_anti")
 
+    probed = mark_suspects(rows, unwanted)
+    cleared, suspects = (probed.filter(F.col(SUSPECT) == wanted).drop(SUSPECT) for wanted in (False, True))
+    return cleared.unionByName(join_null_safe(suspects, unwanted, keys, "left_anti"))
+
+
+def mark_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add the column ``SUSPECT``, true for each row that matches a row of ``keys`` and for a few others.
+
+    Only a Bloom filter of fixed size is broadcast, and the rows stay where they are. Both sides must have
+    the columns of ``keys`` in the same types.
+    """
     # The low bits of a key's hash choose a word, and its high bits three places in that word.
-    hashed = F.xxhash64(*keys)
+    hashed = F.xxhash64(*keys.columns)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     places = (F.shiftrightunsigned(hashed, shift) % 64 for shift in (46, 52, 58))
     one = F.lit(1).cast("long")
     bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", one, at.cast("int")) for at in places))
-    words = unwanted.groupBy(word.alias(WORD)).agg(F.bit_or(bits).alias(BITS))
+    words = keys.groupBy(word.alias(WORD)).agg(F.bit_or(bits).alias(BITS))
     probed = rows.join(F.broadcast(words), word == F.col(WORD), "left")
-    is_suspect = F.col(BITS).bitwiseAND(bits).eqNullSafe(bits)
-    cleared, suspects = (probed.filter(wanted).drop(WORD, BITS) for wanted in (~is_suspect, is_suspect))
-    return cleared.unionByName(join_null_safe(suspects, unwanted, keys, "left_anti"))
+    return probed.withColumn(SUSPECT, F.col(BITS).bitwiseAND(bits).eqNullSafe(bits)).drop(WORD, BITS)
 
 
 def union_padded(*tables: DataFrame) -> DataFrame:
