@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactloom.functions.times import in_named_months, month_name
-from contactloom.session import scratch_folder
+from contactloom.session import scratch_folder, shuffle_partitions
 from contactloom.sources import files
 from contactloom.sources.literals import literal_rows
 from contactloom.sources.upserts import apply_upserts, as_upsert, newest_upserts, upsert_schema
@@ -32,6 +32,8 @@ MAX_PENDING_UPSERTS = 16
 MAX_APPENDED_PARTS = 8
 # The whole table is rewritten only once its upserts have grown to this share of it.
 REWRITE_SHARE = 0.25
+# Parts are hashed into at least this many buckets. With fewer, one writing task can draw many of them.
+PART_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -249,7 +251,9 @@ class StoredTable:
             rows.write.parquet(f"{self.path}/{folder}")
             return {label if part is None else part: folder}
         # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
-        rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        buckets = max(shuffle_partitions(self.spark), PART_BUCKETS)
+        balanced = rows.withColumn(PART, part).hint("rebalance", buckets, PART)
+        balanced.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> dict[str, str]:
