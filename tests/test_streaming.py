@@ -1,6 +1,7 @@
 """Each stream must end with the batch answer, whatever the order, the batches and the stops."""
 
 import random
+import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from pyspark.errors import StreamingQueryException
 from contactloom.registry import expected_sql, named_queries
 from contactloom.session import session_settings
 from contactloom.sources import files
+from contactloom.sources.stored import MAX_APPENDED_PARTS
 from contactloom.streaming import intake, queries, totals
-from contactloom.streaming.runtime import LAST_BATCH, Arrivals
-from tests.support import arrow_table, assert_matches_sql, values
+from contactloom.streaming.runtime import LAST_BATCH, Arrivals, stream_table
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, values
 
 FEEDS = ("segments", "bot_sessions", "post_call", "claims", "volume_facts")
 STREAMS = {name: query for name, query in named_queries().items() if name.startswith("stream_")}
@@ -112,6 +114,23 @@ def test_invalid_legs_are_quarantined_with_their_reason(spark, inbox, store):
     assert values(quarantine, "reason") == ["missing_conversation_id", "negative_held_time_second"]
 
 
+def test_forty_small_deliveries_spare_the_history_and_leave_few_folders(spark, inbox, store):
+    def legs(*numbers: int) -> list[dict]:
+        return [{"conversation_id": str(uuid.uuid5(uuid.NAMESPACE_OID, str(number)))} for number in numbers]
+
+    table = stream_table(store, intake.NAME)
+    deliver(inbox, "segments", legs(*range(20_000)))
+    queries.stream_segment_intake(spark, str(inbox), store)
+    [history] = table.folders()
+
+    for number in range(40):
+        deliver(inbox, "segments", legs(number, 20_000 + number, 20_001 + number))
+    stored = intake.segment_intake(Arrivals(spark, str(inbox), max_files_per_batch=1), store).catch_up()
+    assert table.version().notes[LAST_BATCH] == 40
+    assert history in table.folders() and len(table.folders()) <= MAX_APPENDED_PARTS
+    assert_same_rows(stored.select("conversation_id"), legs(*range(20_041)))
+
+
 def test_a_running_stream_picks_up_new_files(spark, inbox, store):
     job = totals.daily_channel_volume(Arrivals(spark, str(inbox)), store)
     query = job.start(every="100 milliseconds")
