@@ -6,7 +6,7 @@ with the benchmark's, and each hit is extended to whole windows and compared wor
 is missed and no hash collision is reported.
 
 The corpus is scanned once. While the benchmark's fingerprints are small enough to broadcast, only the
-hits are shuffled.
+hits are shuffled. Beyond that, a Bloom filter of them keeps most misses out of the shuffle.
 """
 
 from collections.abc import Callable
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from contactloom.functions.conditions import first_match
 from contactloom.llm.columns import lower_ascii, same_document, text_hash
 from contactloom.plans.copies import expand_copies
-from contactloom.plans.joins import broadcast_if_small
+from contactloom.plans.joins import SUSPECT, broadcast_if_small, estimated_bytes, mark_suspects
 from contactloom.plans.staging import stage
 
 # Between words: every ASCII character but the digits and the lower-case letters.
@@ -91,6 +91,8 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, gram: int)
 
     # A document's first row always stays, so that clean documents reach the result without a second scan.
     hits = _document_fingerprints(documents, schemes, window)
+    if estimated_bytes(fingerprints) > BROADCAST_BYTES:
+        hits = _sifted(hits, fingerprints)
     hits = hits.join(broadcast_if_small(fingerprints, BROADCAST_BYTES), "fingerprint", "left")
     hits = hits.filter(F.isnotnull("lengths") | F.col("is_first"))
     extended = hits.select("document", "is_first", F.posexplode_outer(_extensions()).alias("number", "extension"))
@@ -161,6 +163,13 @@ def _document_fingerprints(documents: DataFrame, schemes: list[Winnowing], windo
     )
 
 
+def _sifted(rows: DataFrame, fingerprints: DataFrame) -> DataFrame:
+    """The rows that may be hits, and the first rows. Those that are none get a key of their own, to spread them."""
+    marked = mark_suspects(rows, fingerprints.select("fingerprint")).filter(F.col(SUSPECT) | F.col("is_first"))
+    key = F.when(F.col(SUSPECT), F.col("fingerprint")).otherwise(F.xxhash64("document"))
+    return marked.withColumn("fingerprint", key).drop(SUSPECT)
+
+
 def _extensions() -> Column:
     """Every ``phrase`` around a hit that may equal a benchmark window, with its ``start`` and ``length``."""
 

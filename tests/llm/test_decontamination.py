@@ -32,8 +32,10 @@ def found_plainly(doc_id: int | None, text: str | None, items: list[tuple]) -> d
     return {"doc_id": doc_id, "n_words": len(words), "n_hit": len(hit), "item_ids": sorted(item_ids), "spans": spans}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, -1], ids=["broadcast", "sifted"])
 @pytest.mark.parametrize("item_sizes", [(10, 11, 30), (1, 3, 4, 25), (6, 9, 14)])
-def test_hits_equal_a_search_for_every_window(spark, item_sizes):
+def test_hits_equal_a_search_for_every_window(spark, monkeypatch, item_sizes, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(item_sizes[0])
 
     def babble(words: int) -> str:
