@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from contactloom.llm.texts import lists_of, sliced
 from contactloom.llm.tokens import ENCODING_BYTES, Encoder, Vocabulary, encodable
-from contactloom.plans.joins import broadcast_if_small, estimated_bytes
+from contactloom.plans.joins import broadcast_if_small, scanned_bytes
 from contactloom.plans.ordering import MAX_SORTED_PARTITIONS
 from contactloom.session import shuffle_partitions
 
@@ -28,7 +28,7 @@ SHARD_ROWS = "doc_id long, shard int, shard_offset long, n_tokens long, ids arra
 
 @dataclass(frozen=True)
 class OrcLayout:
-    # One file per shard. By default their number follows the input, up to the session's shuffle partitions.
+    # One file per shard. By default their number follows the size of the input's files.
     shards: int | None = None
     input_bytes_per_shard: int = 32 * 1024 * 1024
     stripe_bytes: int = 32 * 1024 * 1024
@@ -39,9 +39,10 @@ class OrcLayout:
     compression: str = "zstd"
 
     def shard_count(self, documents: DataFrame) -> int:
-        spark = documents.sparkSession
-        by_size = max(estimated_bytes(documents) // self.input_bytes_per_shard, spark.sparkContext.defaultParallelism)
-        return min(self.shards or min(by_size, shuffle_partitions(spark)), MAX_SORTED_PARTITIONS)
+        """At least one shard per core. An input of unknown size gets the session's shuffle partitions."""
+        spark, size = documents.sparkSession, scanned_bytes(documents)
+        by_size = shuffle_partitions(spark) if size is None else size // self.input_bytes_per_shard
+        return min(self.shards or max(by_size, spark.sparkContext.defaultParallelism), MAX_SORTED_PARTITIONS)
 
     def options(self) -> dict[str, object]:
         return {

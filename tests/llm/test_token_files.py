@@ -40,6 +40,14 @@ def test_a_hot_id_is_spread_over_the_shards(spark, tmp_path, vocabulary, text):
     assert list(starts) == list(accumulate(map(len, ids[:-1]), initial=0))
 
 
+def test_shards_follow_the_size_of_the_input_and_not_the_session(spark, tiny_dir):
+    documents, layout = spark.read.parquet(f"{tiny_dir}/documents.parquet"), OrcLayout(input_bytes_per_shard=100)
+    size = files.size(spark, f"{tiny_dir}/documents.parquet")
+    assert layout.shard_count(documents) == size // 100 > 200
+    assert layout.shard_count(documents.join(documents.select("doc_id"), "doc_id")) == 2 * size // 100
+    assert layout.shard_count(spark.createDataFrame([(1, "of unknown size")], "doc_id long, text string")) < 200
+
+
 def test_files_are_ordered_striped_and_indexed(spark, tmp_path, vocabulary):
     documents = corpus(spark, [(n * 7 % 6000, prose(n % 50, 40)) for n in range(6000)])
     layout = OrcLayout(shards=2, stripe_bytes=64 * 1024, compression="none")
