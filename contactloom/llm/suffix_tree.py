@@ -1,12 +1,12 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-The root predicts by add-``pseudo_count`` word frequencies. A frequent context is *retained* if its
+The root predicts by add-``pseudo_count`` word frequencies. A context is *retained* if its
 next-word distribution diverges from that of its suffix. Its distribution is smoothed towards the next
 shorter retained one by the Witten-Bell rule, and a token is scored in its longest retained suffix.
 
 That log probability is a sum: a constant for each retained suffix, and a weight for each (suffix, word)
-pair that training saw. The weights grow with the corpus and stay in a table. Scoring tasks carry only a
-bounded number of the commonest, which are the hot keys, and all other pairs are looked up by a join.
+pair that training saw. Both grow with the corpus and stay in a table. Scoring tasks carry only a
+bounded number of the commonest, which are the hot keys, and all others are looked up by a join.
 """
 
 import math
@@ -20,16 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.contexts import Contexts, Tokens, count_followers, frequent_contexts
+from contactloom.llm.rare_contexts import ContextFilter, count_rare_contexts
 from contactloom.llm.texts import Texts, bounds_of, lists_of, per_text, small_batches
-from contactloom.plans.staging import stage, temporary_staging
-from contactloom.session import scratch_folder
+from contactloom.plans.staging import stage, stage_and_count, temporary_staging
+from contactloom.session import scratch_folder, session_settings
+
+# Each step of fitting stores its result, so Spark need not keep its shuffle.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     max_depth: int = 3
-    # A context is tested if it precedes this share of all tokens, and this many.
+    # Tasks carry the contexts that precede this share of all tokens. This changes the plan, never a score.
     min_share: float = 5e-5
+    # A context is tested if it precedes this many tokens.
     min_count: int = 5
     # It is retained if its divergence from its suffix, summed over its occurrences, exceeds this many nats.
     min_divergence: float = 5.0
@@ -45,6 +50,8 @@ class ResidentPart:
     contexts: Contexts
     # By state: the log10 of the mass that it passes to its suffix, which is 0 unless it is retained.
     backoffs: np.ndarray
+    # The retained contexts that are not among ``contexts``.
+    rare_contexts: ContextFilter
     unseen_word: float
     keys: pd.Index
     weights: np.ndarray
@@ -54,7 +61,8 @@ class ResidentPart:
 class SuffixTree:
     train_tokens: int
     resident: ResidentPart
-    # The other pairs: ``key``, ``weight``, and ``at_root`` where the context is empty.
+    # The other weights: ``key``, ``weight``, and ``at_root`` where the context is empty. A pair's key is
+    # ``word ^ context``, and that of a rare context's back-off is ``~context``.
     rare_weights: DataFrame
 
 
@@ -62,18 +70,22 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     """Learn from every row's whole ``text``, repeats included. A null text is an empty one: a single end."""
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     folder = scratch_folder(spark, "suffix-tree")
-    with temporary_staging(spark), small_batches(spark):
+    with temporary_staging(spark), small_batches(spark), session_settings(spark, SHORT_LIVED_SHUFFLES):
         contexts, total = frequent_contexts(texts, settings.max_depth, settings.min_share, settings.min_count)
         counts = _Counts(stage(count_followers(texts, contexts, total), "followers"), contexts, settings)
+        rare_counts = _RareCounts(texts, counts)
         retained = counts.divergent_states()
-        counts.pair_weights(retained).write.parquet(folder)
+        rare_retained, rare_total = stage_and_count(rare_counts.divergent_contexts(), "retained-contexts")
+        rare_contexts = ContextFilter.of(rare_retained, rare_total)
+        counts.pair_weights(retained).unionByName(rare_counts.weights(retained, rare_retained)).write.parquet(folder)
 
     weights = spark.read.parquet(folder)
     is_resident = F.col("rank") > _highest_rare_rank(weights, settings.resident_weights)
     keys, values = weights.filter(is_resident).select("key", "weight").toArrow().columns
     backoffs = np.log10(np.where(retained, counts.kinds / (counts.totals + counts.kinds).clip(1), 1.0))
     unseen_word = math.log10(settings.pseudo_count / counts.root_mass)
-    resident = ResidentPart(contexts, backoffs, unseen_word, pd.Index(keys.to_numpy()), values.to_numpy())
+    index = pd.Index(keys.to_numpy())
+    resident = ResidentPart(contexts, backoffs, rare_contexts, unseen_word, index, values.to_numpy())
     return SuffixTree(total, resident, weights.filter(~is_resident).drop("rank"))
 
 
@@ -111,6 +123,8 @@ class _Counts:
         self.times = F.col(f"count_{contexts.max_depth}")
         self.totals, self.kinds = self._by_state(followers, F.sum(self.times), F.count("*"))
         self.root_mass = float(self.totals[0] + settings.pseudo_count * (self.kinds[0] + 1))
+        self.tested = self.totals >= settings.min_count
+        self.tested[0] = False
 
     def divergent_states(self) -> np.ndarray:
         """Which states pass the test on their Kullback-Leibler divergence from their suffix.
@@ -118,37 +132,37 @@ class _Counts:
         Each occurrence is predicted with itself left out of all counts. The plain estimate would pass every
         context, as a sample of a long-tailed distribution is always far from it.
         """
-        tested = self.totals >= max(self.settings.min_share * self.totals[0], self.settings.min_count)
-        tested[0] = False
         gain = self.times * F.log((self.times - 1) * F.col("own") / F.col("shorter") + F.col("passed"))
-        [divergences] = self._by_state(self._smoothed(tested, left_out=1), F.sum(gain))
-        return tested & (divergences > self.settings.min_divergence)
+        [divergences] = self._by_state(self._smoothed(self.tested, left_out=1).filter("active"), F.sum(gain))
+        return self.tested & (divergences > self.settings.min_divergence)
 
     def pair_weights(self, retained: np.ndarray) -> DataFrame:
         """What each seen pair adds to the log10 probability that it would have if it were unseen."""
-
-        def entries(rows: DataFrame, key: Column, odds: Column) -> DataFrame:
-            weight, rank = F.log10(1 + odds).alias("weight"), F.floor(F.log2(self.times)).alias("rank")
-            return rows.select(key.alias("key"), weight, F.expr("state = 0 AS at_root"), rank)
-
-        words = entries(self.followers.filter("state = 0"), F.col("word"), self.times / self.settings.pseudo_count)
+        root_odds = self.times / self.settings.pseudo_count
+        words = _entries(self.followers.filter("state = 0"), "word", 1 + root_odds, self.times, at_root=True)
         odds = self.times * F.col("own") / (F.col("passed") * F.col("shorter"))
-        return words.unionByName(entries(self._smoothed(retained, left_out=0), F.expr("word ^ context"), odds))
+        pairs = self._smoothed(retained, left_out=0).filter("active")
+        return words.unionByName(_entries(pairs, "word ^ context", 1 + odds, self.times))
+
+    def chances(self, active: np.ndarray, left_out: int, min_times: int) -> DataFrame:
+        """The ``chance``, under the active states, of each ``word`` that follows a ``state`` at least so often."""
+        chance = (self.times - left_out) * F.col("own") + F.col("passed") * F.col("shorter")
+        followers = self._smoothed(active, left_out).filter(self.times >= min_times)
+        return followers.select("state", "word", chance.alias("chance"))
 
     def _smoothed(self, active: np.ndarray, left_out: int) -> DataFrame:
-        """The followers of the active states, where a word's chance is ``count * own + passed * shorter``."""
+        """The followers, where a word's chance under the ``active`` states is ``count * own + passed * shorter``."""
         mass = (self.totals - left_out + self.kinds).clip(1)
         own, passed = np.where(active, 1 / mass, 0.0), np.where(active, self.kinds / mass, 1.0)
-        states = np.flatnonzero(active)
         hashes = self.contexts.hashes.to_numpy().view(np.int64)
-        columns = {"state": states, "context": hashes[states], "own": own[states], "passed": passed[states]}
+        columns = {"state": np.arange(len(active)), "active": active, "context": hashes, "own": own, "passed": passed}
         shorter = (F.col("count_0") - left_out + self.settings.pseudo_count) / (self.root_mass - left_out)
         for depth in range(1, self.contexts.max_depth):
             # Where a state has no proper suffix of this length, the inactive root stands in and changes nothing.
-            suffixes = np.where(self.contexts.lineage[depth + 1] >= 0, self.contexts.lineage[depth], 0)[states]
+            suffixes = np.where(self.contexts.lineage[depth + 1] >= 0, self.contexts.lineage[depth], 0)
             columns |= {f"own_{depth}": own[suffixes], f"passed_{depth}": passed[suffixes]}
             shorter = (F.col(f"count_{depth}") - left_out) * F.col(f"own_{depth}") + F.col(f"passed_{depth}") * shorter
-        # There are at most ``max_depth / min_share`` active states.
+        # There are at most ``2 * max_depth / min_share`` states beside the root.
         by_state = F.broadcast(self.followers.sparkSession.createDataFrame(pa.table(columns)))
         return self.followers.join(by_state, "state").withColumn("shorter", shorter)
 
@@ -159,6 +173,65 @@ class _Counts:
         return dense
 
 
+class _RareCounts:
+    """The same test and weights for the contexts that tasks do not carry, all in tables."""
+
+    def __init__(self, texts: DataFrame, frequent: _Counts) -> None:
+        self.frequent, self.settings = frequent, frequent.settings
+        self.depths = range(1, self.settings.max_depth)
+        # A word that follows only once is unseen when it is left out, so such words alone give no gain above 0.
+        self.telling_count = 2 if self.settings.min_divergence >= 0 else 1
+        words = frequent.followers.filter("state = 0").select("word", frequent.times.alias("times"))
+        counted = count_rare_contexts(
+            texts, frequent.contexts, words, int(frequent.totals[0]), self.settings.min_count, self.telling_count
+        )
+        self.contexts = stage(counted, "rare-contexts")
+
+    def divergent_contexts(self) -> DataFrame:
+        """Each ``context`` that passes the test of ``_Counts.divergent_states``."""
+        chances = self.frequent.chances(self.frequent.tested, left_out=1, min_times=self.telling_count)
+        followers = self._smoothed(self.contexts.filter("telling"), chances, left_out=1)
+        gain = F.sum(F.expr("times * log1p((times - 1) / (kinds * shorter))"))
+        cost = F.expr("total * ln((total - 1 + kinds) / kinds)")
+        divergences = followers.groupBy("context", "total", "kinds").agg((gain - cost).alias("divergence"))
+        return divergences.filter(F.col("divergence") > self.settings.min_divergence).select("context")
+
+    def weights(self, retained_states: np.ndarray, retained: DataFrame) -> DataFrame:
+        """The back-off of each retained context, and the weight of each word that follows it."""
+        heads = self.contexts.filter("telling").join(retained, "context", "left_semi")
+        backoffs = _entries(heads, "~context", F.expr("kinds / (total + kinds)"), F.col("total"))
+        # The suffixes are looked up without the lists of followers, so that those are shuffled once.
+        flags = heads.select("context", *(f"context_{depth}" for depth in self.depths))
+        for depth in self.depths:
+            suffixes = retained.selectExpr(f"context AS context_{depth}", f"true AS retained_{depth}")
+            flags = flags.join(suffixes, f"context_{depth}", "left").drop(f"context_{depth}")
+        kinds = {f"kinds_{depth}": F.expr(f"if(retained_{depth}, kinds_{depth}, 0)") for depth in self.depths}
+        contexts = stage(self.contexts.join(flags, "context").withColumns(kinds), "retained-followers")
+
+        followers = self._smoothed(contexts, self.frequent.chances(retained_states, 0, min_times=1), left_out=0)
+        pairs = _entries(followers, "word ^ context", F.expr("1 + times / (kinds * shorter)"), F.col("times"))
+        return backoffs.unionByName(pairs)
+
+    def _smoothed(self, contexts: DataFrame, chances: DataFrame, left_out: int) -> DataFrame:
+        """A row for each follower, with its chance ``shorter`` under the context's suffixes that have kinds."""
+        lists = ["word", "times", *(f"times_{depth}" for depth in self.depths)]
+        followers = contexts.select(*contexts.drop(*lists).columns, F.inline(F.arrays_zip(*lists)))
+        own, passed = F.lit(0.0), F.lit(1.0)
+        for depth in self.depths:
+            times, total, kinds = (F.col(f"{name}_{depth}") for name in ("times", "total", "kinds"))
+            mass = total - left_out + kinds
+            own = F.when(kinds > 0, (times - left_out + kinds * own) / mass).otherwise(own)
+            passed = F.when(kinds > 0, kinds * passed / mass).otherwise(passed)
+        joined = followers.withColumns({"own": own, "passed": passed}).join(chances, ["state", "word"])
+        return joined.withColumn("shorter", F.expr("own + passed * chance"))
+
+
+def _entries(rows: DataFrame, key: str, factor: Column, times: Column, at_root: bool = False) -> DataFrame:
+    """Rows of the table of weights, for a key that multiplies a probability by ``factor``."""
+    weight, rank = F.log10(factor).alias("weight"), F.floor(F.log2(times)).alias("rank")
+    return rows.select(F.expr(key).alias("key"), weight, F.lit(at_root).alias("at_root"), rank)
+
+
 def _highest_rare_rank(weights: DataFrame, room: int) -> int:
     """The highest binary order of magnitude, among the pairs' counts, that no longer fits into ``room``."""
     for rank, pairs in sorted(weights.groupBy("rank").count().collect(), reverse=True):
@@ -169,7 +242,7 @@ def _highest_rare_rank(weights: DataFrame, room: int) -> int:
 
 
 def _score_resident(tree: ResidentPart, texts: Texts) -> dict:
-    """All of each text's score but the weights of pairs that are not resident, whose keys are listed."""
+    """All of each text's score but the weights that are not resident, whose keys are listed."""
     stream, size = Tokens.of(texts, tree.contexts.max_depth), len(texts)
     other_owners, other_keys = [], []
 
@@ -183,11 +256,15 @@ def _score_resident(tree: ResidentPart, texts: Texts) -> dict:
     n_tokens = np.bincount(stream.owners)
     n_known, gained = look_up(stream.owners, stream.hashes)
     score = base_score = n_tokens * tree.unseen_word + gained
-    for tokens, states in tree.contexts.descend(stream):
-        retained = tree.backoffs[states] < 0
-        tokens, states = tokens[retained], states[retained]
-        _, gained = look_up(stream.owners[tokens], stream.hashes[tokens] ^ tree.contexts.hashes.to_numpy()[states])
-        score = score + gained + np.bincount(stream.owners[tokens], tree.backoffs[states], size)
+    tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+    for depth, (frequent, states) in enumerate(tree.contexts.descend(stream), start=1):
+        contexts = stream.extend(contexts, tokens, depth)
+        wanted = tree.rare_contexts.may_hold(contexts)
+        wanted[frequent] = False
+        _, passed = look_up(stream.owners[wanted], ~contexts[wanted])
+        wanted[frequent] = tree.backoffs[states] < 0
+        _, gained = look_up(stream.owners[wanted], (stream.hashes ^ contexts)[wanted])
+        score = score + gained + passed + np.bincount(stream.owners[frequent], tree.backoffs[states], size)
 
     owners = np.concatenate(other_owners)
     keys = np.concatenate(other_keys)[np.argsort(owners, kind="stable")]

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import pytest
 
-from contactloom.llm import contexts, queries
+from contactloom.llm import contexts, queries, rare_contexts
 from contactloom.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
 from tests.llm.support import ODD_ROWS, corpus, lower_ascii, remainder, split_words
 from tests.support import assert_same_rows, records, source_rows, values
@@ -30,7 +30,7 @@ class PlainTree:
             for context in suffixes:
                 self.after[context][word] += 1
         self.totals = {context: words.total() for context, words in self.after.items()}
-        needed = max(settings.min_count, settings.min_share * len(seen))
+        needed = settings.min_count
         tested, gains = {context for context, total in self.totals.items() if context and total >= needed}, Counter()
         for suffixes, word in seen:
             for length, context in enumerate(suffixes):
@@ -78,6 +78,36 @@ def test_scores_equal_a_plain_tree_wherever_the_weights_are_kept(spark, monkeypa
     assert_same_rows(score_texts(corpus(spark, rows), tree).drop("perplexity"), [plain.score(*row) for row in rows])
 
 
+def phrases(seed: int) -> str:
+    """Made-up text of common and rare phrases, whose last word depends on the word one, two or three before it."""
+    chance = random.Random(seed)
+    numbers = chance.choices(range(60), [1 / (n + 3) for n in range(60)], k=20)
+    return " ".join(f"w{chance.randrange(40)} a{n} {['', 'of', f'in b{n % 4}'][n % 3]} z{n}" for n in numbers)
+
+
+@pytest.mark.parametrize(
+    ("settings", "filter_bits"),
+    [
+        (TreeSettings(min_share=0.01), 20),
+        (TreeSettings(min_share=0.05, resident_weights=0), 1),
+        (TreeSettings(min_share=1.0, resident_weights=10, min_count=3, min_divergence=-2.0), 20),
+    ],
+)
+def test_rare_contexts_are_tested_whichever_contexts_tasks_carry(spark, monkeypatch, settings, filter_bits):
+    monkeypatch.setattr(rare_contexts, "WINDOWS_PER_SHARD", 1000)
+    monkeypatch.setattr(rare_contexts, "CODED_WORDS", 30)
+    monkeypatch.setattr(rare_contexts, "FILTER_BITS", filter_bits)
+    training = [(n, phrases(n)) for n in range(100)] + [row for row in ODD_ROWS if row[0] != 6]
+    plain = PlainTree([text for _, text in training], settings)
+    rare = {context for context in plain.retained if plain.totals[context] < settings.min_share / 2 * plain.totals[()]}
+    assert set(map(len, rare)) == {1, 2, 3}
+
+    tree = fit_suffix_tree(corpus(spark, training).repartition(3), settings)
+    assert len(tree.resident.contexts.hashes) <= 1 + 2 * settings.max_depth / settings.min_share
+    rows = [(n, phrases(n)) for n in range(95, 110)] + ODD_ROWS
+    assert_same_rows(score_texts(corpus(spark, rows), tree).drop("perplexity"), [plain.score(*row) for row in rows])
+
+
 def test_a_tree_of_nothing_scores_zero(spark):
     tree = fit_suffix_tree(corpus(spark, []))
     assert values(score_texts(corpus(spark, [(0, "a b"), (1, None)]), tree)) == [(0, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
