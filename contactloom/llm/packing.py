@@ -3,7 +3,7 @@
 Only a document longer than a sequence is cut. The pieces are dealt into groups of bounded size, and
 each group is packed by best-fit decreasing. Nearly full bins are final. The underfull ones become the
 items of the next level, where fewer groups pack them again, until one group has seen all that is left
-or a level gains next to nothing. Only lengths move between levels; token ids join their places once.
+or such a level gains next to nothing. Only lengths move between levels; token ids join their places once.
 """
 
 import math
@@ -21,7 +21,7 @@ from contactloom.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary,
 from contactloom.plans.joins import union_padded
 from contactloom.plans.staging import stage_and_measure
 
-# A level that merges a smaller share of its items than this is the last.
+# A level that merges a smaller share of the underfull bins than this is the last, unless the rest fit one group.
 MIN_GAIN = 0.01
 PLACES = "row long, length long, sequence_id long, offset long, free long, joined boolean"
 
@@ -65,7 +65,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_rows: int = 50_00
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
 
     items = numbered.selectExpr("row", "CAST(piece.length AS long) AS length", "row AS sequence_id", "0L AS offset")
-    underfull, finished = F.col("free") > slack, []
+    # The first level gets pieces and no underfull bins, so it never counts as stalled.
+    underfull, finished, open_bins = F.col("free") > slack, [], 0
     for level in count():
         groups = max(math.ceil(measured["open_rows"] / group_rows), 1)
         dealt = items.withColumn("group", F.pmod(F.xxhash64(F.lit(level), "sequence_id"), F.lit(groups)))
@@ -73,14 +74,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096, group_rows: int = 50_00
             dealt.groupBy("group").applyInArrow(lambda group: _pack_group(group, capacity), PLACES),
             "packing-level",
             open_rows=F.count_if(underfull),
-            bins=F.count_if(F.col("offset") == 0),
+            open_bins=F.count_if(underfull & (F.col("offset") == 0)),
             merges=F.count_if("joined"),
         )
-        if groups == 1 or not measured["open_rows"] or measured["merges"] < MIN_GAIN * measured["bins"]:
+        stalled = measured["merges"] < MIN_GAIN * open_bins and measured["open_rows"] > group_rows
+        if groups == 1 or not measured["open_rows"] or stalled:
             places = union_padded(*finished, packed)
             return numbered.join(places, "row").select("piece.*", "sequence_id", "offset")
         finished.append(packed.filter(~underfull))
-        items = packed.filter(underfull)
+        items, open_bins = packed.filter(underfull), measured["open_bins"]
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

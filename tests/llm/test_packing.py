@@ -49,6 +49,12 @@ def test_later_levels_merge_what_small_groups_leave_open(spark):
     assert sequence_count(placed, 1000) <= math.ceil(sum(lengths) / 1000) + 1
 
 
+def test_full_pieces_do_not_keep_the_underfull_bins_of_different_groups_apart(spark):
+    pieces = frame(spark, [(100,)] * 3000 + [(10,)] * 10, "length long")
+    placed = records(pack_pieces(pieces, capacity=100, group_rows=100))
+    assert len(placed) == 3010 and sequence_count(placed, 100) == 3001
+
+
 def test_pieces_that_never_fit_together_end_the_levels(spark):
     placed = records(pack_pieces(frame(spark, [(51,)] * 200, "length long"), capacity=100, group_rows=10))
     assert sequence_count(placed, 100) == 200
