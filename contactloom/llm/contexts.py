@@ -5,7 +5,7 @@ the last few tokens; before a text's start they are all ends. Both are known by
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,6 +23,8 @@ END = GOLDEN
 # Counts are summed over this much text before they are shuffled.
 COUNTING_BYTES = 6 * 1024 * 1024
 TOKENS_PER_SHARD = 1_500_000
+# Stored rows hold this many followers or weights. A row for each would cost more than all work on them.
+ENTRIES_PER_ROW = 8192
 PAIR_TYPES = {"words": np.uint64, "states": np.int32, "counts": np.int32}
 
 
@@ -50,6 +52,21 @@ class Tokens:
         return mix(contexts + self.history[self.places[tokens] - depth])
 
 
+@dataclass(frozen=True)
+class Branch:
+    """One of ``count`` parts of a tree, which share nothing but the root and can be worked on one at a time.
+
+    A context belongs to the branch that holds its suffix of one word. The root's words are dealt out by their hash.
+    """
+
+    number: int
+    count: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """The middle bits choose, so that a branch spreads evenly over shards by range and by remainder alike."""
+        return (hashes.astype(np.uint32) >> 16) * self.count >> 16 == self.number
+
+
 @dataclass(frozen=True)
 class Contexts:
     """A tree of contexts, in which a parent is its child without the oldest word.
@@ -76,6 +93,39 @@ class Contexts:
             yield tokens, states[found]
 
 
+@dataclass(frozen=True)
+class Followers:
+    """Some ``words`` and the ``states`` that they follow, which are of one depth and one branch.
+
+    ``counts[d]`` is how often each word follows its state's last *d* words.
+    """
+
+    depth: int
+    branch: int
+    states: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def times(self) -> np.ndarray:
+        return self.counts[-1]
+
+    @classmethod
+    def each_in(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Followers"]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            states, words = np.frombuffer(row["states"], np.int32), np.frombuffer(row["words"], np.uint64)
+            counts = np.frombuffer(row["counts"], np.int64).reshape(len(words), -1).T
+            yield cls(len(counts) - 1, row["branch"], states, words, counts)
+
+
+def packed_rows(arrays: Mapping[str, np.ndarray], **labels: int) -> pa.RecordBatch:
+    """Arrays of equal length as binary columns, cut into rows that all have the same ``labels``."""
+    [size] = set(map(len, arrays.values()))
+    bounds = np.append(np.arange(0, size, ENTRIES_PER_ROW), size)
+    packed = {name: binaries_of(values.tobytes(), bounds * values[:1].nbytes) for name, values in arrays.items()}
+    return pa.record_batch({name: np.full(len(bounds) - 1, label) for name, label in labels.items()} | packed)
+
+
 def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> tuple[Contexts, int]:
     """A tree with every context that precedes ``min_share`` of all tokens and ``min_count``, and the token total.
 
@@ -101,23 +151,22 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_co
     return Contexts(index, lineage), total
 
 
-def count_followers(texts: DataFrame, contexts: Contexts, total_tokens: int) -> DataFrame:
-    """A row for each ``state`` and ``word`` that follows it, with exact counts over all texts.
+def count_followers(texts: DataFrame, contexts: Contexts, total_tokens: int, branches: int) -> DataFrame:
+    """Rows of ``Followers`` for each state and word that follows it, with exact counts over all texts.
 
-    ``count_d`` is how often the word follows the state's last *d* words, or all of them if it has fewer.
     Each token is counted once, at its longest state. The sums travel packed, by range of words, and
     the task that merges a range adds them up the tree. A frequent word sends one sum per state and slice.
     """
     shards = max(math.ceil(total_tokens / TOKENS_PER_SHARD), 1)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _add_up_the_tree(contexts, *_merged_pairs(batches))
+        return _add_up_the_tree(contexts, branches, *_merged_pairs(batches))
 
     packed = texts.mapInArrow(
         partial(_count_pairs, contexts, shards), "shard long, words binary, states binary, counts binary"
     )
-    counts = ", ".join(f"count_{depth} long" for depth in range(contexts.max_depth + 1))
-    return packed.groupBy("shard").applyInArrow(merge, f"state int, word long, {counts}")
+    schema = "depth long, branch long, states binary, words binary, counts binary"
+    return packed.groupBy("shard").applyInArrow(merge, schema)
 
 
 def _count_contexts(max_depth: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,16 +219,20 @@ def _merged_pairs(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
 
 
 def _add_up_the_tree(
-    contexts: Contexts, words: np.ndarray, states: np.ndarray, counts: np.ndarray
+    contexts: Contexts, branches: int, words: np.ndarray, states: np.ndarray, counts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    codes, vocabulary = pd.factorize(words.view(np.int64))
+    codes, vocabulary = pd.factorize(words)
     sums: list[np.ndarray] = []
-    for suffixes in contexts.lineage:
+    for depth, suffixes in enumerate(contexts.lineage):
         deep = np.flatnonzero(suffixes[states] >= 0)
         codes, states, counts, *sums = (values[deep] for values in (codes, states, counts, *sums))
         pairs, numbers = np.unique(codes << 32 | suffixes[states], return_inverse=True)
         sums.append(np.bincount(numbers, counts).astype(np.int64)[numbers])
         examples = np.empty(len(pairs), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        by_depth = {f"count_{d}": sums[min(d, len(sums) - 1)][examples] for d in range(contexts.max_depth + 1)}
-        yield pa.record_batch({"state": (pairs % 2**32).astype(np.int32), "word": vocabulary[pairs >> 32], **by_depth})
+        followers = {"states": (pairs % 2**32).astype(np.int32), "words": vocabulary[pairs >> 32]}
+        followers["counts"] = np.stack([by_token[examples] for by_token in sums], axis=1)
+        dealt_by = contexts.hashes.to_numpy()[contexts.lineage[1][followers["states"]]] if depth else followers["words"]
+        for number in range(branches):
+            own = np.flatnonzero(Branch(number, branches).holds(dealt_by))
+            yield packed_rows({name: values[own] for name, values in followers.items()}, depth=depth, branch=number)

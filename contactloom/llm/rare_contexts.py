@@ -1,8 +1,8 @@
-"""Counting the contexts that tasks do not carry, whose number grows with the corpus.
+"""Counting, testing and weighting the contexts that tasks do not carry, whose number grows with the corpus.
 
 A token travels, with the words before it, to the shard of its shortest rare context. That shard sees every
 occurrence of the context and of all longer ones that end in it, so its counts are exact. No key is hot, as
-a frequent context is never a key.
+a frequent context is never a key. All that a shard must look up is each word's chance after a frequent suffix.
 """
 
 import math
@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.contexts import COUNTING_BYTES, Contexts, Tokens
+from contactloom.llm.contexts import Branch, Contexts, Followers, Tokens, packed_rows
 from contactloom.llm.hashing import mix, top_bits
-from contactloom.llm.texts import binaries_of, bounds_of, lists_of, sliced
+from contactloom.llm.lookups import ENTRIES, QUESTIONS, Memo, in_blocks, questions
+from contactloom.llm.texts import Texts, binaries_of, bounds_of, owners_of, sliced
 
 WINDOWS_PER_SHARD = 500_000
 # This many common words travel as two-byte codes. Code 0 stands for any other, whose hash is sent along.
@@ -26,6 +27,8 @@ CODED_WORDS = 2**16 - 1
 # A filter has at most two to this power of 64-bit cells.
 FILTER_BITS = 20
 FILTER_SHIFTS = (0, 6, 12)
+# A ``rank`` is the binary order of magnitude of how often training saw a key.
+WEIGHTS = f"branch long, rank long, is_backoff boolean, {ENTRIES}"
 
 
 @dataclass(frozen=True)
@@ -50,53 +53,117 @@ class ContextFilter:
         return np.all([cells >> (contexts >> shift & 63) & 1 != 0 for shift in FILTER_SHIFTS], axis=0)
 
 
+def commonest_words(followers: DataFrame) -> np.ndarray:
+    """The words that get a code."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for root in Followers.each_in(batches):
+            yield pa.record_batch({"word": root.words.view(np.int64), "times": root.times})
+
+    word_counts = followers.filter("depth = 0").mapInArrow(unpack, "word long, times long")
+    return word_counts.orderBy(F.desc("times"), "word").limit(CODED_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
+
+
 def count_rare_contexts(
-    texts: DataFrame, frequent: Contexts, word_counts: DataFrame, total_tokens: int, min_count: int, telling_count: int
+    texts: DataFrame,
+    frequent: Contexts,
+    branch: Branch,
+    coded: np.ndarray,
+    total_tokens: int,
+    min_count: int,
+    telling_count: int,
+    chance_shards: int,
 ) -> DataFrame:
-    """The followers of the contexts that are not in ``frequent`` and occur ``min_count`` times.
+    """Count the followers of a branch's contexts that are not in ``frequent`` and occur ``min_count`` times.
 
-    A follower is ``telling`` if it occurs ``telling_count`` times. Each ``context`` with such followers has a
-    row that lists them as ``word`` and ``times``, and one for its others. Both have its ``total`` of tokens,
-    its ``kinds`` of words, and the ``state`` of its longest frequent suffix. ``context_d``, ``total_d``,
-    ``kinds_d`` and ``times_d`` are those of its proper suffix of *d* words, with no kinds unless that is rare.
-    ``word_counts``, of ``word`` and ``times``, only makes the shuffle smaller.
+    A context needs a follower that occurs ``telling_count`` times. The result is questions for ``look_up``, whose
+    answers ``weigh_contexts`` takes. The key ``word ^ context`` asks for a word's chance after a frequent context
+    in the finished tree, and its complement for that in the test, with one occurrence left out.
+    The ``coded`` words only make the shuffle smaller.
     """
-    shards = max(math.ceil(total_tokens / WINDOWS_PER_SHARD), 1)
-    coded = word_counts.orderBy(F.desc("times"), "word").limit(CODED_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
+    shards = max(math.ceil(total_tokens / branch.count / WINDOWS_PER_SHARD), 1)
 
-    def count(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _count_shard(frequent, min_count, telling_count, _unpack_windows(coded, frequent.max_depth, shard))
+    def count(key: tuple[pa.Scalar, ...], shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        windows = _unpack_windows(coded, frequent.max_depth, shard)
+        yield questions(key[0].as_py(), *_count_shard(frequent, min_count, telling_count, windows), chance_shards)
 
-    packed = texts.mapInArrow(partial(_pack_windows, frequent, coded, shards), "shard long, codes binary, rest binary")
-    ends = ["", *(f"_{depth}" for depth in range(1, frequent.max_depth))]
-    counts = ", ".join(f"context{end} long, total{end} long, kinds{end} long, times{end} array<long>" for end in ends)
-    return packed.groupBy("shard").applyInArrow(count, f"state int, telling boolean, word array<long>, {counts}")
+    pack = partial(_pack_windows, frequent, branch, coded, shards)
+    packed = texts.mapInArrow(pack, "shard long, codes binary, rest binary")
+    return packed.groupBy("shard").applyInArrow(count, QUESTIONS)
+
+
+def weigh_contexts(
+    branch: int, max_depth: int, min_divergence: float, chances: np.ndarray, memo: Memo
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``WEIGHTS`` for the contexts of a shard that diverge from their suffix: back-offs, then pairs."""
+    tested = kept = chances
+    for depth in range(1, max_depth + 1):
+        contexts, kinds, words, times = (memo[f"{name}_{depth}"] for name in ("contexts", "kinds", "words", "times"))
+        owners = owners_of(bounds_of(kinds))
+        totals = np.bincount(owners, times, len(kinds)).astype(np.int64)
+        passed, mass = kinds[owners], (totals + kinds)[owners]
+
+        # A word that follows only once is unseen when it is left out, and gains nothing whatever its chance.
+        shorter = np.ones(len(times))
+        shorter[times > 1] = tested[memo[f"tested_{depth}"]]
+        gains = np.bincount(owners, times * np.log1p((times - 1) / (passed * shorter)), len(kinds))
+        retained = gains - totals * np.log((totals - 1 + kinds) / kinds) > min_divergence
+        tested = np.append(chances, (times - 1 + passed * shorter) / (mass - 1))
+
+        shorter = kept[memo[f"kept_{depth}"]]
+        kept = np.append(chances, np.where(retained[owners], (times + passed * shorter) / mass, shorter))
+        yield from weight_rows(branch, ~contexts, kinds / (totals + kinds), totals, retained, is_backoff=True)
+        odds = times / (passed * shorter)
+        yield from weight_rows(branch, words ^ contexts[owners], 1 + odds, times, retained[owners])
+
+
+def weight_rows(
+    branch: int, keys: np.ndarray, factors: np.ndarray, times: np.ndarray, wanted: np.ndarray, is_backoff: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Rows of ``WEIGHTS`` for the ``wanted`` ones among keys that multiply a probability by their ``factors``."""
+    # Many weights are equal, and take less room side by side.
+    order = np.flatnonzero(wanted)[np.argsort(factors[wanted])]
+    ranks = np.log2(times[order]).astype(np.int64)
+    for rank in np.flatnonzero(np.bincount(ranks)):
+        own = order[ranks == rank]
+        entries = {"keys": keys[own], "values": np.log10(factors[own])}
+        yield packed_rows(entries, branch=branch, rank=rank, is_backoff=is_backoff)
+
+
+def _windows(frequent: Contexts, branch: Branch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's shortest rare context, if it has one, and its *window*: the token, then the words before it."""
+    stream = Tokens.of(texts, frequent.max_depth)
+    tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+    sent, shortest = [tokens[:0]], [contexts[:0]]
+    for depth in range(1, frequent.max_depth + 1):
+        contexts = stream.extend(contexts, tokens, depth)
+        if depth == 1:
+            tokens = np.flatnonzero(branch.holds(contexts))
+            contexts = contexts[tokens]
+        rare = frequent.hashes.get_indexer(contexts) <= 0
+        sent.append(tokens[rare])
+        shortest.append(contexts[rare])
+        tokens, contexts = tokens[~rare], contexts[~rare]
+    places = stream.places[np.concatenate(sent), None] - np.arange(frequent.max_depth + 1)
+    return np.concatenate(shortest), stream.history[places]
 
 
 def _pack_windows(
-    frequent: Contexts, coded: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
+    frequent: Contexts, branch: Branch, coded: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """By shard, the *window* of each token that has a rare context: the token, then the words before it."""
-    dictionary, reach = pd.Index(coded), np.arange(frequent.max_depth + 1, dtype=np.int32)
-    for texts, _ in sliced(batches, COUNTING_BYTES):
-        stream = Tokens.of(texts, frequent.max_depth)
-        tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
-        targets = np.full(len(tokens), shards, np.min_scalar_type(shards))
-        for depth in range(1, frequent.max_depth + 1):
-            contexts = stream.extend(contexts, tokens, depth)
-            rare = frequent.hashes.get_indexer(contexts) <= 0
-            targets[tokens[rare]] = contexts[rare] % shards
-            tokens, contexts = tokens[~rare], contexts[~rare]
-
-        sizes = np.bincount(targets, minlength=shards)[:shards]
-        sent = np.argsort(targets, kind="stable")[: sizes.sum()]
-        places, bounds = (stream.places[sent, None] - reach).ravel(), bounds_of(sizes * len(reach))
-        codes = (dictionary.get_indexer(stream.history) + 1).astype(np.uint16)[places]
+    """The windows of a branch's tokens, by shard."""
+    dictionary = pd.Index(coded)
+    found = (_windows(frequent, branch, texts) for texts, _ in sliced(batches))
+    for block in in_blocks(found, lambda part: len(part[0])):
+        contexts, windows = map(np.concatenate, zip(*block))
+        targets = (contexts % shards).astype(np.min_scalar_type(shards))
+        sizes = np.bincount(targets, minlength=shards)
+        hashes, bounds = windows[np.argsort(targets, kind="stable")].ravel(), bounds_of(sizes * windows.shape[1])
+        codes = (dictionary.get_indexer(hashes) + 1).astype(np.uint16)
         uncoded = np.flatnonzero(codes == 0)
-        rest = stream.history[places[uncoded]]
         packed = {
             "codes": binaries_of(codes, bounds * codes.itemsize),
-            "rest": binaries_of(rest, np.searchsorted(uncoded, bounds) * rest.itemsize),
+            "rest": binaries_of(hashes[uncoded], np.searchsorted(uncoded, bounds) * hashes.itemsize),
         }
         yield pa.record_batch({"shard": np.arange(shards), **packed}).filter(sizes > 0)
 
@@ -111,45 +178,48 @@ def _unpack_windows(coded: np.ndarray, max_depth: int, batches: Iterator[pa.Reco
 
 def _count_shard(
     frequent: Contexts, min_count: int, telling_count: int, windows: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    words, vocabulary = pd.factorize(windows[:, 0].view(np.int64))
-    tokens, contexts, states = np.arange(len(words)), np.zeros(len(words), np.uint64), np.zeros(len(words), np.int32)
-    # By depth and token: its context, that context's total and kinds, and how often this word follows it.
-    seen = np.zeros((frequent.max_depth, 4, len(words)), np.int64)
+) -> tuple[np.ndarray, Memo]:
+    """The keys of the chances that a shard needs, and its counts.
+
+    Each depth has its ``contexts`` with their ``kinds`` of followers, and those followers' ``words`` and ``times``.
+    ``kept`` says where each follower's chance under the context's suffix is: among the answers to the keys or,
+    counting on from them, among the followers of the depth before. ``tested`` does so for the repeated ones.
+    """
+    words, vocabulary = pd.factorize(windows[:, 0])
+    tokens, contexts = np.arange(len(words)), np.zeros(len(words), np.uint64)
+    # Each token's place among the followers of the depth before, or -1 while its context is frequent.
+    parents = np.full(len(words), -1)
+    memo, links, keys = {}, {}, []
     for depth in range(1, frequent.max_depth + 1):
-        contexts = mix(contexts + windows[tokens, depth])
+        suffixes, contexts = contexts, mix(contexts + windows[tokens, depth])
         numbers, distinct = pd.factorize(contexts)
-        totals, found = np.bincount(numbers), frequent.hashes.get_indexer(distinct)[numbers]
-        is_frequent = found > 0
-        is_counted = ~is_frequent & (totals[numbers] >= min_count)
-        states[tokens[is_frequent]] = found[is_frequent]
-
-        counted, numbers = tokens[is_counted], numbers[is_counted]
-        pairs, pair_numbers, times = np.unique(numbers << 32 | words[counted], return_inverse=True, return_counts=True)
-        owners, examples, telling = pairs >> 32, np.empty(len(pairs), np.int64), times >= telling_count
+        is_frequent = frequent.hashes.get_indexer(distinct) > 0
+        counted = np.flatnonzero((~is_frequent & (np.bincount(numbers) >= min_count))[numbers])
+
+        pairs = numbers[counted] << 32 | words[tokens[counted]]
+        pairs, pair_numbers, times = np.unique(pairs, return_inverse=True, return_counts=True)
+        owners, examples = pairs >> 32, np.empty(len(pairs), np.int64)
         examples[pair_numbers] = counted
-        by_context = np.stack([distinct.view(np.int64), totals, np.bincount(owners, minlength=len(distinct))])
-        has_telling = np.bincount(owners[telling], minlength=len(distinct)) > 0
-        for wanted in (True, False):
-            listed = np.flatnonzero(has_telling[owners] & (telling == wanted))
-            starts = np.flatnonzero(np.diff(owners[listed], prepend=-1))
-            firsts, bounds = listed[starts], np.append(starts, len(listed))
-            columns = {
-                "state": states[examples[firsts]],
-                "telling": np.full(len(firsts), wanted),
-                "word": lists_of(vocabulary[pairs[listed] % 2**32], bounds),
-                **_named_counts("", by_context[:, owners[firsts]], lists_of(times[listed], bounds)),
-            }
-            for length in range(1, frequent.max_depth):
-                suffix_times = lists_of(seen[length, 3][examples[listed]], bounds)
-                columns |= _named_counts(f"_{length}", seen[length, :3][:, examples[firsts]], suffix_times)
-            if len(firsts):
-                yield pa.record_batch(columns)
-
-        if depth < frequent.max_depth:
-            seen[depth][:, counted] = [*by_context[:, numbers], times[pair_numbers]]
-            tokens, contexts = tokens[is_frequent | is_counted], contexts[is_frequent | is_counted]
-
-
-def _named_counts(end: str, by_context: np.ndarray, times: pa.ListArray) -> dict:
-    return dict(zip((name + end for name in ("context", "total", "kinds", "times")), (*by_context, times)))
+        has_telling = np.bincount(owners[times >= telling_count], minlength=len(distinct)) > 0
+        listed = has_telling[owners]
+        followers, times, examples = vocabulary[pairs[listed] % 2**32], times[listed], examples[listed]
+        memo |= {
+            f"contexts_{depth}": distinct[has_telling],
+            f"kinds_{depth}": np.bincount(owners, minlength=len(distinct))[has_telling],
+            f"words_{depth}": followers,
+            f"times_{depth}": times,
+        }
+        parent, key = parents[tokens[examples]], followers ^ suffixes[examples]
+        links |= {f"kept_{depth}": parent, f"tested_{depth}": parent[times > 1]}
+        keys += [key[parent < 0], ~key[(parent < 0) & (times > 1)]]
+
+        # No word follows a context more often than it follows its suffix, so the other tokens are done with.
+        parents[tokens[counted]] = (np.cumsum(listed) - 1)[pair_numbers]
+        goes_on = (is_frequent | has_telling)[numbers]
+        tokens, contexts = tokens[goes_on], contexts[goes_on]
+
+    asked, places = np.unique(np.concatenate(keys), return_inverse=True)
+    for (name, parent), own in zip(links.items(), np.split(places, np.cumsum([*map(len, keys)]))):
+        memo[name] = parent + len(asked)
+        memo[name][parent < 0] = own
+    return asked, memo

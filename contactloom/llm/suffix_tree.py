@@ -7,26 +7,57 @@ shorter retained one by the Witten-Bell rule, and a token is scored in its longe
 That log probability is a sum: a constant for each retained suffix, and a weight for each (suffix, word)
 pair that training saw. Both grow with the corpus and stay in a table. Scoring tasks carry only a
 bounded number of the commonest, which are the hot keys, and all others are looked up by a join.
+
+What tokens send through a shuffle is several times the size of their compressed text. A large tree is therefore
+fitted and applied one branch at a time, with a pass over the texts for each, and only that branch's shuffles on disk.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.contexts import Contexts, Tokens, count_followers, frequent_contexts
-from contactloom.llm.rare_contexts import ContextFilter, count_rare_contexts
-from contactloom.llm.texts import Texts, bounds_of, lists_of, per_text, small_batches
-from contactloom.plans.staging import stage, stage_and_count, temporary_staging
+from contactloom.llm.contexts import (
+    Branch,
+    Contexts,
+    Followers,
+    Tokens,
+    count_followers,
+    frequent_contexts,
+    packed_rows,
+)
+from contactloom.llm.lookups import ENTRIES, QUESTIONS, Memo, entries_in, in_blocks, key_shards, look_up, questions
+from contactloom.llm.rare_contexts import (
+    WEIGHTS,
+    ContextFilter,
+    commonest_words,
+    count_rare_contexts,
+    weigh_contexts,
+    weight_rows,
+)
+from contactloom.llm.texts import Texts, bounds_of, sliced, small_batches
+from contactloom.plans.joins import union_padded
+from contactloom.plans.staging import stage, temporary_staging
 from contactloom.session import scratch_folder, session_settings
 
-# Each step of fitting stores its result, so Spark need not keep its shuffle.
-SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # Each step stores its result, so Spark need not keep its shuffle.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Stored rows are large, and their counts are mostly zero bytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+# A tree gets a branch for this many training tokens, up to the most. Neither changes a score.
+TOKENS_PER_BRANCH = 8_000_000
+MAX_BRANCHES = 6
+SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
 @dataclass(frozen=True)
@@ -61,32 +92,39 @@ class ResidentPart:
 class SuffixTree:
     train_tokens: int
     resident: ResidentPart
-    # The other weights: ``key``, ``weight``, and ``at_root`` where the context is empty. A pair's key is
-    # ``word ^ context``, and that of a rare context's back-off is ``~context``.
+    # The other weights, in rows of ``WEIGHTS``. A pair's key is ``word ^ context``, and that of a rare context's
+    # back-off is ``~context``.
     rare_weights: DataFrame
+    rare_count: int
+    branches: int
 
 
 def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTree:
     """Learn from every row's whole ``text``, repeats included. A null text is an empty one: a single end."""
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     folder = scratch_folder(spark, "suffix-tree")
-    with temporary_staging(spark), small_batches(spark), session_settings(spark, SHORT_LIVED_SHUFFLES):
+    with temporary_staging(spark), small_batches(spark), session_settings(spark, STEP_SETTINGS):
         contexts, total = frequent_contexts(texts, settings.max_depth, settings.min_share, settings.min_count)
-        counts = _Counts(stage(count_followers(texts, contexts, total), "followers"), contexts, settings)
-        rare_counts = _RareCounts(texts, counts)
-        retained = counts.divergent_states()
-        rare_retained, rare_total = stage_and_count(rare_counts.divergent_contexts(), "retained-contexts")
-        rare_contexts = ContextFilter.of(rare_retained, rare_total)
-        counts.pair_weights(retained).unionByName(rare_counts.weights(retained, rare_retained)).write.parquet(folder)
-
-    weights = spark.read.parquet(folder)
-    is_resident = F.col("rank") > _highest_rare_rank(weights, settings.resident_weights)
-    keys, values = weights.filter(is_resident).select("key", "weight").toArrow().columns
+        branches = min(max(math.ceil(total / TOKENS_PER_BRANCH), 1), MAX_BRANCHES)
+        followers = stage(count_followers(texts, contexts, total, branches), "followers")
+        counts = _Counts.of(followers, contexts, settings)
+        retained = counts.divergent_states(followers)
+        for rare in _rare_weights(texts, followers, counts, retained, branches):
+            rare.write.parquet(folder, mode="append")
+        followers.mapInArrow(partial(counts.pair_weights, retained), WEIGHTS).write.parquet(folder, mode="append")
+
+        weights = spark.read.schema(WEIGHTS).parquet(folder)
+        sizes = weights.groupBy("rank", "is_backoff").agg(F.expr("sum(length(keys) div 8) AS size")).toPandas()
+        rare_retained = weights.filter("is_backoff").mapInArrow(_backoff_contexts, "context long")
+        rare_contexts = ContextFilter.of(rare_retained, int(sizes["size"][sizes["is_backoff"]].sum()))
+        by_rank = sizes.groupby("rank")["size"].sum().to_dict()
+        is_resident = F.col("rank") > _highest_rare_rank(by_rank, settings.resident_weights)
+        keys, values = entries_in(weights.filter(is_resident).toArrow().to_batches())
+
     backoffs = np.log10(np.where(retained, counts.kinds / (counts.totals + counts.kinds).clip(1), 1.0))
     unseen_word = math.log10(settings.pseudo_count / counts.root_mass)
-    index = pd.Index(keys.to_numpy())
-    resident = ResidentPart(contexts, backoffs, rare_contexts, unseen_word, index, values.to_numpy())
-    return SuffixTree(total, resident, weights.filter(~is_resident).drop("rank"))
+    resident = ResidentPart(contexts, backoffs, rare_contexts, unseen_word, pd.Index(keys), values)
+    return SuffixTree(total, resident, weights.filter(~is_resident), sum(by_rank.values()) - len(keys), branches)
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -96,177 +134,202 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     or empty text has one token, its end. A tree that learnt from nothing scores every text 0. Null ids and
     repeated rows pass through as they are, and no rows give no rows.
     """
-    found = per_text(
-        partial(_score_resident, tree.resident),
-        "n_tokens long, n_known long, base_score double, score double, other_keys array<long>",
-    )
-    begun = documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
-    with small_batches(documents.sparkSession):
-        begun = stage(begun.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-    looked_up = begun.select("row", F.explode("other_keys").alias("key")).join(tree.rare_weights, "key")
-    rest = looked_up.groupBy("row").agg(
-        F.count_if("at_root").alias("n_known"),
-        F.sum(F.when(F.col("at_root"), F.col("weight"))).alias("base_score"),
-        F.sum("weight").alias("score"),
-    )
-    sums = [(begun[name] + F.coalesce(rest[name], F.lit(0))).alias(name) for name in rest.columns[1:]]
-    scored = begun.join(rest, "row", "left").select("doc_id", "n_tokens", *sums)
+    spark, text = documents.sparkSession, F.coalesce(F.col("text").cast("string"), F.lit(""))
+    keyed = documents.select("doc_id", F.xxhash64("doc_id", text).alias("document"), text.alias("text"))
+    # In a fixed order, a task that is run again cuts the same blocks, and so asks the same questions.
+    texts = keyed.drop("doc_id").sortWithinPartitions("document")
+    # One copy serves all branches. It is pickled like a task, with the code of its classes.
+    resident = spark.sparkContext.broadcast(cloudpickle.dumps(tree.resident))
+    shards = key_shards(spark, tree.rare_count / tree.branches)
+    schema = ", ".join(f"{name} {kind}" for name, kind in {"document": "long", **SUMS}.items())
+
+    def score_branch(number: int) -> DataFrame:
+        asked = texts.mapInArrow(partial(_begin_scores, resident, Branch(number, tree.branches), shards), QUESTIONS)
+        sums = look_up(asked, tree.rare_weights.filter(F.col("branch") == number), shards, _finish_scores, schema)
+        return stage(sums.withColumn("branch", F.lit(number)), "partial-scores")
+
+    with small_batches(spark), session_settings(spark, STEP_SETTINGS):
+        parts = union_padded(*map(score_branch, range(tree.branches)))
+    resident.unpersist()
+
+    sums = parts.dropDuplicates(["document", "branch"]).groupBy("document").agg(*(F.sum(n).alias(n) for n in SUMS))
+    scored = keyed.drop("text").join(sums, "document", "left").drop("document")
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
+@dataclass(frozen=True)
 class _Counts:
-    """The table of followers, with each state's ``totals`` of tokens and ``kinds`` of distinct words."""
+    """Each state's ``totals`` of tokens and ``kinds`` of distinct words, with which tasks smooth its followers.
+
+    There are at most ``2 * max_depth / min_share`` states beside the root.
+    """
+
+    contexts: Contexts
+    settings: TreeSettings
+    totals: np.ndarray
+    kinds: np.ndarray
 
-    def __init__(self, followers: DataFrame, contexts: Contexts, settings: TreeSettings) -> None:
-        self.followers, self.contexts, self.settings = followers, contexts, settings
-        self.times = F.col(f"count_{contexts.max_depth}")
-        self.totals, self.kinds = self._by_state(followers, F.sum(self.times), F.count("*"))
-        self.root_mass = float(self.totals[0] + settings.pseudo_count * (self.kinds[0] + 1))
-        self.tested = self.totals >= settings.min_count
-        self.tested[0] = False
+    @classmethod
+    def of(cls, followers: DataFrame, contexts: Contexts, settings: TreeSettings) -> "_Counts":
+        terms = {"totals": lambda some: some.times, "kinds": lambda some: some.times > 0}
+        return cls(contexts, settings, *_sum_by_state(followers, len(contexts.hashes), **terms))
 
-    def divergent_states(self) -> np.ndarray:
+    @property
+    def root_mass(self) -> float:
+        return float(self.totals[0] + self.settings.pseudo_count * (self.kinds[0] + 1))
+
+    @property
+    def tested(self) -> np.ndarray:
+        return np.append(False, self.totals[1:] >= self.settings.min_count)
+
+    def divergent_states(self, followers: DataFrame) -> np.ndarray:
         """Which states pass the test on their Kullback-Leibler divergence from their suffix.
 
         Each occurrence is predicted with itself left out of all counts. The plain estimate would pass every
         context, as a sample of a long-tailed distribution is always far from it.
         """
-        gain = self.times * F.log((self.times - 1) * F.col("own") / F.col("shorter") + F.col("passed"))
-        [divergences] = self._by_state(self._smoothed(self.tested, left_out=1).filter("active"), F.sum(gain))
+
+        def gain(some: Followers) -> np.ndarray:
+            chance, shorter = self._smoothed(some, self.tested, left_out=1)
+            return some.times * np.log(chance / shorter)
+
+        [divergences] = _sum_by_state(followers, len(self.totals), gain=gain)
         return self.tested & (divergences > self.settings.min_divergence)
 
-    def pair_weights(self, retained: np.ndarray) -> DataFrame:
+    def pair_weights(self, retained: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What each seen pair adds to the log10 probability that it would have if it were unseen."""
-        root_odds = self.times / self.settings.pseudo_count
-        words = _entries(self.followers.filter("state = 0"), "word", 1 + root_odds, self.times, at_root=True)
-        odds = self.times * F.col("own") / (F.col("passed") * F.col("shorter"))
-        pairs = self._smoothed(retained, left_out=0).filter("active")
-        return words.unionByName(_entries(pairs, "word ^ context", 1 + odds, self.times))
-
-    def chances(self, active: np.ndarray, left_out: int, min_times: int) -> DataFrame:
-        """The ``chance``, under the active states, of each ``word`` that follows a ``state`` at least so often."""
-        chance = (self.times - left_out) * F.col("own") + F.col("passed") * F.col("shorter")
-        followers = self._smoothed(active, left_out).filter(self.times >= min_times)
-        return followers.select("state", "word", chance.alias("chance"))
-
-    def _smoothed(self, active: np.ndarray, left_out: int) -> DataFrame:
-        """The followers, where a word's chance under the ``active`` states is ``count * own + passed * shorter``."""
-        mass = (self.totals - left_out + self.kinds).clip(1)
-        own, passed = np.where(active, 1 / mass, 0.0), np.where(active, self.kinds / mass, 1.0)
-        hashes = self.contexts.hashes.to_numpy().view(np.int64)
-        columns = {"state": np.arange(len(active)), "active": active, "context": hashes, "own": own, "passed": passed}
-        shorter = (F.col("count_0") - left_out + self.settings.pseudo_count) / (self.root_mass - left_out)
-        for depth in range(1, self.contexts.max_depth):
-            # Where a state has no proper suffix of this length, the inactive root stands in and changes nothing.
-            suffixes = np.where(self.contexts.lineage[depth + 1] >= 0, self.contexts.lineage[depth], 0)
-            columns |= {f"own_{depth}": own[suffixes], f"passed_{depth}": passed[suffixes]}
-            shorter = (F.col(f"count_{depth}") - left_out) * F.col(f"own_{depth}") + F.col(f"passed_{depth}") * shorter
-        # There are at most ``2 * max_depth / min_share`` states beside the root.
-        by_state = F.broadcast(self.followers.sparkSession.createDataFrame(pa.table(columns)))
-        return self.followers.join(by_state, "state").withColumn("shorter", shorter)
-
-    def _by_state(self, rows: DataFrame, *aggregates: Column) -> np.ndarray:
-        states, *columns = rows.groupBy("state").agg(*aggregates).toArrow().columns
-        dense = np.zeros((len(aggregates), len(self.contexts.hashes)))
-        dense[:, states.to_numpy()] = [column.to_numpy() for column in columns]
-        return dense
-
-
-class _RareCounts:
-    """The same test and weights for the contexts that tasks do not carry, all in tables."""
-
-    def __init__(self, texts: DataFrame, frequent: _Counts) -> None:
-        self.frequent, self.settings = frequent, frequent.settings
-        self.depths = range(1, self.settings.max_depth)
-        # A word that follows only once is unseen when it is left out, so such words alone give no gain above 0.
-        self.telling_count = 2 if self.settings.min_divergence >= 0 else 1
-        words = frequent.followers.filter("state = 0").select("word", frequent.times.alias("times"))
-        counted = count_rare_contexts(
-            texts, frequent.contexts, words, int(frequent.totals[0]), self.settings.min_count, self.telling_count
-        )
-        self.contexts = stage(counted, "rare-contexts")
-
-    def divergent_contexts(self) -> DataFrame:
-        """Each ``context`` that passes the test of ``_Counts.divergent_states``."""
-        chances = self.frequent.chances(self.frequent.tested, left_out=1, min_times=self.telling_count)
-        followers = self._smoothed(self.contexts.filter("telling"), chances, left_out=1)
-        gain = F.sum(F.expr("times * log1p((times - 1) / (kinds * shorter))"))
-        cost = F.expr("total * ln((total - 1 + kinds) / kinds)")
-        divergences = followers.groupBy("context", "total", "kinds").agg((gain - cost).alias("divergence"))
-        return divergences.filter(F.col("divergence") > self.settings.min_divergence).select("context")
-
-    def weights(self, retained_states: np.ndarray, retained: DataFrame) -> DataFrame:
-        """The back-off of each retained context, and the weight of each word that follows it."""
-        heads = self.contexts.filter("telling").join(retained, "context", "left_semi")
-        backoffs = _entries(heads, "~context", F.expr("kinds / (total + kinds)"), F.col("total"))
-        # The suffixes are looked up without the lists of followers, so that those are shuffled once.
-        flags = heads.select("context", *(f"context_{depth}" for depth in self.depths))
-        for depth in self.depths:
-            suffixes = retained.selectExpr(f"context AS context_{depth}", f"true AS retained_{depth}")
-            flags = flags.join(suffixes, f"context_{depth}", "left").drop(f"context_{depth}")
-        kinds = {f"kinds_{depth}": F.expr(f"if(retained_{depth}, kinds_{depth}, 0)") for depth in self.depths}
-        contexts = stage(self.contexts.join(flags, "context").withColumns(kinds), "retained-followers")
-
-        followers = self._smoothed(contexts, self.frequent.chances(retained_states, 0, min_times=1), left_out=0)
-        pairs = _entries(followers, "word ^ context", F.expr("1 + times / (kinds * shorter)"), F.col("times"))
-        return backoffs.unionByName(pairs)
-
-    def _smoothed(self, contexts: DataFrame, chances: DataFrame, left_out: int) -> DataFrame:
-        """A row for each follower, with its chance ``shorter`` under the context's suffixes that have kinds."""
-        lists = ["word", "times", *(f"times_{depth}" for depth in self.depths)]
-        followers = contexts.select(*contexts.drop(*lists).columns, F.inline(F.arrays_zip(*lists)))
-        own, passed = F.lit(0.0), F.lit(1.0)
-        for depth in self.depths:
-            times, total, kinds = (F.col(f"{name}_{depth}") for name in ("times", "total", "kinds"))
-            mass = total - left_out + kinds
-            own = F.when(kinds > 0, (times - left_out + kinds * own) / mass).otherwise(own)
-            passed = F.when(kinds > 0, kinds * passed / mass).otherwise(passed)
-        joined = followers.withColumns({"own": own, "passed": passed}).join(chances, ["state", "word"])
-        return joined.withColumn("shorter", F.expr("own + passed * chance"))
-
-
-def _entries(rows: DataFrame, key: str, factor: Column, times: Column, at_root: bool = False) -> DataFrame:
-    """Rows of the table of weights, for a key that multiplies a probability by ``factor``."""
-    weight, rank = F.log10(factor).alias("weight"), F.floor(F.log2(times)).alias("rank")
-    return rows.select(F.expr(key).alias("key"), weight, F.lit(at_root).alias("at_root"), rank)
-
-
-def _highest_rare_rank(weights: DataFrame, room: int) -> int:
-    """The highest binary order of magnitude, among the pairs' counts, that no longer fits into ``room``."""
-    for rank, pairs in sorted(weights.groupBy("rank").count().collect(), reverse=True):
+        for some in Followers.each_in(batches):
+            _, shorter = self._smoothed(some, retained, left_out=0)
+            odds = some.times / (self.kinds[some.states] * shorter if some.depth else self.settings.pseudo_count)
+            wanted = retained[some.states] | (some.depth == 0)
+            yield from weight_rows(some.branch, self._keys(some), 1 + odds, some.times, wanted)
+
+    def chances(self, retained: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``ENTRIES`` with the two chances that ``count_rare_contexts`` may ask for."""
+        for some in Followers.each_in(batches):
+            keys, repeated = self._keys(some), some.times > 1
+            kept, _ = self._smoothed(some, retained, left_out=0)
+            tested, _ = self._smoothed(some, self.tested, left_out=1)
+            yield packed_rows({"keys": np.append(keys, ~keys[repeated]), "values": np.append(kept, tested[repeated])})
+
+    def _keys(self, some: Followers) -> np.ndarray:
+        return some.words ^ self.contexts.hashes.to_numpy()[some.states]
+
+    def _smoothed(self, some: Followers, active: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's chance under the ``active`` states, after its own state and after that one's suffix."""
+        chance = shorter = (some.counts[0] - left_out + self.settings.pseudo_count) / (self.root_mass - left_out)
+        for depth in range(1, some.depth + 1):
+            states, shorter = self.contexts.lineage[depth][some.states], chance
+            kinds = self.kinds[states]
+            smoothed = (some.counts[depth] - left_out + kinds * shorter) / (self.totals[states] - left_out + kinds)
+            chance = np.where(active[states], smoothed, shorter)
+        return chance, shorter
+
+
+def _sum_by_state(followers: DataFrame, size: int, **terms: Callable[[Followers], np.ndarray]) -> np.ndarray:
+    """For each of the terms, its sum over the followers of each of ``size`` states."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(terms), size))
+        for some in Followers.each_in(batches):
+            sums += [np.bincount(some.states, term(some), size) for term in terms.values()]
+        yield pa.record_batch([np.arange(size), *sums], ["state", *terms]).filter(sums.any(axis=0))
+
+    by_task = followers.mapInArrow(add_up, ", ".join(["state long", *(f"{name} double" for name in terms)]))
+    states, *columns = by_task.groupBy("state").sum(*terms).toArrow().columns
+    dense = np.zeros((len(terms), size))
+    dense[:, states.to_numpy()] = [column.to_numpy() for column in columns]
+    return dense
+
+
+def _rare_weights(
+    texts: DataFrame, followers: DataFrame, counts: _Counts, retained: np.ndarray, branches: int
+) -> Iterator[DataFrame]:
+    """Branch by branch, the same test and weights for the contexts that tasks do not carry."""
+    settings, total, coded = counts.settings, int(counts.totals[0]), commonest_words(followers)
+    # A word that follows only once is unseen when it is left out, so such words alone give no gain above 0.
+    telling = 2 if settings.min_divergence >= 0 else 1
+    shards = key_shards(texts.sparkSession, 2 * (counts.kinds[0] + counts.kinds[1:].sum() / branches))
+    for number in range(branches):
+        branch = Branch(number, branches)
+        asked = count_rare_contexts(texts, counts.contexts, branch, coded, total, settings.min_count, telling, shards)
+        suffixes = followers.filter((F.col("depth") == 0) | (F.col("branch") == number))
+        weigh = partial(weigh_contexts, number, settings.max_depth, settings.min_divergence)
+        yield look_up(asked, suffixes.mapInArrow(partial(counts.chances, retained), ENTRIES), shards, weigh, WEIGHTS)
+
+
+def _backoff_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, _ = entries_in([batch])
+        yield pa.record_batch({"context": ~keys.view(np.int64)})
+
+
+def _highest_rare_rank(sizes: dict[int, int], room: int) -> int:
+    """The highest rank that no longer fits into ``room``, given each rank's number of weights."""
+    for rank, pairs in sorted(sizes.items(), reverse=True):
         room -= pairs
         if room < 0:
             return rank
     return -1
 
 
-def _score_resident(tree: ResidentPart, texts: Texts) -> dict:
-    """All of each text's score but the weights that are not resident, whose keys are listed."""
+def _score_resident(tree: ResidentPart, branch: Branch, texts: Texts) -> dict[str, np.ndarray]:
+    """A branch's share of each text's sums, without the weights that are not resident, whose ``keys`` are listed.
+
+    A key's entry in ``slots`` is twice the number of its text, plus one unless its context is empty.
+    """
     stream, size = Tokens.of(texts, tree.contexts.max_depth), len(texts)
-    other_owners, other_keys = [], []
+    slots, other_keys = [], []
 
-    def look_up(owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        places = tree.keys.get_indexer(keys.view(np.int64))
+    def add_up(tokens: np.ndarray, keys: np.ndarray, in_context: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        owners, places = stream.owners[tokens], tree.keys.get_indexer(keys)
         known = places >= 0
-        other_owners.append(owners[~known])
-        other_keys.append(keys[~known].view(np.int64))
+        slots.append(2 * owners[~known] + in_context)
+        other_keys.append(keys[~known])
         return np.bincount(owners[known], minlength=size), np.bincount(owners[known], tree.weights[places[known]], size)
 
-    n_tokens = np.bincount(stream.owners)
-    n_known, gained = look_up(stream.owners, stream.hashes)
+    tokens = np.flatnonzero(branch.holds(stream.hashes))
+    n_tokens = np.bincount(stream.owners[tokens], minlength=size)
+    n_known, gained = add_up(tokens, stream.hashes[tokens], in_context=False)
     score = base_score = n_tokens * tree.unseen_word + gained
     tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
-    for depth, (frequent, states) in enumerate(tree.contexts.descend(stream), start=1):
+    for depth in range(1, tree.contexts.max_depth + 1):
         contexts = stream.extend(contexts, tokens, depth)
-        wanted = tree.rare_contexts.may_hold(contexts)
-        wanted[frequent] = False
-        _, passed = look_up(stream.owners[wanted], ~contexts[wanted])
-        wanted[frequent] = tree.backoffs[states] < 0
-        _, gained = look_up(stream.owners[wanted], (stream.hashes ^ contexts)[wanted])
-        score = score + gained + passed + np.bincount(stream.owners[frequent], tree.backoffs[states], size)
-
-    owners = np.concatenate(other_owners)
-    keys = np.concatenate(other_keys)[np.argsort(owners, kind="stable")]
-    listed = lists_of(keys, bounds_of(np.bincount(owners, minlength=size)))
-    return {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score, "other_keys": listed}
+        if depth == 1:
+            tokens = np.flatnonzero(branch.holds(contexts))
+            contexts = contexts[tokens]
+        states = tree.contexts.hashes.get_indexer(contexts).clip(0)
+        wanted = (states == 0) & tree.rare_contexts.may_hold(contexts)
+        _, passed = add_up(tokens[wanted], ~contexts[wanted])
+        wanted |= tree.backoffs[states] < 0
+        _, gained = add_up(tokens[wanted], stream.hashes[tokens[wanted]] ^ contexts[wanted])
+        score = score + gained + passed + np.bincount(stream.owners[tokens], tree.backoffs[states], size)
+
+    sums = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score}
+    return sums | {"keys": np.concatenate(other_keys), "slots": np.concatenate(slots)}
+
+
+def _begin_scores(
+    resident: Broadcast, branch: Branch, shards: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The questions of each block of texts for the weights that are not resident."""
+    score = partial(_score_resident, cloudpickle.loads(resident.value), branch)
+    begun = (score(texts) | {"document": np.array(rows["document"])} for texts, rows in sliced(batches))
+    for number, block in enumerate(in_blocks(begun, lambda part: len(part["keys"]) + len(part["document"]))):
+        for part, first in zip(block, bounds_of([len(part["document"]) for part in block])):
+            part["slots"] += 2 * first
+        memo = {name: np.concatenate([part[name] for part in block]) for name in block[0]}
+        order = np.argsort(memo["keys"])
+        keys = memo.pop("keys")[order]
+        is_new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        memo |= {"slots": memo["slots"][order], "is_new": is_new}
+        yield questions(TaskContext.get().partitionId() << 32 | number, keys[is_new], memo, shards)
+
+
+def _finish_scores(weights: np.ndarray, memo: Memo) -> Iterator[pa.RecordBatch]:
+    weights, size = weights[np.cumsum(memo["is_new"]) - 1], 2 * len(memo["document"])
+    known = ~np.isnan(weights)
+    slots = memo["slots"][known]
+    at_root, in_context = np.bincount(slots, weights[known], size).reshape(-1, 2).T
+    rest = {"n_known": np.bincount(slots, minlength=size)[::2], "base_score": at_root, "score": at_root + in_context}
+    yield pa.record_batch({name: memo[name] + rest.get(name, 0) for name in ("document", *SUMS)})

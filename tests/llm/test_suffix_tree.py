@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import functions as F
 
-from contactloom.llm import contexts, queries, rare_contexts
+from contactloom.llm import contexts, queries, rare_contexts, suffix_tree
 from contactloom.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
+from contactloom.sources import files
 from tests.llm.support import ODD_ROWS, corpus, lower_ascii, remainder, split_words
 from tests.support import assert_same_rows, records, source_rows, values
 
@@ -108,6 +110,23 @@ def test_rare_contexts_are_tested_whichever_contexts_tasks_carry(spark, monkeypa
     assert_same_rows(score_texts(corpus(spark, rows), tree).drop("perplexity"), [plain.score(*row) for row in rows])
 
 
+def test_a_tree_in_branches_gives_the_same_scores_and_keeps_no_lookups_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BRANCH", 3000, raising=False)
+    monkeypatch.setattr(rare_contexts, "WINDOWS_PER_SHARD", 1000)
+    settings = TreeSettings(min_share=0.02, resident_weights=10)
+    training = [(n, phrases(n)) for n in range(100)]
+    plain = PlainTree([text for _, text in training], settings)
+
+    tree = fit_suffix_tree(corpus(spark, training).repartition(3), settings)
+    rows = [(n % 105, phrases(n % 103)) for n in range(95, 110)] + [(None, phrases(0)), *ODD_ROWS]
+    scored = score_texts(corpus(spark, rows).repartition(2), tree)
+    expected = [plain.score(*row) for row in rows]
+    assert_same_rows(scored.drop("perplexity"), expected)
+    assert sum(files.size(spark, path) for path in scored.inputFiles()) < sum(row["n_tokens"] for row in expected)
+    shares = values(tree.rare_weights.groupBy("branch").agg(F.sum(F.length("keys")).alias("size")), "size")
+    assert len(shares) == tree.branches == 3 and max(shares) < sum(shares) / 2
+
+
 def test_a_tree_of_nothing_scores_zero(spark):
     tree = fit_suffix_tree(corpus(spark, []))
     assert values(score_texts(corpus(spark, [(0, "a b"), (1, None)]), tree)) == [(0, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
