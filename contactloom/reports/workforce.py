@@ -16,12 +16,20 @@ def handle_time_by_organisation(enriched_legs: DataFrame) -> DataFrame:
     """Handle time per team (``depth`` 3), deputy manager (2), management unit (1) and overall (0)."""
 
     def per_level(member: str, name: str, *sums: str) -> DataFrame:
-        # Legs are summed per team and member first, so the rollup copies those sums and not the legs.
+        # Legs are summed per team and member first, so no member has more rows than there are teams.
         members = enriched_legs.groupBy(*ORGANISATION, member)
         cells = members.agg(F.count("*").alias("legs"), F.sum("aht").alias("total_aht"))
-        depth = (len(ORGANISATION) - F.bit_count(F.grouping_id())).alias("depth")
+        # In each unit a member counts for the first of its teams alone. Such counts add up, so the rollup copies
+        # one row per team, where a distinct count would hold every member once per level.
+        by_team = Window.partitionBy(member).orderBy(*ORGANISATION)
+        units = [F.struct(F.lit(depth), *ORGANISATION[:depth]) for depth in range(len(ORGANISATION) + 1)]
+        firsts = {f"first_{depth}": ~unit.eqNullSafe(F.lag(unit).over(by_team)) for depth, unit in enumerate(units)}
+        counts = [F.count(F.when(F.col(first), F.col(member))).alias(first) for first in firsts]
         totals = [F.sum(column).alias(column) for column in sums]
-        return cells.rollup(*ORGANISATION).agg(depth, F.count_distinct(member).alias(name), *totals)
+        teams = cells.withColumns(firsts).groupBy(*ORGANISATION).agg(*counts, *totals)
+        depth = len(ORGANISATION) - F.bit_count(F.grouping_id())
+        distinct = F.get(F.array(*map(F.sum, firsts)), depth)
+        return teams.rollup(*ORGANISATION).agg(depth.alias("depth"), distinct.alias(name), *totals)
 
     staffed = per_level("bp_executive_num", "agents", "legs", "total_aht")
     levels = join_null_safe(staffed, per_level("conversation_id", "conversations"), ["depth", *ORGANISATION])

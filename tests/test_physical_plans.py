@@ -86,6 +86,13 @@ def test_the_legs_are_shuffled_once_and_hot_ids_sampled_once(spark, tiny_dir, no
     assert len(sampled) == 1
 
 
+def test_the_organisation_rollup_copies_no_conversations_or_agents(spark, messy_dir):
+    report = reports.org_handle_time(spark, messy_dir)
+    copied = re.findall(r"Expand .*", final_plan(report))
+    assert copied and not re.search("conversation_id|bp_executive_num", "".join(copied))
+    assert_matches_sql(report, expected_sql()["org_handle_time"], messy_dir)
+
+
 def test_named_months_reach_the_scan(spark, tiny_dir):
     facts = Sources(spark, tiny_dir)["volume_facts"]
     wanted = in_named_months(facts.call_date, ["2025-12-01", "undated"])
