@@ -45,7 +45,7 @@ def rebuild(tables: Tables, store: Store, rules: Rules, variant: Variant = Varia
     target, ledger = interaction_table(store, variant), _ledger(tables, store, rules, variant)
     with ThreadPoolExecutor(1) as pool:
         recording = pool.submit(inheritable_thread_target(store.spark)(ledger.record_all))
-        draft = target.draft_by_month(build_interactions(tables, rules, variant), DATED_BY)
+        draft = target.draft_by_month(build_interactions(tables, rules, variant), DATED_BY, rebalance=False)
     target.publish(draft, {"rules": _basis(rules), "ledger": recording.result()})
     return target
 

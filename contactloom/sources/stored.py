@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactloom.functions.times import in_named_months, month_name
-from contactloom.session import scratch_folder, shuffle_partitions
+from contactloom.session import scratch_folder, session_settings, shuffle_partitions
 from contactloom.sources import files
 from contactloom.sources.literals import literal_rows
 from contactloom.sources.upserts import apply_upserts, as_upsert, newest_upserts, upsert_schema
@@ -34,6 +34,9 @@ MAX_APPENDED_PARTS = 8
 REWRITE_SHARE = 0.25
 # Parts are hashed into at least this many buckets. With fewer, one writing task can draw many of them.
 PART_BUCKETS = 256
+# A task that writes all parts keeps this many files open before it has to sort, and buffers a row group for each.
+OPEN_FILES = 64
+OPEN_FILE_BYTES = 8 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -118,9 +121,13 @@ class StoredTable:
         """Make ``rows`` the whole table. ``part`` splits it into parts that can be replaced alone."""
         self.publish(Version(schema=rows.schema.jsonValue(), parts=self._write(rows, part)), notes)
 
-    def draft_by_month(self, rows: DataFrame, time_column: str) -> Version:
-        """Write ``rows`` with a part for each month. Readers see them only after ``publish``."""
-        parts = self._write(rows, month_name(time_column))
+    def draft_by_month(self, rows: DataFrame, time_column: str, rebalance: bool = True) -> Version:
+        """Write ``rows`` with a part for each month. Readers see them only after ``publish``.
+
+        Without ``rebalance`` the rows are not shuffled, and each task writes a file for each of its months. That
+        suits wide rows in well-sized partitions, as they take several times their stored size in a shuffle.
+        """
+        parts = self._write(rows, month_name(time_column), rebalance)
         return Version(schema=rows.schema.jsonValue(), parts=parts, months_of=time_column)
 
     def publish(self, draft: Version, notes: Mapping | None = None) -> None:
@@ -243,17 +250,21 @@ class StoredTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else literal_rows(self.spark, [], schema)
 
-    def _write(self, rows: DataFrame, part: Column | str | None) -> dict[str, str]:
+    def _write(self, rows: DataFrame, part: Column | str | None, rebalance: bool = True) -> dict[str, str]:
         """Write to a new folder, and return the folder of each part. Rows without a part get a new one."""
         label = uuid.uuid4().hex
         folder = f"data/{label}"
         if not isinstance(part, Column):
             rows.write.parquet(f"{self.path}/{folder}")
             return {label if part is None else part: folder}
-        # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
-        buckets = max(shuffle_partitions(self.spark), PART_BUCKETS)
-        balanced = rows.withColumn(PART, part).hint("rebalance", buckets, PART)
-        balanced.write.partitionBy(PART).parquet(f"{self.path}/{folder}")
+        rows, path = rows.withColumn(PART, part), f"{self.path}/{folder}"
+        if rebalance:
+            # Rebalancing splits large parts over many tasks and keeps small ones to a single file.
+            buckets = max(shuffle_partitions(self.spark), PART_BUCKETS)
+            rows.hint("rebalance", buckets, PART).write.partitionBy(PART).parquet(path)
+        else:
+            with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES)}):
+                rows.write.option("parquet.block.size", OPEN_FILE_BYTES).partitionBy(PART).parquet(path)
         return self._parts_in(folder)
 
     def _parts_in(self, folder: str) -> dict[str, str]:

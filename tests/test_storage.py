@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from contactloom.audits.queries import PROFILED_TABLES, profile_sources
+from contactloom.jobs import build
 from contactloom.jobs.exports import export_contact_trail, export_flat, export_leniently
 from contactloom.operators.queries import sample_table
 from contactloom.operators.tables import update_where
 from contactloom.plans import joins
 from contactloom.plans.staging import stage, temporary_staging
+from contactloom.rules import CLOSING_RULES
 from contactloom.session import CHECKPOINT_DIR, scratch_folder, session_settings
 from contactloom.sources import files, stored
 from contactloom.sources.tables import SourceError, Sources
@@ -173,6 +175,15 @@ def test_only_the_months_that_an_upsert_touches_are_merged_on_reading(spark, sto
         table.compact()
 
 
+def test_a_rebuild_stores_rows_by_month_from_the_tasks_that_built_them(spark, empty_dir, store, monkeypatch):
+    built = spark.range(0, 300, numPartitions=3).selectExpr("id", "make_date(2025, 1 + id % 2, 5) AS call_date")
+    monkeypatch.setattr(build, "build_interactions", lambda *_: built)
+    table = build.rebuild(Sources(spark, empty_dir), store, CLOSING_RULES)
+    assert values(table.read_months(["2025-02-01"]), "id") == list(range(1, 300, 2))
+    by_file = table.read().groupBy(F.input_file_name()).agg(F.expr("collect_set(id div 100) AS tasks"))
+    assert values(by_file, "tasks") == [[0], [0], [1], [1], [2], [2]]
+
+
 def test_a_lenient_copy_nulls_and_lists_what_does_not_fit(spark, store):
     texts = [" 007\t", "-1", "", "12.5", "1e3", "9" * 19, None]
     rows = frame(spark, [(text, date(2025, 1, 2) if text == "" else None) for text in texts], "n string, d date")
