@@ -15,7 +15,7 @@ from contactloom.functions.conditions import first_match
 from contactloom.functions.times import month_name, month_start
 from contactloom.jobs.ledger import LOOKUP_KEYS, Ledger
 from contactloom.operators.interactions import ID, INPUTS, Variant, build_interactions
-from contactloom.plans.joins import broadcast_if_small, join_null_safe
+from contactloom.plans.joins import with_keys
 from contactloom.plans.staging import stage, stage_and_count
 from contactloom.rules import Rules
 from contactloom.sources.schemas import FEED_IDS
@@ -116,7 +116,7 @@ def _merge_changes(
     touched, touched_count = stage_and_count(touched, "touched-ids")
     log.info("Rebuilding %d ids of %s", touched_count, target.path)
 
-    stale = join_null_safe(target.read(), broadcast_if_small(touched), [ID], "left_semi")
+    stale = with_keys(target.read(), touched)
     fresh = build_interactions(_restricted(tables, touched), rules, variant)
     if review:
         fresh = stage(fresh, "rebuilt-rows")
@@ -128,10 +128,7 @@ def _merge_changes(
 
 def _restricted(tables: Tables, ids: DataFrame) -> Tables:
     """The feeds' rows with those ids, and the whole lookups."""
-    feeds = {
-        feed: join_null_safe(tables[feed], broadcast_if_small(ids.toDF(id_column)), [id_column], "left_semi")
-        for feed, id_column in FEED_IDS.items()
-    }
+    feeds = {feed: with_keys(tables[feed], ids.toDF(id_column)) for feed, id_column in FEED_IDS.items()}
     return feeds | {name: tables[name] for name in LOOKUPS}
 
 

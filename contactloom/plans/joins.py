@@ -137,20 +137,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), same_key, how).drop(*others.values())
 
 
-def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows that match no row of ``unwanted`` on its columns, where null is a value like any other.
+def with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` on its columns, where null is a value like any other.
 
     Keys that are too many to broadcast would make Spark shuffle all rows. A Bloom filter of fixed size is
     then broadcast in their place, and only the rows that it cannot clear are shuffled for the exact test.
     """
-    keys = unwanted.columns
-    hash_alike = rows.select(keys).dtypes == unwanted.dtypes
-    if not (hash_alike and BROADCAST_BYTES < estimated_bytes(unwanted) <= FILTERED_KEY_BYTES):
-        return join_null_safe(rows, broadcast_if_small(unwanted), keys, "left_anti")
+    if not _needs_filter(rows, wanted):
+        return join_null_safe(rows, broadcast_if_small(wanted), wanted.columns, "left_semi")
+    return _test_suspects(mark_suspects(rows, wanted), wanted, "left_semi")
+
 
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out, found in the same way."""
+    if not _needs_filter(rows, unwanted):
+        return join_null_safe(rows, broadcast_if_small(unwanted), unwanted.columns, "left_anti")
     probed = mark_suspects(rows, unwanted)
-    cleared, suspects = (probed.filter(F.col(SUSPECT) == wanted).drop(SUSPECT) for wanted in (False, True))
-    return cleared.unionByName(join_null_safe(suspects, unwanted, keys, "left_anti"))
+    return probed.filter(~F.col(SUSPECT)).drop(SUSPECT).unionByName(_test_suspects(probed, unwanted, "left_anti"))
+
+
+def _needs_filter(rows: DataFrame, keys: DataFrame) -> bool:
+    hash_alike = rows.select(keys.columns).dtypes == keys.dtypes
+    return hash_alike and BROADCAST_BYTES < estimated_bytes(keys) <= FILTERED_KEY_BYTES
+
+
+def _test_suspects(probed: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    # Unless its keys depend on the filter, Spark moves a semi or anti join ahead of it, and shuffles all rows.
+    suspects = probed.filter(SUSPECT).withColumns({key: F.when(F.col(SUSPECT), F.col(key)) for key in keys.columns})
+    return join_null_safe(suspects.drop(SUSPECT), keys, keys.columns, how)
 
 
 def mark_suspects(rows: DataFrame, keys: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -8,12 +9,14 @@ from contactloom.audits.queries import segment_exclusion_funnel
 from contactloom.jobs import build, loads
 from contactloom.operators.bots import START
 from contactloom.operators.interactions import Variant, build_interactions
+from contactloom.plans import joins
 from contactloom.rules import CLOSING_RULES
+from contactloom.session import session_settings
 from contactloom.sources import files
 from contactloom.sources.schemas import FEED_TIMES
 from contactloom.sources.stored import StoredTable
 from contactloom.sources.tables import Sources
-from tests.support import assert_same_rows, records, values
+from tests.support import assert_same_rows, physical_plan, records, values
 
 
 def stop_before_publishing(*_, **__):
@@ -72,6 +75,29 @@ def test_a_refresh_after_a_rebuild_replaces_exactly_the_changed_ids(spark, make_
     assert_same_rows(table.read(), build_interactions(sources, CLOSING_RULES))
 
 
+def test_a_refresh_of_too_many_ids_to_broadcast_filters_rows_before_any_shuffle(spark, make_dir, store, monkeypatch):
+    def noting_plan(table, rows, *others, **options):
+        plans.append(physical_plan(rows))
+        upsert(table, rows, *others, **options)
+
+    ids = [{"conversation_id": id} for id in ("c1", "untouched", None)]
+    given = {"segments": ids, "bot_sessions": ids, "post_call": ids, "claims": [{}]}
+    build.rebuild(Sources(spark, make_dir(**given)), store, CLOSING_RULES)
+    late = {"segments": ids + [leg | {"talk_time_second": 5} for leg in ids[::2]], "claims": [{}, {"ticket_id": "t2"}]}
+    sources, plans, upsert = Sources(spark, make_dir(**given | late)), [], StoredTable.upsert
+    expected = records(build_interactions(sources, CLOSING_RULES))
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(StoredTable, "upsert", noting_plan)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = build.refresh(sources, store, CLOSING_RULES).read()
+        plans.append(physical_plan(merged))
+        assert_same_rows(merged, expected)
+    for plan, exact_test in zip(plans, ("LeftSemi", "LeftAnti"), strict=True):
+        steps = re.findall(rf"{exact_test}|BroadcastHashJoin|FileScan", plan)
+        assert {below for above, below in zip(steps, steps[1:]) if above == exact_test} == {"BroadcastHashJoin"}
+
+
 def test_a_restatement_lists_its_changes_even_across_a_stop(spark, make_dir, store, monkeypatch):
     march, april = date(2025, 3, 1), date(2025, 4, 1)
     same, looked_up = {"conversation_id": "same"}, {"conversation_id": "looked up", "queue_name": " Q2"}
