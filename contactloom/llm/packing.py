@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from contactloom.llm.texts import binaries_of, bounds_of, owners_of, sliced
 from contactloom.llm.tokens import ENCODING_BYTES, ID_TYPE, Encoder, Vocabulary, encodable
+from contactloom.llm.workers import releasing_memory
 from contactloom.plans.joins import union_padded
 from contactloom.plans.staging import stage_and_measure
 
@@ -34,6 +35,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 409
     input row is cut, also a repeated one or one with a null id, and no rows give no rows.
     """
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for texts, rows in sliced(batches, ENCODING_BYTES):

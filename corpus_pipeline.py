@@ -3,6 +3,9 @@
 A stage takes the session, the documents that the stage before it kept, and the data folder with the
 labels and the benchmark. All but the last return the documents that they keep, with all their columns.
 Each treats nulls, empty texts and repeated rows as its operator's docstring says.
+
+Texts reach Python in small batches, since those lie outside the heap and come on top of it. Spark sizes them when
+a plan runs, so each stage finishes its Python work before it returns. The two filters store their rows to that end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,7 @@ from contactloom.llm.decontamination import drop_contaminated
 from contactloom.llm.near_duplicates import drop_near_duplicates
 from contactloom.llm.queries import packing_plan
 from contactloom.llm.repetition import drop_repetitive
+from contactloom.llm.texts import small_batches
 from contactloom.llm.toxicity import drop_toxic, fit_toxicity
 from contactloom.plans.staging import stage
 from contactloom.sources.tables import Sources
@@ -19,17 +23,20 @@ from contactloom.sources.tables import Sources
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
     tables = Sources(spark, sf_dir)
-    return drop_toxic(docs, fit_toxicity(tables.scan("documents"), tables.scan("labels")))
+    with small_batches(spark):
+        return stage(drop_toxic(docs, fit_toxicity(tables.scan("documents"), tables.scan("labels"))), "toxicity")
 
 
 def remove_repetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that repeat themselves, and those of fewer than ten words, null and empty ones included."""
-    return drop_repetitive(docs)
+    with small_batches(spark):
+        return stage(drop_repetitive(docs), "quality_rules")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group that shares 80% of its five-word shingles."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its sequence and its offset there."""
-    return packing_plan(docs)
+    with small_batches(spark):
+        return packing_plan(docs)
 
 
 STAGES = [
@@ -49,11 +57,14 @@ STAGES = [
     ("decontamination", remove_contaminated),
     ("packing", pack),
 ]
+STORE_THEIR_ROWS = {remove_toxic, remove_repetitive}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
     docs = Sources(spark, sf_dir).scan("documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        docs = apply(spark, docs, sf_dir)
+        if apply not in STORE_THEIR_ROWS:
+            docs = stage(docs, name)
     return docs

@@ -1,4 +1,5 @@
 import corpus_pipeline
+from contactloom.llm import texts
 from contactloom.plans.staging import stage
 from tests.llm.support import ODD_ROWS, corpus, prose
 from tests.llm.test_toxicity import insulting
@@ -33,5 +34,25 @@ def test_each_stage_removes_its_own_documents_and_no_others(spark, tmp_path):
     assert values(corpus_pipeline.pack(spark, docs, folder).filter("piece = 0"), "doc_id") == values(docs, "doc_id")
 
 
+def test_python_gets_small_batches_whoever_writes_the_stages(spark, tmp_path, monkeypatch):
+    slices, setting = texts.slices, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def guarded(strings, *limit):
+        if strings.nbytes > 20_000:
+            raise MemoryError(f"A batch has {strings.nbytes} bytes of text.")
+        return slices(strings, *limit)
+
+    monkeypatch.setattr(texts, "BATCH_BYTES", 10_000)
+    monkeypatch.setattr(texts, "slices", guarded)
+    documents = [(n, prose(n, 500)) for n in range(20 * spark.sparkContext.defaultParallelism)]
+    folder = write_tables(spark, tmp_path, documents, [(n, 0) for n, _ in documents], [])
+
+    docs, before = spark.read.parquet(f"{folder}/documents.parquet"), spark.conf.get(setting)
+    for name, apply in corpus_pipeline.STAGES:
+        docs = stage(apply(spark, docs, folder), name)
+    assert values(docs.filter("piece = 0"), "doc_id") == [n for n, _ in documents]
+    assert spark.conf.get(setting) == before
+
+
 def test_empty_tables_give_an_empty_plan(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], [], [])).collect() == []
