@@ -15,13 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.hashing import GOLDEN, mix, sum_by_key
-from contactloom.llm.texts import Texts, binaries_of, owners_of, sliced
+from contactloom.llm.hashing import GOLDEN, hash_spans, mix, number_keys, sum_by_key
+from contactloom.llm.texts import NOT_SPACE, Texts, binaries_of, owners_of, sliced
+from contactloom.llm.workers import freeze_libraries
 from contactloom.plans.staging import stage_and_measure
 
 END = GOLDEN
 # Counts are summed over this much text before they are shuffled.
 COUNTING_BYTES = 6 * 1024 * 1024
+# A pass for one branch keeps only some of the tokens, so it takes this much text at once.
+BRANCH_BYTES = 1024 * 1024
 TOKENS_PER_SHARD = 1_500_000
 # Stored rows hold this many followers or weights. A row for each would cost more than all work on them.
 ENTRIES_PER_ROW = 8192
@@ -30,26 +33,38 @@ PAIR_TYPES = {"words": np.uint64, "states": np.int32, "counts": np.int32}
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some texts. ``history`` holds them at ``places``, with enough ends before each text."""
+    """The tokens of some texts, each numbered by its place in ``history``, which has enough ends before each text.
+
+    Text *i* starts at ``firsts[i]``. A pass for one branch wants few of the tokens, so nothing more is kept for each.
+    """
 
-    hashes: np.ndarray
-    owners: np.ndarray
     history: np.ndarray
-    places: np.ndarray
+    is_token: np.ndarray
+    firsts: np.ndarray
 
     @classmethod
     def of(cls, texts: Texts, depth: int) -> "Tokens":
-        words = texts.lowered().words()
-        hashes = np.insert(words.hashes, words.bounds[1:], END)
-        owners = owners_of(words.bounds + np.arange(len(texts) + 1))
-        places = np.arange(len(hashes)) + (owners + 1) * depth
-        history = np.full(len(hashes) + len(texts) * depth, END)
-        history[places] = hashes
-        return cls(hashes, owners, history, places)
+        starts, ends = texts.runs(NOT_SPACE)
+        bounds = np.searchsorted(starts, texts.bounds)
+        history = np.insert(hash_spans(texts.lowered().data, starts, ends), np.repeat(bounds, depth + 1), END)
+        firsts = bounds + np.arange(1, len(bounds) + 1) * (depth + 1)
+        is_token = np.ones(len(history), np.bool_)
+        is_token[0] = is_token[firsts[:, None] - np.arange(1, depth + 1)] = False
+        return cls(history, is_token, firsts)
+
+    def with_word_in(self, branch: "Branch") -> np.ndarray:
+        return np.flatnonzero(branch.holds(self.history) & self.is_token)
+
+    def with_context_in(self, branch: "Branch") -> np.ndarray:
+        return np.flatnonzero(branch.holds(mix(self.history[:-1])) & self.is_token[1:]) + 1
+
+    def owners(self, tokens: np.ndarray) -> np.ndarray:
+        """The number of the text that each of the ascending tokens is in."""
+        return owners_of(np.searchsorted(tokens, self.firsts))
 
     def extend(self, contexts: np.ndarray, tokens: np.ndarray, depth: int) -> np.ndarray:
         """The contexts of the numbered tokens, made one word longer so that they reach ``depth`` back."""
-        return mix(contexts + self.history[self.places[tokens] - depth])
+        return mix(contexts + self.history[tokens - depth])
 
 
 @dataclass(frozen=True)
@@ -84,7 +99,8 @@ class Contexts:
 
     def descend(self, stream: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 1 on, the tokens whose context of that length is in the tree, and its state."""
-        tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+        tokens = np.flatnonzero(stream.is_token)
+        contexts = np.zeros(len(tokens), np.uint64)
         for depth in range(1, self.max_depth + 1):
             contexts = stream.extend(contexts, tokens, depth)
             states = self.hashes.get_indexer(contexts)
@@ -170,15 +186,17 @@ def count_followers(texts: DataFrame, contexts: Contexts, total_tokens: int, bra
 
 
 def _count_contexts(max_depth: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_libraries()
     names = ["depth", "context", "parent", "times"]
     for texts, _ in sliced(batches, COUNTING_BYTES):
         stream = Tokens.of(texts, max_depth)
-        tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+        tokens = np.flatnonzero(stream.is_token)
+        contexts, needed = np.zeros(len(tokens), np.uint64), min_share * len(tokens)
         yield pa.record_batch([[0], [0], [0], [len(tokens)]], names)
         for depth in range(1, max_depth + 1):
             shorter, contexts = contexts, stream.extend(contexts, tokens, depth)
             distinct, times = np.unique(contexts, return_counts=True)
-            common = times >= min_share * len(stream.hashes)
+            common = times >= needed
             numbers = pd.Index(distinct[common]).get_indexer(contexts)
             found, parents = np.flatnonzero(numbers >= 0), np.empty(common.sum(), np.int64)
             parents[numbers[found]] = shorter[found].view(np.int64)
@@ -191,11 +209,11 @@ def _count_pairs(contexts: Contexts, shards: int, batches: Iterator[pa.RecordBat
     lowest_words = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
     for texts, _ in sliced(batches, COUNTING_BYTES):
         stream = Tokens.of(texts, contexts.max_depth)
-        longest = np.zeros(len(stream.hashes), np.int64)
+        longest = np.zeros(len(stream.history), np.int64)
         for tokens, states in contexts.descend(stream):
             longest[tokens] = states
-        codes, vocabulary = pd.factorize(stream.hashes, sort=True, size_hint=len(longest) // 8)
-        pairs, counts = np.unique(codes << 32 | longest, return_counts=True)
+        codes, vocabulary = pd.factorize(stream.history[stream.is_token], sort=True, size_hint=len(longest) // 8)
+        pairs, counts = np.unique(codes << 32 | longest[stream.is_token], return_counts=True)
         words = vocabulary[pairs >> 32]
         bounds = np.append(np.searchsorted(words, lowest_words), len(words))
         packed = {
@@ -226,11 +244,11 @@ def _add_up_the_tree(
     for depth, suffixes in enumerate(contexts.lineage):
         deep = np.flatnonzero(suffixes[states] >= 0)
         codes, states, counts, *sums = (values[deep] for values in (codes, states, counts, *sums))
-        pairs, numbers = np.unique(codes << 32 | suffixes[states], return_inverse=True)
+        pairs, numbers = number_keys(codes * len(suffixes) + suffixes[states])
         sums.append(np.bincount(numbers, counts).astype(np.int64)[numbers])
         examples = np.empty(len(pairs), np.int64)
         examples[numbers] = np.arange(len(numbers))
-        followers = {"states": (pairs % 2**32).astype(np.int32), "words": vocabulary[pairs >> 32]}
+        followers = {"states": (pairs % len(suffixes)).astype(np.int32), "words": vocabulary[pairs // len(suffixes)]}
         followers["counts"] = np.stack([by_token[examples] for by_token in sums], axis=1)
         dealt_by = contexts.hashes.to_numpy()[contexts.lineage[1][followers["states"]]] if depth else followers["words"]
         for number in range(branches):

@@ -14,7 +14,9 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scramble of unsigned 64-bit values, in which every bit affects all others."""
-    mixed = (values ^ (values >> 30)) * MIXERS[0]
+    mixed = values >> 30
+    mixed ^= values
+    mixed *= MIXERS[0]
     mixed ^= mixed >> 27
     mixed *= MIXERS[1]
     mixed ^= mixed >> 31
@@ -30,7 +32,10 @@ def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each ``data[start:end]``."""
     eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     lengths = ends - starts
-    hashes = mix((eight_from[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * GOLDEN)
+    hashes = eight_from[starts]
+    hashes &= _LOW_BYTES.take(lengths, mode="clip")
+    hashes += lengths.view(np.uint64) * GOLDEN
+    hashes = mix(hashes)
     longer = np.flatnonzero(lengths > 8)
     for offset in range(8, SHORT_SPAN, 8):
         left = lengths[longer] - offset
@@ -50,6 +55,29 @@ def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return rolled
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of 64-bit whole numbers that are not negative, by way of the much faster plain sort.
+
+    Each key carries its place in its lowest bits. Where it has to drop some of its own for that, a second sort
+    follows, which finds hashes all but in order.
+    """
+    place_bits = len(keys).bit_length()
+    dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    tagged = keys.view(np.uint64) >> dropped << place_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged.sort()
+    order = tagged.view(np.int64) & 2**place_bits - 1
+    return order[np.argsort(keys[order], kind="stable")] if dropped else order
+
+
+def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them. Keys are as ``sort_order`` takes them."""
+    order = sort_order(keys)
+    ordered, is_new, places = keys[order], np.ones(len(keys), np.bool_), np.empty(len(keys), np.int64)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    places[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new), places
+
+
 def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and the sum of each one's whole-number values."""
     distinct, places = np.unique(keys, return_inverse=True)

@@ -16,8 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.llm.hashing import mix
+from contactloom.llm.hashing import mix, sort_order
 from contactloom.llm.texts import binaries_of, bounds_of
+from contactloom.llm.workers import BatchMap, freeze_libraries
 from contactloom.session import shuffle_partitions
 
 # About this many keys make a shard of a table, or are packed at once.
@@ -58,10 +59,12 @@ def look_up(
     shards: int,
     finish: Callable[[np.ndarray, Memo], Iterator[pa.RecordBatch]],
     schema: str,
+    to_entries: BatchMap = iter,
 ) -> DataFrame:
     """What ``finish`` makes of each asker's values and memo. A key that is not in the table has the value NaN.
 
-    ``table`` has the columns of ``ENTRIES``. Values come in the order of the asker's keys.
+    ``table`` has the columns of ``ENTRIES``, or ``to_entries`` makes them of its batches. Values come in the order of
+    the asker's keys.
     """
 
     def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +73,7 @@ def look_up(
             memo = {name: _widened(values) for name, values in saved.items()}
         return finish(np.frombuffer(_joined(rows, "values")), memo)
 
-    entries = table.select("keys", "values").mapInArrow(partial(_pack_entries, shards), QUESTIONS)
+    entries = table.mapInArrow(partial(_pack_entries, to_entries, shards), QUESTIONS)
     met = entries.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asker")
     answers = met.mapInArrow(_answer, "shard long, asker long, load binary, values binary")
     return answers.groupBy("asker").applyInArrow(resume, schema)
@@ -112,8 +115,9 @@ def _joined(batches: Iterable[pa.RecordBatch], column: str) -> bytes:
     return b"".join(piece for batch in batches for piece in batch[column].to_pylist())
 
 
-def _pack_entries(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, lambda batch: batch["keys"].nbytes // 8):
+def _pack_entries(to_entries: BatchMap, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    freeze_libraries()
+    for block in in_blocks(to_entries(batches), lambda batch: batch["keys"].nbytes // 8):
         keys, values = entries_in(block)
         targets = _shards_of(keys, shards)
         order, sizes = np.argsort(targets, kind="stable"), np.bincount(targets, minlength=shards)
@@ -137,7 +141,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for is_table, runs in groupby(shard, lambda run: run["asker"][0].as_py() == TABLE):
             if is_table:
                 keys, values = entries_in(list(runs), values="load")
-                order = np.argsort(keys)
+                order = sort_order(keys)
                 keys, values = keys[order], values[order]
                 continue
             for run in runs:

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.contexts import Branch, Contexts, Followers, Tokens, packed_rows
-from contactloom.llm.hashing import mix, top_bits
+from contactloom.llm.contexts import BRANCH_BYTES, Branch, Contexts, Followers, Tokens, packed_rows
+from contactloom.llm.hashing import mix, number_keys, sort_order, top_bits
 from contactloom.llm.lookups import ENTRIES, QUESTIONS, Memo, in_blocks, questions
 from contactloom.llm.texts import Texts, binaries_of, bounds_of, owners_of, sliced
 
@@ -121,8 +121,8 @@ def weight_rows(
     branch: int, keys: np.ndarray, factors: np.ndarray, times: np.ndarray, wanted: np.ndarray, is_backoff: bool = False
 ) -> Iterator[pa.RecordBatch]:
     """Rows of ``WEIGHTS`` for the ``wanted`` ones among keys that multiply a probability by their ``factors``."""
-    # Many weights are equal, and take less room side by side.
-    order = np.flatnonzero(wanted)[np.argsort(factors[wanted])]
+    # Many weights are equal, and take less room side by side. Positive doubles sort as their bits do.
+    order = np.flatnonzero(wanted)[sort_order(factors[wanted].view(np.int64))]
     ranks = np.log2(times[order]).astype(np.int64)
     for rank in np.flatnonzero(np.bincount(ranks)):
         own = order[ranks == rank]
@@ -133,18 +133,17 @@ def weight_rows(
 def _windows(frequent: Contexts, branch: Branch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each token's shortest rare context, if it has one, and its *window*: the token, then the words before it."""
     stream = Tokens.of(texts, frequent.max_depth)
-    tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+    tokens = stream.with_context_in(branch)
+    contexts = np.zeros(len(tokens), np.uint64)
     sent, shortest = [tokens[:0]], [contexts[:0]]
     for depth in range(1, frequent.max_depth + 1):
         contexts = stream.extend(contexts, tokens, depth)
-        if depth == 1:
-            tokens = np.flatnonzero(branch.holds(contexts))
-            contexts = contexts[tokens]
-        rare = frequent.hashes.get_indexer(contexts) <= 0
+        states = frequent.hashes.get_indexer(contexts)
+        rare, carried = np.flatnonzero(states <= 0), np.flatnonzero(states > 0)
         sent.append(tokens[rare])
         shortest.append(contexts[rare])
-        tokens, contexts = tokens[~rare], contexts[~rare]
-    places = stream.places[np.concatenate(sent), None] - np.arange(frequent.max_depth + 1)
+        tokens, contexts = tokens[carried], contexts[carried]
+    places = np.concatenate(sent)[:, None] - np.arange(frequent.max_depth + 1)
     return np.concatenate(shortest), stream.history[places]
 
 
@@ -153,7 +152,7 @@ def _pack_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The windows of a branch's tokens, by shard."""
     dictionary = pd.Index(coded)
-    found = (_windows(frequent, branch, texts) for texts, _ in sliced(batches))
+    found = (_windows(frequent, branch, texts) for texts, _ in sliced(batches, BRANCH_BYTES))
     for block in in_blocks(found, lambda part: len(part[0])):
         contexts, windows = map(np.concatenate, zip(*block))
         targets = (contexts % shards).astype(np.min_scalar_type(shards))
@@ -196,13 +195,12 @@ def _count_shard(
         is_frequent = frequent.hashes.get_indexer(distinct) > 0
         counted = np.flatnonzero((~is_frequent & (np.bincount(numbers) >= min_count))[numbers])
 
-        pairs = numbers[counted] << 32 | words[tokens[counted]]
-        pairs, pair_numbers, times = np.unique(pairs, return_inverse=True, return_counts=True)
-        owners, examples = pairs >> 32, np.empty(len(pairs), np.int64)
+        pairs, pair_numbers = number_keys(numbers[counted] * len(vocabulary) + words[tokens[counted]])
+        owners, times, examples = pairs // len(vocabulary), np.bincount(pair_numbers), np.empty(len(pairs), np.int64)
         examples[pair_numbers] = counted
         has_telling = np.bincount(owners[times >= telling_count], minlength=len(distinct)) > 0
         listed = has_telling[owners]
-        followers, times, examples = vocabulary[pairs[listed] % 2**32], times[listed], examples[listed]
+        followers, times, examples = vocabulary[pairs[listed] % len(vocabulary)], times[listed], examples[listed]
         memo |= {
             f"contexts_{depth}": distinct[has_telling],
             f"kinds_{depth}": np.bincount(owners, minlength=len(distinct))[has_telling],
@@ -218,7 +216,7 @@ def _count_shard(
         goes_on = (is_frequent | has_telling)[numbers]
         tokens, contexts = tokens[goes_on], contexts[goes_on]
 
-    asked, places = np.unique(np.concatenate(keys), return_inverse=True)
+    asked, places = number_keys(np.concatenate(keys))
     for (name, parent), own in zip(links.items(), np.split(places, np.cumsum([*map(len, keys)]))):
         memo[name] = parent + len(asked)
         memo[name][parent < 0] = own

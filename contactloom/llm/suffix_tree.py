@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactloom.llm.contexts import (
+    BRANCH_BYTES,
     Branch,
     Contexts,
     Followers,
@@ -33,7 +34,8 @@ from contactloom.llm.contexts import (
     frequent_contexts,
     packed_rows,
 )
-from contactloom.llm.lookups import ENTRIES, QUESTIONS, Memo, entries_in, in_blocks, key_shards, look_up, questions
+from contactloom.llm.hashing import sort_order
+from contactloom.llm.lookups import QUESTIONS, Memo, entries_in, in_blocks, key_shards, look_up, questions
 from contactloom.llm.rare_contexts import (
     WEIGHTS,
     ContextFilter,
@@ -93,7 +95,7 @@ class SuffixTree:
     train_tokens: int
     resident: ResidentPart
     # The other weights, in rows of ``WEIGHTS``. A pair's key is ``word ^ context``, and that of a rare context's
-    # back-off is ``~context``.
+    # back-off is ``~context``. Each branch has its own files.
     rare_weights: DataFrame
     rare_count: int
     branches: int
@@ -110,8 +112,9 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         counts = _Counts.of(followers, contexts, settings)
         retained = counts.divergent_states(followers)
         for rare in _rare_weights(texts, followers, counts, retained, branches):
-            rare.write.parquet(folder, mode="append")
-        followers.mapInArrow(partial(counts.pair_weights, retained), WEIGHTS).write.parquet(folder, mode="append")
+            rare.write.parquet(folder, mode="append", partitionBy="branch")
+        frequent = followers.mapInArrow(partial(counts.pair_weights, retained), WEIGHTS)
+        frequent.write.parquet(folder, mode="append", partitionBy="branch")
 
         weights = spark.read.schema(WEIGHTS).parquet(folder)
         sizes = weights.groupBy("rank", "is_backoff").agg(F.expr("sum(length(keys) div 8) AS size")).toPandas()
@@ -145,7 +148,8 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
 
     def score_branch(number: int) -> DataFrame:
         asked = texts.mapInArrow(partial(_begin_scores, resident, Branch(number, tree.branches), shards), QUESTIONS)
-        sums = look_up(asked, tree.rare_weights.filter(F.col("branch") == number), shards, _finish_scores, schema)
+        weights = tree.rare_weights.filter(F.col("branch") == number).select("keys", "values")
+        sums = look_up(asked, weights, shards, _finish_scores, schema)
         return stage(sums.withColumn("branch", F.lit(number)), "partial-scores")
 
     with small_batches(spark), session_settings(spark, STEP_SETTINGS):
@@ -255,7 +259,7 @@ def _rare_weights(
         asked = count_rare_contexts(texts, counts.contexts, branch, coded, total, settings.min_count, telling, shards)
         suffixes = followers.filter((F.col("depth") == 0) | (F.col("branch") == number))
         weigh = partial(weigh_contexts, number, settings.max_depth, settings.min_divergence)
-        yield look_up(asked, suffixes.mapInArrow(partial(counts.chances, retained), ENTRIES), shards, weigh, WEIGHTS)
+        yield look_up(asked, suffixes, shards, weigh, WEIGHTS, partial(counts.chances, retained))
 
 
 def _backoff_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -281,29 +285,29 @@ def _score_resident(tree: ResidentPart, branch: Branch, texts: Texts) -> dict[st
     stream, size = Tokens.of(texts, tree.contexts.max_depth), len(texts)
     slots, other_keys = [], []
 
-    def add_up(tokens: np.ndarray, keys: np.ndarray, in_context: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        owners, places = stream.owners[tokens], tree.keys.get_indexer(keys)
-        known = places >= 0
-        slots.append(2 * owners[~known] + in_context)
-        other_keys.append(keys[~known])
+    def add_up(owners: np.ndarray, keys: np.ndarray, in_context: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        places = tree.keys.get_indexer(keys)
+        known, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        slots.append(2 * owners[others] + in_context)
+        other_keys.append(keys[others])
         return np.bincount(owners[known], minlength=size), np.bincount(owners[known], tree.weights[places[known]], size)
 
-    tokens = np.flatnonzero(branch.holds(stream.hashes))
-    n_tokens = np.bincount(stream.owners[tokens], minlength=size)
-    n_known, gained = add_up(tokens, stream.hashes[tokens], in_context=False)
+    tokens = stream.with_word_in(branch)
+    owners = stream.owners(tokens)
+    n_tokens = np.bincount(owners, minlength=size)
+    n_known, gained = add_up(owners, stream.history[tokens], in_context=False)
     score = base_score = n_tokens * tree.unseen_word + gained
-    tokens, contexts = np.arange(len(stream.hashes)), np.zeros_like(stream.hashes)
+    tokens = stream.with_context_in(branch)
+    owners, words, contexts = stream.owners(tokens), stream.history[tokens], np.zeros(len(tokens), np.uint64)
     for depth in range(1, tree.contexts.max_depth + 1):
         contexts = stream.extend(contexts, tokens, depth)
-        if depth == 1:
-            tokens = np.flatnonzero(branch.holds(contexts))
-            contexts = contexts[tokens]
         states = tree.contexts.hashes.get_indexer(contexts).clip(0)
-        wanted = (states == 0) & tree.rare_contexts.may_hold(contexts)
-        _, passed = add_up(tokens[wanted], ~contexts[wanted])
-        wanted |= tree.backoffs[states] < 0
-        _, gained = add_up(tokens[wanted], stream.hashes[tokens[wanted]] ^ contexts[wanted])
-        score = score + gained + passed + np.bincount(stream.owners[tokens], tree.backoffs[states], size)
+        backoffs, rare = tree.backoffs[states], np.flatnonzero(states == 0)
+        wanted = rare.compress(tree.rare_contexts.may_hold(contexts[rare]))
+        _, passed = add_up(owners[wanted], ~contexts[wanted])
+        wanted = np.append(wanted, np.flatnonzero(backoffs < 0))
+        _, gained = add_up(owners[wanted], words[wanted] ^ contexts[wanted])
+        score = score + gained + passed + np.bincount(owners, backoffs, size)
 
     sums = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score}
     return sums | {"keys": np.concatenate(other_keys), "slots": np.concatenate(slots)}
@@ -314,12 +318,12 @@ def _begin_scores(
 ) -> Iterator[pa.RecordBatch]:
     """The questions of each block of texts for the weights that are not resident."""
     score = partial(_score_resident, cloudpickle.loads(resident.value), branch)
-    begun = (score(texts) | {"document": np.array(rows["document"])} for texts, rows in sliced(batches))
+    begun = (score(texts) | {"document": np.array(rows["document"])} for texts, rows in sliced(batches, BRANCH_BYTES))
     for number, block in enumerate(in_blocks(begun, lambda part: len(part["keys"]) + len(part["document"]))):
         for part, first in zip(block, bounds_of([len(part["document"]) for part in block])):
             part["slots"] += 2 * first
         memo = {name: np.concatenate([part[name] for part in block]) for name in block[0]}
-        order = np.argsort(memo["keys"])
+        order = sort_order(memo["keys"])
         keys = memo.pop("keys")[order]
         is_new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
         memo |= {"slots": memo["slots"][order], "is_new": is_new}

@@ -1,9 +1,13 @@
 """Keeping Python workers lean. They outlive their tasks, so what one task leaves behind burdens all later ones."""
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
+# Spark, pandas and Arrow bring more objects than this, and a task leaves far fewer.
+LIBRARY_OBJECTS = 20_000
+
 BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -17,3 +21,13 @@ def releasing_memory(work: BatchMap) -> BatchMap:
             pool.release_unused()
 
     return released
+
+
+def freeze_libraries() -> None:
+    """Exempt the imported libraries from the garbage collection that follows each of this worker's tasks.
+
+    Walking their objects takes longer than a short task does. Once they are exempt, this does nothing.
+    """
+    if len(gc.get_objects()) > LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()

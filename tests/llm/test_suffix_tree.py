@@ -127,6 +127,14 @@ def test_a_tree_in_branches_gives_the_same_scores_and_keeps_no_lookups_on_disk(s
     assert len(shares) == tree.branches == 3 and max(shares) < sum(shares) / 2
 
 
+def test_a_branch_shares_no_file_of_weights_with_another(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BRANCH", 4000)
+    settings = TreeSettings(min_share=0.02, resident_weights=10)
+    tree = fit_suffix_tree(corpus(spark, [(n, phrases(n)) for n in range(100)]), settings)
+    by_file = tree.rare_weights.select(F.input_file_name().alias("file"), "branch").distinct().groupBy("file").count()
+    assert tree.branches > 1 and set(values(by_file, "count")) == {1}
+
+
 def test_a_tree_of_nothing_scores_zero(spark):
     tree = fit_suffix_tree(corpus(spark, []))
     assert values(score_texts(corpus(spark, [(0, "a b"), (1, None)]), tree)) == [(0, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
