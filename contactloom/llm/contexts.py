@@ -8,6 +8,8 @@ import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -15,20 +17,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.hashing import GOLDEN, hash_spans, mix, number_keys, sum_by_key
-from contactloom.llm.texts import NOT_SPACE, Texts, binaries_of, owners_of, sliced
-from contactloom.llm.workers import freeze_libraries
-from contactloom.plans.staging import stage_and_measure
+from contactloom.llm.hashing import GOLDEN, HashIndex, hash_spans, mix, number_keys, sum_by_key
+from contactloom.llm.texts import Texts, binaries_of, bounds_of, owners_of, sliced
+from contactloom.llm.workers import freeze_libraries, reuse_freed_memory
+from contactloom.plans.staging import stage, stage_and_measure
+from contactloom.session import session_settings
 
 END = GOLDEN
-# Counts are summed over this much text before they are shuffled.
+# This much text shares a stored vocabulary, and counts are summed over it before they are shuffled.
 COUNTING_BYTES = 6 * 1024 * 1024
 # A pass for one branch keeps only some of the tokens, so it takes this much text at once.
 BRANCH_BYTES = 1024 * 1024
+# This many hashes stay in the processor's cache while they are mixed.
+CACHED_HASHES = 16_384
 TOKENS_PER_SHARD = 1_500_000
 # Stored rows hold this many followers or weights. A row for each would cost more than all work on them.
 ENTRIES_PER_ROW = 8192
 PAIR_TYPES = {"words": np.uint64, "states": np.int32, "counts": np.int32}
+# Large rows each get a page of their own, so that a filtered scan unpacks only the rows that it wants.
+PAGE_PER_ROW = {"parquet.page.row.count.limit": "1", "parquet.page.size.row.check.min": "1"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +51,11 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: Texts, depth: int) -> "Tokens":
-        starts, ends = texts.runs(NOT_SPACE)
+        # Comparing many bytes at once is several times faster than looking each one up in a class.
+        data, is_space = np.frombuffer(texts.data, np.uint8), np.ones(len(texts.data) + 1, np.bool_)
+        np.logical_or(data == ord(" "), data - ord("\t") <= ord("\r") - ord("\t"), out=is_space[1:])
+        edges = np.flatnonzero(is_space[1:] != is_space[:-1])
+        starts, ends = edges[::2].copy(), edges[1::2]
         bounds = np.searchsorted(starts, texts.bounds)
         history = np.insert(hash_spans(texts.lowered().data, starts, ends), np.repeat(bounds, depth + 1), END)
         firsts = bounds + np.arange(1, len(bounds) + 1) * (depth + 1)
@@ -56,7 +67,8 @@ class Tokens:
         return np.flatnonzero(branch.holds(self.history) & self.is_token)
 
     def with_context_in(self, branch: "Branch") -> np.ndarray:
-        return np.flatnonzero(branch.holds(mix(self.history[:-1])) & self.is_token[1:]) + 1
+        parts = np.array_split(self.history[:-1], len(self.history) // CACHED_HASHES + 1)
+        return np.flatnonzero(np.concatenate([branch.holds(mix(part)) for part in parts]) & self.is_token[1:]) + 1
 
     def owners(self, tokens: np.ndarray) -> np.ndarray:
         """The number of the text that each of the ascending tokens is in."""
@@ -67,6 +79,33 @@ class Tokens:
         return mix(contexts + self.history[tokens - depth])
 
 
+@dataclass(frozen=True)
+class CodedTokens:
+    """``Tokens`` as they are stored: the distinct words, and the history as ``codes``, their places among them."""
+
+    vocabulary: np.ndarray
+    codes: np.ndarray
+    is_token: np.ndarray
+
+    @classmethod
+    def each_in(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["CodedTokens"]:
+        for row in (row for batch in batches for row in zip(batch["vocabulary"], batch["codes"], batch["is_token"])):
+            words, planes, flags = (np.frombuffer(cell.as_buffer(), np.uint8) for cell in row)
+            vocabulary = words.view(np.uint64).copy()
+            planes = planes.reshape(_code_bytes(vocabulary), -1)
+            codes = planes[0].astype(np.int32)
+            for place in range(1, len(planes)):
+                codes |= np.left_shift(planes[place], 8 * place, dtype=np.int32)
+            yield cls(vocabulary, codes, np.unpackbits(flags, count=len(codes)).view(np.bool_))
+
+    def following(self, chosen: np.ndarray) -> np.ndarray:
+        """The tokens that come after one of the ``chosen`` words of the vocabulary."""
+        return np.flatnonzero(chosen.take(self.codes[:-1]) & self.is_token[1:]) + 1
+
+    def extend(self, contexts: np.ndarray, tokens: np.ndarray, depth: int) -> np.ndarray:
+        return mix(contexts + self.vocabulary.take(self.codes[tokens - depth]))
+
+
 @dataclass(frozen=True)
 class Branch:
     """One of ``count`` parts of a tree, which share nothing but the root and can be worked on one at a time.
@@ -79,7 +118,11 @@ class Branch:
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """The middle bits choose, so that a branch spreads evenly over shards by range and by remainder alike."""
-        return (hashes.astype(np.uint32) >> 16) * self.count >> 16 == self.number
+        numbers = hashes.astype(np.uint32)
+        numbers >>= 16
+        numbers *= self.count
+        numbers >>= 16
+        return numbers == self.number
 
 
 @dataclass(frozen=True)
@@ -90,20 +133,24 @@ class Contexts:
     state's suffix of *d* words, or -1 if the state is shorter.
     """
 
-    hashes: pd.Index
+    index: HashIndex
     lineage: np.ndarray
 
+    @property
+    def hashes(self) -> np.ndarray:
+        return self.index.hashes
+
     @property
     def max_depth(self) -> int:
         return len(self.lineage) - 1
 
-    def descend(self, stream: Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def descend(self, stream: CodedTokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each depth from 1 on, the tokens whose context of that length is in the tree, and its state."""
-        tokens = np.flatnonzero(stream.is_token)
+        tokens = stream.following(self.index.find(mix(stream.vocabulary)) > 0)
         contexts = np.zeros(len(tokens), np.uint64)
         for depth in range(1, self.max_depth + 1):
             contexts = stream.extend(contexts, tokens, depth)
-            states = self.hashes.get_indexer(contexts)
+            states = self.index.find(contexts)
             found = np.flatnonzero(states > 0)
             tokens, contexts = tokens[found], contexts[found]
             yield tokens, states[found]
@@ -128,10 +175,12 @@ class Followers:
 
     @classmethod
     def each_in(cls, batches: Iterator[pa.RecordBatch]) -> Iterator["Followers"]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            states, words = np.frombuffer(row["states"], np.int32), np.frombuffer(row["words"], np.uint64)
-            counts = np.frombuffer(row["counts"], np.int64).reshape(len(words), -1).T
-            yield cls(len(counts) - 1, row["branch"], states, words, counts)
+        """Neighbouring rows of a batch come as one where their depth and branch agree."""
+        for batch in batches:
+            for (depth, branch), rows in groupby(batch.to_pylist(), itemgetter("depth", "branch")):
+                states, words, counts = map(b"".join, zip(*map(itemgetter("states", "words", "counts"), rows)))
+                counts = np.frombuffer(counts, np.int64).reshape(-1, depth + 1).T
+                yield cls(depth, branch, np.frombuffer(states, np.int32), np.frombuffer(words, np.uint64), counts)
 
 
 def packed_rows(arrays: Mapping[str, np.ndarray], **labels: int) -> pa.RecordBatch:
@@ -142,13 +191,24 @@ def packed_rows(arrays: Mapping[str, np.ndarray], **labels: int) -> pa.RecordBat
     return pa.record_batch({name: np.full(len(bounds) - 1, label) for name, label in labels.items()} | packed)
 
 
-def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_count: int) -> tuple[Contexts, int]:
+def stage_packed(rows: DataFrame, label: str) -> DataFrame:
+    """As ``stage``, for rows that hold large arrays."""
+    with session_settings(rows.sparkSession, PAGE_PER_ROW):
+        return stage(rows, label)
+
+
+def code_tokens(texts: DataFrame, max_depth: int) -> DataFrame:
+    """A row of ``CodedTokens`` for each slice of the texts. Reading it costs far less than splitting them again."""
+    return texts.mapInArrow(partial(_code_tokens, max_depth), "vocabulary binary, codes binary, is_token binary")
+
+
+def frequent_contexts(tokens: DataFrame, max_depth: int, min_share: float, min_count: int) -> tuple[Contexts, int]:
     """A tree with every context that precedes ``min_share`` of all tokens and ``min_count``, and the token total.
 
     A slice of text reports only what makes up half that share in it. The sums are then short by less than
     half the share, so all frequent contexts are found, among at most ``2 / min_share`` per depth.
     """
-    counted = texts.mapInArrow(
+    counted = tokens.mapInArrow(
         partial(_count_contexts, max_depth, min_share / 2), "depth long, context long, parent long, times long"
     )
     sums = counted.groupBy("depth", "context", "parent").agg(F.sum("times").alias("times"))
@@ -158,8 +218,8 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_co
     found = sums.filter((F.col("depth") > 0) & (F.col("times") >= needed)).toArrow().sort_by("context")
 
     depths, hashes, parents = (np.append(0, found[name].to_numpy()) for name in ("depth", "context", "parent"))
-    index = pd.Index(hashes.view(np.uint64))
-    parent_states, suffixes = index.get_indexer(parents.view(np.uint64)), np.arange(len(index))
+    index = HashIndex(hashes.view(np.uint64))
+    parent_states, suffixes = index.find(parents.view(np.uint64)), np.arange(len(index))
     lineage = np.empty((max_depth + 1, len(index)), np.int64)
     for depth in reversed(range(max_depth + 1)):
         lineage[depth] = np.where(depths >= depth, suffixes, -1)
@@ -167,7 +227,7 @@ def frequent_contexts(texts: DataFrame, max_depth: int, min_share: float, min_co
     return Contexts(index, lineage), total
 
 
-def count_followers(texts: DataFrame, contexts: Contexts, total_tokens: int, branches: int) -> DataFrame:
+def count_followers(tokens: DataFrame, contexts: Contexts, total_tokens: int, branches: int) -> DataFrame:
     """Rows of ``Followers`` for each state and word that follows it, with exact counts over all texts.
 
     Each token is counted once, at its longest state. The sums travel packed, by range of words, and
@@ -178,26 +238,42 @@ def count_followers(texts: DataFrame, contexts: Contexts, total_tokens: int, bra
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _add_up_the_tree(contexts, branches, *_merged_pairs(batches))
 
-    packed = texts.mapInArrow(
+    packed = tokens.mapInArrow(
         partial(_count_pairs, contexts, shards), "shard long, words binary, states binary, counts binary"
     )
     schema = "depth long, branch long, states binary, words binary, counts binary"
     return packed.groupBy("shard").applyInArrow(merge, schema)
 
 
-def _count_contexts(max_depth: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _code_bytes(vocabulary: np.ndarray) -> int:
+    return math.ceil(len(vocabulary).bit_length() / 8)
+
+
+def _code_tokens(max_depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     freeze_libraries()
-    names = ["depth", "context", "parent", "times"]
+    reuse_freed_memory()
     for texts, _ in sliced(batches, COUNTING_BYTES):
         stream = Tokens.of(texts, max_depth)
-        tokens = np.flatnonzero(stream.is_token)
-        contexts, needed = np.zeros(len(tokens), np.uint64), min_share * len(tokens)
-        yield pa.record_batch([[0], [0], [0], [len(tokens)]], names)
+        codes, vocabulary = pd.factorize(stream.history, size_hint=len(stream.history) // 4)
+        # Common words come early and get small codes, so the high bytes compress well when they lie side by side.
+        planes = np.concatenate([(codes >> 8 * place).astype(np.uint8) for place in range(_code_bytes(vocabulary))])
+        arrays = {"vocabulary": vocabulary, "codes": planes, "is_token": np.packbits(stream.is_token)}
+        yield pa.record_batch({name: binaries_of(array, bounds_of([array.nbytes])) for name, array in arrays.items()})
+
+
+def _count_contexts(max_depth: int, min_share: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["depth", "context", "parent", "times"]
+    for stream in CodedTokens.each_in(batches):
+        total = np.count_nonzero(stream.is_token)
+        needed = min_share * total
+        tokens = stream.following(np.bincount(stream.codes) >= needed)
+        contexts = np.zeros(len(tokens), np.uint64)
+        yield pa.record_batch([[0], [0], [0], [total]], names)
         for depth in range(1, max_depth + 1):
             shorter, contexts = contexts, stream.extend(contexts, tokens, depth)
             distinct, times = np.unique(contexts, return_counts=True)
             common = times >= needed
-            numbers = pd.Index(distinct[common]).get_indexer(contexts)
+            numbers = HashIndex(distinct[common]).find(contexts)
             found, parents = np.flatnonzero(numbers >= 0), np.empty(common.sum(), np.int64)
             parents[numbers[found]] = shorter[found].view(np.int64)
             depths = np.full(len(parents), depth)
@@ -207,13 +283,12 @@ def _count_contexts(max_depth: int, min_share: float, batches: Iterator[pa.Recor
 
 def _count_pairs(contexts: Contexts, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     lowest_words = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
-    for texts, _ in sliced(batches, COUNTING_BYTES):
-        stream = Tokens.of(texts, contexts.max_depth)
-        longest = np.zeros(len(stream.history), np.int64)
+    for stream in CodedTokens.each_in(batches):
+        longest = np.zeros(len(stream.codes), np.int64)
         for tokens, states in contexts.descend(stream):
             longest[tokens] = states
-        codes, vocabulary = pd.factorize(stream.history[stream.is_token], sort=True, size_hint=len(longest) // 8)
-        pairs, counts = np.unique(codes << 32 | longest[stream.is_token], return_counts=True)
+        vocabulary, numbers = number_keys(stream.vocabulary)
+        pairs, counts = np.unique(((numbers << 32).take(stream.codes) | longest)[stream.is_token], return_counts=True)
         words = vocabulary[pairs >> 32]
         bounds = np.append(np.searchsorted(words, lowest_words), len(words))
         packed = {
@@ -250,7 +325,7 @@ def _add_up_the_tree(
         examples[numbers] = np.arange(len(numbers))
         followers = {"states": (pairs % len(suffixes)).astype(np.int32), "words": vocabulary[pairs // len(suffixes)]}
         followers["counts"] = np.stack([by_token[examples] for by_token in sums], axis=1)
-        dealt_by = contexts.hashes.to_numpy()[contexts.lineage[1][followers["states"]]] if depth else followers["words"]
+        dealt_by = contexts.hashes[contexts.lineage[1][followers["states"]]] if depth else followers["words"]
         for number in range(branches):
             own = np.flatnonzero(Branch(number, branches).holds(dealt_by))
             yield packed_rows({name: values[own] for name, values in followers.items()}, depth=depth, branch=number)

@@ -10,6 +10,8 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 # Spans up to this length are hashed side by side, eight bytes a step. Longer ones are hashed one by one.
 SHORT_SPAN = 32
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# This many cells of an index fit the processor's cache, and keep the hashes of a small one apart.
+MIN_CELLS = 2**16
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -55,25 +57,42 @@ def rolling_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return rolled
 
 
-def sort_order(keys: np.ndarray) -> np.ndarray:
-    """The stable ``argsort`` of 64-bit whole numbers that are not negative, by way of the much faster plain sort.
+def sort_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit whole numbers that are not negative in order, and their stable ``argsort``, by the much faster plain sort.
 
     Each key carries its place in its lowest bits. Where it has to drop some of its own for that, a second sort
-    follows, which finds hashes all but in order.
+    may have to follow, which is rare for hashes.
     """
     place_bits = len(keys).bit_length()
     dropped = max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
-    tagged = keys.view(np.uint64) >> dropped << place_bits | np.arange(len(keys), dtype=np.uint64)
+    tagged = keys.view(np.uint64) >> dropped
+    tagged <<= place_bits
+    tagged |= np.arange(len(keys), dtype=np.uint64)
     tagged.sort()
     order = tagged.view(np.int64) & 2**place_bits - 1
-    return order[np.argsort(keys[order], kind="stable")] if dropped else order
+    ordered = keys.take(order) if dropped else (tagged >> place_bits).view(keys.dtype)
+    if dropped and (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return ordered[again], order[again]
+    return ordered, order
+
+
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of keys as ``sort_keys`` takes them."""
+    return sort_keys(keys)[1]
+
+
+def opens_run(ordered: np.ndarray) -> np.ndarray:
+    """For each key, whether it differs from the one before."""
+    is_new = np.ones(len(ordered), np.bool_)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    return is_new
 
 
 def number_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and each key's place among them. Keys are as ``sort_order`` takes them."""
-    order = sort_order(keys)
-    ordered, is_new, places = keys[order], np.ones(len(keys), np.bool_), np.empty(len(keys), np.int64)
-    is_new[1:] = ordered[1:] != ordered[:-1]
+    """The distinct keys in order, and each key's place among them. Keys are as ``sort_keys`` takes them."""
+    ordered, order = sort_keys(keys)
+    is_new, places = opens_run(ordered), np.empty(len(keys), np.int64)
     places[order] = np.cumsum(is_new) - 1
     return ordered.compress(is_new), places
 
@@ -82,3 +101,39 @@ def sum_by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.nda
     """The distinct keys in order, and the sum of each one's whole-number values."""
     distinct, places = np.unique(keys, return_inverse=True)
     return distinct, np.bincount(places, values, len(distinct)).astype(np.int64)
+
+
+class HashIndex:
+    """Finds many hashes at once among distinct ``hashes``. They are random already, so their low bits pick a cell."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = hashes
+        # The place of each cell's first hash, and of the one after each hash in its cell, or -1.
+        self._firsts = np.full(max(2 ** (3 * len(hashes)).bit_length(), MIN_CELLS), -1, np.int32)
+        self._nexts = np.empty(len(hashes), np.int32)
+        waiting, cells = np.arange(len(hashes), dtype=np.int32), self._cells(hashes)
+        while len(waiting):
+            self._nexts[waiting] = self._firsts.take(cells)
+            self._firsts[cells] = waiting
+            displaced = np.flatnonzero(self._firsts.take(cells) != waiting)
+            waiting, cells = waiting[displaced], cells[displaced]
+
+    def __len__(self) -> int:
+        return len(self.hashes)
+
+    def __reduce__(self) -> tuple:
+        """The cells take more room than the hashes, so they are built anew where the index arrives."""
+        return type(self), (self.hashes,)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The place of each wanted hash, or -1."""
+        places = self._firsts.take(self._cells(wanted)).astype(np.int64)
+        if len(self):
+            unsettled = np.flatnonzero((self.hashes[places] != wanted) & (places >= 0))
+            while len(unsettled):
+                places[unsettled] = tried = self._nexts[places[unsettled]].astype(np.int64)
+                unsettled = unsettled.compress((self.hashes[tried] != wanted[unsettled]) & (tried >= 0))
+        return places
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & len(self._firsts) - 1

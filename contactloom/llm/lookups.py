@@ -5,8 +5,8 @@ An *asker*, such as a block of texts, sends each of its keys once, so no key is
 the values back together with the asker's *memo*, the arrays that it needs to go on with them.
 """
 
-import io
 import math
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby, pairwise
@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from contactloom.llm.hashing import mix, sort_order
+from contactloom.llm.hashing import HashIndex, mix
 from contactloom.llm.texts import binaries_of, bounds_of
-from contactloom.llm.workers import BatchMap, freeze_libraries
+from contactloom.llm.workers import BatchMap, freeze_libraries, reuse_freed_memory
 from contactloom.session import shuffle_partitions
 
 # About this many keys make a shard of a table, or are packed at once.
@@ -40,15 +40,14 @@ def key_shards(spark: SparkSession, table_rows: float) -> int:
 
 def questions(asker: int, keys: np.ndarray, memo: Memo, shards: int) -> pa.RecordBatch:
     """An asker's rows of ``QUESTIONS``. Its number is unique and not negative, and its unsigned keys ascend."""
-    saved = io.BytesIO()
-    np.savez(saved, **{name: _narrowed(values) for name, values in memo.items()})
+    saved = pickle.dumps({name: _narrowed(values) for name, values in memo.items()}, pickle.HIGHEST_PROTOCOL)
     sizes = np.bincount(_shards_of(keys, shards), minlength=shards)
     has_memo = np.arange(shards) == mix(np.array([asker], np.uint64)) % shards
     columns = {
         "shard": np.arange(shards),
         "asker": np.full(shards, asker),
         "keys": binaries_of(keys, bounds_of(sizes * keys.itemsize)),
-        "load": binaries_of(saved.getvalue(), bounds_of(has_memo * saved.getbuffer().nbytes)),
+        "load": binaries_of(saved, bounds_of(has_memo * len(saved))),
     }
     return pa.record_batch(columns).filter(has_memo | (sizes > 0))
 
@@ -69,8 +68,7 @@ def look_up(
 
     def resume(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches)).sort_by("shard").to_batches()
-        with np.load(io.BytesIO(_joined(rows, "load"))) as saved:
-            memo = {name: _widened(values) for name, values in saved.items()}
+        memo = {name: _widened(values) for name, values in pickle.loads(_joined(rows, "load")).items()}
         return finish(np.frombuffer(_joined(rows, "values")), memo)
 
     entries = table.mapInArrow(partial(_pack_entries, to_entries, shards), QUESTIONS)
@@ -112,11 +110,19 @@ def _widened(values: np.ndarray) -> np.ndarray:
 
 
 def _joined(batches: Iterable[pa.RecordBatch], column: str) -> bytes:
-    return b"".join(piece for batch in batches for piece in batch[column].to_pylist())
+    """A binary column's values end to end, which is how each batch already holds them."""
+    pieces = []
+    for cells in (batch[column] for batch in batches if len(batch)):
+        _, offsets, data = cells.buffers()
+        kind = np.int64 if pa.types.is_large_binary(cells.type) else np.int32
+        bounds = np.frombuffer(offsets, kind, cells.offset + len(cells) + 1)
+        pieces.append(data[bounds[cells.offset] : bounds[-1]])
+    return b"".join(pieces)
 
 
 def _pack_entries(to_entries: BatchMap, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     freeze_libraries()
+    reuse_freed_memory()
     for block in in_blocks(to_entries(batches), lambda batch: batch["keys"].nbytes // 8):
         keys, values = entries_in(block)
         targets = _shards_of(keys, shards)
@@ -137,16 +143,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only one shard's entries are held at a time, and its questions stream past them."""
     for _, shard in groupby(_runs(batches), lambda run: run["shard"][0].as_py()):
-        keys, values = np.zeros(1, np.uint64), np.full(1, np.nan)
+        index, values = HashIndex(np.empty(0, np.uint64)), np.full(1, np.nan)
         for is_table, runs in groupby(shard, lambda run: run["asker"][0].as_py() == TABLE):
             if is_table:
                 keys, values = entries_in(list(runs), values="load")
-                order = sort_order(keys)
-                keys, values = keys[order], values[order]
+                index, values = HashIndex(keys), np.append(values, np.nan)
                 continue
             for run in runs:
-                wanted = np.frombuffer(_joined([run], "keys"), np.uint64)
-                places = np.searchsorted(keys, wanted).clip(max=len(keys) - 1)
-                found = np.where(keys[places] == wanted, values[places], np.nan)
+                found = values[index.find(np.frombuffer(_joined([run], "keys"), np.uint64))]
                 bounds = bounds_of(pc.binary_length(run["keys"]).to_numpy())
                 yield run.drop_columns("keys").append_column("values", binaries_of(found, bounds))

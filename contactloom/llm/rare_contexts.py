@@ -8,7 +8,7 @@ a frequent context is never a key. All that a shard must look up is each word's
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactloom.llm.contexts import BRANCH_BYTES, Branch, Contexts, Followers, Tokens, packed_rows
-from contactloom.llm.hashing import mix, number_keys, sort_order, top_bits
+from contactloom.llm.contexts import Branch, CodedTokens, Contexts, Followers, packed_rows
+from contactloom.llm.hashing import HashIndex, mix, number_keys, opens_run, sort_keys, sort_order, top_bits
 from contactloom.llm.lookups import ENTRIES, QUESTIONS, Memo, in_blocks, questions
-from contactloom.llm.texts import Texts, binaries_of, bounds_of, owners_of, sliced
+from contactloom.llm.texts import binaries_of, bounds_of, owners_of
 
 WINDOWS_PER_SHARD = 500_000
 # This many common words travel as two-byte codes. Code 0 stands for any other, whose hash is sent along.
@@ -27,6 +27,8 @@ CODED_WORDS = 2**16 - 1
 # A filter has at most two to this power of 64-bit cells.
 FILTER_BITS = 20
 FILTER_SHIFTS = (0, 6, 12)
+# Weights are stored in the order of all but their last bits, which is enough to bring equal ones together.
+IGNORED_BITS = 20
 # A ``rank`` is the binary order of magnitude of how often training saw a key.
 WEIGHTS = f"branch long, rank long, is_backoff boolean, {ENTRIES}"
 
@@ -50,22 +52,22 @@ class ContextFilter:
 
     def may_hold(self, contexts: np.ndarray) -> np.ndarray:
         cells = self.cells[top_bits(contexts, self.bits)]
-        return np.all([cells >> (contexts >> shift & 63) & 1 != 0 for shift in FILTER_SHIFTS], axis=0)
+        return reduce(np.bitwise_and, (cells >> (contexts >> shift & 63) for shift in FILTER_SHIFTS)) & 1 != 0
 
 
 def commonest_words(followers: DataFrame) -> np.ndarray:
-    """The words that get a code."""
+    """The words that get a code. One that occurs only once is not worth ranking."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for root in Followers.each_in(batches):
-            yield pa.record_batch({"word": root.words.view(np.int64), "times": root.times})
+            yield pa.record_batch({"word": root.words.view(np.int64), "times": root.times}).filter(root.times > 1)
 
     word_counts = followers.filter("depth = 0").mapInArrow(unpack, "word long, times long")
     return word_counts.orderBy(F.desc("times"), "word").limit(CODED_WORDS).toArrow()["word"].to_numpy().view(np.uint64)
 
 
 def count_rare_contexts(
-    texts: DataFrame,
+    tokens: DataFrame,
     frequent: Contexts,
     branch: Branch,
     coded: np.ndarray,
@@ -88,7 +90,7 @@ def count_rare_contexts(
         yield questions(key[0].as_py(), *_count_shard(frequent, min_count, telling_count, windows), chance_shards)
 
     pack = partial(_pack_windows, frequent, branch, coded, shards)
-    packed = texts.mapInArrow(pack, "shard long, codes binary, rest binary")
+    packed = tokens.mapInArrow(pack, "shard long, codes binary, rest binary")
     return packed.groupBy("shard").applyInArrow(count, QUESTIONS)
 
 
@@ -122,7 +124,7 @@ def weight_rows(
 ) -> Iterator[pa.RecordBatch]:
     """Rows of ``WEIGHTS`` for the ``wanted`` ones among keys that multiply a probability by their ``factors``."""
     # Many weights are equal, and take less room side by side. Positive doubles sort as their bits do.
-    order = np.flatnonzero(wanted)[sort_order(factors[wanted].view(np.int64))]
+    order = np.flatnonzero(wanted)[sort_order(factors[wanted].view(np.int64) >> IGNORED_BITS)]
     ranks = np.log2(times[order]).astype(np.int64)
     for rank in np.flatnonzero(np.bincount(ranks)):
         own = order[ranks == rank]
@@ -130,39 +132,44 @@ def weight_rows(
         yield packed_rows(entries, branch=branch, rank=rank, is_backoff=is_backoff)
 
 
-def _windows(frequent: Contexts, branch: Branch, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's shortest rare context, if it has one, and its *window*: the token, then the words before it."""
-    stream = Tokens.of(texts, frequent.max_depth)
-    tokens = stream.with_context_in(branch)
+def _windows(frequent: Contexts, branch: Branch, stream: CodedTokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's shortest rare context, if it has one, and its *window*: the token, then the words before it.
+
+    The windows hold places in the vocabulary, which comes last.
+    """
+    tokens = stream.following(branch.holds(mix(stream.vocabulary)))
     contexts = np.zeros(len(tokens), np.uint64)
     sent, shortest = [tokens[:0]], [contexts[:0]]
     for depth in range(1, frequent.max_depth + 1):
         contexts = stream.extend(contexts, tokens, depth)
-        states = frequent.hashes.get_indexer(contexts)
+        states = frequent.index.find(contexts)
         rare, carried = np.flatnonzero(states <= 0), np.flatnonzero(states > 0)
         sent.append(tokens[rare])
         shortest.append(contexts[rare])
         tokens, contexts = tokens[carried], contexts[carried]
-    places = np.concatenate(sent)[:, None] - np.arange(frequent.max_depth + 1)
-    return np.concatenate(shortest), stream.history[places]
+    tokens = np.concatenate(sent)
+    windows = np.stack([stream.codes[tokens - back] for back in range(frequent.max_depth + 1)], axis=1)
+    return np.concatenate(shortest), windows, stream.vocabulary
 
 
 def _pack_windows(
     frequent: Contexts, branch: Branch, coded: np.ndarray, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The windows of a branch's tokens, by shard."""
-    dictionary = pd.Index(coded)
-    found = (_windows(frequent, branch, texts) for texts, _ in sliced(batches, BRANCH_BYTES))
-    for block in in_blocks(found, lambda part: len(part[0])):
-        contexts, windows = map(np.concatenate, zip(*block))
+    dictionary = HashIndex(coded)
+    found = (_windows(frequent, branch, stream) for stream in CodedTokens.each_in(batches))
+    for block in in_blocks(found, lambda part: max(map(len, part))):
+        for (_, windows, _), first in zip(block, bounds_of([len(vocabulary) for *_, vocabulary in block])):
+            windows += int(first)
+        contexts, windows, hashes = map(np.concatenate, zip(*block))
         targets = (contexts % shards).astype(np.min_scalar_type(shards))
         sizes = np.bincount(targets, minlength=shards)
-        hashes, bounds = windows[np.argsort(targets, kind="stable")].ravel(), bounds_of(sizes * windows.shape[1])
-        codes = (dictionary.get_indexer(hashes) + 1).astype(np.uint16)
-        uncoded = np.flatnonzero(codes == 0)
+        places = windows.take(np.argsort(targets, kind="stable"), axis=0).ravel()
+        codes = (dictionary.find(hashes) + 1).astype(np.uint16).take(places)
+        uncoded, bounds = np.flatnonzero(codes == 0), bounds_of(sizes * windows.shape[1])
         packed = {
             "codes": binaries_of(codes, bounds * codes.itemsize),
-            "rest": binaries_of(hashes[uncoded], np.searchsorted(uncoded, bounds) * hashes.itemsize),
+            "rest": binaries_of(hashes.take(places[uncoded]), np.searchsorted(uncoded, bounds) * hashes.itemsize),
         }
         yield pa.record_batch({"shard": np.arange(shards), **packed}).filter(sizes > 0)
 
@@ -170,11 +177,17 @@ def _pack_windows(
 def _unpack_windows(coded: np.ndarray, max_depth: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     shard = pa.Table.from_batches(list(batches))
     codes = np.frombuffer(b"".join(shard["codes"].to_pylist()), np.uint16)
-    hashes = np.insert(coded, 0, 0)[codes]
-    hashes[codes == 0] = np.frombuffer(b"".join(shard["rest"].to_pylist()), np.uint64)
+    hashes = np.insert(coded, 0, 0).take(codes)
+    hashes[np.flatnonzero(codes == 0)] = np.frombuffer(b"".join(shard["rest"].to_pylist()), np.uint64)
     return hashes.reshape(-1, max_depth + 1)
 
 
+def _runs_in(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and how long it is."""
+    firsts = np.flatnonzero(opens_run(ordered))
+    return firsts, np.diff(firsts, append=len(ordered))
+
+
 def _count_shard(
     frequent: Contexts, min_count: int, telling_count: int, windows: np.ndarray
 ) -> tuple[np.ndarray, Memo]:
@@ -184,37 +197,44 @@ def _count_shard(
     ``kept`` says where each follower's chance under the context's suffix is: among the answers to the keys or,
     counting on from them, among the followers of the depth before. ``tested`` does so for the repeated ones.
     """
-    words, vocabulary = pd.factorize(windows[:, 0])
+    words, vocabulary = pd.factorize(windows[:, 0], size_hint=len(windows) // 4)
+    word_bits = len(vocabulary).bit_length()
     tokens, contexts = np.arange(len(words)), np.zeros(len(words), np.uint64)
     # Each token's place among the followers of the depth before, or -1 while its context is frequent.
     parents = np.full(len(words), -1)
     memo, links, keys = {}, {}, []
     for depth in range(1, frequent.max_depth + 1):
-        suffixes, contexts = contexts, mix(contexts + windows[tokens, depth])
-        numbers, distinct = pd.factorize(contexts)
-        is_frequent = frequent.hashes.get_indexer(distinct) > 0
-        counted = np.flatnonzero((~is_frequent & (np.bincount(numbers) >= min_count))[numbers])
-
-        pairs, pair_numbers = number_keys(numbers[counted] * len(vocabulary) + words[tokens[counted]])
-        owners, times, examples = pairs // len(vocabulary), np.bincount(pair_numbers), np.empty(len(pairs), np.int64)
-        examples[pair_numbers] = counted
-        has_telling = np.bincount(owners[times >= telling_count], minlength=len(distinct)) > 0
-        listed = has_telling[owners]
-        followers, times, examples = vocabulary[pairs[listed] % len(vocabulary)], times[listed], examples[listed]
+        suffixes, contexts = contexts, mix(contexts + windows[:, depth][tokens])
+        ordered, order = sort_keys(contexts)
+        firsts, totals = _runs_in(ordered)
+        distinct = ordered[firsts]
+        is_frequent = frequent.index.find(distinct) > 0
+        is_counted = ~is_frequent & (totals >= min_count)
+        carried, counted = (order.compress(np.repeat(chosen, totals)) for chosen in (is_frequent, is_counted))
+        distinct, numbers = distinct.compress(is_counted), owners_of(bounds_of(totals.compress(is_counted)))
+
+        pairs, order = sort_keys(numbers << word_bits | words[counted])
+        counted, (firsts, times) = counted[order], _runs_in(pairs)
+        owners = numbers[firsts]
+        has_telling = np.bincount(owners.compress(times >= telling_count), minlength=len(distinct)) > 0
+        listed = np.flatnonzero(has_telling[owners])
+        firsts, times = firsts[listed], times[listed]
+        followers, examples = vocabulary[pairs[firsts] & 2**word_bits - 1], counted[firsts]
         memo |= {
             f"contexts_{depth}": distinct[has_telling],
             f"kinds_{depth}": np.bincount(owners, minlength=len(distinct))[has_telling],
             f"words_{depth}": followers,
             f"times_{depth}": times,
         }
-        parent, key = parents[tokens[examples]], followers ^ suffixes[examples]
-        links |= {f"kept_{depth}": parent, f"tested_{depth}": parent[times > 1]}
-        keys += [key[parent < 0], ~key[(parent < 0) & (times > 1)]]
-
-        # No word follows a context more often than it follows its suffix, so the other tokens are done with.
-        parents[tokens[counted]] = (np.cumsum(listed) - 1)[pair_numbers]
-        goes_on = (is_frequent | has_telling)[numbers]
-        tokens, contexts = tokens[goes_on], contexts[goes_on]
+        parent, key = parents[examples], followers ^ suffixes[examples]
+        links |= {f"kept_{depth}": parent, f"tested_{depth}": parent.compress(times > 1)}
+        keys += [key.compress(parent < 0), ~key.compress((parent < 0) & (times > 1))]
+
+        if depth < frequent.max_depth:
+            # No word follows a context more often than it follows its suffix, so the other tokens are done with.
+            goes_on = np.append(carried, counted[has_telling[numbers]])
+            parents = np.append(np.full(len(carried), -1), owners_of(bounds_of(times)))
+            tokens, contexts, words = tokens[goes_on], contexts[goes_on], words[goes_on]
 
     asked, places = number_keys(np.concatenate(keys))
     for (name, parent), own in zip(links.items(), np.split(places, np.cumsum([*map(len, keys)]))):

@@ -9,7 +9,8 @@ pair that training saw. Both grow with the corpus and stay in a table. Scoring t
 bounded number of the commonest, which are the hot keys, and all others are looked up by a join.
 
 What tokens send through a shuffle is several times the size of their compressed text. A large tree is therefore
-fitted and applied one branch at a time, with a pass over the texts for each, and only that branch's shuffles on disk.
+fitted and applied one branch at a time, with a pass over the tokens for each, and only that branch's shuffles on disk.
+Fitting splits the texts once and stores their tokens. Scoring, with all weights on disk, splits them in each pass.
 """
 
 import math
@@ -18,9 +19,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext, cloudpickle
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,11 +30,13 @@ from contactloom.llm.contexts import (
     Contexts,
     Followers,
     Tokens,
+    code_tokens,
     count_followers,
     frequent_contexts,
     packed_rows,
+    stage_packed,
 )
-from contactloom.llm.hashing import sort_order
+from contactloom.llm.hashing import HashIndex, opens_run, sort_keys
 from contactloom.llm.lookups import QUESTIONS, Memo, entries_in, in_blocks, key_shards, look_up, questions
 from contactloom.llm.rare_contexts import (
     WEIGHTS,
@@ -45,6 +47,7 @@ from contactloom.llm.rare_contexts import (
     weight_rows,
 )
 from contactloom.llm.texts import Texts, bounds_of, sliced, small_batches
+from contactloom.llm.workers import broadcast_with_code
 from contactloom.plans.joins import union_padded
 from contactloom.plans.staging import stage, temporary_staging
 from contactloom.session import scratch_folder, session_settings
@@ -52,10 +55,16 @@ from contactloom.session import scratch_folder, session_settings
 STEP_SETTINGS = {
     # Each step stores its result, so Spark need not keep its shuffle.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Stored rows are large, and their counts are mostly zero bytes.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    # Batches are copied several times on their way to Python, which costs least while they fit the processor's cache.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BRANCH_BYTES * 7 // 8),
+    # Stored rows take up to a few megabytes, and their counts are mostly zero bytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
     "spark.sql.parquet.compression.codec": "zstd",
+    # No packed value comes twice, so a dictionary would hash them all for nothing.
+    "parquet.enable.dictionary": "false",
 }
+# Scoring reads only texts and weights, whose rows are smaller.
+SCORE_SETTINGS = STEP_SETTINGS | {"spark.sql.parquet.columnarReaderBatchSize": "16"}
 # A tree gets a branch for this many training tokens, up to the most. Neither changes a score.
 TOKENS_PER_BRANCH = 8_000_000
 MAX_BRANCHES = 6
@@ -86,7 +95,8 @@ class ResidentPart:
     # The retained contexts that are not among ``contexts``.
     rare_contexts: ContextFilter
     unseen_word: float
-    keys: pd.Index
+    keys: HashIndex
+    # The weight of each key, and then a 0 for all other keys.
     weights: np.ndarray
 
 
@@ -105,13 +115,16 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
     """Learn from every row's whole ``text``, repeats included. A null text is an empty one: a single end."""
     spark, texts = documents.sparkSession, documents.select(F.col("text").cast("string"))
     folder = scratch_folder(spark, "suffix-tree")
-    with temporary_staging(spark), small_batches(spark), session_settings(spark, STEP_SETTINGS):
-        contexts, total = frequent_contexts(texts, settings.max_depth, settings.min_share, settings.min_count)
-        branches = min(max(math.ceil(total / TOKENS_PER_BRANCH), 1), MAX_BRANCHES)
-        followers = stage(count_followers(texts, contexts, total, branches), "followers")
+    with temporary_staging(spark), session_settings(spark, STEP_SETTINGS):
+        # Counting gains from batches of a few megabytes, in which more words repeat.
+        with small_batches(spark):
+            tokens = stage_packed(code_tokens(texts, settings.max_depth), "tokens")
+            contexts, total = frequent_contexts(tokens, settings.max_depth, settings.min_share, settings.min_count)
+            branches = min(max(math.ceil(total / TOKENS_PER_BRANCH), 1), MAX_BRANCHES)
+            followers = stage_packed(count_followers(tokens, contexts, total, branches), "followers")
         counts = _Counts.of(followers, contexts, settings)
         retained = counts.divergent_states(followers)
-        for rare in _rare_weights(texts, followers, counts, retained, branches):
+        for rare in _rare_weights(tokens, followers, counts, retained, branches):
             rare.write.parquet(folder, mode="append", partitionBy="branch")
         frequent = followers.mapInArrow(partial(counts.pair_weights, retained), WEIGHTS)
         frequent.write.parquet(folder, mode="append", partitionBy="branch")
@@ -122,11 +135,13 @@ def fit_suffix_tree(documents: DataFrame, settings: TreeSettings = TreeSettings(
         rare_contexts = ContextFilter.of(rare_retained, int(sizes["size"][sizes["is_backoff"]].sum()))
         by_rank = sizes.groupby("rank")["size"].sum().to_dict()
         is_resident = F.col("rank") > _highest_rare_rank(by_rank, settings.resident_weights)
-        keys, values = entries_in(weights.filter(is_resident).toArrow().to_batches())
+        # The hottest keys come first, where the index finds them soonest.
+        commonest = weights.filter(is_resident).toArrow().sort_by([("rank", "descending")])
+        keys, values = entries_in(commonest.to_batches())
 
     backoffs = np.log10(np.where(retained, counts.kinds / (counts.totals + counts.kinds).clip(1), 1.0))
     unseen_word = math.log10(settings.pseudo_count / counts.root_mass)
-    resident = ResidentPart(contexts, backoffs, rare_contexts, unseen_word, pd.Index(keys), values)
+    resident = ResidentPart(contexts, backoffs, rare_contexts, unseen_word, HashIndex(keys), np.append(values, 0))
     return SuffixTree(total, resident, weights.filter(~is_resident), sum(by_rank.values()) - len(keys), branches)
 
 
@@ -141,22 +156,23 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     keyed = documents.select("doc_id", F.xxhash64("doc_id", text).alias("document"), text.alias("text"))
     # In a fixed order, a task that is run again cuts the same blocks, and so asks the same questions.
     texts = keyed.drop("doc_id").sortWithinPartitions("document")
-    # One copy serves all branches. It is pickled like a task, with the code of its classes.
-    resident = spark.sparkContext.broadcast(cloudpickle.dumps(tree.resident))
+    # One copy serves all branches.
+    resident = broadcast_with_code(spark, tree.resident)
     shards = key_shards(spark, tree.rare_count / tree.branches)
     schema = ", ".join(f"{name} {kind}" for name, kind in {"document": "long", **SUMS}.items())
 
     def score_branch(number: int) -> DataFrame:
         asked = texts.mapInArrow(partial(_begin_scores, resident, Branch(number, tree.branches), shards), QUESTIONS)
         weights = tree.rare_weights.filter(F.col("branch") == number).select("keys", "values")
-        sums = look_up(asked, weights, shards, _finish_scores, schema)
-        return stage(sums.withColumn("branch", F.lit(number)), "partial-scores")
+        return stage(look_up(asked, weights, shards, _finish_scores, schema), "partial-scores")
 
-    with small_batches(spark), session_settings(spark, STEP_SETTINGS):
+    with session_settings(spark, SCORE_SETTINGS):
         parts = union_padded(*map(score_branch, range(tree.branches)))
     resident.unpersist()
 
-    sums = parts.dropDuplicates(["document", "branch"]).groupBy("document").agg(*(F.sum(n).alias(n) for n in SUMS))
+    # Each copy of a repeated row has its own part in every branch.
+    copies = F.count("*") / tree.branches
+    sums = parts.groupBy("document").agg(*((F.sum(n) / copies).cast(kind).alias(n) for n, kind in SUMS.items()))
     scored = keyed.drop("text").join(sums, "document", "left").drop("document")
     return scored.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
@@ -217,7 +233,7 @@ class _Counts:
             yield packed_rows({"keys": np.append(keys, ~keys[repeated]), "values": np.append(kept, tested[repeated])})
 
     def _keys(self, some: Followers) -> np.ndarray:
-        return some.words ^ self.contexts.hashes.to_numpy()[some.states]
+        return some.words ^ self.contexts.hashes[some.states]
 
     def _smoothed(self, some: Followers, active: np.ndarray, left_out: int) -> tuple[np.ndarray, np.ndarray]:
         """Each word's chance under the ``active`` states, after its own state and after that one's suffix."""
@@ -247,16 +263,16 @@ def _sum_by_state(followers: DataFrame, size: int, **terms: Callable[[Followers]
 
 
 def _rare_weights(
-    texts: DataFrame, followers: DataFrame, counts: _Counts, retained: np.ndarray, branches: int
+    tokens: DataFrame, followers: DataFrame, counts: _Counts, retained: np.ndarray, branches: int
 ) -> Iterator[DataFrame]:
     """Branch by branch, the same test and weights for the contexts that tasks do not carry."""
     settings, total, coded = counts.settings, int(counts.totals[0]), commonest_words(followers)
     # A word that follows only once is unseen when it is left out, so such words alone give no gain above 0.
     telling = 2 if settings.min_divergence >= 0 else 1
-    shards = key_shards(texts.sparkSession, 2 * (counts.kinds[0] + counts.kinds[1:].sum() / branches))
+    shards = key_shards(tokens.sparkSession, 2 * (counts.kinds[0] + counts.kinds[1:].sum() / branches))
     for number in range(branches):
         branch = Branch(number, branches)
-        asked = count_rare_contexts(texts, counts.contexts, branch, coded, total, settings.min_count, telling, shards)
+        asked = count_rare_contexts(tokens, counts.contexts, branch, coded, total, settings.min_count, telling, shards)
         suffixes = followers.filter((F.col("depth") == 0) | (F.col("branch") == number))
         weigh = partial(weigh_contexts, number, settings.max_depth, settings.min_divergence)
         yield look_up(asked, suffixes, shards, weigh, WEIGHTS, partial(counts.chances, retained))
@@ -285,29 +301,32 @@ def _score_resident(tree: ResidentPart, branch: Branch, texts: Texts) -> dict[st
     stream, size = Tokens.of(texts, tree.contexts.max_depth), len(texts)
     slots, other_keys = [], []
 
-    def add_up(owners: np.ndarray, keys: np.ndarray, in_context: bool = True) -> tuple[np.ndarray, np.ndarray]:
-        places = tree.keys.get_indexer(keys)
-        known, others = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    def add_up(owners: np.ndarray, keys: np.ndarray, in_context: bool = True) -> np.ndarray:
+        places = tree.keys.find(keys)
+        others = np.flatnonzero(places < 0)
         slots.append(2 * owners[others] + in_context)
         other_keys.append(keys[others])
-        return np.bincount(owners[known], minlength=size), np.bincount(owners[known], tree.weights[places[known]], size)
+        return np.bincount(owners, tree.weights[places], size)
 
     tokens = stream.with_word_in(branch)
     owners = stream.owners(tokens)
     n_tokens = np.bincount(owners, minlength=size)
-    n_known, gained = add_up(owners, stream.history[tokens], in_context=False)
-    score = base_score = n_tokens * tree.unseen_word + gained
+    score = base_score = n_tokens * tree.unseen_word + add_up(owners, stream.history[tokens], in_context=False)
+    n_known = n_tokens - np.bincount(slots[0] // 2, minlength=size)
     tokens = stream.with_context_in(branch)
     owners, words, contexts = stream.owners(tokens), stream.history[tokens], np.zeros(len(tokens), np.uint64)
+    carried, rare = np.arange(len(tokens)), tokens[:0]
     for depth in range(1, tree.contexts.max_depth + 1):
         contexts = stream.extend(contexts, tokens, depth)
-        states = tree.contexts.hashes.get_indexer(contexts).clip(0)
-        backoffs, rare = tree.backoffs[states], np.flatnonzero(states == 0)
+        # A context is rare if its suffix is, so only the others are searched for.
+        states = tree.contexts.index.find(contexts[carried])
+        carried, rare = carried.compress(states > 0), np.append(rare, carried.compress(states <= 0))
+        backoffs = tree.backoffs[states.compress(states > 0)]
         wanted = rare.compress(tree.rare_contexts.may_hold(contexts[rare]))
-        _, passed = add_up(owners[wanted], ~contexts[wanted])
-        wanted = np.append(wanted, np.flatnonzero(backoffs < 0))
-        _, gained = add_up(owners[wanted], words[wanted] ^ contexts[wanted])
-        score = score + gained + passed + np.bincount(owners, backoffs, size)
+        passed = add_up(owners[wanted], ~contexts[wanted])
+        wanted = np.append(wanted, carried.compress(backoffs < 0))
+        gained = add_up(owners[wanted], words[wanted] ^ contexts[wanted])
+        score = score + gained + passed + np.bincount(owners[carried], backoffs, size)
 
     sums = {"n_tokens": n_tokens, "n_known": n_known, "base_score": base_score, "score": score}
     return sums | {"keys": np.concatenate(other_keys), "slots": np.concatenate(slots)}
@@ -317,17 +336,16 @@ def _begin_scores(
     resident: Broadcast, branch: Branch, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The questions of each block of texts for the weights that are not resident."""
-    score = partial(_score_resident, cloudpickle.loads(resident.value), branch)
+    score = partial(_score_resident, resident.value, branch)
     begun = (score(texts) | {"document": np.array(rows["document"])} for texts, rows in sliced(batches, BRANCH_BYTES))
     for number, block in enumerate(in_blocks(begun, lambda part: len(part["keys"]) + len(part["document"]))):
         for part, first in zip(block, bounds_of([len(part["document"]) for part in block])):
             part["slots"] += 2 * first
         memo = {name: np.concatenate([part[name] for part in block]) for name in block[0]}
-        order = sort_order(memo["keys"])
-        keys = memo.pop("keys")[order]
-        is_new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        keys, order = sort_keys(memo.pop("keys"))
+        is_new = opens_run(keys)
         memo |= {"slots": memo["slots"][order], "is_new": is_new}
-        yield questions(TaskContext.get().partitionId() << 32 | number, keys[is_new], memo, shards)
+        yield questions(TaskContext.get().partitionId() << 32 | number, keys.compress(is_new), memo, shards)
 
 
 def _finish_scores(weights: np.ndarray, memo: Memo) -> Iterator[pa.RecordBatch]:

@@ -2,11 +2,17 @@
 
 import gc
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 # Spark, pandas and Arrow bring more objects than this, and a task leaves far fewer.
 LIBRARY_OBJECTS = 20_000
+# Just under the largest block that the GNU C library will keep for reuse.
+REUSED_BYTES = 30 * 1024 * 1024
 
 BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -31,3 +37,26 @@ def freeze_libraries() -> None:
     if len(gc.get_objects()) > LIBRARY_OBJECTS:
         gc.collect()
         gc.freeze()
+
+
+def reuse_freed_memory() -> None:
+    """Let this worker build its arrays in the memory of earlier ones, instead of in fresh pages from the system.
+
+    The C heap keeps free memory up to twice the largest block that was ever freed. This frees one, never touched.
+    """
+    np.empty(REUSED_BYTES, np.uint8)
+
+
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value with the code of its classes, as a task is sent. A worker unpickles it once for many tasks."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+@dataclass(frozen=True)
+class _Pickled:
+    """Turns into the value that it holds when it is itself unpickled."""
+
+    data: bytes
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (self.data,)

@@ -1,11 +1,15 @@
+import pickle
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from contactloom.llm.hashing import number_keys, sort_order
+from contactloom.llm.hashing import HashIndex, number_keys, sort_order
 
 # Keys at the top of the range differ only in the bits that they give up for their place.
 KEYS = st.lists(st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1) | st.integers(0, 2**64 - 1))
+# These agree in their low bits, and so share a cell of an index.
+CROWDED = st.lists(st.integers(0, 15).map(lambda top: top << 60))
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -15,3 +19,11 @@ def test_keys_are_ordered_and_numbered_exactly(numbers):
     assert sort_order(keys).tolist() == sorted(range(len(numbers)), key=numbers.__getitem__)
     distinct, places = number_keys(keys)
     assert distinct.tolist() == sorted(set(numbers)) and distinct[places].tolist() == numbers
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(KEYS | CROWDED, KEYS | CROWDED)
+def test_an_index_finds_its_own_hashes_and_no_others_after_it_was_sent(own, others):
+    places = {number: place for place, number in enumerate(dict.fromkeys(own))}
+    index = pickle.loads(pickle.dumps(HashIndex(np.array(list(places), np.uint64))))
+    assert index.find(np.array(own + others, np.uint64)).tolist() == [places.get(n, -1) for n in own + others]

@@ -3,11 +3,13 @@ import random
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from contactloom.llm import contexts, queries, rare_contexts, suffix_tree
 from contactloom.llm.suffix_tree import TreeSettings, fit_suffix_tree, score_texts
+from contactloom.llm.texts import Texts
 from contactloom.sources import files
 from tests.llm.support import ODD_ROWS, corpus, lower_ascii, remainder, split_words
 from tests.support import assert_same_rows, records, source_rows, values
@@ -135,6 +137,31 @@ def test_a_branch_shares_no_file_of_weights_with_another(spark, monkeypatch):
     assert tree.branches > 1 and set(values(by_file, "count")) == {1}
 
 
+def test_fitting_reads_each_text_once_however_many_branches_there_are(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "TOKENS_PER_BRANCH", 3000)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    training = corpus(spark, [(n, phrases(n)) for n in range(100)])
+    tree = fit_suffix_tree(training.mapInArrow(counted, training.schema))
+    assert (tree.branches, reads.value) == (3, 100)
+
+
+@pytest.mark.parametrize("distinct_words", [0, 254, 255, 256, 70_000])
+def test_coded_tokens_keep_every_word_whatever_the_size_of_the_vocabulary(spark, distinct_words):
+    texts = [None, " ".join(f"w{n} W{n // 2}" for n in range(distinct_words)), ""]
+    rows = contexts.code_tokens(corpus(spark, enumerate(texts)).coalesce(1), 3)
+    [coded] = contexts.CodedTokens.each_in(rows.toArrow().to_batches())
+    split = contexts.Tokens.of(Texts.of(pa.array(texts)), 3)
+    assert len(coded.vocabulary) == distinct_words + 1
+    assert coded.vocabulary[coded.codes].tolist() == split.history.tolist()
+    assert coded.is_token.tolist() == split.is_token.tolist()
+
+
 def test_a_tree_of_nothing_scores_zero(spark):
     tree = fit_suffix_tree(corpus(spark, []))
     assert values(score_texts(corpus(spark, [(0, "a b"), (1, None)]), tree)) == [(0, 3, 0, 0, 0, 1), (1, 1, 0, 0, 0, 1)]
